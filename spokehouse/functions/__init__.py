@@ -43,10 +43,13 @@ def labels_that_apply(cases: dict[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*labels)))
 
 
-def rows_of(*records: dict[str, ColumnOrName]) -> Column:
-    """One output row per record, so that several views of a row cost one scan, not a union."""
+def rows_of(*records: dict[str, ColumnOrName | int | None]) -> Column:
+    """One output row per record, so that several views of a row cost one scan, not a union.
+
+    A text is the name of a column; other plain values stand for themselves.
+    """
     structs = [
-        F.struct(*(as_column(value).alias(name) for name, value in record.items()))
+        F.struct(*(F.lit(as_column(value)).alias(name) for name, value in record.items()))
         for record in records
     ]
     return F.inline(F.array(*structs))

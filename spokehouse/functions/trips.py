@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import ColumnOrName, exact, first_match, or_false, utc
+from spokehouse.functions import ColumnOrName, constant, exact, first_match, or_false, utc
 
 WORKSHOP_KEYWORD = "workshop"
 ROUTE = ("start_station_id", "end_station_id")
@@ -23,6 +23,10 @@ class SegmentRule(NamedTuple):
     first_hour: int
     last_hour: int
 
+    def covers(self, weekday: int, hour: int) -> bool:
+        """Whether this hour of the week falls under the rule."""
+        return weekday in self.weekdays and self.first_hour <= hour <= self.last_hour
+
 
 # Calendar days: the small hours of Friday and Saturday follow Thursday and Friday evening.
 NIGHTLIFE_DAYS = (utc.FRIDAY, utc.SATURDAY)
@@ -40,13 +44,13 @@ SEGMENTS = ("commute_am", "commute_pm", "leisure", "nightlife", "night", "daytim
 
 
 def trip_segment(rules: Sequence[SegmentRule] = SEGMENT_RULES) -> Column:
-    """The segment of the first rule that ``start_date`` falls under."""
-    weekday, hour = utc.weekday("start_date"), utc.hour("start_date")
-    cases = {
-        rule.segment: weekday.isin(*rule.weekdays) & hour.between(rule.first_hour, rule.last_hour)
-        for rule in rules
-    }
-    return first_match(cases, OTHER_SEGMENT)
+    """The segment of the first rule that ``start_date`` falls under, as one lookup per row."""
+    timetable = [
+        next((rule.segment for rule in rules if rule.covers(weekday, hour)), OTHER_SEGMENT)
+        for weekday in range(utc.SUNDAY, utc.SATURDAY + 1)
+        for hour in range(24)
+    ]
+    return F.get(constant(timetable, "array<string>"), utc.hour_of_week("start_date"))
 
 
 def ends_at_workshop() -> Column:

@@ -51,6 +51,11 @@ def weekday(instant: ColumnOrName) -> Column:
     return F.pmod(period_number(instant, DAY_SEC) + (THURSDAY - 1), 7) + 1
 
 
+def hour_of_week(instant: ColumnOrName) -> Column:
+    """The hours since Sunday midnight, 0 to 167."""
+    return F.pmod(period_number(instant, HOUR_SEC) + 24 * (THURSDAY - 1), 7 * 24).cast("int")
+
+
 def is_weekend(instant: ColumnOrName) -> Column:
     """Whether it is Saturday or Sunday."""
     return weekday(instant).isin(*WEEKEND)

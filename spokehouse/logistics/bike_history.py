@@ -29,13 +29,14 @@ def relocations(hires: DataFrame) -> DataFrame:
 def service_intervals(hires: DataFrame) -> DataFrame:
     """Each bike's rides before its first workshop visit, between visits and since the last one."""
     timeline = Timeline.fitted_to(hires, "bike_id")
+    records = hires.where(F.isnotnull("bike_id")).select(
+        "bike_id",
+        "start_date",
+        or_false(trips.ends_at_workshop()).alias("is_visit"),
+        F.when(trips.is_ride(), F.col("duration")).alias("ridden_sec"),
+    )
     moments = (
-        timeline.gather(hires.where(F.isnotnull("bike_id")).select(
-            "bike_id",
-            "start_date",
-            or_false(trips.ends_at_workshop()).alias("is_visit"),
-            F.when(trips.is_ride(), F.col("duration")).alias("ridden_sec"),
-        ))
+        timeline.gather(records)
         .groupBy("bike_id", "start_date")
         .agg(
             F.max("is_visit").cast("long").alias("visits"),
@@ -45,31 +46,21 @@ def service_intervals(hires: DataFrame) -> DataFrame:
     )
     counted = timeline.so_far(moments, "earlier_visits", F.sum, "visits", ["start_date"])
 
-    # Every moment belongs to an interval. A visit opens its own and closes the one before.
+    # Every moment lies in an interval. A visit opens its own and also closes the one before.
     number = or_zero("earlier_visits") + F.col("visits")
-    is_visit, nothing = F.col("visits") > 0, F.lit(None)
+    is_visit, closes = F.col("visits") > 0, F.col("closes")
     entries = rows_of(
-        dict(
-            interval_no=number,
-            opened_at=F.when(is_visit, F.col("start_date")),
-            closed_at=nothing,
-            rides="rides",
-            ridden_sec="ridden_sec",
-        ),
-        dict(
-            interval_no=F.when(is_visit, number - 1),
-            opened_at=nothing,
-            closed_at="start_date",
-            rides=nothing,
-            ridden_sec=nothing,
-        ),
+        dict(interval_no=number, closes=False),
+        dict(interval_no=F.when(is_visit, number - 1), closes=True),
     )
     return (
-        counted.select("bike_id", entries)
+        counted.select("*", entries)
         .where(F.isnotnull("interval_no"))
         .groupBy("bike_id", "interval_no")
         .agg(
-            *(F.max(name).alias(name) for name in ("opened_at", "closed_at")),
-            *(or_zero(F.sum(name)).alias(name) for name in ("rides", "ridden_sec")),
+            F.max(F.when(is_visit & ~closes, F.col("start_date"))).alias("opened_at"),
+            F.max(F.when(closes, F.col("start_date"))).alias("closed_at"),
+            or_zero(F.sum(F.when(~closes, F.col("rides")))).alias("rides"),
+            or_zero(F.sum(F.when(~closes, F.col("ridden_sec")))).alias("ridden_sec"),
         )
     )

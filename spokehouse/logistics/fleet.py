@@ -16,12 +16,11 @@ def peak_in_use(hires: DataFrame) -> DataFrame:
     """
     length = utc.seconds_between("start_date", "end_date")
     spans = hires.where((length > 0) & (length <= utc.DAY_SEC))
-    end_of_start_day = utc.midnight(F.date_add(utc.day("start_date"), 1))
-    one, none = F.lit(1), F.lit(0)
+    midnight = utc.midnight(F.date_add(utc.day("start_date"), 1))
     events = rows_of(
-        dict(at="start_date", change=one, hires=one),
-        dict(at=F.when(F.col("end_date") >= end_of_start_day, end_of_start_day), change=one, hires=none),
-        dict(at="end_date", change=-one, hires=none),
+        dict(at="start_date", change=+1, hires=1),
+        dict(at=F.when(F.col("end_date") >= midnight, midnight), change=+1, hires=0),
+        dict(at="end_date", change=-1, hires=0),
     )
     sums = [F.sum(name).alias(name) for name in ("change", "hires")]
     instants = (
@@ -47,7 +46,8 @@ def peak_in_use(hires: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.sum("hires").alias("hires"), peak)
         .where(F.col("hires") > 0)
-        .select("day", "hires", F.col("peak.level").alias("peak_open"), F.col("peak.at").alias("peak_at"))
+        .select("day", "hires", "peak.level", "peak.at")
+        .withColumnsRenamed({"level": "peak_open", "at": "peak_at"})
     )
 
 

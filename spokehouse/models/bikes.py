@@ -21,15 +21,25 @@ def usage_trips(staged: DataFrame) -> DataFrame:
 
 def bike_lifetime_stats(usage: DataFrame) -> DataFrame:
     """Lifetime totals per bike. If its hires disagree on the model, the greatest name is taken."""
-    return usage.groupBy("bike_id").agg(
+    # Taking the greatest of a text straight away would make Spark sort all the hires.
+    per_model = usage.groupBy("bike_id", "bike_model").agg(
+        F.count("*").alias("rentals"),
+        F.count("duration_sec").alias("timed"),
+        F.sum(exact.units("duration_sec", decimals=0)).alias("seconds"),
+        F.sum(exact.units("duration_min", decimals=2)).alias("hundredths"),
+        F.min("start_date").alias("first"),
+        F.max("start_date").alias("last"),
+        F.count_if("is_anomalous_duration").alias("anomalous"),
+    )
+    return per_model.groupBy("bike_id").agg(
         F.max("bike_model").alias("bike_model"),
-        F.count("*").alias("total_rentals"),
-        exact.total("duration_sec", decimals=0, per=utc.HOUR_SEC).alias("total_hours_ridden"),
-        trips.mean_minutes().alias("avg_trip_min"),
-        F.min("start_date").alias("first_seen"),
-        F.max("start_date").alias("last_seen"),
-        _lifespan_days().alias("active_lifespan_days"),
-        F.count_if("is_anomalous_duration").alias("anomalous_trip_count"),
+        F.sum("rentals").alias("total_rentals"),
+        exact.ratio(F.sum("seconds"), utc.HOUR_SEC).alias("total_hours_ridden"),
+        exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_trip_min"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        _days_between(F.min("first"), F.max("last")).alias("active_lifespan_days"),
+        F.sum("anomalous").alias("anomalous_trip_count"),
     )
 
 
@@ -65,7 +75,7 @@ def bike_usage(fact: DataFrame) -> DataFrame:
             trips.mean_minutes().alias("avg_trip_min"),
             F.min("start_date").alias("first_rental"),
             F.max("start_date").alias("last_rental"),
-            _lifespan_days().alias("active_lifespan_days"),
+            _days_between(F.min("start_date"), F.max("start_date")).alias("active_lifespan_days"),
             F.count_if("is_anomalous_duration").alias("anomalous_rentals"),
         )
     )
@@ -98,8 +108,8 @@ def mart_bike_utilisation(fact: DataFrame, staged: DataFrame, bikes: DataFrame)
     return attach_bike_risk(mark_serviced(bike_usage(fact), serviced_bikes(staged)), bikes)
 
 
-def _lifespan_days() -> Column:
-    return F.datediff(utc.day(F.max("start_date")), utc.day(F.min("start_date"))).cast("long")
+def _days_between(first: Column, last: Column) -> Column:
+    return F.datediff(utc.day(last), utc.day(first)).cast("long")
 
 
 def _rentals_per_day() -> Column:

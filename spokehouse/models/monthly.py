@@ -4,13 +4,15 @@ Its grain is month and season. A month that the calendar covers only in part has
 its remaining days have no season.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions import exact, trips, utc
+from spokehouse.operators.median import upper_half
 
 DURATION_ALERT_PCT = 15
 
+_PERIOD = ("month_start", "season")
 _ACTIVE_COUNTS = {
     "active_start_stations": "start_station_id",
     "active_end_stations": "end_station_id",
@@ -25,27 +27,40 @@ def in_month_order() -> WindowSpec:
 
 
 def monthly_kpis(fact: DataFrame) -> DataFrame:
-    """Volume by segment, trip length and disruptions per month."""
-    by_segment = [
-        F.count_if(F.col("trip_segment") == segment).alias(f"{segment}_rentals")
-        for segment in trips.SEGMENTS
-    ]
-    return _by_month(fact).agg(
-        F.count("*").alias("total_rentals"),
-        *by_segment,
-        F.count_if("is_round_trip").alias("round_trips"),
-        F.count_if("is_anomalous_duration").alias("anomalous_trips"),
-        trips.mean_minutes().alias("avg_duration_min"),
-        trips.median_minutes().alias("median_duration_min"),
-        F.max("is_disrupted_period").alias("is_disrupted_month"),
-        F.max("disruption_type").alias("disruption_type"),
+    """Volume by segment, trip length and disruptions per month.
+
+    Rentals are first counted per tenth of a minute, which gives the exact rounded median.
+    """
+    counted = {
+        "total_rentals": F.lit(True),
+        **{f"{name}_rentals": F.col("trip_segment") == name for name in trips.SEGMENTS},
+        "round_trips": F.col("is_round_trip"),
+        "anomalous_trips": F.col("is_anomalous_duration"),
+    }
+    minutes = exact.rounded("duration_min", decimals=2).alias("minutes")
+    lengths = fact.groupBy(*_period(), "disruption_type", minutes).agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        F.count("duration_min").alias("timed"),
+        F.sum(exact.units("duration_min", decimals=2)).alias("hundredths"),
+        F.max("is_disrupted_period").alias("is_disrupted"),
+    )
+    return (
+        lengths.withColumn("upper_half", upper_half("minutes", "timed", _PERIOD))
+        .groupBy(*_PERIOD)
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_duration_min"),
+            F.min("upper_half").alias("median_duration_min"),
+            F.max("is_disrupted").alias("is_disrupted_month"),
+            F.max("disruption_type").alias("disruption_type"),
+        )
     )
 
 
 def monthly_active_counts(fact: DataFrame) -> DataFrame:
     """The exact numbers of stations and bikes in use per month."""
     counts = [F.count_distinct(column).alias(name) for name, column in _ACTIVE_COUNTS.items()]
-    return _by_month(fact).agg(*counts)
+    return fact.groupBy(*_period()).agg(*counts)
 
 
 def month_over_month(monthly: DataFrame, alert_pct: int = DURATION_ALERT_PCT) -> DataFrame:
@@ -68,10 +83,11 @@ def month_over_month(monthly: DataFrame, alert_pct: int = DURATION_ALERT_PCT) ->
 
 def mart_monthly_trends(fact: DataFrame) -> DataFrame:
     """Key figures per month, their change and an alert when the mean trip length jumps."""
-    # Distinct counts are taken apart: in one aggregate, each bike would get its own median sketch.
     kpis = monthly_kpis(fact)
-    period = F.struct("month_start", "season").alias("period")
-    active = monthly_active_counts(fact).select(period, *_ACTIVE_COUNTS)
+    # As a struct the key matches a null season too. Declaring it unique lets Spark drop the join,
+    # and a scan of the fact with it, for reports that read none of the distinct counts.
+    period = F.struct(*_PERIOD).alias("period")
+    active = monthly_active_counts(fact).select(period, *_ACTIVE_COUNTS).dropDuplicates(["period"])
     figures = kpis.select("*", period).join(active, "period", "left")
     return month_over_month(
         figures.select(
@@ -85,5 +101,5 @@ def mart_monthly_trends(fact: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(fact: DataFrame) -> GroupedData:
-    return fact.groupBy(utc.midnight(utc.month("start_date")).alias("month_start"), "season")
+def _period() -> list[Column]:
+    return [utc.midnight(utc.month("start_date")).alias("month_start"), F.col("season")]

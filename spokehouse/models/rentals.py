@@ -76,17 +76,17 @@ def trip_keys(
 
 def calendar_lookup(calendar: DataFrame) -> Lookup:
     """The part of the calendar dimension that the fact carries."""
-    return measure(calendar.select("date_id", *CALENDAR_CONTEXT))
+    return measure(calendar.select("date", *CALENDAR_CONTEXT))
 
 
 def attach_calendar(journeys: DataFrame, calendar: Lookup) -> DataFrame:
     """Add the context of the start day, which is null outside the calendar."""
-    return journeys.join(calendar.rows, "date_id", "left")
+    return journeys.join(calendar.rows, utc.day("start_date") == F.col("date"), "left").drop("date")
 
 
 def fact_rentals(staged: DataFrame, calendar: Lookup) -> DataFrame:
     """One row per customer journey and calendar row of its start day."""
-    return attach_calendar(trip_keys(customer_trips(staged)), calendar).select(*FACT_COLUMNS)
+    return trip_keys(attach_calendar(customer_trips(staged), calendar)).select(*FACT_COLUMNS)
 
 
 def ordinary_one_way(fact: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def station_name_map(hires: DataFrame) -> DataFrame:
 def backfill_start_ids(hires: DataFrame, name_map: Lookup) -> DataFrame:
     """Fill missing start ids from the start name, and mark the rows that were filled."""
     lacks_id = F.isnull("start_station_id")
-    same_name = F.col("start_station_name") == F.col("station_name")
+    same_name = F.when(lacks_id, F.col("start_station_name")) == F.col("station_name")
     if name_map.is_small:
         matched = hires.join(name_map.rows, same_name, "left")
     else:

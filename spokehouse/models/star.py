@@ -1,5 +1,6 @@
 """How the models depend on the feeds and on each other."""
 
+import operator
 from functools import cached_property
 from typing import Self
 
@@ -18,7 +19,7 @@ from spokehouse.models import (
     station_demand,
     stations,
 )
-from spokehouse.operators.lookup import measure
+from spokehouse.operators.lookup import Lookup, measure
 from spokehouse.runtime import checkpoint, concurrently
 from spokehouse.settings import DEFAULTS, Settings
 from spokehouse.sources.feeds import WAREHOUSE_FEEDS, Sources
@@ -76,6 +77,10 @@ class Models:
     def dim_date(self) -> DataFrame:
         return dates.dim_date(self.sources.holidays, self.sources.events, self.settings)
 
+    @cached_property
+    def _calendar(self) -> Lookup:
+        return rentals.calendar_lookup(self.dim_date)
+
     @cached_property
     def dim_station(self) -> DataFrame:
         return stations.dim_station(self.stg_stations, self.sources.hires)
@@ -86,14 +91,16 @@ class Models:
 
     @cached_property
     def fact_rentals(self) -> DataFrame:
-        return rentals.fact_rentals(self.stg_cycle_hire, rentals.calendar_lookup(self.dim_date))
+        # Each of the two has a lookup to compute, and neither needs to wait for the other.
+        inputs = [lambda: self.stg_cycle_hire, lambda: self._calendar]
+        return rentals.fact_rentals(*concurrently(self.sources.spark, operator.call, inputs))
 
     @cached_property
     def fact_without_origin(self) -> DataFrame:
         """The rows of the fact for work that needs no start ids, again saving that pass."""
-        journeys = rentals.trip_keys(rentals.customer_trips(self.flagged_hires))
-        in_context = rentals.attach_calendar(journeys, rentals.calendar_lookup(self.dim_date))
-        return in_context.drop("start_station_id", "is_round_trip")
+        journeys = rentals.customer_trips(self.flagged_hires)
+        in_context = rentals.attach_calendar(journeys, self._calendar)
+        return rentals.trip_keys(in_context).drop("start_station_id", "is_round_trip")
 
     @cached_property
     def mart_station_demand(self) -> DataFrame:

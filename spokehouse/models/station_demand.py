@@ -26,12 +26,13 @@ def hourly_station_counts(fact: DataFrame, side: Literal["start", "end"]) -> Dat
     )
 
 
-def hourly_net_flow(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+def hourly_net_flow(fact: DataFrame) -> DataFrame:
     """Set departures against arrivals.
 
     Counts are kept per spelling of the name but paired by id, so a station with several spellings
     has a row for each pairing. Days outside the calendar have no weekend flag and stay unpaired.
     """
+    departures, arrivals = (hourly_station_counts(fact, side) for side in ("start", "end"))
     leaving = departures.withColumnsRenamed({"station_name": "start_name", "trips": "leaving"})
     coming = arrivals.withColumnsRenamed({"station_name": "end_name", "trips": "coming"})
     out, back = or_zero("leaving"), or_zero("coming")
@@ -65,5 +66,4 @@ def attach_station_capacity(demand: DataFrame, stations: DataFrame) -> DataFrame
 
 def mart_station_demand(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """When in the day each station drains or fills."""
-    flow = hourly_net_flow(hourly_station_counts(fact, "start"), hourly_station_counts(fact, "end"))
-    return attach_station_capacity(flow, stations)
+    return attach_station_capacity(hourly_net_flow(fact), stations)

@@ -12,10 +12,9 @@ FLOW_ROLES = ("source", "sink", "balanced")
 
 def station_flow_legs(hires: DataFrame) -> DataFrame:
     """Each one-way hire as a departure and an arrival; ``moved_at`` is null without an end time."""
-    one, none = F.lit(1), F.lit(0)
     legs = rows_of(
-        dict(station_id="start_station_id", moved_at="start_date", departures=one, arrivals=none),
-        dict(station_id="end_station_id", moved_at="end_date", departures=none, arrivals=one),
+        dict(station_id="start_station_id", moved_at="start_date", departures=1, arrivals=0),
+        dict(station_id="end_station_id", moved_at="end_date", departures=0, arrivals=1),
     )
     return hires.where(trips.is_one_way()).select(legs)
 

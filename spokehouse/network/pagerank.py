@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import or_zero, rows_of, trips
+from spokehouse.functions import rows_of, trips
 from spokehouse.runtime import checkpoint
 
+_STEPS_PER_CHECKPOINT = 7
+
+# A node is a station or the pool, which holds the score that is about to be shared by all.
+_NODE = ["is_pool", "station_id"]
+_TARGET = ["to_pool", "to_station"]
+
 
 def station_pagerank(hires: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """PageRank over one-way hires, with each station's numbers of routes out and in.
@@ -16,7 +22,7 @@ def station_pagerank(hires: DataFrame, damping: float = 0.85, iterations: int =
     routes = checkpoint(hires.where(trips.is_one_way()).groupBy(*trips.ROUTE).count())
     ends = rows_of(
         dict(station_id="start_station_id", sent="count"),
-        dict(station_id="end_station_id", sent=F.lit(None)),
+        dict(station_id="end_station_id", sent=None),
     )
     stations = checkpoint(
         routes.select(ends)
@@ -27,18 +33,41 @@ def station_pagerank(hires: DataFrame, damping: float = 0.85, iterations: int =
             F.count_if(F.isnull("sent")).alias("in_routes"),
         )
     )
-    size = max(stations.count(), 1)
-    scores = stations.withColumn("score", F.lit(1 / size))
-    for _ in range(iterations):
-        passed_on = scores.where(F.isnotnull("departures")).agg(F.sum("score")).scalar()
-        share = F.col("score") * F.col("count") / F.col("departures")
-        received = (
-            routes.join(scores, F.col("start_station_id") == F.col("station_id"))
-            .groupBy(F.col("end_station_id").alias("station_id"))
-            .agg(F.sum(share).alias("received"))
-        )
-        score = (1 - damping * passed_on) / size + damping * or_zero("received")
-        scores = checkpoint(
-            stations.join(received, "station_id", "left").select(*stations.columns, score.alias("score"))
+    transitions = checkpoint(_transitions(routes, stations, damping))
+
+    # Sharing out a full pool gives the even start.
+    scores = transitions.where("is_pool").select(*_TARGET, "share").toDF(*_NODE, "score")
+    for step in range(1, iterations + 1):
+        scores = (
+            transitions.join(scores.hint("shuffle_hash"), _NODE)
+            .groupBy(*_TARGET)
+            .agg(F.sum(F.col("score") * F.col("share")))
+            .toDF(*_NODE, "score")
         )
-    return scores.select("station_id", "score", "out_routes", "in_routes")
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
+    ranked = scores.where(~F.col("is_pool")).join(stations, "station_id")
+    return ranked.select("station_id", "score", "out_routes", "in_routes")
+
+
+def _transitions(routes: DataFrame, stations: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node gives to each target in one step.
+
+    Whatever reaches a station also fills the pool with the part that the station will not send
+    along its routes. A step is then one join and one sum, with no total to fetch in between.
+    """
+    start, end = trips.ROUTE
+    along_routes = routes.join(stations, F.col(start) == F.col("station_id")).select(
+        F.lit(False), start, F.lit(False), end, damping * F.col("count") / F.col("departures")
+    )
+    from_pool = stations.select(
+        F.lit(True), F.lit(0), F.lit(False), "station_id", F.lit(1 / max(stations.count(), 1))
+    )
+    to_stations = along_routes.union(from_pool).toDF(*_NODE, *_TARGET, "share")
+    unsent = F.when(F.col("out_routes") > 0, 1 - damping).otherwise(1.0)
+    to_pool = (
+        to_stations.join(stations.select("station_id", unsent).toDF("to_station", "unsent"), "to_station")
+        .groupBy(*_NODE)
+        .agg(F.lit(True), F.lit(0), F.sum(F.col("share") * F.col("unsent")))
+    )
+    return to_stations.union(to_pool)

@@ -1,9 +1,10 @@
 """How long it takes to ride across the network."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import trips
+from spokehouse.operators.median import upper_half
 from spokehouse.runtime import checkpoint
 
 
@@ -13,13 +14,10 @@ def timed_links(hires: DataFrame) -> DataFrame:
     The median comes from counts per duration, of which even the busiest route has at most 86,400.
     """
     durations = hires.where(trips.is_timed_ride()).groupBy(*trips.ROUTE, "duration").count()
-    shortest_first = Window.partitionBy(*trips.ROUTE).orderBy("duration")
-    whole_route = shortest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upper_half = 2 * F.sum("count").over(shortest_first) >= F.sum("count").over(whole_route)
     return (
-        durations.withColumn("from_median_on", F.when(upper_half, F.col("duration")))
+        durations.withColumn("upper_half", upper_half("duration", "count", trips.ROUTE))
         .groupBy(*trips.ROUTE)
-        .agg(F.sum("count").alias("rides"), F.min("from_median_on").alias("seconds"))
+        .agg(F.sum("count").alias("rides"), F.min("upper_half").alias("seconds"))
     )
 
 

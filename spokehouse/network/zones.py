@@ -1,6 +1,6 @@
 """Zones that keep most rides inside, as districts for the redistribution crews."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo, or_zero, rows_of, trips
@@ -28,81 +28,79 @@ def station_zones(
     ties = checkpoint(
         hires.where(trips.is_one_way())
         .groupBy(F.least(start, end).alias("a"), F.greatest(start, end).alias("b"))
-        .count()
-        .select("count", rows_of(dict(station_id="a", other="b"), dict(station_id="b", other="a")))
+        .agg(F.count("*").alias("rides"))
+        .select("rides", rows_of(dict(station_id="a", other="b"), dict(station_id="b", other="a")))
     )
-    members = ties.groupBy("station_id").agg(F.sum("count").alias("trips"))
-    splits = _grid_splits(members, stations)
+    all_ends = ties.agg(F.sum("rides")).first()[0] or 1
+    splits = _grid_splits(ties.groupBy("station_id").agg(F.sum("rides").alias("trips")), stations)
     seen, reached = [], {}
     for number in range(max_passes):
-        reviewed = checkpoint(_review(splits, ties))
-        scores = dict(_modularity(reviewed).collect())
-        seen += [(score, trial, reviewed) for trial, score in sorted(scores.items())]
+        appraised = checkpoint(_appraise(splits, ties, all_ends))
+        scores = dict(_modularity(appraised, all_ends).collect())
+        seen += [(score, trial, appraised) for trial, score in sorted(scores.items())]
         if all(score < reached.get(trial, -1) + min_gain for trial, score in scores.items()):
             break
         reached = scores
         rests = F.pmod(F.xxhash64("station_id", F.lit(number)), _RESTING) == 0
         zone = F.when(rests, F.col("zone")).otherwise(F.col("best_zone"))
-        splits = reviewed.select("trial", "station_id", "trips", zone.alias("zone"))
-    _, trial, best = max(seen, key=lambda entry: entry[0], default=(0, 0, reviewed))
-    return _connected_zones(best.where(F.col("trial") == trial), ties)
+        splits = appraised.select("trial", "station_id", "trips", zone.alias("zone"))
+    _, trial, best = max(seen, key=lambda entry: entry[0], default=(0, 0, appraised))
+    return _connected_zones(best.where(F.col("trial") == trial), ties, all_ends)
 
 
 def _grid_splits(members: DataFrame, stations: DataFrame) -> DataFrame:
     """One trial per grid, each a ``zone`` for every station."""
     placed = stations.where(geo.has_position())
+    coordinates = ("latitude", "longitude")
+    spreads = placed.agg(*(F.array(F.avg(c), F.stddev_pop(c)).alias(c) for c in coordinates)).first()
 
     def band(coordinate: str, cuts: tuple[float, ...]) -> Column:
-        mean = placed.agg(F.avg(coordinate)).scalar()
-        deviation = placed.agg(F.stddev_pop(coordinate)).scalar()
+        mean, deviation = map(F.lit, spreads[coordinate])
         return sum((F.col(coordinate) > mean + cut * deviation).cast("long") for cut in cuts)
 
     cells = [band("latitude", cuts) * (len(cuts) + 1) + band("longitude", cuts) for cuts in _GRIDS]
-    zones = F.array(*(F.coalesce(cell, F.lit(_NO_POSITION)) for cell in cells))
+    zones = F.posexplode(F.array(*(F.coalesce(cell, F.lit(_NO_POSITION)) for cell in cells)))
     located = members.join(placed, F.col("station_id") == F.col("id"), "left")
-    return checkpoint(located.select("station_id", "trips", F.posexplode(zones).alias("trial", "zone")))
-
-
-def _review(splits: DataFrame, ties: DataFrame) -> DataFrame:
-    """Add to each station its rides ``inside`` its zone, the zone's ``volume`` and its best zone."""
-    all_ends = ties.agg(F.sum("count")).scalar()
-    homes = splits.select("trial", F.col("station_id").alias("other"), F.col("zone").alias("option"))
-    staying = splits.select("trial", "station_id", F.col("zone").alias("option"))
-    pulls = (
-        ties.join(homes, "other")
-        .unionByName(staying, allowMissingColumns=True)
-        .groupBy("trial", "station_id", "option")
-        .agg(or_zero(F.sum("count")).alias("rides"))
+    return located.select("station_id", "trips", zones.alias("trial", "zone"))
+
+
+def _appraise(splits: DataFrame, ties: DataFrame, all_ends: int) -> DataFrame:
+    """Add to each station its rides ``inside`` its zone, and the zone that would suit it best."""
+    volume = F.sum("trips").over(Window.partitionBy("trial", "zone"))
+    homes = splits.withColumn("volume", volume)
+    # A station's options are the zones that it has rides to, and its own, which brings its trips.
+    options = (
+        ties.join(homes.drop("trips").withColumnRenamed("station_id", "other"), "other")
+        .unionByName(homes, allowMissingColumns=True)
+        .groupBy("trial", "station_id", "zone", "volume")
+        .agg(or_zero(F.sum("rides")).alias("rides"), F.max("trips").alias("own_trips"))
+        .withColumn("trips", F.max("own_trips").over(Window.partitionBy("trial", "station_id")))
     )
-    volumes = splits.groupBy("trial", F.col("zone").alias("option")).agg(F.sum("trips").alias("volume"))
-    is_home = F.col("option") == F.col("zone")
-    others = F.col("volume") - F.when(is_home, F.col("trips")).otherwise(0)
-    gain = F.col("rides") - F.col("trips") * (others / all_ends)
-    return (
-        pulls.join(splits, ["trial", "station_id"])
-        .join(volumes, ["trial", "option"])
-        .groupBy("trial", "station_id", "trips", "zone")
-        .agg(
-            F.max(F.when(is_home, F.col("rides"))).alias("inside"),
-            F.max(F.when(is_home, F.col("volume"))).alias("volume"),
-            F.max(F.struct(gain, is_home, "option"))["option"].alias("best_zone"),
-        )
+    is_home = F.isnotnull("own_trips")
+    rides_by_chance = F.col("trips") * ((F.col("volume") - or_zero("own_trips")) / all_ends)
+    preference = F.struct(F.col("rides") - rides_by_chance, is_home, "zone")
+    return options.groupBy("trial", "station_id", "trips").agg(
+        F.max(F.when(is_home, F.col("zone"))).alias("zone"),
+        F.max(F.when(is_home, F.col("rides"))).alias("inside"),
+        F.max(preference)["zone"].alias("best_zone"),
     )
 
 
-def _modularity(reviewed: DataFrame) -> DataFrame:
+def _modularity(appraised: DataFrame, all_ends: int) -> DataFrame:
     """The modularity of each trial, from whole-number sums so that reruns agree exactly."""
-    all_ends = F.sum("trips").cast("double")
-    squared_volumes = F.sum(F.col("trips").cast("decimal(18,0)") * F.col("volume")).cast("double")
-    modularity = F.sum("inside") / all_ends - squared_volumes / (all_ends * all_ends)
-    return reviewed.groupBy("trial").agg(modularity.alias("modularity"))
+    zones = appraised.groupBy("trial", "zone").agg(
+        F.sum("inside").alias("inside"), F.sum("trips").cast("decimal(18,0)").alias("volume")
+    )
+    by_chance = F.sum(F.col("volume") * F.col("volume")).cast("double") / all_ends
+    return zones.groupBy("trial").agg(((F.sum("inside") - by_chance) / all_ends).alias("modularity"))
 
 
-def _connected_zones(split: DataFrame, ties: DataFrame) -> DataFrame:
+def _connected_zones(split: DataFrame, ties: DataFrame, all_ends: int) -> DataFrame:
     zone_of = split.select("station_id", "zone")
     inner = ties.join(zone_of, "station_id").join(zone_of.toDF("other", "zone"), ["other", "zone"])
     edges = inner.select("station_id", "other").toDF("a", "b")
-    members = with_component(split.drop("volume"), "station_id", edges, "zone_id")
-    volumes = members.groupBy("zone_id").agg(F.sum("trips").alias("volume"))
-    modularity = _modularity(members.join(volumes, "zone_id")).select("modularity").scalar()
-    return members.select("station_id", "trips", "zone_id", modularity.alias("modularity"))
+    members = with_component(split.drop("zone"), "station_id", edges, "zone")
+    modularity = _modularity(members, all_ends).select("modularity").scalar()
+    return members.select(
+        "station_id", "trips", F.col("zone").alias("zone_id"), modularity.alias("modularity")
+    )

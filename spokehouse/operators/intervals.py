@@ -19,7 +19,7 @@ def overlapping_pairs(spans: DataFrame, timeline: Timeline, identifier: str) ->
     """
     key = timeline.key
     is_start = F.col("is_start")
-    both_ends = rows_of(dict(at="start", is_start=F.lit(True)), dict(at="end", is_start=F.lit(False)))
+    both_ends = rows_of(dict(at="start", is_start=True), dict(at="end", is_start=False))
     ends = timeline.so_far(
         spans.select(key, identifier, both_ends),
         "starts_before",

@@ -73,13 +73,12 @@ class Warehouse:
         else:
             self.table(layer, model).replace(rows, marks)
 
-    def models(self, sources: Sources, settings: Settings = DEFAULTS) -> Models:
-        """The models for reports to read: stored where they have been built, else from the feeds."""
-        models = Models(sources, settings)
-        for layer, names in LAYERS.items():
-            for name in names:
-                if self.table(layer, name).exists():
-                    models[name] = self.read(layer, name)
+    def models(self, sources: Sources) -> Models:
+        """The stored models, for reports to read. Raises FileNotFoundError before a build."""
+        models = Models(sources)
+        for layer in ("dimensions", "facts", "marts"):
+            for name in LAYERS[layer]:
+                models[name] = self.read(layer, name)
         return models
 
     def inventory(self) -> DataFrame:

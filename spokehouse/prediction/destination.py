@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions import geo, or_zero, trips
+from spokehouse.functions import constant, geo, or_zero, trips
 from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.runtime import checkpoint
 
 GUESSES = 3
+_RANKS = range(1, GUESSES + 1)
 
 # What is known of a hire when it starts, from broad to narrow. Each level includes those before.
-_CONTEXT = ("network", "area", "start_station_id", "trip_segment")
+_CONTEXT = ("area", "start_station_id", "trip_segment")
 _AREA_KM = 2
 
 # A context trusts its own hires as much as the broader context once it has this many.
@@ -29,7 +30,8 @@ class DestinationModel:
     """
 
     stations: DataFrame
-    guesses: list[DataFrame]
+    network_guesses: list[int]
+    guesses_by_depth: list[DataFrame]
 
     @classmethod
     def fit(cls, journeys: DataFrame, stations: DataFrame) -> Self:
@@ -37,24 +39,35 @@ class DestinationModel:
         ended = journeys.where(F.isnotnull("end_station_id"))
         counts = ended.groupBy(*trips.ROUTE, trips.trip_segment().alias("trip_segment")).count()
         counts = checkpoint(_with_area(counts, stations))
-        chances, guesses = None, []
-        for depth in range(len(_CONTEXT)):
-            context = list(_CONTEXT[: depth + 1])
-            chances = checkpoint(_chances(counts, context, chances))
-            guesses.append(broadcast_if_small(_best_guesses(chances, context, depth)))
-        return cls(stations, guesses)
+
+        share = F.col("count") / F.sum("count").over(Window.partitionBy())
+        chances = _ranked(_totals(counts, []), share, [])
+        network_guesses = [row.end_station_id for row in chances.orderBy("rank").take(GUESSES)]
+        guesses = []
+        for depth in range(1, len(_CONTEXT) + 1):
+            context = list(_CONTEXT[:depth])
+            contexts = counts.select(*context).distinct()
+            if guesses:
+                inherited = contexts.join(_leaders(chances), context[:-1])
+            else:
+                favourites = F.explode(constant(network_guesses, "array<long>"))
+                inherited = contexts.withColumn("end_station_id", favourites)
+            chances = _narrowed(counts, inherited, chances, context)
+            guesses.append(broadcast_if_small(_side_by_side(chances, context)))
+        return cls(stations, network_guesses, guesses)
 
     def predict(self, journeys: DataFrame) -> DataFrame:
         """Add ``guess_1`` to ``guess_3``, from the start station and time alone."""
         known = _with_area(journeys.withColumn("trip_segment", trips.trip_segment()), self.stations)
-        for depth, guesses in enumerate(self.guesses):
-            known = known.join(guesses, list(_CONTEXT[: depth + 1]), "left")
-        narrowest_first = range(len(_CONTEXT))[::-1]
-        best = [
-            F.coalesce(*(f"guess_{rank}_at_{depth}" for depth in narrowest_first)).alias(f"guess_{rank}")
-            for rank in range(1, GUESSES + 1)
-        ]
-        return known.select(*journeys.columns, *best)
+        favourites = constant(self.network_guesses, "array<long>")
+        known = known.withColumns({f"guess_{n}": F.get(favourites, n - 1) for n in _RANKS})
+        for depth, guesses in enumerate(self.guesses_by_depth, start=1):
+            known = (
+                known.join(guesses, list(_CONTEXT[:depth]), "left")
+                .withColumns({f"guess_{n}": F.coalesce(f"end_{n}", f"guess_{n}") for n in _RANKS})
+                .select(*known.columns)
+            )
+        return known.select(*journeys.columns, *(f"guess_{n}" for n in _RANKS))
 
 
 def started_journeys(hires: DataFrame) -> DataFrame:
@@ -68,37 +81,39 @@ def _with_area(rows: DataFrame, stations: DataFrame) -> DataFrame:
     cell = F.xxhash64(*(F.floor(km / _AREA_KM) for km in geo.cartesian_km().values()))
     areas = stations.where(geo.has_finite_position()).select("id", cell.alias("area"))
     located = rows.join(areas, F.col("start_station_id") == F.col("id"), "left").drop("id")
-    return located.withColumns({"network": F.lit(0), "area": or_zero("area")})
+    return located.withColumn("area", or_zero("area"))
 
 
-def _chances(counts: DataFrame, context: list[str], broader: DataFrame | None) -> DataFrame:
-    """The ``chance`` and ``rank`` of each end station that could lead in each context.
+def _narrowed(
+    counts: DataFrame, inherited: DataFrame, broader: DataFrame, context: list[str]
+) -> DataFrame:
+    """The chance of each end station that could lead in each context.
 
-    Besides the ends that the context has seen, only the leaders of the broader one can: any other
-    unseen end is behind those. A window holds one row per end station at most.
+    Besides the ends that the context has seen, only the ``inherited`` leaders of the broader one
+    can, since any other unseen end is behind those.
     """
-    alike = Window.partitionBy(*context)
-    ends = counts.select(*context, "end_station_id", "count")
-    if broader is None:
-        ends = ends.groupBy(*context, "end_station_id").agg(F.sum("count").alias("count"))
-        chance = F.col("count") / F.sum("count").over(alike)
-    else:
-        leaders = broader.where(F.col("rank") <= GUESSES).drop("chance", "rank")
-        ends = (
-            ends.unionByName(counts.select(*context).distinct().join(leaders, context[:-1]), True)
-            .groupBy(*context, "end_station_id")
-            .agg(or_zero(F.sum("count")).alias("count"))
-            .join(broader, [*context[:-1], "end_station_id"])
-        )
-        blended = F.col("count") + _PRIOR_HIRES * F.col("chance")
-        chance = blended / (F.sum("count").over(alike) + _PRIOR_HIRES)
-    rank = F.row_number().over(alike.orderBy(F.desc("chance"), "end_station_id"))
-    return ends.withColumn("chance", chance).withColumn("rank", rank).drop("count")
-
-
-def _best_guesses(chances: DataFrame, context: list[str], depth: int) -> DataFrame:
-    columns = [
-        F.max(F.when(F.col("rank") == rank, F.col("end_station_id"))).alias(f"guess_{rank}_at_{depth}")
-        for rank in range(1, GUESSES + 1)
-    ]
-    return chances.where(F.col("rank") <= GUESSES).groupBy(*context).agg(*columns)
+    ends = _totals(counts.unionByName(inherited, allowMissingColumns=True), context)
+    blended = F.col("count") + _PRIOR_HIRES * F.col("chance")
+    chance = blended / (F.sum("count").over(Window.partitionBy(*context)) + _PRIOR_HIRES)
+    return _ranked(ends.join(broader, [*context[:-1], "end_station_id"]), chance, context)
+
+
+def _totals(counts: DataFrame, context: list[str]) -> DataFrame:
+    return counts.groupBy(*context, "end_station_id").agg(or_zero(F.sum("count")).alias("count"))
+
+
+def _ranked(ends: DataFrame, chance: Column, context: list[str]) -> DataFrame:
+    """Rank within each context, which has at most one row per end station."""
+    likeliest_first = Window.partitionBy(*context).orderBy(F.desc("chance"), "end_station_id")
+    rated = ends.select(*context, "end_station_id", chance.alias("chance"))
+    return checkpoint(rated.withColumn("rank", F.row_number().over(likeliest_first)))
+
+
+def _leaders(chances: DataFrame) -> DataFrame:
+    return chances.where(F.col("rank") <= GUESSES)
+
+
+def _side_by_side(chances: DataFrame, context: list[str]) -> DataFrame:
+    ends = {n: F.when(F.col("rank") == n, F.col("end_station_id")) for n in _RANKS}
+    columns = [F.max(end).alias(f"end_{n}") for n, end in ends.items()]
+    return _leaders(chances).groupBy(*context).agg(*columns)

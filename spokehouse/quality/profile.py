@@ -1,44 +1,36 @@
 """A column-by-column profile of tables, to look at before building on them."""
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero
 from spokehouse.operators.frames import stack
 
-_COLUMN = ["source", "column_name"]
-_COUNTS = ("row_count", "null_count", "distinct_count", "empty_count")
-
 
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact numbers of rows, nulls, distinct values and empty texts for every column.
 
-    Columns of one type are unpivoted and counted together. Each column is thus read once, no value
-    is turned into text, and the number of shuffles does not grow with the number of columns.
+    Each column is counted on its own. In Parquet that reads no more than one scan would, and it
+    avoids the copy of every row per column that several distinct counts in one aggregate need.
     """
-    cells_by_type = defaultdict(list)
-    for source, rows in tables.items():
-        for kind in {kind for _, kind in rows.dtypes}:
-            columns = [name for name, other in rows.dtypes if other == kind]
-            cells = rows.unpivot([], columns, "column_name", "value")
-            cells_by_type[kind].append(cells.withColumn("source", F.lit(source)))
-    counted = stack(_count(stack(cells), kind) for kind, cells in cells_by_type.items())
+    return stack(
+        _profile_column(rows, source, column, kind)
+        for source, rows in tables.items()
+        for column, kind in rows.dtypes
+    )
 
-    # A table without rows has no cells, but its columns are still listed.
-    names = [(source, name) for source, rows in tables.items() for name in rows.columns]
-    listed = counted.sparkSession.createDataFrame(names, _COLUMN)
-    return listed.join(counted, _COLUMN, "left").fillna(0, list(_COUNTS))
 
+def _profile_column(rows: DataFrame, source: str, column: str, kind: str) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
 
-def _count(cells: DataFrame, kind: str) -> DataFrame:
     is_empty = F.col("value") == "" if kind == "string" else F.lit(False)
-    counts = (
-        F.sum("count"),
-        or_zero(F.sum(F.when(F.isnull("value"), F.col("count")))),
-        F.count("value"),
-        or_zero(F.sum(F.when(is_empty, F.col("count")))),
+    values = rows.groupBy(F.col(column).alias("value")).count()
+    return values.agg(
+        F.lit(source).alias("source"),
+        F.lit(column).alias("column_name"),
+        or_zero(F.sum("count")).alias("row_count"),
+        rows_where(F.isnull("value")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        rows_where(is_empty).alias("empty_count"),
     )
-    values = cells.groupBy(*_COLUMN, "value").count()
-    return values.groupBy(*_COLUMN).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS)))

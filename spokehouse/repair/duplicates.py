@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.sources.schemas import HIRE_COLUMNS
 
 # The latest end wins, so a closed record beats an open one. The other columns only break ties.
@@ -10,15 +11,25 @@ _PREFERENCE = ("end_date", *(name for name in HIRE_COLUMNS[1:] if name != "end_d
 
 
 def dedupe_rentals(hires: DataFrame) -> DataFrame:
-    """The best record of each rental id, with how many copies and different versions it has."""
-    versions = hires.groupBy(*HIRE_COLUMNS).count()
-    return (
-        versions.groupBy("rental_id")
+    """The best record of each rental id, with how many copies and different versions it has.
+
+    Nearly all ids occur once. They are told apart by the id column alone, so that only the whole
+    records of the others have to be compared.
+    """
+    records = hires.select(*HIRE_COLUMNS)
+    counts = records.groupBy("rental_id").count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("rental_id"))
+    chosen = (
+        records.join(repeated, "rental_id", "semi")
+        .groupBy(*HIRE_COLUMNS)
+        .count()
+        .groupBy("rental_id")
         .agg(
             F.max(F.struct(*_PREFERENCE)).alias("best"),
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select("*", "best.*")
-        .select(*HIRE_COLUMNS, "copies", "versions")
+        .select("rental_id", "best.*", "copies", "versions")
     )
+    single = records.join(repeated, "rental_id", "anti")
+    return single.withColumns({"copies": F.lit(1), "versions": F.lit(1)}).unionByName(chosen)

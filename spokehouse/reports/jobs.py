@@ -72,10 +72,14 @@ def station_flow_profile(
     return stations.station_flow_profile(models.mart_station_demand, names)
 
 
+def station_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flow figures of the stations that have a position."""
+    return stations.station_feed(Models.of(spark, source_dir).dim_station)
+
+
 def station_map_markers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The markers of the flow map."""
-    feed = stations.station_feed(Models.of(spark, source_dir).dim_station)
-    return stations.highlight_stations(feed)
+    return stations.highlight_stations(station_feed(spark, source_dir))
 
 
 def annual_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ def top_routes_by_segment(route_volume: DataFrame, k: int = SHORTLIST) -> DataFr
     """Each segment's busiest routes over all spellings, and the traffic in the other direction."""
     start, end = trips.ROUTE
     both_directions = rows_of(
-        {start: start, end: end, "there": "trip_count", "back": F.lit(0)},
-        {start: end, end: start, "there": F.lit(0), "back": "trip_count"},
+        {start: start, end: end, "there": "trip_count", "back": 0},
+        {start: end, end: start, "there": 0, "back": "trip_count"},
     )
     routes = (
         route_volume.select("trip_segment", "straight_line_km", both_directions)

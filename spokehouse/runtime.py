@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
@@ -66,7 +67,8 @@ def spread(rows: DataFrame, *keys: str) -> GroupedData:
     Adaptive execution goes by bytes, and would pack them into a single task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys).groupBy(*keys)
+    # On the keys themselves, the shuffle could be merged into an earlier one and packed with it.
+    return rows.withColumn("_lot", F.hash(*keys)).repartition(cores, "_lot").groupBy("_lot", *keys)
 
 
 def concurrently(

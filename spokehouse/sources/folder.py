@@ -9,6 +9,7 @@ class Folder:
     """A folder on a local, HDFS or object-store path. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -39,4 +40,4 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another writer has already published {final.toString()}")
+            raise FileExistsError(f"Another writer has already published {self.path}/{name}")
