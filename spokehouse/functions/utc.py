@@ -56,9 +56,9 @@ def hour_of_week(instant: ColumnOrName) -> Column:
     return F.pmod(period_number(instant, HOUR_SEC) + 24 * (THURSDAY - 1), 7 * 24).cast("int")
 
 
-def is_weekend(instant: ColumnOrName) -> Column:
-    """Whether it is Saturday or Sunday."""
-    return weekday(instant).isin(*WEEKEND)
+def hour_by_day_type(instant: ColumnOrName) -> Column:
+    """The hour of the day: 0 to 23 from Monday to Friday, 24 to 47 at the weekend."""
+    return hour(instant) + F.when(weekday(instant).isin(*WEEKEND), 24).otherwise(0)
 
 
 def hour_start(instant: ColumnOrName) -> Column:

@@ -29,7 +29,9 @@ def station_daily_swing(hires: DataFrame, stations: DataFrame) -> DataFrame:
     return _with_docks(swings, stations).select(*swings.columns, too_small.alias("exceeds_docks"))
 
 
-def nightlife_preposition_plan(hires: DataFrame, stations: DataFrame, percent: int = 95) -> DataFrame:
+def nightlife_preposition_plan(
+    hires: DataFrame, stations: DataFrame, percent: int = 95
+) -> DataFrame:
     """The bikes to place at each station to meet its demand in this share of nightlife nights."""
     station_night = ["station_id", "day_of_week"]
     demand = (
@@ -65,4 +67,5 @@ def _nights_on_record(hires: DataFrame) -> DataFrame:
 
 
 def _with_docks(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    return rows.join(stations.select("id", "docks_count"), F.col("station_id") == F.col("id"), "left")
+    docks = stations.select(F.col("id").alias("station_id"), "docks_count")
+    return rows.join(docks, "station_id", "left")

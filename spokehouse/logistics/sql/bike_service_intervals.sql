@@ -10,7 +10,8 @@ intervals as (
     where bike_id is not null
     window visits as (partition by bike_id order by opened_at nulls first)
 )
-select intervals.*, count(duration_sec) as rides, coalesce(sum(duration_sec), 0)::bigint as ridden_sec
+select intervals.*, count(duration_sec) as rides,
+    coalesce(sum(duration_sec), 0)::bigint as ridden_sec
 from intervals
 left join flag_trips as ride
     on ride.bike_id = intervals.bike_id

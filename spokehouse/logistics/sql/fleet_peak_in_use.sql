@@ -4,7 +4,7 @@ with spans as (
 ),
 levels as (
     select instant::date as day, instant, count(*) as open
-    from (select start_date as instant from spans union select date_trunc('day', start_date) from spans)
+    from (select distinct unnest([start_date, date_trunc('day', start_date)]) as instant from spans)
     join spans on start_date <= instant and instant < end_date
     group by all
 )

@@ -1,5 +1,6 @@
 with all_nights as (
-    select unnest(generate_series(min(start_date)::date, max(start_date)::date, interval 1 day)) as night
+    select unnest(generate_series(min(start_date)::date, max(start_date)::date, interval 1 day))
+        as night
     from cycle_hire
 ),
 demand as (

@@ -108,7 +108,7 @@ def _calls_needed(history: pa.Table, policy: VanPolicy) -> pa.Table:
 
 
 def _string_tours(due: pa.Table, policy: VanPolicy) -> pa.Table:
-    """Begin each tour at the largest open call, then go to the nearest one that the van can take."""
+    """Begin each tour at the largest open call, then go to the nearest that fits the van."""
     due = due.sort_by("station_id")
     places = np.column_stack([due[axis].to_numpy() for axis in AXES])
     pending, stops, tour = due["bikes"].to_numpy().copy(), [], 0

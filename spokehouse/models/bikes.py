@@ -96,9 +96,9 @@ def mark_serviced(usage: DataFrame, serviced: DataFrame) -> DataFrame:
 
 def attach_bike_risk(usage: DataFrame, bikes: DataFrame) -> DataFrame:
     """Add the dimension's verdict on wear, and flag worn bikes that no workshop has seen."""
-    verdict = bikes.select("bike_id", "bike_model", "model_category", "exceeds_retirement_threshold")
+    wear = bikes.select("bike_id", "bike_model", "model_category", "exceeds_retirement_threshold")
     neglected = F.col("exceeds_retirement_threshold") & ~F.col("has_workshop_record")
-    return usage.join(verdict, "bike_id", "left").withColumns(
+    return usage.join(wear, "bike_id", "left").withColumns(
         {"avg_rentals_per_day": _rentals_per_day(), "is_high_risk_no_maintenance": neglected}
     )
 

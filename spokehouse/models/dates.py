@@ -45,8 +45,9 @@ def calendar_attributes(spine: DataFrame) -> DataFrame:
 
 def mark_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     """Flag the public holidays."""
-    matched = calendar.join(holidays, F.col("date") == F.col("holiday_date"), "left")
-    return matched.select(*calendar.columns, F.isnotnull("holiday_date").alias("is_uk_bank_holiday"))
+    return calendar.join(holidays, F.col("date") == F.col("holiday_date"), "left").select(
+        *calendar.columns, F.isnotnull("holiday_date").alias("is_uk_bank_holiday")
+    )
 
 
 def mark_disruptions(calendar: DataFrame, events: DataFrame) -> DataFrame:

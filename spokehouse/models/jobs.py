@@ -12,7 +12,9 @@ from spokehouse.runtime import output_folder
 from spokehouse.settings import DEFAULTS, Settings
 
 
-def stg_cycle_hire(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stg_cycle_hire(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The view of tidied and flagged hires."""
     return _publish(Models.of(spark, source_dir, settings), "staging", "stg_cycle_hire")
 

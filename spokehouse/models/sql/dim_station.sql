@@ -6,7 +6,7 @@ select
     total_departures - total_arrivals as net_outflow,
     100 * net_outflow / greatest(total_departures + total_arrivals, 1) as imbalance_pct,
     10 * abs(net_outflow) > total_departures + total_arrivals as is_structural_imbalance,
-    ['sink', 'balanced', 'source'][sign(net_outflow) + 2] as flow_role
+    case sign(net_outflow) when 1 then 'source' when -1 then 'sink' else 'balanced' end as flow_role
 from (
     select
         *,

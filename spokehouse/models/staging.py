@@ -7,16 +7,6 @@ from spokehouse.functions import or_false, text, trips
 from spokehouse.operators.lookup import Lookup
 from spokehouse.settings import DEFAULTS
 
-HIRE_FLAGS = (
-    "is_incomplete_trip",
-    "is_invalid_duration",
-    "is_end_before_start",
-    "is_maintenance_trip",
-    "is_anomalous_duration",
-    "is_missing_end_id",
-    "is_ghost_end",
-    "is_unknown_bike",
-)
 STATION_FLAGS = ("has_capacity_error", "install_date_unknown", "is_removed", "is_not_installed")
 
 
@@ -39,7 +29,9 @@ def normalise_trips(hires: DataFrame) -> DataFrame:
     )
 
 
-def flag_trips(normalised: DataFrame, duration_cap_sec: int = DEFAULTS.duration_cap_sec) -> DataFrame:
+def flag_trips(
+    normalised: DataFrame, duration_cap_sec: int = DEFAULTS.duration_cap_sec
+) -> DataFrame:
     """Add one flag per kind of defect.
 
     Two flags can be null, and models downstream treat that as a reason to leave a hire out:

@@ -65,8 +65,9 @@ def _transitions(routes: DataFrame, stations: DataFrame, damping: float) -> Data
     )
     to_stations = along_routes.union(from_pool).toDF(*_NODE, *_TARGET, "share")
     unsent = F.when(F.col("out_routes") > 0, 1 - damping).otherwise(1.0)
+    receivers = stations.select(F.col("station_id").alias("to_station"), unsent.alias("unsent"))
     to_pool = (
-        to_stations.join(stations.select("station_id", unsent).toDF("to_station", "unsent"), "to_station")
+        to_stations.join(receivers, "to_station")
         .groupBy(*_NODE)
         .agg(F.lit(True), F.lit(0), F.sum(F.col("share") * F.col("unsent")))
     )

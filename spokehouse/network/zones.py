@@ -51,8 +51,8 @@ def station_zones(
 def _grid_splits(members: DataFrame, stations: DataFrame) -> DataFrame:
     """One trial per grid, each a ``zone`` for every station."""
     placed = stations.where(geo.has_position())
-    coordinates = ("latitude", "longitude")
-    spreads = placed.agg(*(F.array(F.avg(c), F.stddev_pop(c)).alias(c) for c in coordinates)).first()
+    moments = [F.array(F.avg(c), F.stddev_pop(c)).alias(c) for c in ("latitude", "longitude")]
+    spreads = placed.agg(*moments).first()
 
     def band(coordinate: str, cuts: tuple[float, ...]) -> Column:
         mean, deviation = map(F.lit, spreads[coordinate])
@@ -92,7 +92,8 @@ def _modularity(appraised: DataFrame, all_ends: int) -> DataFrame:
         F.sum("inside").alias("inside"), F.sum("trips").cast("decimal(18,0)").alias("volume")
     )
     by_chance = F.sum(F.col("volume") * F.col("volume")).cast("double") / all_ends
-    return zones.groupBy("trial").agg(((F.sum("inside") - by_chance) / all_ends).alias("modularity"))
+    modularity = (F.sum("inside") - by_chance) / all_ends
+    return zones.groupBy("trial").agg(modularity.alias("modularity"))
 
 
 def _connected_zones(split: DataFrame, ties: DataFrame, all_ends: int) -> DataFrame:

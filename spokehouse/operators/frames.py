@@ -27,5 +27,6 @@ def top_per_group(
 
     Spark applies the limit within each task before the shuffle, so a large group does no harm.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    ranked = rows.withColumn("rank", F.row_number().over(in_group))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))

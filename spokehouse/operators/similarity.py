@@ -18,7 +18,7 @@ _SEGMENTS = 10
 
 
 def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The pairs of distinct ``text`` values as ``left_text`` and ``right_text``, with ``distance``."""
+    """The close pairs of ``text`` values, as ``left_text``, ``right_text`` and ``distance``."""
     left_keys = _keys(left, growths=(0,)).toDF("left_text", "key")
     right_keys = _keys(right, growths=(-1, 0, 1)).toDF("right_text", "key")
     return (

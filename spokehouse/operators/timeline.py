@@ -74,7 +74,8 @@ class Timeline:
             sliced.where(is_busy)
             .groupBy(self.key, "_slice")
             .agg(combine("_value").alias("_value"))
-            .withColumns({"_value": combine("_value").over(earlier_slices), "_is_row": F.lit(False)})
+            .withColumn("_value", combine("_value").over(earlier_slices))
+            .withColumn("_is_row", F.lit(False))
         )
         earlier_rows = _before(
             Window.partitionBy(self.key, "_slice").orderBy("_is_row", *map(direction, order))

@@ -35,13 +35,14 @@ LAYERS = {
     ),
 }
 MATERIALIZED = {"staging": "view", "dimensions": "table", "facts": "incremental", "marts": "table"}
+_STORED = [(layer, name) for layer in LAYERS if layer != "staging" for name in LAYERS[layer]]
 
 
 class Warehouse:
     """One target of a warehouse.
 
     Tables lie at ``<root>/<target>/<layer>/<model>``. Views last as long as the session and are
-    named ``<target>_staging_<model>``. Targets share nothing, so dev cannot harm prod.
+    named ``<target>_<layer>_<model>``. Targets share nothing, so dev cannot harm prod.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str = "dev") -> None:
@@ -51,6 +52,7 @@ class Warehouse:
         self.target = target
         self.path = f"{root}/{target}"
         self.fact = FactStore(spark, f"{self.path}/facts/fact_rentals")
+        self._staged: dict[str, DataFrame] = {}
 
     def table(self, layer: str, model: str) -> Table:
         """Where a model is stored."""
@@ -61,13 +63,14 @@ class Warehouse:
     def read(self, layer: str, model: str) -> DataFrame:
         """A model as it was last published."""
         if layer == "staging":
-            return self.spark.table(self._view_name(model))
+            return self._staged[model]
         return self.fact.read() if layer == "facts" else self.table(layer, model).read()
 
     def publish(self, layer: str, model: str, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace a model in full."""
         if layer == "staging":
-            rows.createOrReplaceTempView(self._view_name(model))
+            self._staged[model] = rows
+            self._register(layer, model)
         elif layer == "facts":
             self.fact.load_full(rows, marks)
         else:
@@ -76,11 +79,15 @@ class Warehouse:
     def models(self, sources: Sources) -> Models:
         """The stored models, for reports to read. Raises FileNotFoundError before a build."""
         models = Models(sources)
-        for layer in ("dimensions", "facts", "marts"):
-            for name in LAYERS[layer]:
-                models[name] = self.read(layer, name)
+        for layer, name in _STORED:
+            models[name] = self.read(layer, name)
         return models
 
+    def register_views(self) -> None:
+        """Make the stored models, as they are now, available to ``spark.sql``."""
+        for layer, name in _STORED:
+            self._register(layer, name)
+
     def inventory(self) -> DataFrame:
         """Each model with its layer, its materialization and the rows that it holds now."""
         return stack(
@@ -94,12 +101,12 @@ class Warehouse:
             for name in names
         )
 
-    def _view_name(self, model: str) -> str:
-        return f"{self.target}_staging_{model}"
+    def _register(self, layer: str, model: str) -> None:
+        self.read(layer, model).createOrReplaceTempView(f"{self.target}_{layer}_{model}")
 
 
 class Build(NamedTuple):
-    """What a build left in the warehouse, and how the checks judged it."""
+    """What a build left in the warehouse, and the outcome of its checks."""
 
     inventory: DataFrame
     checks: Verdict

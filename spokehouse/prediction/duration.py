@@ -40,7 +40,7 @@ class DurationModel:
     @classmethod
     def fit(cls, rides: DataFrame, stations: DataFrame) -> Self:
         """Learn from rides in one pass; the rest of the work is on sums per route and time slot."""
-        sums = rides.withColumn("time_slot", _time_slot()).groupBy(*trips.ROUTE, "time_slot").agg(
+        sums = rides.groupBy(*trips.ROUTE, _time_slot().alias("time_slot")).agg(
             F.count("*").alias("rides"), F.sum(F.rint(F.log("duration") * _STEPS)).alias("rest")
         )
         cells = checkpoint(_with_distance_band(sums, stations))
@@ -61,9 +61,13 @@ class DurationModel:
             {"time_slot": _time_slot(), "logarithm": F.lit(self.typical)}
         )
         for keys, effects in self.effects.items():
-            scored = scored.join(effects, list(keys), "left")
-            scored = scored.withColumn("logarithm", F.col("logarithm") + or_zero("effect")).drop("effect")
-        return scored.select(*rides.columns, F.exp(F.col("logarithm") / _STEPS).alias("predicted_sec"))
+            scored = (
+                scored.join(effects, list(keys), "left")
+                .withColumn("logarithm", F.col("logarithm") + or_zero("effect"))
+                .drop("effect")
+            )
+        seconds = F.exp(F.col("logarithm") / _STEPS)
+        return scored.select(*rides.columns, seconds.alias("predicted_sec"))
 
 
 def timed_rides(hires: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def timed_rides(hires: DataFrame) -> DataFrame:
 
 def _time_slot() -> Column:
     """The three-hour part of the day, told apart for weekdays and weekends."""
-    return F.floor(utc.hour("start_date") / 3) + F.when(utc.is_weekend("start_date"), 8).otherwise(0)
+    return F.floor(utc.hour_by_day_type("start_date") / 3)
 
 
 def _with_distance_band(routes: DataFrame, stations: DataFrame) -> DataFrame:

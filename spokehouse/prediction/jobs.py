@@ -15,7 +15,9 @@ from spokehouse.settings import HOLDOUT_YEAR
 from spokehouse.sources.feeds import Sources
 
 
-def trip_duration_model(spark: SparkSession, source_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, source_dir: str, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """The predicted and true length of each one-way hire."""
     sources = Sources(spark, source_dir)
     earlier, later = _split(duration.timed_rides(sources.hires), year)
@@ -31,7 +33,9 @@ def end_station_prediction(
     return destination.DestinationModel.fit(earlier, sources.stations).predict(later)
 
 
-def workshop_visit_risk(spark: SparkSession, source_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def workshop_visit_risk(
+    spark: SparkSession, source_dir: str, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """Each active bike's chance of a workshop visit, and whether it had one."""
     return workshop.workshop_visit_risk(Sources(spark, source_dir).hires, year)
 

@@ -10,13 +10,13 @@ from spokehouse.runtime import checkpoint
 # A profile has a slot for each weekday hour, then one for each weekend hour.
 _SLOTS = 48
 
-# The search starts from stations ranked by their share of morning commuters, and of weekend outings.
+# The search starts from two rankings: by the share of morning commutes, and of weekend outings.
 _TELLING_SLOTS = (range(6, 10), range(24 + 9, 24 + 19))
 
 
 def hourly_profiles(hires: DataFrame, min_departures: int = 20) -> DataFrame:
     """A ``vector`` of 48 shares of departures, for each station that has enough to show a shape."""
-    slot = utc.hour("start_date") + F.when(utc.is_weekend("start_date"), 24).otherwise(0)
+    slot = utc.hour_by_day_type("start_date")
     stations = (
         hires.where(F.isnotnull("start_station_id"))
         .groupBy(F.col("start_station_id").alias("station_id"), slot.alias("slot"))
@@ -41,4 +41,5 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     splits = [F.ntile(k).over(Window.orderBy(share, "station_id")) for share in rankings]
     clustered = kmeans(checkpoint(profiles.withColumn("splits", F.array(*splits))), k)
     names = clustered.groupBy("cluster").agg(F.min("station_id").alias("cluster_id"))
-    return clustered.join(names, "cluster").select("station_id", "departures", "cluster_id", "distance")
+    named = clustered.join(names, "cluster")
+    return named.select("station_id", "departures", "cluster_id", "distance")

@@ -25,14 +25,15 @@ def workshop_visit_risk(hires: DataFrame, year: int) -> DataFrame:
     known = hires.where(F.col("start_date") < utc.start_of(date(year + 1, 1, 1)))
     bike_years = checkpoint(_bike_years(known).where(F.col("year") < year))
     weights, intercept = _fit(bike_years.where(F.col("year") < year - 1))
-    odds = sum((F.col("features")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
+    terms = [F.col("features")[index] * weight for index, weight in enumerate(weights)]
+    log_odds = sum(terms, F.lit(intercept))
     return bike_years.where(F.col("year") == year - 1).select(
-        "bike_id", "hires_to_date", "visited", (1 / (1 + F.exp(-odds))).alias("risk")
+        "bike_id", "hires_to_date", "visited", (1 / (1 + F.exp(-log_odds))).alias("risk")
     )
 
 
 def _bike_years(hires: DataFrame) -> DataFrame:
-    """Each bike's ``features`` at the end of a year of use, and whether it ``visited`` in the next."""
+    """A bike's ``features`` after each year of use, and whether it ``visited`` in the next."""
     day = utc.day("start_date")
     years = (
         hires.where(F.isnotnull("bike_id"))
@@ -66,7 +67,8 @@ def _fit(examples: DataFrame) -> tuple[list[float], float]:
     if visited in (0, total):
         return [], math.log((visited + 1) / (total - visited + 1))
     training = examples.select(
-        array_to_vector("features").alias("features"), F.col("visited").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("visited").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=_REGULARISATION).fit(training)
     # The last digits depend on the order in which tasks finish.

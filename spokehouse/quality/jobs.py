@@ -19,7 +19,9 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.profile({feed: sources.read(feed) for feed in WAREHOUSE_FEEDS})
 
 
-def quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run every data check and store how each one fared."""
     results = Table(spark, output_folder(spark, output_dir, "quality_report"))
     verdict = suite.run_checks(Models.of(spark, source_dir), results)

@@ -4,7 +4,8 @@ from (
     where season not in ('Winter', 'Spring', 'Summer', 'Autumn')
     union all
     select 'dim_date', 'disruption_type', disruption_type from dim_date
-    where disruption_type not in ('lockdown', 'lockdown_ease', 'royal_event', 'bank_holiday', 'strike')
+    where disruption_type
+        not in ('lockdown', 'lockdown_ease', 'royal_event', 'bank_holiday', 'strike')
     union all
     select 'dim_station', 'flow_role', flow_role from dim_station
     where flow_role not in ('source', 'sink', 'balanced')
@@ -13,6 +14,7 @@ from (
     where model_category not in ('E-Bike', 'Classic', 'Unknown')
     union all
     select 'fact_rentals', 'trip_segment', trip_segment from fact_rentals
-    where trip_segment not in ('commute_am', 'commute_pm', 'leisure', 'nightlife', 'night', 'daytime')
+    where trip_segment
+        not in ('commute_am', 'commute_pm', 'leisure', 'nightlife', 'night', 'daytime')
 )
 group by all

@@ -7,7 +7,9 @@ with named as (
 favourites as (
     select station_id, station_name, month from named
     group by station_id, station_name, month
-    qualify row_number() over (partition by station_id, month order by count(*) desc, station_name) = 1
+    qualify row_number() over (
+        partition by station_id, month order by count(*) desc, station_name
+    ) = 1
 ),
 periods as (
     select station_id, station_name, month as valid_from,

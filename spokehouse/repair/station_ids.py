@@ -21,20 +21,19 @@ def resolve_end_station_ids(hires: DataFrame, stations: DataFrame) -> DataFrame:
     """
     named = hires.where(F.isnotnull(_NAME))
     unresolved = named.where(F.isnull(_ID)).select("rental_id", "start_date", _NAME)
-    entries = unresolved.unionByName(_witnesses(named), allowMissingColumns=True)
-    # Of two witnesses at one instant, the greater struct is that with the smaller id.
-    testimony = F.struct("start_date", F.bitwise_not(_ID).alias("preference"), _ID)
+    questions = unresolved.select(_NAME, "start_date").distinct()
+    entries = questions.unionByName(_witnesses(named), allowMissingColumns=True)
     as_of = Timeline(_NAME, slice_sec=utc.DAY_SEC).so_far(
-        entries.withColumn("lacks_id", F.isnull(_ID)),
+        entries.withColumn("is_question", F.isnull(_ID)),
         "latest",
         F.max,
-        F.when(F.isnotnull(_ID), testimony),
-        order=["start_date", "lacks_id"],
+        F.when(F.isnotnull(_ID), F.struct("start_date", _ID)),
+        order=["start_date", "is_question"],
     )
     snapshot = stations.groupBy(F.col("name").alias(_NAME)).agg(F.min("id").alias("listed_id"))
     methods = {"history": F.isnotnull("latest"), "snapshot": F.isnotnull("listed_id")}
     return (
-        as_of.where("lacks_id")
+        unresolved.join(as_of.where("is_question"), questions.columns)
         .join(snapshot, _NAME, "left")
         .select(
             *unresolved.columns,
@@ -45,7 +44,7 @@ def resolve_end_station_ids(hires: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _witnesses(named: DataFrame) -> DataFrame:
-    """The uses of a name with an id that can matter: just the first, unless it had several ids."""
+    """The id of a name at each instant that can matter: just the first, unless it had several."""
     uses = named.where(F.isnotnull(_ID)).select(_NAME, "start_date", _ID)
     names = checkpoint(
         uses.groupBy(_NAME).agg(

@@ -19,7 +19,7 @@ def mentions(hires: DataFrame) -> DataFrame:
 
 
 def match_unknown_names(hires: DataFrame) -> DataFrame:
-    """For each name never seen with an id, the closest known one within two edits, ignoring case."""
+    """For each name never seen with an id, the closest known one within two edits, in any case."""
     names = checkpoint(
         mentions(hires)
         .where(F.isnotnull("station_name"))

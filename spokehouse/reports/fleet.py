@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import exact, or_zero, text, trips
-from spokehouse.models.maintenance import SHORTEST_STAY, STAY_DAYS
 from spokehouse.operators.frames import top, top_per_group
 from spokehouse.operators.histogram import histogram
 from spokehouse.settings import SHORTLIST
@@ -14,9 +13,12 @@ from spokehouse.settings import SHORTLIST
 MEASURES = ("total_rentals", "total_hours_ridden", "avg_rentals_per_day", "active_lifespan_days")
 
 # The crosstab's column for each length of stay.
-STAY_COLUMNS = dict(
-    zip((SHORTEST_STAY, *reversed(STAY_DAYS)), ("same_day", "short_term", "medium_term", "long_term"))
-)
+STAY_COLUMNS = {
+    "same_day": "same_day",
+    "short_term_1d+": "short_term",
+    "medium_term_7d+": "medium_term",
+    "long_term_30d+": "long_term",
+}
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,9 @@ def risk_register(risk_feed: DataFrame, view: RegisterView = RegisterView()) ->
     if view.high_risk_only:
         wanted &= F.col("risk_tier") == "High Risk"
     direction = F.asc_nulls_last if view.ascending else F.desc_nulls_last
-    listed = risk_feed.where(wanted).select("bike_id", *MEASURES, "has_workshop_record", "risk_tier")
-    page = top(listed, [direction(view.sort_by), "bike_id"], view.page_size, rank="position")
+    order = [direction(view.sort_by), "bike_id"]
+    listed = risk_feed.select("bike_id", *MEASURES, "has_workshop_record", "risk_tier")
+    page = top(listed.where(wanted), order, view.page_size, rank="position")
     return page.withColumns({measure: or_zero(measure) for measure in MEASURES})
 
 

@@ -7,6 +7,7 @@ select
     rolling_mean - 3 * rolling_std as lower_3sigma
 from (
     select *,
-        list(total_rentals) over (order by month_start, season nulls last rows 11 preceding) as recent
+        list(total_rentals) over (order by month_start, season nulls last rows 11 preceding)
+            as recent
     from mart_monthly_trends
 )

@@ -43,7 +43,7 @@ def strongest_source_and_sink(stations: DataFrame) -> list[str]:
 
 
 def station_flow_profile(station_demand: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Net flow through the day at the stations with exactly these names; positive if bikes leave."""
+    """Net flow by hour at the stations with exactly these names; positive if bikes leave."""
     return (
         station_demand.where(F.col("station_name").isin(list(names)))
         .groupBy("station_name", "hour_of_day", "day_type")
@@ -76,5 +76,5 @@ def _worst_first() -> list[Column]:
 
 def _flow_figures() -> list[Column | str]:
     traffic = F.col("total_departures") + F.col("total_arrivals")
-    percent = F.coalesce(exact.percent("net_outflow", traffic), F.lit(0.0)).alias("imbalance_pct")
-    return ["total_departures", "total_arrivals", "net_outflow", percent, "flow_role", "docks_count"]
+    pct = F.coalesce(exact.percent("net_outflow", traffic), F.lit(0.0)).alias("imbalance_pct")
+    return ["total_departures", "total_arrivals", "net_outflow", pct, "flow_role", "docks_count"]

@@ -27,7 +27,10 @@ def session_builder(app_name: str = "spokehouse") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # Unlike the default encoding, this one has the statistics that time filters skip by.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Recording the Python call site of every column expression triples planning time.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A build has more stages than the default cache has room for their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the Python call site of every column expression slows planning down.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -6,7 +6,7 @@ from datetime import date
 # How many entries a ranking shows unless asked for more.
 SHORTLIST = 15
 
-# The last whole year on record. Models learn from the years before it and are judged on it.
+# The last whole year on record. Models learn from the years before it and are tested on it.
 HOLDOUT_YEAR = 2022
 
 

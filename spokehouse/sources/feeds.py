@@ -59,10 +59,13 @@ class Sources:
 
     def stream(self, feed: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A feed as a stream of the files that arrive in it, however old they are."""
+        path, schema = self._path(feed), schemas.DECLARED[feed]
+        if self.spark.read.schema(schema).parquet(path).inputFiles():
+            _require_declared_columns(feed, self.spark.read.parquet(path))
         # A file stream takes a plain path to be a folder. As a pattern, it may be a file as well.
-        pattern = re.sub(r"[^/]+$", r"{\g<0>}", self._path(feed))
+        pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
         return (
-            self.spark.readStream.schema(schemas.DECLARED[feed])
+            self.spark.readStream.schema(schema)
             .option("maxBytesPerTrigger", max_bytes_per_batch)
             .option("maxFileAge", "36500d")
             .parquet(pattern)

@@ -1,6 +1,7 @@
 """Listings and small text files on whichever file system Spark itself writes to."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,14 @@ class Folder:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path.getFileSystem(hadoop_settings)
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
-        if not self._files.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+        return [entry.getPath().getName() for entry in self._entries(prefix)]
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of those names, without fetching the others."""
+        entries = self._entries(prefix)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -41,3 +44,6 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another writer has already published {self.path}/{name}")
+
+    def _entries(self, prefix: str) -> Sequence:
+        return self._files.globStatus(self._as_path(self._path, f"{prefix}*")) or ()

@@ -15,6 +15,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -25,13 +26,14 @@ from pyspark.sql.types import StructType
 from spokehouse.sources import schemas
 from spokehouse.sources.folder import Folder
 
-type Marks = dict[str, str | int]
-type Partition = date | str
+Marks = dict[str, str | int]
+Partition = date | str
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
+    load: str = ""
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
@@ -80,18 +82,15 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions; later loads do not affect them."""
         manifest = self._current()
-        if not manifest.version:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        folders = manifest.folders
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, basePath=self.path).select(*schema.names)
+        if partitions is None:
+            return self._scan(manifest, manifest.folders)
+        wanted = set(map(str, partitions))
+        return self._scan(manifest, [f for f in manifest.folders if _partition_of(f) in wanted])
+
+    def read_last_load(self) -> DataFrame:
+        """Just the rows that the latest load wrote."""
+        manifest = self._current()
+        return self._scan(manifest, [f for f in manifest.folders if f.startswith(manifest.load)])
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table. Only this kind of load may change the columns."""
@@ -113,8 +112,8 @@ class Table:
         if not self.partition_by:
             self.replace(self.read().hint("rebalance"))
             return
-        stored = [_partition_of(folder) for folder in self._current().folders]
-        if scattered := {partition for partition in set(stored) if stored.count(partition) > 1}:
+        folder_counts = Counter(map(_partition_of, self._current().folders))
+        if scattered := [partition for partition, count in folder_counts.items() if count > 1]:
             self.replace_partitions(self.read(scattered), scattered)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -127,19 +126,29 @@ class Table:
             raise schemas.SchemaMismatch(self.path, differences)
         return rows.select(*stored.names)
 
+    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if not manifest.version:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        schema = StructType.fromJson(manifest.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.load(paths, basePath=self.path).select(*schema.names)
+
     def _load(self, rows: DataFrame, keeps: Callable[[str], bool], marks: Marks | None) -> None:
-        before = self._current()
+        before, load = self._current(), f"load=id-{uuid.uuid4().hex}"
         kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
         after = _Manifest(
             version=before.version + 1,
+            load=load,
             schema=rows.schema.toNullable().jsonValue(),
-            folders=kept + self._write(rows),
+            folders=kept + self._write(rows, load),
             marks=before.marks | (marks or {}),
         )
         self._manifests().publish_text(f"v{after.version:08d}.json", json.dumps(asdict(after)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        load = f"load=id-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, load: str) -> list[str]:
         if self.partition_by:
             # Rebalancing splits a large partition over many tasks and packs small ones together.
             rows = rows.hint("rebalance", self.partition_by)
@@ -160,8 +169,8 @@ class Table:
 
     def _current(self) -> _Manifest:
         manifests = self._manifests()
-        names = manifests.names("v")
-        return _Manifest(**json.loads(manifests.read_text(names[-1]))) if names else _Manifest()
+        latest = manifests.last_name("v")
+        return _Manifest(**json.loads(manifests.read_text(latest))) if latest else _Manifest()
 
 
 def _partition_of(folder: str) -> str:

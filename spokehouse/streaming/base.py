@@ -126,7 +126,7 @@ class Ledger:
         if batch.is_new_to(self.table):
             numbered = entries.withColumn("batch", F.lit(batch.number))
             self.table.append(numbered, batch.marks)
-        return self.table.read().where(F.col("batch") == batch.number).drop("batch")
+        return self.table.read_last_load().drop("batch")
 
     def recall(self, batch: Batch) -> DataFrame | None:
         """The entries of earlier batches for this one's rental ids; None if it is the first.
@@ -138,4 +138,5 @@ class Ledger:
         ids = broadcast_if_small(batch.rows.select("rental_id").distinct())
         least, greatest = ids.agg(F.min("rental_id"), F.max("rental_id")).first()
         earlier = self.table.read().where(F.col("batch") < batch.number).drop("batch")
-        return earlier.where(F.col("rental_id").between(least, greatest)).join(ids, "rental_id", "semi")
+        in_range = earlier.where(F.col("rental_id").between(least, greatest))
+        return in_range.join(ids, "rental_id", "semi")

@@ -28,7 +28,8 @@ class OverdueHires(StreamJob):
             hires = _per_rental(hires.unionByName(earlier)).unionByName(unaffected)
 
         clock_before = F.lit(self.result.marks().get("clock"))
-        clock = batch.rows.agg(F.greatest(F.max(F.unix_micros("start_date")), clock_before)).first()[0]
+        latest_start = F.max(F.unix_micros("start_date"))
+        clock = batch.rows.agg(F.greatest(latest_start, clock_before)).first()[0]
         out_for = utc.seconds_between("start_date", F.timestamp_micros(F.lit(clock).cast("long")))
         is_open = F.isnull("end_date")
         is_late = utc.seconds_between("start_date", "end_date") > self.limit_sec

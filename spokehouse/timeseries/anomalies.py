@@ -54,12 +54,13 @@ def _with_silent_days(days: DataFrame, weeks: int, min_change: int) -> DataFrame
         F.lead("seen").over(same_weekday) - 7,
         F.max("seen").over(station),
     )
+    is_silent = F.col("number") > F.col("seen")
     return (
         days.withColumn("seen", F.unix_date("day"))
         .repartition("station_id")
         .withColumns({"first": F.min("seen").over(station), "until": silent_until})
         .withColumn("number", F.explode(F.sequence("seen", "until", F.lit(7))))
-        .withColumn("departures", or_zero(F.when(F.col("number") == F.col("seen"), F.col("departures"))))
+        .withColumn("departures", F.when(is_silent, 0).otherwise(F.col("departures")))
     )
 
 

@@ -33,7 +33,9 @@ def demand_change_points(
     rhythm = network_rhythm(totals, holidays, events, (F.min("day"), F.max("day")))
     comparable = checkpoint(
         rhythm.where(F.col("is_observed") & F.col("kind").isin(ORDINARY, LOCKED_DOWN)).select(
-            "day", F.trunc("day", "week").alias("week"), F.round("usual", 3).cast("decimal(18,3)").alias("usual")
+            "day",
+            F.trunc("day", "week").alias("week"),
+            F.col("usual").cast("decimal(24,6)"),
         )
     )
     shifts = spread(_weekly_series(days, comparable), "station_id").applyInPandas(
@@ -63,7 +65,7 @@ def segment_starts(counts: np.ndarray, exposure: np.ndarray, min_length: int) ->
     noise = max(1.0, np.mean(np.diff(rates) ** 2 / np.maximum(variance, 1e-12)))
     penalty = 1.5 * noise * np.log(size)
 
-    hires_before, exposure_before = (np.append(0, np.cumsum(values)) for values in (counts, exposure))
+    hires_before, exposure_before = np.append(0, counts.cumsum()), np.append(0, exposure.cumsum())
     best, last_cut = np.append(0.0, np.full(size, -np.inf)), np.zeros(size + 1, dtype=int)
     for end in range(min_length, size + 1):
         starts = slice(0, end - min_length + 1)
@@ -116,12 +118,12 @@ def _station_shifts(series: pd.DataFrame, min_weeks: int) -> pd.DataFrame:
 
 
 def _with_explanation(shifts: DataFrame, events: DataFrame, tolerance_days: int) -> DataFrame:
-    direction = first_match({way: F.col("event_type") == kind for kind, way in LASTING_EVENTS.items()})
+    ways = {way: F.col("event_type") == kind for kind, way in LASTING_EVENTS.items()}
     details = ["event_date", "event_type", "event_name"]
     closest = (
-        events.where(direction.isNotNull())
+        events.withColumn("direction", first_match(ways))
         .withColumn("offset", F.explode(F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days))))
-        .groupBy(F.date_add("event_date", "offset").alias("change_date"), direction.alias("direction"))
+        .groupBy(F.date_add("event_date", "offset").alias("change_date"), "direction")
         .agg(F.min(F.struct(F.abs("offset"), *details)).alias("event"))
     )
     return shifts.join(closest, ["change_date", "direction"], "left").select(

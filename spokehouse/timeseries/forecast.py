@@ -15,8 +15,8 @@ HALF_LIFE_DAYS = 365
 # A station's own weekly pattern counts as much as the network's once it has this many hires.
 _WEEKDAY_PRIOR_HIRES = 200
 
-# A station is taken to be closed if this many hires were to be expected since its last one.
-_SILENCE_OF_CLOSURE = 8
+# A station is taken to be closed once it has been silent this long and missed this many hires.
+_CLOSURE_DAYS, _CLOSURE_HIRES = 42, 8
 
 # Weights are whole numbers up to this one, so their sums do not depend on the order of rows.
 _FULL_WEIGHT = 1_024
@@ -83,8 +83,12 @@ def _weekday_shares(days: DataFrame, network: DataFrame, weight: Column, year: i
         .join(network.select(F.col("day").alias("first_day"), "weighted_since"), "first_day")
         .join(network.select(F.date_sub("day", 1).alias("last_day"), "hires_since"), "last_day")
     )
-    overall = _week_total("own") / _week_total("weighted_since")
-    is_open = overall * F.col("hires_since") < _SILENCE_OF_CLOSURE
+    # A first hire just before the year ends says little, and earns no more than an average share.
+    one_hire_each = _FULL_WEIGHT * F.count("*").over(Window.partitionBy())
+    share_of_all = _week_total("own") / F.greatest(_week_total("weighted_since"), one_hire_each)
+    stations, overall = stations.withColumn("overall", share_of_all), F.col("overall")
+    silent_days = F.datediff(F.lit(date(year, 1, 1)), "last_day")
+    is_open = (silent_days < _CLOSURE_DAYS) | (overall * F.col("hires_since") < _CLOSURE_HIRES)
     prior = _WEEKDAY_PRIOR_HIRES * _FULL_WEIGHT / 7
 
     def share(own: Column, everyone: Column) -> Column:

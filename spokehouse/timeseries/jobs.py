@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.models.star import Models
 from spokehouse.settings import HOLDOUT_YEAR
 from spokehouse.sources.feeds import Sources
 from spokehouse.timeseries import anomalies, change_points, forecast
@@ -21,7 +22,7 @@ def disruption_demand_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_demand_forecast(
     spark: SparkSession, source_dir: str, year: int = HOLDOUT_YEAR
 ) -> DataFrame:
-    """Each station's daily departures in a year, forecast from the years before and as they were."""
+    """Each station's daily departures in a year, as forecast beforehand and as they were."""
     sources = Sources(spark, source_dir)
     predicted = forecast.forecast_departures(sources.hires, sources.holidays, sources.events, year)
     return forecast.with_actuals(predicted, sources.hires, year)
@@ -30,4 +31,6 @@ def station_demand_forecast(
 def demand_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lasting shifts in each station's demand, and the events that explain them."""
     sources = Sources(spark, source_dir)
-    return change_points.demand_change_points(sources.hires, sources.holidays, sources.events)
+    # In the raw hires, a spell of lost start ids would pass for a fall in demand.
+    staged = Models(sources).stg_cycle_hire
+    return change_points.demand_change_points(staged, sources.holidays, sources.events)

@@ -10,6 +10,9 @@ from spokehouse.timeseries.daily import marked_days
 LASTING_EVENTS = {"lockdown": "down", "lockdown_ease": "up"}
 ORDINARY, LOCKED_DOWN = "ordinary day", "locked down"
 
+# The list is kept by hand, so a lockdown whose easing was never entered ends by itself.
+LONGEST_LOCKDOWN_DAYS = 180
+
 # Every factor starts out as if this many hires had confirmed a factor of 1.
 _PRIOR_HIRES = 100
 
@@ -28,23 +31,13 @@ def network_rhythm(
         hires is taken for a gap in the feed), the ``usual`` hires for its season and weekday, and
         the ``expected`` hires, which allow for its kind too. The table is as short as the calendar.
     """
+    spine = days.agg(F.sequence(*span).alias("span")).select(F.explode("span").alias("day"))
+    week = Window.partitionBy(F.year("day"), F.trunc("day", "week"))
     calendar = (
-        days.agg(F.sequence(*span).alias("span"))
-        .select(F.explode("span").alias("day"))
-        .join(days, "day", "left")
-        .join(marked_days(holidays, events), "day", "left")
+        _with_kind(spine.join(days, "day", "left"), holidays, events)
         .fillna(0, ["hires"])
+        .withColumn("is_observed", F.sum("hires").over(week) > 0)
     )
-    lasting = F.when(F.col("disruption_type").isin(*LASTING_EVENTS), F.col("disruption_type"))
-    regime = F.last(lasting, ignorenulls=True).over(Window.orderBy("day"))
-    kind = F.coalesce(
-        first_match({LOCKED_DOWN: regime == "lockdown", "bank_holiday": F.col("is_holiday")}),
-        F.lower(F.trim("disruption_type")),
-        F.lit(ORDINARY),
-    )
-    week = Window.partitionBy(F.year("day"), F.trunc("day", "week"))
-    calendar = calendar.withColumn("kind", kind).withColumn("is_observed", F.sum("hires").over(week) > 0)
-
     is_ordinary = F.col("is_observed") & (F.col("kind") == ORDINARY)
     level = F.avg(F.when(F.col("is_observed"), F.col("hires"))).over(Window.partitionBy())
     week_of_year = F.least(F.floor(F.dayofyear("day") / 7), F.lit(51))
@@ -57,6 +50,24 @@ def network_rhythm(
     )
 
 
+def _with_kind(days: DataFrame, holidays: DataFrame, events: DataFrame) -> DataFrame:
+    """Class each day as locked down, a holiday, a type of event or ordinary, in that order."""
+    turns = (
+        events.where(F.col("event_type").isin(*LASTING_EVENTS))
+        .groupBy(F.col("event_date").alias("day"))
+        .agg(F.bool_or(F.col("event_type") == "lockdown").alias("locks"))
+    )
+    recently = Window.orderBy("day").rowsBetween(-LONGEST_LOCKDOWN_DAYS, Window.currentRow)
+    is_locked = F.last("locks", ignorenulls=True).over(recently)
+    kind = F.coalesce(
+        first_match({LOCKED_DOWN: is_locked, "bank_holiday": F.col("is_holiday")}),
+        F.lower(F.trim("disruption_type")),
+        F.lit(ORDINARY),
+    )
+    marked = days.join(marked_days(holidays, events), "day", "left").join(turns, "day", "left")
+    return marked.select(*days.columns, kind.alias("kind"))
+
+
 def _adjusted(estimate: str, group: Column, teaches: Column) -> Column:
     """Scale an estimate by how far the group's teaching days lay above or below it."""
     alike = Window.partitionBy(group).orderBy("day")

@@ -28,4 +28,5 @@ select
 from scaled
 where n >= 6
     and abs(excess) > 2 * n
-    and excess * excess * (n - 1) > 9 * list_sum([(n * x - total) * (n * x - total) for x in baseline])
+    and excess * excess * (n - 1)
+        > 9 * list_sum([(n * x - total) * (n * x - total) for x in baseline])

@@ -9,6 +9,9 @@ from spokehouse.runtime import session_builder
 from spokehouse.sources.folder import Folder
 from tests.feeds import dirty_feeds, write_feeds
 
+# The tests are over before the optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.showConsoleProgress", "false")

@@ -125,15 +125,16 @@ def _dirty_hire(rng: random.Random, ids: int) -> dict:
     route = [min(rng.randint(1, 30), rng.randint(1, 30)) for _ in range(2)]
     record = hire(rng.randrange(ids), start, route, duration=duration)
     record["bike_id"] = rng.choice([12, rng.randint(-3, 70)])
-    record["bike_model"] = rng.choice(["CLASSIC", "", " ", "CLASSIC\t", None] * 9 + ["\xa0PBSC_EBIKE"])
+    models = ["CLASSIC", "", " ", "CLASSIC\t", None] * 9 + ["\xa0PBSC_EBIKE"]
+    record["bike_model"] = rng.choice(models)
     if rng.random() < 0.05:
         record["end_date"] = start - timedelta(seconds=rng.choice([0, 60]))
     odd_names = ["", "Alpha", "alpha", "Bèta", 'Line\n"break"', "Station 4", "Station 29"]
-    workshops = ["Clapham Workshop", "PENTON electrical WORKSHOP", "Electrical workshop", "workshop"]
+    depots = ["Clapham Workshop", "PENTON electrical WORKSHOP", "Electrical workshop", "workshop"]
     if rng.random() < 0.04:
         record["start_station_name"] = rng.choice(odd_names)
     if rng.random() < 0.06:
-        record["end_station_name"] = rng.choice(odd_names + workshops)
+        record["end_station_name"] = rng.choice(odd_names + depots)
     if rng.random() < 0.05:
         record |= NO_END
     return _blank_some(rng, record, keep={"rental_id", "start_date"})

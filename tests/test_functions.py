@@ -15,8 +15,8 @@ from tests.feeds import at, frame, hire
 def test_ratio_rounds_halves_away_from_zero(spark):
     pairs = [(n, d) for n in range(-130, 131) for d in (1, 3, 4, 20, 60, 200)]
     pairs += [(10**13 + 1, 20), (10**13 - 1, 20), (2_010 * 10**9 - 1, 200 * 10**9)]
-    rows = spark.createDataFrame(pairs, "n long, d long").withColumn("r", exact.ratio("n", F.col("d")))
-    for n, d, result in rows.collect():
+    rows = spark.createDataFrame(pairs, "n long, d long")
+    for n, d, result in rows.select("*", exact.ratio("n", F.col("d"))).collect():
         tenths = math.floor(abs(Fraction(10 * n, d)) + Fraction(1, 2))
         assert str(result) == str((tenths if n > 0 else -tenths) / 10)
 
@@ -80,7 +80,7 @@ def test_distance(spark, ends, km):
 
 
 def test_segment_rules_can_be_replaced(spark):
-    small_hours_of_sunday = frame(spark, [hire(1, "2022-06-05 00:30")])
+    early_sunday = frame(spark, [hire(1, "2022-06-05 00:30")])
     weekend_nights = [trips.SegmentRule("nightlife", utc.WEEKEND, 0, 4), *trips.SEGMENT_RULES[1:]]
-    segments = small_hours_of_sunday.select(trips.trip_segment(), trips.trip_segment(weekend_nights))
+    segments = early_sunday.select(trips.trip_segment(), trips.trip_segment(weekend_nights))
     assert tuple(segments.first()) == ("night", "nightlife")

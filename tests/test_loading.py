@@ -40,7 +40,9 @@ def store(spark, tmp_path, feeds):
     return store
 
 
-def test_a_stopped_build_resumes_to_the_same_models(spark, dirty_dir, tmp_path, stop_before_publishing):
+def test_a_stopped_build_resumes_to_the_same_models(
+    spark, dirty_dir, tmp_path, stop_before_publishing
+):
     sources, warehouse = Sources(spark, dirty_dir), Warehouse(spark, str(tmp_path), "prod")
     stop_before_publishing("mart_route_volume")
     with pytest.raises(RuntimeError, match="stopped"):
@@ -69,7 +71,9 @@ def test_a_refresh_keeps_old_months_until_a_full_refresh(spark, tmp_path, feeds)
     deliver(feeds, "cycle_hire", SECOND_DELIVERY)
     assert build(Sources(spark, feeds), warehouse).checks.passed
     assert rentals_per_month() == {5: 1, 6: 3, 7: 1}
-    assert tuples(warehouse.read("dimensions", "dim_bike"), "total_rentals") == [(6,)]
+    warehouse.register_views()
+    assert tuples(spark.sql("select total_rentals from dev_dimensions_dim_bike")) == [(6,)]
+    assert spark.table("dev_staging_stg_cycle_hire").count() == 6
 
     build(Sources(spark, feeds), warehouse, full_refresh=True)
     assert rentals_per_month() == {5: 2, 6: 3, 7: 1}
@@ -80,7 +84,9 @@ def test_an_unknown_target_is_refused(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "../prod")
 
 
-def test_an_incremental_load_can_be_stopped_and_repeated(spark, feeds, store, stop_before_publishing):
+def test_an_incremental_load_can_be_stopped_and_repeated(
+    spark, feeds, store, stop_before_publishing
+):
     may = store.table.folders()[0]
     deliver(feeds, "cycle_hire", SECOND_DELIVERY)
     fact = Models.of(spark, feeds).fact_rentals
@@ -107,7 +113,9 @@ def test_a_load_with_other_columns_is_refused_with_every_difference(store):
     drifted = store.read().drop("start_date").withColumns({"season": F.lit(1), "note": F.lit("")})
     with pytest.raises(SchemaMismatch) as refusal:
         store.load_incremental(drifted)
-    assert str(refusal.value).endswith("start_date is missing; season is int, not string; note was added")
+    assert str(refusal.value).endswith(
+        "start_date is missing; season is int, not string; note was added"
+    )
     assert (store.table.folders(), store.table.superseded_folders()) == (folders, [])
 
 
@@ -138,7 +146,8 @@ def test_a_merge_moves_a_hire_and_rewrites_only_its_months(spark, tmp_path):
     older = update(2, "2023-02-01", hire(2, "2022-04-10"))
     for delivery in (newer, older):
         store.merge(frame(spark, [delivery], "hire_updates"))
-    assert tuples(store.read(), "rental_id", "bike_id", "update_id") == [(1, 10, None), (2, None, 1)]
+    stored = tuples(store.read(), "rental_id", "bike_id", "update_id")
+    assert stored == [(1, 10, None), (2, None, 1)]
     assert store.table.partitions() == [str(APRIL), str(JULY)]
     assert april in store.table.folders()
 

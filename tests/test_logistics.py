@@ -62,18 +62,21 @@ def test_no_exchange_of_bikes_would_shorten_the_rebalancing_plan(spark, sample_d
     assert cost.diagonal().min() >= 0
 
 
-def test_a_network_too_large_for_one_district_still_gets_a_complete_plan(spark, sample_dir, imbalanced):
+def test_a_network_too_large_for_one_district_still_gets_a_complete_plan(
+    spark, sample_dir, imbalanced
+):
     plan = rebalancing.rebalancing_plan(Models.of(spark, sample_dir).dim_station, district_size=40)
     assert_complete(tuples(plan), imbalanced)
 
 
 def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
     policy = tours.VanPolicy(van_capacity=8, stops_per_tour=3, reserve_share=0.4)
-    sites = tuples(run_sql(sample_dir, "select id, docks_count, latitude, longitude from cycle_stations"))
+    sql = "select id, docks_count, latitude, longitude from cycle_stations"
+    sites = tuples(run_sql(sample_dir, sql))
     docks = {number: count for number, count, *_ in sites}
     positions = {number: position for number, _, *position in sites}
     stops_of = defaultdict(list)
-    for stop in sorted(records(jobs.van_tour_plan(spark, sample_dir, policy)), key=lambda s: s["stop"]):
+    for stop in records(jobs.van_tour_plan(spark, sample_dir, policy).orderBy("stop")):
         stops_of[stop["day"], stop["peak"], stop["tour"]].append(stop)
 
     assert max(map(len, stops_of.values())) == policy.stops_per_tour

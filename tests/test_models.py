@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from spokehouse.models.staging import HIRE_FLAGS
 from spokehouse.models.star import Models
 from spokehouse.settings import Settings
 from tests.compare import keyed, records, tuples
@@ -49,9 +48,9 @@ def models(models_of):
 
 def test_staging_flags_each_defect_and_drops_nothing(models):
     staged = records(models.stg_cycle_hire)
+    flags = [name for name, kind in models.stg_cycle_hire.dtypes if kind == "boolean"]
 
     def where(value):
-        flags = (*HIRE_FLAGS, "start_id_was_resolved")
         return sorted((row["rental_id"], f) for row in staged for f in flags if row[f] is value)
 
     assert len(staged) == len(ONE_OF_EACH)
@@ -88,9 +87,10 @@ def test_the_fact_keeps_customer_journeys_and_segments_them(models):
 def test_each_model_counts_its_own_selection_of_hires(models):
     assert tuples(models.dim_station, "total_departures", "total_arrivals") == [(0, 10), (11, 0)]
     assert tuples(models.dim_bike, "total_rentals") == [(10,)]
-    assert tuples(models.mart_bike_utilisation, "total_rentals", "has_workshop_record") == [(9, True)]
+    bikes, visits = models.mart_bike_utilisation, models.mart_maintenance_trips
+    assert tuples(bikes, "total_rentals", "has_workshop_record") == [(9, True)]
     assert tuples(models.mart_station_demand.groupBy().sum("departures", "arrivals")) == [(6, 6)]
-    assert tuples(models.mart_maintenance_trips, "workshop_name", "maintenance_duration_bucket") == [
+    assert tuples(visits, "workshop_name", "maintenance_duration_bucket") == [
         ("Penton Workshop", "medium_term_7d+")
     ]
 
@@ -137,7 +137,8 @@ def test_an_absurd_duration_does_not_fail_the_models(models_of):
 
 
 def test_an_imbalance_of_exactly_ten_percent_is_not_structural(models_of):
-    hires = [hire(n, route=(1, 2) if n < 11 else (2, 1)) for n in range(20)] + [hire(20, route=(9, 2))]
+    hires = [hire(n, route=(1, 2) if n < 11 else (2, 1)) for n in range(20)]
+    hires.append(hire(20, route=(9, 2)))
     stations = models_of(hires, stations=[station(1), station(2), station(3)]).dim_station
     assert tuples(stations, "station_id", "is_structural_imbalance", "flow_role") == [
         (1, False, "source"),
@@ -149,7 +150,8 @@ def test_an_imbalance_of_exactly_ten_percent_is_not_structural(models_of):
 def test_two_spellings_of_a_station_both_meet_its_arrivals(models_of):
     hires = [hire(1), hire(2, start_station_name="ALPHA"), hire(3, route=(2, 1))]
     mart = models_of(hires).mart_station_demand.where("station_id = 1")
-    assert tuples(mart, "station_name", "departures", "arrivals") == [("ALPHA", 1, 1), ("Alpha", 1, 1)]
+    spellings = tuples(mart, "station_name", "departures", "arrivals")
+    assert spellings == [("ALPHA", 1, 1), ("Alpha", 1, 1)]
 
 
 def test_the_calendar_can_repeat_a_rental_or_split_a_month(models_of):

@@ -2,6 +2,7 @@
 
 import heapq
 from collections import Counter, defaultdict
+from itertools import chain
 
 import pytest
 
@@ -42,8 +43,8 @@ def test_pagerank(spark, sample_dir):
 
     out_routes, in_routes = map(Counter, zip(*routes))
     assert tuples(jobs.station_pagerank(spark, sample_dir)) == [
-        (station, pytest.approx(scores[station], rel=1e-10), out_routes[station], in_routes[station])
-        for station in stations
+        (station, pytest.approx(score, rel=1e-10), out_routes[station], in_routes[station])
+        for station, score in scores.items()
     ]
 
 
@@ -87,7 +88,7 @@ def test_zones_are_connected_and_beat_the_quadrants(request, spark, feeds):
     """
     quadrant_of = defaultdict(str, tuples(run_sql(source_dir, quadrant)))
 
-    assert {row[0]: row[1] for row in rows} == Counter(s for route in routes.elements() for s in route)
+    assert {row[0]: row[1] for row in rows} == Counter(chain(*routes.elements()))
     assert zone_of == components(zone_of, [(a, b) for a, b in routes if zone_of[a] == zone_of[b]])
     assert [row[3] for row in rows] == pytest.approx([modularity(routes, zone_of)] * len(rows))
     assert modularity(routes, zone_of) > modularity(routes, quadrant_of)

@@ -36,7 +36,7 @@ def test_a_lookup_is_measured_in_bytes(spark, configure):
 
 def test_busy_keys_are_listed_unless_there_are_too_many(spark, configure):
     configure(BUSY_ROWS_SETTING, 2)
-    few = spark.createDataFrame([(1,), (1,), (1,), (2,), (2,), (None,), (None,), (None,)], "key long")
+    few = spark.createDataFrame([(1,)] * 3 + [(2,)] * 2 + [(None,)] * 3, "key long")
     many = spark.range(6_000).select((F.col("id") % 2_000).alias("key"))
     assert Timeline.fitted_to(few, "key").busy_keys == (1,)
     assert Timeline.fitted_to(many, "key").busy_keys is None
@@ -99,7 +99,7 @@ def test_texts_within_two_edits(spark):
     left = {misspelt(text) for text in sorted(right) for _ in range(8)}
     alike_in_length = [(a, b) for a, b in product(left, right) if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, edits) for a, b in alike_in_length if (edits := edit_distance(a, b)) <= 2]
-    sides = [spark.createDataFrame([(text,) for text in side], "text string") for side in (left, right)]
+    sides = [spark.createDataFrame([(text,) for text in side], ["text"]) for side in (left, right)]
     assert tuples(within_two_edits(*sides)) == sorted(expected)
 
 
@@ -130,7 +130,8 @@ def test_nearest_places_anywhere_on_the_globe(spark, place_count):
     for point, *here in points:
         ranked = sorted((round(great_circle_km(here, there), 2), place) for place, *there in places)
         expected += [(point, place, km, rank) for rank, (km, place) in enumerate(ranked[:3], 1)]
-    sides = [spark.createDataFrame(side, ["id", "latitude", "longitude"]) for side in (points, places)]
+    columns = ["id", "latitude", "longitude"]
+    sides = [spark.createDataFrame(side, columns) for side in (points, places)]
     assert tuples(nearest(*sides, k=3)) == sorted(expected)
 
 
@@ -153,7 +154,8 @@ def test_flows_are_as_cheap_as_the_best_assignment_of_single_units():
 @pytest.mark.parametrize("distinct", [1, 3, 4, 6])
 def test_kmeans_fills_as_many_clusters_as_it_can(spark, distinct):
     vectors = [[1 / 3, 0.0]] * 40 + [[1 / 3, n / 7] for n in range(distinct)]
-    points = spark.createDataFrame([(v, [0, n % 2]) for n, v in enumerate(vectors)], ["vector", "splits"])
+    poor_starts = [(vector, [0, n % 2]) for n, vector in enumerate(vectors)]
+    points = spark.createDataFrame(poor_starts, ["vector", "splits"])
     assert len(set(tuples(kmeans(points, 4), "cluster"))) == min(distinct, 4)
 
 

@@ -62,7 +62,9 @@ def test_bikes_that_went_to_a_workshop_were_rated_riskier(spark, sample_root):
         (jobs.workshop_visit_risk, ["bike_id", "risk"]),
     ],
 )
-def test_later_hires_and_row_order_do_not_move_a_prediction(spark, dirty_dir, tmp_path, job, columns):
+def test_later_hires_and_row_order_do_not_move_a_prediction(
+    spark, dirty_dir, tmp_path, job, columns
+):
     feeds = dirty_feeds()
     future = [
         hire(n, "2022-01-01", (n % 5, 9), duration=80_000, bike_id=n, end_station_name="Workshop")
@@ -75,15 +77,16 @@ def test_later_hires_and_row_order_do_not_move_a_prediction(spark, dirty_dir, tm
 
 def test_models_answer_with_next_to_no_history(spark, tmp_path):
     hires = [hire(1, "2021-05-01", (1, 1)), hire(2, "2022-05-01", (7, 8))]
-    feeds = write_feeds(tmp_path, cycle_hire=hires, cycle_stations=[station(7, latitude=float("nan"))])
-    assert tuples(jobs.trip_duration_model(spark, feeds), "predicted_sec") == [(pytest.approx(900, 0.01),)]
+    feeds = write_feeds(tmp_path, cycle_hire=hires, cycle_stations=[station(7, latitude=np.nan)])
+    assert tuples(jobs.trip_duration_model(spark, feeds))[0][5] == pytest.approx(900, rel=0.01)
     assert tuples(jobs.end_station_prediction(spark, feeds))[0][4:] == (1, None, None)
     assert tuples(jobs.workshop_visit_risk(spark, feeds)) == [(10, 1, False, 0.5)]
 
 
 def test_station_clusters_are_tighter_than_a_split_by_commuter_share(spark, sample_dir):
     sql = """
-        select start_station_id, hour(start_date) + if(isodow(start_date) > 5, 24, 0) from cycle_hire
+        select start_station_id, hour(start_date) + if(isodow(start_date) > 5, 24, 0)
+        from cycle_hire
         qualify count(start_station_id) over (partition by start_station_id) >= 20
     """
     numbers, slots = np.array(tuples(run_sql(sample_dir, sql))).T

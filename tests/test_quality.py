@@ -1,7 +1,5 @@
 """Each kind of check fails on bad rows and passes on good ones."""
 
-import pytest
-
 from spokehouse.models.star import Models
 from spokehouse.quality import checks, rejects, suite
 from spokehouse.sources.table import Table
@@ -18,7 +16,8 @@ def failures(check, rows):
 
 def test_column_checks(spark):
     rows = spark.createDataFrame(
-        [(0, "a"), (1, "A"), (1, "A"), (1, "a "), (5, None), (None, None), (None, "b")], ["n", "label"]
+        [(0, "a"), (1, "A"), (1, "A"), (1, "a "), (5, None), (None, None), (None, "b")],
+        ["n", "label"],
     )
     assert failures(checks.not_null("n"), rows) == 2
     assert failures(checks.unique("n"), rows) == 1
@@ -56,7 +55,9 @@ def test_clean_feeds_pass_all_checks(spark, tmp_path):
 
 
 def test_reconciliation_exposes_a_fact_that_lost_rows(spark, tmp_path):
-    models = Models.of(spark, write_feeds(tmp_path, cycle_hire=[hire(1), hire(2), hire(3, **NO_END)]))
+    hires = [hire(1), hire(2), hire(3, **NO_END)]
+    models = Models.of(spark, write_feeds(tmp_path, cycle_hire=hires))
     damaged = models.fact_rentals.where("rental_id <> 2")
     bridge = rejects.monthly_reconciliation(models.stg_cycle_hire, models.dim_date, damaged)
-    assert tuples(bridge, "raw_rows", "rejected_rows", "calendar_extra_rows", "fact_rows") == [(3, 1, 0, 1)]
+    counts = tuples(bridge, "raw_rows", "rejected_rows", "calendar_extra_rows", "fact_rows")
+    assert counts == [(3, 1, 0, 1)]

@@ -30,7 +30,8 @@ def test_long_and_empty_names_are_matched_whole(spark):
     long = "Quay " * 400
     known = {"ab": 4, "AC": 5, long + "North": 6}
     unknown = ["", "X" + long.upper() + "Nort", long + "Other"]
-    hires = [hire(1, end_station_name=name, end_station_id=known.get(name)) for name in [*known, *unknown]]
+    names = [*known, *unknown]
+    hires = [hire(1, end_station_name=name, end_station_id=known.get(name)) for name in names]
     matches = station_names.match_unknown_names(frame(spark, hires))
     assert tuples(matches, "station_name", "matched_id", "distance") == sorted(
         zip(unknown, [5, 6, None], [2, 2, None])

@@ -47,7 +47,8 @@ def test_an_export_replaces_the_last_with_whole_records_in_order(spark, dirty_di
         "monthly": "select * exclude (position) from monthly_feed order by position",
         "nightlife_dow": "select day_name, dow_num, midnight_rentals from midnight_by_weekday "
         "order by dow_num",
-        "nightlife_stations": "select * exclude (rank, radius) from nightlife_hotspots order by rank",
+        "nightlife_stations": "select * exclude (rank, radius) from nightlife_hotspots "
+        "order by rank",
     }
     for feed, sql in ordered.items():
         files = sorted(Path(table(feed).folders()[0]).glob("*.json"))
@@ -125,7 +126,9 @@ def test_sketches_of_separate_loads_combine_to_within_five_percent(spark, sample
         select
             coalesce(month, year, 'all'), count(*), count(distinct bike_id),
             count(distinct start_station_id || '>' || end_station_id)
-        from (select *, strftime(start_date, '%Y-%m') as month, left(month, 4) as year from cycle_hire)
+        from (
+            select *, strftime(start_date, '%Y-%m') as month, left(month, 4) as year from cycle_hire
+        )
         group by rollup (year, month)
     """
     expected = [

@@ -31,7 +31,9 @@ def forget_last_commit(output_dir):
 
 
 @pytest.mark.parametrize(("job", "feed", "tables"), STOPS)
-def test_stops_and_replays_change_nothing(spark, tmp_path, stop_before_publishing, job, feed, tables):
+def test_stops_and_replays_change_nothing(
+    spark, tmp_path, stop_before_publishing, job, feed, tables
+):
     feeds, source_dir, output_dir = dirty_feeds(seed=11), tmp_path / "feeds", tmp_path / "out"
     count = len(tables) + 2
     first, *middle, last = (feeds[feed][offset::count] for offset in range(count))
@@ -84,7 +86,8 @@ def test_a_hire_becomes_overdue_with_the_clock_and_is_cleared_by_its_return(spar
     assert overdue_after(hire(1, "2022-06-01", **NO_END), hire(2, "2022-06-02")) == {}
     assert overdue_after(hire(3, "2022-06-02 00:00:01")) == {1: "still_out"}
     assert overdue_after(hire(1, "2022-06-01"), hire(4, "2020-01-01", **NO_END)) == {4: "still_out"}
-    assert overdue_after(hire(1, "2022-06-01", **NO_END), hire(4, "2020-01-05")) == {4: "returned_late"}
+    stale_record = hire(1, "2022-06-01", **NO_END)
+    assert overdue_after(stale_record, hire(4, "2020-01-05")) == {4: "returned_late"}
 
 
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,7 +48,8 @@ def test_planted_shifts_are_found_and_seasons_and_gaps_are_not(spark):
     def level_of(station, day):
         if (day.year, day.month) == (2021, 2):
             return 0
-        return (1.6 if station == 0 and day >= rise else 1) * (0.4 if lockdown <= day < easing else 1)
+        growth = 1.6 if station == 0 and day >= rise else 1
+        return growth * (0.4 if lockdown <= day < easing else 1)
 
     events = [event(str(lockdown), "lockdown"), event(str(easing), "lockdown_ease")]
     events += [event(str(rise), "strike"), event(None, "lockdown")]
@@ -72,13 +74,14 @@ def test_noisy_or_short_series_are_not_cut():
 
 
 def test_the_forecast_beats_last_years_average(spark, sample_dir):
-    sql = "select start_station_id, start_date::date from cycle_hire where start_station_id is not null"
+    sql = "select start_station_id as id, start_date::date from cycle_hire where id is not null"
     demand = Counter(tuples(run_sql(sample_dir, sql)))
     last_year = Counter(station for station, day in demand.elements() if day.year == 2021)
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(365)]
 
     rows = tuples(jobs.station_demand_forecast(spark, sample_dir))
-    assert [row[:3] for row in rows] == [(s, d, demand[s, d]) for s in sorted(last_year) for d in days]
+    actuals = [(*cell, demand[cell]) for cell in product(sorted(last_year), days)]
+    assert [row[:3] for row in rows] == actuals
     assert all(0 <= row[3] < math.inf for row in rows)
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in rows)
     assert error < sum((actual - last_year[station] / 365) ** 2 for station, _, actual, _ in rows)
