@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.logistics import bike_history, capacity, fleet, rebalancing, tours
+from spokehouse.logistics import bike_history, capacity, fleet, rebalancing, renewal, tours
+from spokehouse.models.bikes import usage_trips
 from spokehouse.models.star import Models
 from spokehouse.sources.feeds import Sources
 
@@ -39,6 +40,17 @@ def bike_service_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return bike_history.service_intervals(Sources(spark, source_dir).hires)
 
 
+def bike_retirement_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days that each bike in use has left before it is due for retirement."""
+    models = Models.of(spark, source_dir).pin("dim_bike")
+    return renewal.retirement_schedule(models.dim_bike, usage_trips(models.flagged_hires))
+
+
+def fleet_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of bikes that last to each age."""
+    return renewal.fleet_survival(Models.of(spark, source_dir).pin("dim_bike").dim_bike)
+
+
 def rebalancing_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each draining station can fetch bikes nearby."""
     return rebalancing.rebalancing_pairs(Models.of(spark, source_dir).dim_station)

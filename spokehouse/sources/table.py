@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.sources import schemas
@@ -46,6 +47,7 @@ class Table:
     Attributes:
         partition_by: The column that gives each partition its folder.
         cluster_by: The sort order within the files of a partition.
+        salts: Over how many tasks a partition is spread before its size is known.
 
     The write methods take ``marks``, such as the number of a stream's batch. They are saved in
     the same step as the rows, so a restarted job can tell exactly which of its work is done.
@@ -55,6 +57,7 @@ class Table:
     path: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    salts: int = 4
     file_format: str = "parquet"
 
     def exists(self) -> bool:
@@ -150,9 +153,14 @@ class Table:
 
     def _write(self, rows: DataFrame, load: str) -> list[str]:
         if self.partition_by:
-            # Rebalancing splits a large partition over many tasks and packs small ones together.
-            rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+            # Rebalancing packs small partitions together and splits large ones by size. The salt
+            # is the task that a row comes from, which parts even copies and is the same on a retry.
+            rows = (
+                rows.withColumn("_salt", F.spark_partition_id() % self.salts)
+                .hint("rebalance", self.partition_by, "_salt")
+                .drop("_salt")
+                .sortWithinPartitions(self.partition_by, *self.cluster_by)
+            )
         rows.write.option("ignoreNullFields", "false").save(
             f"{self.path}/{load}", self.file_format, partitionBy=self.partition_by
         )

@@ -14,7 +14,7 @@ class StationHourlyFlow(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.result = Table(spark, f"{folder}/flow", partition_by="month")
+        self.result = Table(spark, f"{folder}/flow", partition_by="month", salts=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_movements(stream).select(

@@ -64,6 +64,23 @@ def _with_silent_days(days: DataFrame, weeks: int, min_change: int) -> DataFrame
     )
 
 
+def feed_gaps(hires: DataFrame, nearby_days: int = 7) -> DataFrame:
+    """The runs of days without any hire, and how many hires the days on either side suggest.
+
+    Every row check passes on a delivery that never came, so only its absence can give it away.
+    """
+    by_day = Window.orderBy("day")
+    missing_days = F.datediff(F.lead("day").over(by_day), "day") - 1
+    usual_hires = F.avg("hires").over(by_day.rowsBetween(1 - nearby_days, nearby_days))
+    gaps = network_days(hires).select(
+        F.date_add("day", 1).alias("first_day"),
+        F.date_add("day", missing_days).alias("last_day"),
+        missing_days.cast("long").alias("days"),
+        (missing_days * usual_hires).alias("expected_hires"),
+    )
+    return gaps.where(F.col("days") > 0)
+
+
 def disruption_demand_effect(
     hires: DataFrame, holidays: DataFrame, events: DataFrame, weeks: int = 4
 ) -> DataFrame:

@@ -13,6 +13,11 @@ def station_daily_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.station_daily_anomalies(Sources(spark, source_dir).hires)
 
 
+def feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stretches of days that the hire feed lacks altogether."""
+    return anomalies.feed_gaps(Sources(spark, source_dir).hires)
+
+
 def disruption_demand_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each holiday and event changed the day's demand."""
     sources = Sources(spark, source_dir)

@@ -6,12 +6,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from spokehouse.logistics import fleet, jobs, rebalancing, tours
+from spokehouse.logistics import fleet, jobs, rebalancing, renewal, tours
 from spokehouse.models.star import Models
+from spokehouse.settings import Settings
 from spokehouse.statements import expand
 from tests.brute_force import great_circle_km
 from tests.compare import records, run_sql, tuples
-from tests.feeds import at, frame, hire, station
+from tests.feeds import at, frame, hire, station, write_feeds
 
 IMBALANCED = """
     select station_id, net_outflow, latitude, longitude from dim_station
@@ -103,6 +104,28 @@ def test_a_van_prepares_both_ends_of_a_commute(spark):
     ]
 
 
+def test_renewal_goes_by_recent_pace_and_allows_for_young_bikes(spark, tmp_path):
+    hires = [
+        hire(1, "2020-01-01", bike_id=1),
+        hire(2, "2020-02-15", bike_id=1),
+        hire(3, "2020-01-01", bike_id=2),
+        hire(4, "2022-06-10", bike_id=2),
+        hire(5, "2022-06-01", bike_id=3, duration=4 * 3_600),
+    ]
+    models = Models.of(spark, write_feeds(tmp_path, cycle_hire=hires))
+    limits = Settings(retirement_rentals=5, retirement_hours=10)
+    schedule = renewal.retirement_schedule(models.dim_bike, models.flagged_hires, limits)
+    assert tuples(schedule, "bike_id", "days_left", "first_limit") == [
+        (2, 3 * 365, "rentals"),
+        (3, 15, "hours"),
+    ]
+    assert tuples(renewal.fleet_survival(models.dim_bike)) == [
+        (0, 3, 0, 1.0),
+        (30, 2, 1, 0.5),
+        (870, 1, 0, 0.5),
+    ]
+
+
 def test_the_peak_counts_hires_carried_over_midnight(spark):
     hires = [
         hire(1, "2022-06-05 23:55"),
