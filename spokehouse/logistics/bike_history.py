@@ -12,7 +12,7 @@ def relocations(hires: DataFrame) -> DataFrame:
     timeline = Timeline.fitted_to(hires, "bike_id")
     order = ["start_date", "rental_id", *trips.ROUTE]
     legs = timeline.gather(hires.where(F.isnotnull("bike_id"))).select("bike_id", *order).distinct()
-    moves = timeline.so_far(legs, "previous", F.max, F.struct(*order), order).where(
+    moves = timeline.so_far(legs, order, F.max, previous=F.struct(*order)).where(
         (F.col("previous.rental_id") != F.col("rental_id"))
         & (F.col("previous.end_station_id") != F.col("start_station_id"))
     )
@@ -44,7 +44,7 @@ def service_intervals(hires: DataFrame) -> DataFrame:
             F.sum("ridden_sec").alias("ridden_sec"),
         )
     )
-    counted = timeline.so_far(moments, "earlier_visits", F.sum, "visits", ["start_date"])
+    counted = timeline.so_far(moments, ["start_date"], F.sum, earlier_visits=F.col("visits"))
 
     # Every moment lies in an interval. A visit opens its own and also closes the one before.
     number = or_zero("earlier_visits") + F.col("visits")

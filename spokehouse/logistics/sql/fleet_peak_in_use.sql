@@ -1,14 +1,15 @@
 with spans as (
-    select distinct rental_id, start_date, end_date from cycle_hire
+    select distinct rental_id, start_date, end_date, start_date::date as day from cycle_hire
     where end_date > start_date and end_date <= start_date + interval 86400 second
 ),
 levels as (
-    select instant::date as day, instant, count(*) as open
-    from (select distinct unnest([start_date, date_trunc('day', start_date)]) as instant from spans)
-    join spans on start_date <= instant and instant < end_date
+    select day, instant, count(*) as open
+    from (select distinct day, unnest([start_date, day::timestamptz]) as instant from spans)
+    join (select start_date, end_date, unnest([day, day + 1]) as day from spans) using (day)
+    where start_date <= instant and instant < end_date
     group by all
 )
 select day, hires, max(open) as peak_open, first(instant order by open desc, instant) as peak_at
-from (select start_date::date as day, count(*) as hires from spans group by all)
+from (select day, count(*) as hires from spans group by day)
 join levels using (day)
 group by all

@@ -62,7 +62,7 @@ def _next_hires(hires: DataFrame) -> DataFrame:
     if_other_rental = F.when(F.col("following.rental_id") != F.col("rental_id"), F.col("following"))
     handover = F.when(is_sighting, if_other_rental)
 
-    entries = timeline.so_far(entries, "following", F.min, sighting, order, backward=True)
-    entries = timeline.so_far(entries, "next_handover", F.min, handover, order, backward=True)
+    entries = timeline.so_far(entries, order, F.min, backward=True, following=sighting)
+    entries = timeline.so_far(entries, order, F.min, backward=True, next_handover=handover)
     next_hire = F.coalesce(if_other_rental, "next_handover")
     return entries.where("is_question").select(*_OPEN_HIRE, next_hire.alias("next_hire"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero, rows_of
 from spokehouse.operators.timeline import Timeline
+from spokehouse.runtime import checkpoint
 
 _PAIRS_PER_ROW = 4_096
 
@@ -18,21 +19,7 @@ def overlapping_pairs(spans: DataFrame, timeline: Timeline, identifier: str) ->
     fetches exactly the partners, and no pair is ever formed only to be thrown away.
     """
     key = timeline.key
-    is_start = F.col("is_start")
-    both_ends = rows_of(dict(at="start", is_start=True), dict(at="end", is_start=False))
-    ends = timeline.so_far(
-        spans.select(key, identifier, both_ends),
-        "starts_before",
-        F.sum,
-        is_start.cast("long"),
-        order=["at", "is_start", identifier],
-    )
-    numbered = ends.groupBy(key, identifier).agg(
-        F.min("at").alias("start"),
-        F.max("at").alias("end"),
-        F.min(or_zero("starts_before")).alias("number"),
-        (F.max("starts_before") - 1).alias("last_partner"),
-    )
+    numbered = checkpoint(_numbered_if_overlapping(spans, timeline, identifier))
 
     # A long interval is handed out in blocks, so that no task has to list all of its partners.
     last, block = F.col("last_partner"), F.col("block")
@@ -56,3 +43,27 @@ def overlapping_pairs(spans: DataFrame, timeline: Timeline, identifier: str) ->
         F.col("start").alias("overlap_start"),
         F.least("earlier_end", "end").alias("overlap_end"),
     )
+
+
+def _numbered_if_overlapping(spans: DataFrame, timeline: Timeline, identifier: str) -> DataFrame:
+    """The intervals that have a partner, with their ``number`` and that of the ``last_partner``."""
+    is_start = F.col("change") > 0
+    both_ends = rows_of(dict(at="start", change=+1), dict(at="end", change=-1))
+    ends = timeline.so_far(
+        spans.select(timeline.key, identifier, both_ends),
+        ["at", "change", identifier],
+        F.sum,
+        starts_before=is_start.cast("long"),
+        open_before=F.col("change"),
+    )
+    return (
+        ends.groupBy(timeline.key, identifier)
+        .agg(
+            F.min("at").alias("start"),
+            F.max("at").alias("end"),
+            F.min(or_zero("starts_before")).alias("number"),
+            (F.max("starts_before") - 1).alias("last_partner"),
+            F.bool_or(is_start & (F.col("open_before") > 0)).alias("interrupts"),
+        )
+        .where(F.col("interrupts") | (F.col("last_partner") > F.col("number")))
+    )

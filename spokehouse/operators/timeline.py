@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions import ColumnOrName, as_column, utc
+from spokehouse.functions import utc
 
 BUSY_ROWS_SETTING = "spark.spokehouse.busyKeyRows"
 DEFAULT_BUSY_ROWS = 15_000
@@ -47,46 +47,40 @@ class Timeline:
     def so_far(
         self,
         rows: DataFrame,
-        name: str,
-        combine: Callable[[str], Column],
-        value: ColumnOrName,
         order: Sequence[str],
+        combine: Callable[[str], Column],
         backward: bool = False,
+        **values: Column,
     ) -> DataFrame:
-        """Add column ``name``: ``combine`` of ``value`` over the key's rows before this one.
+        """Add a column for each of ``values``, combined over the key's rows before this one.
 
         Args:
-            combine: An aggregate that also combines its own results, such as sum, min or max.
-                The new column is null where no value came before.
             order: A timestamp that is never null, then the columns that break ties, nulls first.
                 Rows of one instant share a task, so collapse exact copies beforehand.
+            combine: An aggregate that also combines its own results, such as sum, min or max.
+                A new column is null where no value came before.
             backward: Look at the rows after this one instead.
         """
         direction = F.desc if backward else F.asc
         is_busy = F.lit(True) if self.busy_keys is None else F.col(self.key).isin(*self.busy_keys)
         slice_number = F.when(is_busy, utc.period_number(order[0], self.slice_sec)).otherwise(0)
-        sliced = rows.withColumns(
-            {"_slice": slice_number, "_value": as_column(value), "_is_row": F.lit(True)}
-        )
+        sliced = rows.withColumns({"_slice": slice_number, "_is_row": F.lit(True), **values})
 
-        earlier_slices = _before(Window.partitionBy(self.key).orderBy(direction("_slice")))
+        def over_earlier(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: combine(name).over(earlier) for name in values}
+
+        across_slices = Window.partitionBy(self.key).orderBy(direction("_slice"))
         openings = (
             sliced.where(is_busy)
             .groupBy(self.key, "_slice")
-            .agg(combine("_value").alias("_value"))
-            .withColumn("_value", combine("_value").over(earlier_slices))
-            .withColumn("_is_row", F.lit(False))
-        )
-        earlier_rows = _before(
-            Window.partitionBy(self.key, "_slice").orderBy("_is_row", *map(direction, order))
+            .agg(F.lit(False).alias("_is_row"), *(combine(name).alias(name) for name in values))
+            .withColumns(over_earlier(across_slices))
         )
+        in_slice = Window.partitionBy(self.key, "_slice").orderBy("_is_row", *map(direction, order))
         return (
             sliced.unionByName(openings, allowMissingColumns=True)
-            .withColumn(name, combine("_value").over(earlier_rows))
+            .withColumns(over_earlier(in_slice))
             .where("_is_row")
-            .drop("_slice", "_value", "_is_row")
+            .drop("_slice", "_is_row")
         )
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

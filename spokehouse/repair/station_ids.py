@@ -25,10 +25,9 @@ def resolve_end_station_ids(hires: DataFrame, stations: DataFrame) -> DataFrame:
     entries = questions.unionByName(_witnesses(named), allowMissingColumns=True)
     as_of = Timeline(_NAME, slice_sec=utc.DAY_SEC).so_far(
         entries.withColumn("is_question", F.isnull(_ID)),
-        "latest",
+        ["start_date", "is_question"],
         F.max,
-        F.when(F.isnotnull(_ID), F.struct("start_date", _ID)),
-        order=["start_date", "is_question"],
+        latest=F.when(F.isnotnull(_ID), F.struct("start_date", _ID)),
     )
     snapshot = stations.groupBy(F.col("name").alias(_NAME)).agg(F.min("id").alias("listed_id"))
     methods = {"history": F.isnotnull("latest"), "snapshot": F.isnotnull("listed_id")}

@@ -57,7 +57,7 @@ def test_slicing_does_not_change_a_running_sum(spark, timeline, backward):
             expected[tie] = total
             total = total if value is None else (total or 0) + value
     frame = spark.createDataFrame(rows, "key long, at timestamp, tie long, value long")
-    summed = timeline.so_far(frame, "total", F.sum, "value", ["at", "tie"], backward)
+    summed = timeline.so_far(frame, ["at", "tie"], F.sum, backward, total=F.col("value"))
     assert keyed(summed, "tie", "total") == expected
 
 
