@@ -69,11 +69,13 @@ def backfill_start_ids(hires: DataFrame, name_map: Lookup) -> DataFrame:
     """Fill missing start ids from the start name, and mark the rows that were filled."""
     lacks_id = F.isnull("start_station_id")
     same_name = F.when(lacks_id, F.col("start_station_name")) == F.col("station_name")
+    # Knowing that names are unique, Spark drops the join from queries that read no start id.
+    names = name_map.rows.dropDuplicates(["station_name"])
     if name_map.is_small:
-        matched = hires.join(name_map.rows, same_name, "left")
+        matched = hires.join(names, same_name, "left")
     else:
         # Only the few hires without an id are shuffled; the others go around the join.
-        looked_up = hires.where(lacks_id).join(name_map.rows, same_name, "left")
+        looked_up = hires.where(lacks_id).join(names, same_name, "left")
         matched = looked_up.unionByName(hires.where(~lacks_id), allowMissingColumns=True)
     return matched.withColumns(
         {

@@ -102,7 +102,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], marks: Marks | None = None
     ) -> None:
-        """Put ``rows`` in place of these partitions, which may thereby become empty."""
+        """Drop these partitions and add ``rows``, whichever partitions they belong to."""
         replaced = set(map(str, partitions))
         self._load(self.conform(rows), lambda partition: partition not in replaced, marks)
 

@@ -30,7 +30,7 @@ def demand_change_points(
     """
     days = checkpoint(station_days(hires))
     totals = days.groupBy("day").agg(F.sum("departures").alias("hires"))
-    rhythm = network_rhythm(totals, holidays, events, (F.min("day"), F.max("day")))
+    rhythm = network_rhythm(totals, holidays, events)
     comparable = checkpoint(
         rhythm.where(F.col("is_observed") & F.col("kind").isin(ORDINARY, LOCKED_DOWN)).select(
             "day",

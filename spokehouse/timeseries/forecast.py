@@ -33,31 +33,12 @@ def forecast_departures(
     """
     first, last = date(year, 1, 1), date(year, 12, 31)
     history = hires.where(F.col("start_date") < utc.start_of(first))
-    history = history.where(F.isnotnull("start_station_id"))
-    rhythm = network_rhythm(network_days(history), holidays, events, (F.min("day"), F.lit(last)))
-
-    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(first), "day") / HALF_LIFE_DAYS))
-    last_year = F.col("is_observed") & (F.year("day") == year - 1)
-    actual, fitted = (
-        F.sum(F.when(last_year, F.col(name))).over(Window.orderBy("day"))
-        for name in ("hires", "expected")
-    )
-    from_here_on = Window.orderBy(F.desc("day"))
-    network = checkpoint(
-        rhythm.select(
-            "day",
-            (F.col("expected") * F.try_divide(actual, fitted)).alias("network_forecast"),
-            F.sum("hires").over(from_here_on).alias("hires_since"),
-            F.array(
-                *(total.over(from_here_on) for total in _per_weekday(weight * F.col("hires")))
-            ).alias("weighted_since"),
-        )
-    )
+    network = checkpoint(network_days(history.where(F.isnotnull("start_station_id"))))
     share = F.element_at("shares", F.dayofweek("day"))
     return (
-        _weekday_shares(station_days(history), network, weight, year)
+        _weekday_shares(_station_records(station_days(history), network, first))
         .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .join(network.select("day", "network_forecast"), "day")
+        .join(_network_forecast(network, holidays, events, last), "day")
         .select("station_id", "day", (share * F.col("network_forecast")).alias("predicted"))
     )
 
@@ -70,31 +51,64 @@ def with_actuals(forecast: DataFrame, hires: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _weekday_shares(days: DataFrame, network: DataFrame, weight: Column, year: int) -> DataFrame:
-    """Each station's share of the network's hires since it opened, for Sunday to Saturday."""
-    stations = (
+def _network_forecast(
+    network: DataFrame, holidays: DataFrame, events: DataFrame, last: date
+) -> DataFrame:
+    """The network's rhythm up to ``last``, scaled to the level of the year before."""
+    rhythm = network_rhythm(network, holidays, events, until=last)
+    year_before = F.col("is_observed") & (F.year("day") == last.year - 1)
+
+    def total(column: str) -> Column:
+        return F.sum(F.when(year_before, F.col(column))).over(Window.orderBy("day"))
+
+    level = F.try_divide(total("hires"), total("expected"))
+    return rhythm.select("day", (level * F.col("expected")).alias("network_forecast"))
+
+
+def _station_records(days: DataFrame, network: DataFrame, today: date) -> DataFrame:
+    """The past of each station that was in use last year.
+
+    ``own`` and ``everyone`` hold its hires and the network's since it opened, from Sunday to
+    Saturday and with recent days weighing most. ``hires_since`` are the network's since its last.
+    """
+    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(today), "day") / HALF_LIFE_DAYS))
+    onwards = Window.orderBy(F.desc("day"))
+    everyone = F.array(*(total.over(onwards) for total in _per_weekday(weight * F.col("hires"))))
+    since_opening = network.select("day", everyone).toDF("first_day", "everyone")
+    since_last_use = network.select(
+        F.col("day").alias("last_day"),
+        (F.sum("hires").over(onwards) - F.col("hires")).alias("hires_since"),
+    )
+    return (
         days.groupBy("station_id")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.array(*_per_weekday(weight * F.col("departures"))).alias("own"),
         )
-        .where(F.year("last_day") == year - 1)
-        .join(network.select(F.col("day").alias("first_day"), "weighted_since"), "first_day")
-        .join(network.select(F.date_sub("day", 1).alias("last_day"), "hires_since"), "last_day")
+        .where(F.year("last_day") == today.year - 1)
+        .withColumn("silent_days", F.datediff(F.lit(today), "last_day"))
+        .join(since_opening, "first_day")
+        .join(since_last_use, "last_day")
     )
+
+
+def _weekday_shares(stations: DataFrame) -> DataFrame:
+    """Each station's expected share of the network's hires, from Sunday to Saturday."""
     # A first hire just before the year ends says little, and earns no more than an average share.
     one_hire_each = _FULL_WEIGHT * F.count("*").over(Window.partitionBy())
-    share_of_all = _week_total("own") / F.greatest(_week_total("weighted_since"), one_hire_each)
-    stations, overall = stations.withColumn("overall", share_of_all), F.col("overall")
-    silent_days = F.datediff(F.lit(date(year, 1, 1)), "last_day")
-    is_open = (silent_days < _CLOSURE_DAYS) | (overall * F.col("hires_since") < _CLOSURE_HIRES)
+    share_of_week = _week_total("own") / F.greatest(_week_total("everyone"), one_hire_each)
+    overall = F.col("overall")
+    missed_hires = overall * F.col("hires_since")
+    is_closed = (F.col("silent_days") >= _CLOSURE_DAYS) & (missed_hires >= _CLOSURE_HIRES)
     prior = _WEEKDAY_PRIOR_HIRES * _FULL_WEIGHT / 7
 
     def share(own: Column, everyone: Column) -> Column:
-        return F.when(is_open, (own + prior) / (everyone + prior / overall)).otherwise(0.0)
+        return F.when(is_closed, 0.0).otherwise((own + prior) / (everyone + prior / overall))
 
-    return stations.select("station_id", F.zip_with("own", "weighted_since", share).alias("shares"))
+    return stations.withColumn("overall", share_of_week).select(
+        "station_id", F.zip_with("own", "everyone", share).alias("shares")
+    )
 
 
 def _per_weekday(amount: Column) -> list[Column]:

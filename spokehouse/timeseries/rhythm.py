@@ -1,5 +1,7 @@
 """The rhythm of the whole network: what season, weekday and special days do to demand."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,20 +20,21 @@ _PRIOR_HIRES = 100
 
 
 def network_rhythm(
-    days: DataFrame, holidays: DataFrame, events: DataFrame, span: tuple[Column, Column]
+    days: DataFrame, holidays: DataFrame, events: DataFrame, until: date | None = None
 ) -> DataFrame:
-    """Fit daily hires as a product of factors, and apply them to every day of a span.
+    """Fit daily hires as a product of factors, and apply them to every day.
 
     Args:
         days: The hires per day to learn from.
-        span: Aggregates over ``days`` that give the first and last day of the result.
+        until: A later day to carry the result on to.
 
     Returns:
         Per ``day`` its ``hires``, its ``kind``, whether it ``is_observed`` (a whole week without
         hires is taken for a gap in the feed), the ``usual`` hires for its season and weekday, and
         the ``expected`` hires, which allow for its kind too. The table is as short as the calendar.
     """
-    spine = days.agg(F.sequence(*span).alias("span")).select(F.explode("span").alias("day"))
+    span = F.sequence(F.min("day"), F.greatest(F.max("day"), F.lit(until)))
+    spine = days.agg(span.alias("span")).select(F.explode("span").alias("day"))
     week = Window.partitionBy(F.year("day"), F.trunc("day", "week"))
     calendar = (
         _with_kind(spine.join(days, "day", "left"), holidays, events)

@@ -86,6 +86,7 @@ def test_one_endless_interval_meets_all_others(spark):
 
 
 def test_texts_within_two_edits(spark):
+    # The texts and their misspellings are made up for the test.
     rng = random.Random(3)
     letters = "abé🚲"
 
