@@ -13,7 +13,7 @@ from spokehouse.models.stations import needing_redistribution
 from spokehouse.operators.frames import stack
 from spokehouse.operators.nearest import nearest
 from spokehouse.operators.transport import cheapest_flows
-from spokehouse.runtime import checkpoint
+from spokehouse.runtime import checkpoint, spread_groups
 
 # The most stations that one task plans for. Its cost matrix then has at most a million entries.
 DISTRICT_SIZE = 2_000
@@ -47,8 +47,8 @@ def rebalancing_plan(stations: DataFrame, district_size: int = DISTRICT_SIZE) ->
     waiting, plans = _sites(stations), []
     while True:
         strips = math.ceil(math.sqrt(max(waiting.count(), 1) / district_size))
-        districts = _tiled(waiting, strips).withColumns(cartesian_km()).groupBy("strip", "tile")
-        moves = districts.applyInPandas(_plan_district, _MOVES)
+        tiled = _tiled(waiting, strips).withColumns(cartesian_km())
+        moves = spread_groups(tiled, "strip", "tile").applyInPandas(_plan_district, _MOVES)
         if strips == 1:
             return stack([*plans, moves])
         plans.append(checkpoint(moves))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import utc
 from spokehouse.functions.geo import AXES, arc_km, cartesian_km, has_finite_position
 from spokehouse.models.stations import timed_movements
-from spokehouse.runtime import spread
+from spokehouse.runtime import spread_groups
 
 # The UTC hours by which the two shifts must be done.
 MORNING_PEAK, EVENING_PEAK = 6, 16
@@ -68,11 +68,13 @@ def plan_tours(flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPol
     sites = stations.where(has_finite_position() & (F.col("docks_count") > 0))
     sites = sites.withColumns(cartesian_km()).withColumnRenamed("id", "station_id")
     stocked = flows.join(sites.select("station_id", "docks_count"), "station_id")
-    calls = spread(stocked, "station_id").applyInArrow(
+    calls = spread_groups(stocked, "station_id").applyInArrow(
         lambda history: _calls_needed(history, policy), _CALLS
     )
     located = calls.join(sites.select("station_id", *AXES), "station_id")
-    stops = spread(located, "shift").applyInArrow(lambda due: _string_tours(due, policy), _STOPS)
+    stops = spread_groups(located, "shift").applyInArrow(
+        lambda due: _string_tours(due, policy), _STOPS
+    )
 
     day = F.date_from_unix_date(F.floor(F.col("shift") / 2).cast("int"))
     return stops.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero, rows_of
 from spokehouse.operators.timeline import Timeline
-from spokehouse.runtime import checkpoint
+from spokehouse.runtime import checkpoint, spread
 
 _PAIRS_PER_ROW = 4_096
 
@@ -25,18 +25,15 @@ def overlapping_pairs(spans: DataFrame, timeline: Timeline, identifier: str) ->
     last, block = F.col("last_partner"), F.col("block")
     blocks = F.sequence(F.col("number") + 1, last, F.lit(_PAIRS_PER_ROW).cast("long"))
     partners = F.sequence(block, F.least(block + _PAIRS_PER_ROW - 1, last))
-    wanted = (
-        numbered.where(last > F.col("number"))
-        .withColumn("block", F.explode(blocks))
-        .repartition(key, identifier, "block")
-        .select(
-            key,
-            F.col(identifier).alias("earlier"),
-            F.col("end").alias("earlier_end"),
-            F.explode(partners).alias("number"),
-        )
+    leading = numbered.where(last > F.col("number")).withColumn("block", F.explode(blocks))
+    wanted = spread(leading, key, identifier, "block").select(
+        key,
+        F.col(identifier).alias("earlier"),
+        F.col("end").alias("earlier_end"),
+        F.explode(partners).alias("number"),
     )
-    return wanted.join(numbered, [key, "number"]).select(
+    # Spark's estimate ignores the explosion, and might have it broadcast the whole result.
+    return wanted.join(numbered.hint("merge"), [key, "number"]).select(
         key,
         F.least("earlier", identifier).alias(f"{identifier}_a"),
         F.greatest("earlier", identifier).alias(f"{identifier}_b"),

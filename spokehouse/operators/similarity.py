@@ -1,4 +1,4 @@
-"""A join of texts that are at most two edits apart, without comparing all pairs.
+"""Joins of texts that are a few edits apart, without comparing all pairs.
 
 Cut a text into segments. Two edits can damage only two of them, and can be blamed on two that
 each grow or shrink by at most one character. All the rest is then the same in both texts, and a
@@ -12,46 +12,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import constant
+from spokehouse.operators.frames import stack
+from spokehouse.runtime import checkpoint, spread
 
-MAX_EDITS = 2
 _SEGMENTS = 10
+_UNCHANGED, _ANY_GROWTH = (0,), (-1, 0, 1)
 
 
-def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
+def closest(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """For each left ``text``, all right ones at the least distance, if that is within the limit.
+
+    Only the texts that have found no partner yet go on to the next, far costlier distance.
+    """
+    found = []
+    for edits in range(max_edits + 1):
+        found.append(checkpoint(within_edits(left, right, edits)))
+        left = left.join(found[-1], F.col("text") == F.col("left_text"), "anti")
+    return stack(found)
+
+
+def within_edits(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
     """The close pairs of ``text`` values, as ``left_text``, ``right_text`` and ``distance``."""
-    left_keys = _keys(left, growths=(0,)).toDF("left_text", "key")
-    right_keys = _keys(right, growths=(-1, 0, 1)).toDF("right_text", "key")
+    left_keys = _keys(left, edits, _ANY_GROWTH).toDF("left_text", "key")
+    right_keys = _keys(right, edits, _UNCHANGED).toDF("right_text", "key")
     return (
-        left_keys.join(right_keys, "key")
+        # Spark's estimate ignores that a text has many keys, and might have it broadcast them.
+        left_keys.join(right_keys.hint("merge"), "key")
         .select("left_text", "right_text")
         .distinct()
         .withColumn("distance", F.levenshtein("left_text", "right_text").cast("long"))
-        .where(F.col("distance") <= MAX_EDITS)
+        .where(F.col("distance") <= edits)
     )
 
 
-def _keys(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """A key for each way in which the text could have come from another by editing two segments."""
-    damages = [
-        {"first": first, "second": second, "first_growth": one, "second_growth": other}
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for one, other in product(growths, repeat=2)
-    ]
-    kind = "array<struct<first:int, second:int, first_growth:int, second_growth:int>>"
-    first, second = F.col("first"), F.col("second")
-    length = F.length("text") - F.col("first_growth") - F.col("second_growth")
+def _keys(texts: DataFrame, edits: int, growths: tuple[int, ...]) -> DataFrame:
+    """A key for each way in which the text could have come from another by editing segments."""
+    damages = list(product(combinations(range(_SEGMENTS), edits), product(growths, repeat=edits)))
+    damaged, growth = F.col("damage")[0], F.col("damage")[1]
+    original_length = F.length("text") - sum(growth[index] for index in range(edits))
 
     def cut(segment: Column) -> Column:
-        return F.floor(segment * length / _SEGMENTS).cast("int")
+        return F.floor(segment * original_length / _SEGMENTS).cast("int")
 
-    head = F.left("text", cut(first))
-    middle_start = cut(first + 1) + F.col("first_growth") + 1
-    middle = F.substr("text", middle_start, cut(second) - cut(first + 1))
-    tail = F.right("text", length - cut(second + 1))
+    intact, start, shift = [], F.lit(0), F.lit(0)
+    for index in range(edits):
+        intact.append(F.substr("text", start + shift + 1, cut(damaged[index]) - start))
+        start, shift = cut(damaged[index] + 1), shift + growth[index]
+    intact.append(F.right("text", original_length - start))
     return (
-        texts.select("text")
-        .distinct()
-        .select("text", F.inline(constant(damages, kind)))
-        .where(length >= 0)
-        .select("text", F.xxhash64(length, first, second, head, middle, tail))
+        spread(texts.select("text").distinct(), "text")
+        .withColumn("damage", F.explode(constant(damages, "array<array<array<int>>>")))
+        .where(original_length >= 0)
+        .select("text", F.xxhash64(original_length, damaged, *intact))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import rows_of, utc
-from spokehouse.operators.similarity import within_two_edits
+from spokehouse.operators.similarity import closest
 from spokehouse.runtime import checkpoint
 
 
@@ -18,8 +18,8 @@ def mentions(hires: DataFrame) -> DataFrame:
     )
 
 
-def match_unknown_names(hires: DataFrame) -> DataFrame:
-    """For each name never seen with an id, the closest known one within two edits, in any case."""
+def match_unknown_names(hires: DataFrame, max_edits: int = 2) -> DataFrame:
+    """For each name never seen with an id, the known one with fewest edits, ignoring case."""
     names = checkpoint(
         mentions(hires)
         .where(F.isnotnull("station_name"))
@@ -28,13 +28,13 @@ def match_unknown_names(hires: DataFrame) -> DataFrame:
         .withColumn("text", F.lower("station_name"))
     )
     known, unknown = names.where(F.isnotnull("station_id")), names.where(F.isnull("station_id"))
-    closest = (
-        within_two_edits(unknown, known)
+    matches = (
+        closest(unknown, known, max_edits)
         .join(known, F.col("right_text") == F.col("text"))
         .groupBy("left_text")
         .agg(F.min(F.struct("distance", "station_name", "station_id")).alias("match"))
     )
-    return unknown.join(closest, F.col("text") == F.col("left_text"), "left").select(
+    return unknown.join(matches, F.col("text") == F.col("left_text"), "left").select(
         "station_name",
         "mentions",
         F.col("match.station_name").alias("matched_name"),

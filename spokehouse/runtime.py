@@ -64,14 +64,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups that are small in bytes but slow to process, dealt out over all cores.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small in bytes but slow to process over all cores.
 
     Adaptive execution goes by bytes, and would pack them into a single task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     # On the keys themselves, the shuffle could be merged into an earlier one and packed with it.
-    return rows.withColumn("_lot", F.hash(*keys)).repartition(cores, "_lot").groupBy("_lot", *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.hash(*keys))
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """The rows grouped by the keys, and left where ``spread`` puts them."""
+    return spread(rows, *keys).groupBy(F.hash(*keys), *keys)
 
 
 def concurrently(

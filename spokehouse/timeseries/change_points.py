@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import first_match, or_zero
-from spokehouse.runtime import checkpoint, spread
+from spokehouse.runtime import checkpoint, spread_groups
 from spokehouse.timeseries.daily import station_days
 from spokehouse.timeseries.rhythm import LASTING_EVENTS, LOCKED_DOWN, ORDINARY, network_rhythm
 
@@ -38,7 +38,7 @@ def demand_change_points(
             F.col("usual").cast("decimal(24,6)"),
         )
     )
-    shifts = spread(_weekly_series(days, comparable), "station_id").applyInPandas(
+    shifts = spread_groups(_weekly_series(days, comparable), "station_id").applyInPandas(
         lambda series: _station_shifts(series, min_weeks), _SHIFTS
     )
     before, after = F.col("level_before"), F.col("level_after")

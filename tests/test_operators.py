@@ -14,7 +14,7 @@ from spokehouse.operators.intervals import overlapping_pairs
 from spokehouse.operators.kmeans import kmeans
 from spokehouse.operators.lookup import BROADCAST_LIMIT_SETTING, measure
 from spokehouse.operators.nearest import nearest
-from spokehouse.operators.similarity import within_two_edits
+from spokehouse.operators.similarity import closest, within_edits
 from spokehouse.operators.timeline import BUSY_ROWS_SETTING, Timeline
 from spokehouse.operators.transport import cheapest_flows
 from tests.brute_force import components, edit_distance, great_circle_km
@@ -101,7 +101,9 @@ def test_texts_within_two_edits(spark):
     alike_in_length = [(a, b) for a, b in product(left, right) if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, edits) for a, b in alike_in_length if (edits := edit_distance(a, b)) <= 2]
     sides = [spark.createDataFrame([(text,) for text in side], ["text"]) for side in (left, right)]
-    assert tuples(within_two_edits(*sides)) == sorted(expected)
+    assert tuples(within_edits(*sides, 2)) == sorted(expected)
+    least = {a: edits for a, _, edits in sorted(expected, key=lambda pair: -pair[2])}
+    assert tuples(closest(*sides, 2)) == sorted(p for p in expected if p[2] == least[p[0]])
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
