@@ -1,28 +1,30 @@
 """The mart of departures and arrivals per station, hour of day and day type."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import first_match, or_false, or_zero, utc
+from spokehouse.functions import first_match, or_false, or_zero, rows_of, utc
 from spokehouse.models.rentals import ordinary_one_way
 
 DAY_TYPES = ("Weekday", "Weekend")
 _SLOT = ["station_id", "hour_of_day", "is_weekend"]
 
 
-def hourly_station_counts(fact: DataFrame, side: Literal["start", "end"]) -> DataFrame:
-    """Rentals per id and name of their start or end station. Both go by the hour of the start."""
+def hourly_station_counts(fact: DataFrame) -> DataFrame:
+    """Departures as a positive and arrivals as a negative ``outflow``, in rows of their own.
+
+    Both go by the hour in which the rental started.
+    """
+    ends = rows_of(
+        dict(station_id="start_station_id", station_name="start_station_name", sign=+1),
+        dict(station_id="end_station_id", station_name="end_station_name", sign=-1),
+    )
     return (
         ordinary_one_way(fact)
-        .groupBy(
-            F.col(f"{side}_station_id").alias("station_id"),
-            F.col(f"{side}_station_name").alias("station_name"),
-            utc.hour("start_date").alias("hour_of_day"),
-            "is_weekend",
-        )
-        .agg(F.count("*").alias("trips"))
+        .select(utc.hour("start_date").alias("hour_of_day"), "is_weekend", ends)
+        .groupBy(*_SLOT, "station_name", "sign")
+        .agg(F.sum("sign").alias("outflow"))
+        .drop("sign")
     )
 
 
@@ -32,10 +34,11 @@ def hourly_net_flow(fact: DataFrame) -> DataFrame:
     Counts are kept per spelling of the name but paired by id, so a station with several spellings
     has a row for each pairing. Days outside the calendar have no weekend flag and stay unpaired.
     """
-    departures, arrivals = (hourly_station_counts(fact, side) for side in ("start", "end"))
-    leaving = departures.withColumnsRenamed({"station_name": "start_name", "trips": "leaving"})
-    coming = arrivals.withColumnsRenamed({"station_name": "end_name", "trips": "coming"})
-    out, back = or_zero("leaving"), or_zero("coming")
+    # A filter on the sum cannot be pushed below it, so both sides share one scan of the fact.
+    counts = hourly_station_counts(fact)
+    leaving = counts.where(F.col("outflow") > 0).toDF(*_SLOT, "start_name", "leaving")
+    coming = counts.where(F.col("outflow") < 0).toDF(*_SLOT, "end_name", "coming")
+    out, back = or_zero("leaving"), -or_zero("coming")
     return leaving.join(coming, _SLOT, "full").select(
         "station_id",
         F.coalesce("start_name", "end_name").alias("station_name"),
