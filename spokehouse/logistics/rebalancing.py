@@ -1,6 +1,7 @@
 """Carrying bikes from the stations that chronically fill to those that chronically drain."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,13 @@ from spokehouse.runtime import checkpoint, spread_groups
 # The most stations that one task plans for. Its cost matrix then has at most a million entries.
 DISTRICT_SIZE = 2_000
 
+# Re-planning stops once this many passes in a row have together saved less than this share.
+_PATIENCE, _MIN_GAIN = 3, 0.01
+
+# Turning the districts by this angle each time never brings back an earlier border.
+_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
+
+_POSITION = ("latitude", "longitude")
 _MOVES = "sink_id long, source_id long, bikes long, distance_km double"
 
 
@@ -39,22 +47,15 @@ def rebalancing_plan(stations: DataFrame, district_size: int = DISTRICT_SIZE) ->
     """How many bikes to carry between which stations, until one side has nothing left.
 
     Up to ``district_size`` imbalanced stations form one district, whose plan has the least possible
-    bike-kilometres. A larger network is tiled into districts that are planned in parallel, and
-    what they leave over is planned again. That plan is complete, but may be longer than the best.
+    bike-kilometres. A larger network is planned in many districts at once, along borders that move
+    from pass to pass. That comes close to the least, but does not prove how close.
     """
     if district_size < 8:
         raise ValueError("district_size must be at least 8")
-    waiting, plans = _sites(stations), []
-    while True:
-        strips = math.ceil(math.sqrt(max(waiting.count(), 1) / district_size))
-        tiled = _tiled(waiting, strips).withColumns(cartesian_km())
-        moves = spread_groups(tiled, "strip", "tile").applyInPandas(_plan_district, _MOVES)
-        if strips == 1:
-            return stack([*plans, moves])
-        plans.append(checkpoint(moves))
-        if plans[-1].isEmpty():
-            return stack(plans)
-        waiting = checkpoint(_left_over(waiting, plans[-1]))
+    sites = _sites(stations)
+    if sites.count() <= district_size:
+        return _plan_districts(sites.withColumn("district", F.lit(0)))
+    return _shortened(_first_plan(sites, district_size), sites, district_size)
 
 
 def _sites(stations: DataFrame) -> DataFrame:
@@ -72,17 +73,62 @@ def _sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _tiled(sites: DataFrame, strips: int) -> DataFrame:
-    """Cut sinks and sources each into equal tiles, so that every district gets some of both."""
-    west_to_east = Window.partitionBy("is_sink").orderBy("longitude", "station_id")
-    south_to_north = Window.partitionBy("is_sink", "strip").orderBy("latitude", "station_id")
-    striped = sites.withColumn("strip", F.ntile(strips).over(west_to_east))
-    return striped.withColumn("tile", F.ntile(strips).over(south_to_north))
+def _first_plan(sites: DataFrame, district_size: int) -> DataFrame:
+    """Give each district a tile of sinks and one of sources, and repeat with what is left."""
+    plans = []
+    while not plans or not plans[-1].isEmpty():
+        districts = _tiled(sites, "station_id", district_size, each=["is_sink"])
+        plans.append(checkpoint(_plan_districts(districts)))
+        sites = checkpoint(_left_over(sites, plans[-1]))
+    return stack(plans)
+
+
+def _shortened(moves: DataFrame, sites: DataFrame, district_size: int) -> DataFrame:
+    """Re-plan the moves and unused bikes that lie close together, until little more is gained.
+
+    A district could always keep the moves that it was given, so no pass makes the plan worse.
+    """
+    lengths = []
+    while len(lengths) <= _PATIENCE or lengths[-1] < (1 - _MIN_GAIN) * lengths[-1 - _PATIENCE]:
+        unused = _left_over(sites, moves).select(F.array("station_id"), "station_id", "bikes")
+        members = _ends(moves).union(unused).join(sites.drop("bikes"), "station_id")
+        midpoints = members.groupBy("lot").agg(*(F.avg(name).alias(name) for name in _POSITION))
+        lots = _tiled(midpoints, "lot", district_size // 2, angle=len(lengths) * _GOLDEN_ANGLE)
+        districts = (
+            members.join(lots.select("lot", "district"), "lot")
+            .groupBy("district", "station_id", "is_sink", *_POSITION)
+            .agg(F.sum("bikes").alias("bikes"))
+        )
+        moves = checkpoint(
+            _plan_districts(districts)
+            .groupBy("sink_id", "source_id")
+            .agg(F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km"))
+        )
+        lengths.append(moves.agg(or_zero(F.sum(F.col("bikes") * F.col("distance_km")))).first()[0])
+    return moves
+
+
+def _tiled(
+    rows: DataFrame, key: str, size: int, each: Sequence[str] = (), angle: float = 0.0
+) -> DataFrame:
+    """Number a ``district`` for compact tiles of about ``size`` rows, in strips at an angle."""
+    strips = math.ceil(math.sqrt(max(rows.count(), 1) / size))
+    north, east = map(F.col, _POSITION)
+    across = east * math.cos(angle) + north * math.sin(angle)
+    along = north * math.cos(angle) - east * math.sin(angle)
+    strip = F.ntile(strips).over(Window.partitionBy(*each).orderBy(across, key))
+    tile = F.ntile(strips).over(Window.partitionBy(*each, "strip").orderBy(along, key))
+    return rows.withColumn("strip", strip).withColumn("district", F.col("strip") * strips + tile)
+
+
+def _ends(moves: DataFrame) -> DataFrame:
+    """The two stations of each move, tied together as one ``lot``."""
+    lot = F.array("sink_id", "source_id")
+    return moves.select(lot.alias("lot"), F.explode(lot).alias("station_id"), "bikes")
 
 
 def _left_over(sites: DataFrame, moves: DataFrame) -> DataFrame:
-    ends = moves.select(F.explode(F.array("sink_id", "source_id")).alias("station_id"), "bikes")
-    moved = ends.groupBy("station_id").agg(F.sum("bikes").alias("moved"))
+    moved = _ends(moves).groupBy("station_id").agg(F.sum("bikes").alias("moved"))
     return (
         sites.join(moved, "station_id", "left")
         .withColumn("bikes", F.col("bikes") - or_zero("moved"))
@@ -91,6 +137,11 @@ def _left_over(sites: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def _plan_districts(sites: DataFrame) -> DataFrame:
+    districts = spread_groups(sites.withColumns(cartesian_km()), "district")
+    return districts.applyInPandas(_plan_district, _MOVES)
+
+
 def _plan_district(sites: pd.DataFrame) -> pd.DataFrame:
     sites = sites.sort_values("station_id")
     sinks, sources = sites[sites["is_sink"]], sites[~sites["is_sink"]]

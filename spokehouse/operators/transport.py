@@ -1,59 +1,94 @@
-"""The transportation problem of one district, solved exactly inside a task."""
+"""The transportation problem of one district, solved exactly in a task by the simplex method."""
+
+from itertools import pairwise
 
 import numpy as np
 
 
 def cheapest_flows(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The least costly whole flows from rows to columns that exhaust the smaller side.
+    """The least costly flows from rows to columns that exhaust the smaller side.
 
-    Units are sent along successive shortest paths, which may re-route earlier flows. ``cost`` is a
-    matrix of whole numbers.
+    Costs and flows are whole numbers, and every supply and demand is above 0.
     """
-    if supply.sum() > demand.sum():
+    spare = int(supply.sum() - demand.sum())
+    if spare < 0:
         return cheapest_flows(cost.T, demand, supply).T
+    if not cost.size:
+        return np.zeros(cost.shape, dtype=np.int64)
+
+    # A last column takes the spare supply for free. Each row also gets a sliver too small to
+    # survive rounding, so that no flow in use is ever 0 and the method cannot go in circles.
+    rows, scale = len(supply), 2 * len(supply) + 1
+    cost = np.column_stack([cost, np.zeros(rows)])
+    amounts = [amount * scale + 1 for amount in supply.tolist()]
+    amounts += [amount * scale for amount in demand.tolist()] + [spare * scale + rows]
+    basis = _Basis(cost, amounts)
+
+    is_optimal = False
+    while not is_optimal:
+        is_optimal = True
+        for row in range(rows):
+            savings = basis.prices[row] + basis.prices[rows:] - cost[row]
+            if savings.max() > 0:
+                basis.bring_in(row, rows + int(savings.argmax()))
+                is_optimal = False
+
     flows = np.zeros(cost.shape, dtype=np.int64)
-    room, prices = demand.copy(), np.zeros(len(demand))
-    for row, left in enumerate(supply):
-        while left:
-            gaining, losing = _cheapest_path(cost, flows, room, prices, row)
-            destination = gaining[0][1]
-            amount = min(left, room[destination], *(flows[pair] for pair in losing))
-            for pair in gaining:
-                flows[pair] += amount
-            for pair in losing:
-                flows[pair] -= amount
-            room[destination] -= amount
-            left -= amount
-    return flows
-
-
-def _cheapest_path(
-    cost: np.ndarray, flows: np.ndarray, room: np.ndarray, prices: np.ndarray, start: int
-) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The pairs that gain and lose flow on the way from a row to a column with room, last first.
-
-    This is Dijkstra's search. It raises ``prices`` of the full columns that it passes, which keeps
-    the cost of every re-routing at 0 or more for the next search.
+    for row in range(rows):
+        for node, amount in basis.flows[row].items():
+            flows[row, node - rows] = (amount + rows) // scale
+    return flows[:, :-1]
+
+
+class _Basis:
+    """The pairs in use, which form a tree over the nodes: first the rows, then the columns.
+
+    The prices of a pair in use add up to its cost. Another pair is worth using if they exceed it.
     """
-    reach = cost[start] + prices
-    reached_from = np.full(len(room), start)
-    displaced_at = {start: None}
-    passed = np.zeros(len(room), dtype=bool)
-    while not room[column := np.where(passed, np.inf, reach).argmin()]:
-        passed[column] = True
-        for row in np.flatnonzero(flows[:, column]):
-            if row not in displaced_at:
-                displaced_at[row] = column
-                offers = cost[row] + prices
-                detour = reach[column] + offers - offers[column]
-                better = detour < reach
-                reach[better], reached_from[better] = detour[better], row
-    prices[passed] += reach[column] - reach[passed]
-
-    gaining, losing = [], []
-    while column is not None:
-        row = reached_from[column]
-        gaining.append((row, column))
-        if (column := displaced_at[row]) is not None:
-            losing.append((row, column))
-    return gaining, losing
+
+    def __init__(self, cost: np.ndarray, amounts: list[int]) -> None:
+        """Start by filling the cheapest pairs first, and the free column last."""
+        self.cost, self.rows = cost, len(cost)
+        self.flows: list[dict[int, int]] = [{} for _ in amounts]
+        self.prices = np.zeros(len(amounts))
+        self.parent, self.depth = [None] * len(amounts), [0] * len(amounts)
+        ranking = np.column_stack([cost[:, :-1], np.full(self.rows, np.inf)])
+        for place in ranking.argsort(axis=None, kind="stable").tolist():
+            row, column = place // cost.shape[1], self.rows + place % cost.shape[1]
+            if amount := min(amounts[row], amounts[column]):
+                self._add(row, column, amount)
+                amounts[row] -= amount
+                amounts[column] -= amount
+        for neighbour in self.flows[0]:
+            self._hang(neighbour, below=0)
+
+    def bring_in(self, row: int, column: int) -> None:
+        """Send as much as possible along a new pair, and drop the pair that this empties."""
+        from_row, from_column = [row], [column]
+        while from_row[-1] != from_column[-1]:
+            deeper = max(from_row, from_column, key=lambda path: self.depth[path[-1]])
+            deeper.append(self.parent[deeper[-1]])
+        detour = list(pairwise(from_row + from_column[-2::-1]))
+        amount, emptied = min((self.flows[a][b], (a, b)) for a, b in detour[::2])
+        for step, pair in enumerate([*detour, (column, row)]):
+            self._add(*pair, amount if step % 2 else -amount)
+        if emptied[1] in from_row:
+            self._hang(row, below=column)
+        else:
+            self._hang(column, below=row)
+
+    def _add(self, a: int, b: int, amount: int) -> None:
+        if total := self.flows[a].get(b, 0) + amount:
+            self.flows[a][b] = self.flows[b][a] = total
+        else:
+            del self.flows[a][b], self.flows[b][a]
+
+    def _hang(self, top: int, below: int) -> None:
+        """Set the parents, depths and prices of the branch that begins at ``top``."""
+        waiting = [(top, below)]
+        while waiting:
+            node, parent = waiting.pop()
+            row, column = (node, parent) if node < parent else (parent, node)
+            self.parent[node], self.depth[node] = parent, self.depth[parent] + 1
+            self.prices[node] = self.cost[row, column - self.rows] - self.prices[parent]
+            waiting += [(child, node) for child in self.flows[node] if child != parent]

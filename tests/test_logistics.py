@@ -63,11 +63,15 @@ def test_no_exchange_of_bikes_would_shorten_the_rebalancing_plan(spark, sample_d
     assert cost.diagonal().min() >= 0
 
 
-def test_a_network_too_large_for_one_district_still_gets_a_complete_plan(
-    spark, sample_dir, imbalanced
-):
-    plan = rebalancing.rebalancing_plan(Models.of(spark, sample_dir).dim_station, district_size=40)
-    assert_complete(tuples(plan), imbalanced)
+def test_planning_by_district_comes_close_to_the_best_plan(spark, sample_dir, imbalanced):
+    stations = Models.of(spark, sample_dir).dim_station
+    best, by_district = (
+        tuples(rebalancing.rebalancing_plan(stations, district_size))
+        for district_size in (len(imbalanced), len(imbalanced) - 1)
+    )
+    assert_complete(by_district, imbalanced)
+    lengths = [sum(bikes * km for *_, bikes, km in plan) for plan in (best, by_district)]
+    assert lengths[1] <= 1.1 * lengths[0]
 
 
 def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
