@@ -126,7 +126,7 @@ class Ledger:
         if batch.is_new_to(self.table):
             numbered = entries.withColumn("batch", F.lit(batch.number))
             self.table.append(numbered, batch.marks)
-        return self.table.read_last_load().drop("batch")
+        return self.table.read_last_load().where(F.col("batch") == batch.number).drop("batch")
 
     def recall(self, batch: Batch) -> DataFrame | None:
         """The entries of earlier batches for this one's rental ids; None if it is the first.

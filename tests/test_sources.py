@@ -14,7 +14,7 @@ from spokehouse.sources.folder import Folder
 from spokehouse.sources.schemas import CYCLE_HIRE, SchemaMismatch
 from spokehouse.sources.table import Table
 from tests.compare import tuples
-from tests.feeds import frame, hire
+from tests.feeds import deliver, frame, hire
 
 MAY, JUNE, JULY = (date(2022, month, 1) for month in (5, 6, 7))
 
@@ -31,11 +31,12 @@ def table(spark, tmp_path, rows):
     return table
 
 
-def test_a_feed_with_missing_or_retyped_columns_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("open_feed", [Sources.read, Sources.stream])
+def test_a_feed_with_missing_or_retyped_columns_is_refused(spark, tmp_path, open_feed):
     hires = frame(spark, [hire(1)]).drop("bike_id").withColumn("duration", F.lit("600"))
     hires.write.parquet(f"{tmp_path}/cycle_hire.parquet")
     with pytest.raises(SchemaMismatch, match="duration is string, not bigint; bike_id is missing"):
-        Sources(spark, tmp_path).read("cycle_hire")
+        open_feed(Sources(spark, tmp_path), "cycle_hire")
 
 
 def test_further_columns_of_a_feed_are_ignored(spark, tmp_path):
@@ -97,6 +98,14 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     assert folder.read_text("v1.json") == "première"
 
 
+def test_a_checkpoint_needs_neither_its_input_nor_an_executors_memory(spark, tmp_path):
+    deliver(tmp_path, "cycle_hire", [hire(1)])
+    saved = runtime.checkpoint(Sources(spark, tmp_path).hires)
+    (tmp_path / "cycle_hire.parquet" / "part-0.parquet").unlink()
+    assert tuples(saved, "rental_id") == [(1,)]
+    assert b"ReliableCheckpointRDD" in saved.rdd.toDebugString()
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, since a running session cannot change its folder."""
     context = Mock(master="yarn", getCheckpointDir=lambda: None)

@@ -7,7 +7,8 @@ from spokehouse.sources.feeds import Sources
 from spokehouse.sources.table import Table
 from spokehouse.statements import statement
 from spokehouse.streaming import jobs
-from spokehouse.streaming.base import Batch
+from spokehouse.streaming.base import Batch, Ledger
+from spokehouse.streaming.hourly_flow import StationHourlyFlow
 from spokehouse.streaming.overdue import OverdueHires
 from tests.compare import assert_matches_sql, keyed, tuples
 from tests.feeds import NO_END, deliver, dirty_feeds, event, hire, write_feeds
@@ -100,6 +101,33 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     assert_matches_sql(overdue, tmp_path, statement("stream_overdue_hires"))
 
 
+def test_a_running_job_stores_late_hires_as_they_arrive(spark, tmp_path):
+    write_feeds(tmp_path, cycle_hire=[hire(1), hire(2, "2023-01-01")])
+    deliver(tmp_path / "upload", "cycle_hire", [hire(3)])
+    job = StationHourlyFlow(spark, f"{tmp_path}/out")
+    query = job.start(Sources(spark, tmp_path).stream("cycle_hire"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        january = job.result.folders()[-1]
+        upload = tmp_path / "upload" / "cycle_hire.parquet" / "part-0.parquet"
+        (tmp_path / "cycle_hire.parquet" / "late.parquet").hardlink_to(upload)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read().where("station_id = 1"), "departures") == [(1,), (2,)]
+    assert january in job.result.folders()
+
+
+def test_a_ledger_that_was_compacted_during_a_stop_replays_just_the_batch(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    first, second = (Batch(frame(spark, [hire(1, bike_id=n)]), n) for n in range(2))
+    for batch in (first, second):
+        ledger.record(batch.rows, batch)
+    ledger.table.compact()
+    assert tuples(ledger.record(second.rows, second), "bike_id") == [(1,)]
+    assert tuples(ledger.recall(second), "bike_id") == [(0,)]
+
+
 def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1), {"batch": 5})
