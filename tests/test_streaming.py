@@ -11,7 +11,7 @@ from spokehouse.streaming.base import Batch, Ledger
 from spokehouse.streaming.hourly_flow import StationHourlyFlow
 from spokehouse.streaming.overdue import OverdueHires
 from tests.compare import assert_matches_sql, keyed, tuples
-from tests.feeds import NO_END, deliver, dirty_feeds, event, hire, write_feeds
+from tests.feeds import NO_END, deliver, dirty_feeds, event, frame, hire, write_feeds
 
 # Each job, the feed that it streams, and the tables at which it is stopped in turn.
 STOPS = [
