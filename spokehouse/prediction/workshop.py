@@ -1,6 +1,5 @@
 """Which bikes will need a workshop."""
 
-import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +14,9 @@ from spokehouse.runtime import checkpoint
 _PRIOR_HIRES_PER_VISIT = 500
 _REGULARISATION = 0.01
 
+# Until there are years to learn from, the odds are last year's hires times the rate of visits.
+_UNTRAINED_WEIGHTS = [0.0, 1.0, 0.0, 0.0, 1.0]
+
 
 def workshop_visit_risk(hires: DataFrame, year: int) -> DataFrame:
     """The ``risk`` of a workshop visit in ``year`` for each bike in use the year before.
@@ -62,10 +64,9 @@ def _bike_years(hires: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> tuple[list[float], float]:
-    """The weights and the intercept; just the smoothed base rate unless both outcomes occur."""
-    total, visited = examples.agg(F.count("*"), F.count_if("visited")).first()
-    if visited in (0, total):
-        return [], math.log((visited + 1) / (total - visited + 1))
+    """The weights of the features and the intercept."""
+    if examples.select("visited").distinct().count() < 2:
+        return _UNTRAINED_WEIGHTS, 0.0
     training = examples.select(
         array_to_vector("features").alias("features"),
         F.col("visited").cast("double").alias("label"),

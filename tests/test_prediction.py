@@ -80,7 +80,7 @@ def test_models_answer_with_next_to_no_history(spark, tmp_path):
     feeds = write_feeds(tmp_path, cycle_hire=hires, cycle_stations=[station(7, latitude=np.nan)])
     assert tuples(jobs.trip_duration_model(spark, feeds))[0][5] == pytest.approx(900, rel=0.01)
     assert tuples(jobs.end_station_prediction(spark, feeds))[0][4:] == (1, None, None)
-    assert tuples(jobs.workshop_visit_risk(spark, feeds)) == [(10, 1, False, 0.5)]
+    assert tuples(jobs.workshop_visit_risk(spark, feeds))[0][3] == pytest.approx(2 / 503)
 
 
 def test_station_clusters_are_tighter_than_a_split_by_commuter_share(spark, sample_dir):
