@@ -31,15 +31,18 @@ class VanPolicy:
     Attributes:
         van_capacity: The bikes that a van holds.
         stops_per_tour: The stops that a crew manages in one shift.
+        km_per_tour: The straight-line distance that it covers from the first stop to the last.
         reserve_share: The share of a station's docks that should stay filled, and also free.
     """
 
     van_capacity: int = 20
     stops_per_tour: int = 12
+    km_per_tour: float = 25.0
     reserve_share: float = 0.2
 
     def __post_init__(self) -> None:
-        if min(self.van_capacity, self.stops_per_tour) < 1 or not 0 <= self.reserve_share <= 0.5:
+        limits = (self.van_capacity, self.stops_per_tour, self.km_per_tour)
+        if min(limits) <= 0 or not 0 <= self.reserve_share <= 0.5:
             raise ValueError(f"No tour can be planned within {self}")
 
 
@@ -110,33 +113,40 @@ def _calls_needed(history: pa.Table, policy: VanPolicy) -> pa.Table:
 
 
 def _string_tours(due: pa.Table, policy: VanPolicy) -> pa.Table:
-    """Begin each tour at the largest open call, then go to the nearest that fits the van."""
+    """Send out vans until all the calls of one shift are served."""
     due = due.sort_by("station_id")
     places = np.column_stack([due[axis].to_numpy() for axis in AXES])
     pending, stops, tour = due["bikes"].to_numpy().copy(), [], 0
     while pending.any():
         tour += 1
-        route, changes, here = [], [0], np.abs(pending).argmax()
-        while len(route) < policy.stops_per_tour:
-            parcels = pending.clip(-policy.van_capacity, policy.van_capacity)
-            after = changes[-1] + parcels
-            # Some starting load suits a tour as long as its loads span no more than the capacity.
-            span = np.maximum(after, max(changes)) - np.minimum(after, min(changes))
-            possible = np.flatnonzero((parcels != 0) & (span <= policy.van_capacity))
-            if not possible.size:
-                break
-            km = arc_km(places[possible], places[here])
-            here = possible[km.argmin()]
-            route.append((here, parcels[here], km.min()))
-            changes.append(after[here])
-            pending[here] -= parcels[here]
-        stops += [
-            (tour, stop, place, bikes, changes[stop] - min(changes), km)
-            for stop, (place, bikes, km) in enumerate(route, start=1)
-        ]
-    tours, numbers, visited, bikes, loads, legs = map(np.array, zip(*stops))
+        route = _drive(pending, places, policy)
+        stops += [(tour, number, *stop) for number, stop in enumerate(route, start=1)]
+    tours, numbers, visited, bikes, legs, loads = map(np.array, zip(*stops))
     due = due.take(visited)
     return pa.table(
         [due["shift"], tours, numbers, due["station_id"], bikes, loads, legs],
         names=["shift", "tour", "stop", "station_id", "bikes", "load", "leg_km"],
     )
+
+
+def _drive(pending: np.ndarray, places: np.ndarray, policy: VanPolicy) -> list[tuple]:
+    """One tour: from the largest open call, always on to the nearest that is within the limits.
+
+    Takes what it serves off ``pending``, and returns place, bikes, leg and load for each stop.
+    """
+    route, gains, km_left = [], [0], policy.km_per_tour
+    here = np.abs(pending).argmax()
+    while len(route) < policy.stops_per_tour:
+        parcels = pending.clip(-policy.van_capacity, policy.van_capacity)
+        after, km = gains[-1] + parcels, arc_km(places, places[here])
+        # Some starting load suits a tour as long as its loads span no more than the capacity.
+        span = np.maximum(after, max(gains)) - np.minimum(after, min(gains))
+        is_possible = (parcels != 0) & (span <= policy.van_capacity) & (km <= km_left)
+        if not is_possible.any():
+            break
+        here = np.where(is_possible, km, np.inf).argmin()
+        route.append((here, parcels[here], km[here]))
+        gains.append(after[here])
+        pending[here] -= parcels[here]
+        km_left -= km[here]
+    return [(*stop, gain - min(gains)) for stop, gain in zip(route, gains[1:])]

@@ -10,7 +10,8 @@ from spokehouse.models.dates import SEASONS
 
 DIMENSIONS = ("year", "season", "trip_segment", "start_station_id")
 
-# Every value that season and segment take in the cube. The last of each is its subtotal.
+# Every value that season and segment take in the cube. A season may be truly null, and the last
+# null of each stands for its subtotal.
 _SEASON_SLOTS = (*SEASONS, None, None)
 _SEGMENT_SLOTS = (*trips.SEGMENTS, None)
 _ANY_SEASON, _ANY_SEGMENT = len(_SEASON_SLOTS) - 1, len(_SEGMENT_SLOTS) - 1
@@ -42,8 +43,8 @@ def _distinct_bikes(rentals: DataFrame) -> DataFrame:
     Seasons and segments form only 42 cells, subtotals included, so one number can record which of
     them a bike was seen in. That leaves four groupings, and counting bikes is counting set bits.
     """
-    season = _slot("season", tuple(SEASONS))
-    segment = _slot("trip_segment", trips.SEGMENTS)
+    season = _slot("season", _SEASON_SLOTS[:_ANY_SEASON])
+    segment = _slot("trip_segment", _SEGMENT_SLOTS[:_ANY_SEGMENT])
     cells_of_rental = sum(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(_bit(*slots)))
         for slots in product((season, _ANY_SEASON), (segment, _ANY_SEGMENT))
@@ -75,10 +76,10 @@ def _count_cell(season: int, segment: int) -> Column:
     )
 
 
-def _slot(column: str, values: tuple[str, ...]) -> Column:
-    """The position of the column's value, with null behind all others."""
-    position = F.array_position(F.lit(list(values)), F.col(column)) - 1
-    return F.coalesce(position, F.lit(len(values))).cast("int")
+def _slot(column: str, values: tuple[str | None, ...]) -> Column:
+    """The position of the column's value. Any other value fails rather than being miscounted."""
+    positions = [F.when(F.col(column).eqNullSafe(value), n) for n, value in enumerate(values)]
+    return F.coalesce(*positions, F.raise_error(f"The cube has no cell for this {column}"))
 
 
 def _bit(season: Column | int, segment: Column | int) -> Column | int:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -75,7 +76,7 @@ def test_planning_by_district_comes_close_to_the_best_plan(spark, sample_dir, im
 
 
 def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
-    policy = tours.VanPolicy(van_capacity=8, stops_per_tour=3, reserve_share=0.4)
+    policy = tours.VanPolicy(van_capacity=8, stops_per_tour=3, km_per_tour=6, reserve_share=0.4)
     sql = "select id, docks_count, latitude, longitude from cycle_stations"
     sites = tuples(run_sql(sample_dir, sql))
     docks = {number: count for number, count, *_ in sites}
@@ -89,6 +90,8 @@ def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
         load = stops[0]["van_load"] - stops[0]["picked_up"] + stops[0]["dropped_off"]
         here = positions[stops[0]["station_id"]]
         assert 0 <= load <= policy.van_capacity
+        legs = pairwise(positions[stop["station_id"]] for stop in stops)
+        assert sum(great_circle_km(*leg) for leg in legs) <= policy.km_per_tour
         for number, stop in enumerate(stops, 1):
             change, there = stop["picked_up"] - stop["dropped_off"], positions[stop["station_id"]]
             assert stop["stop"] == number and 0 < abs(change) <= docks[stop["station_id"]]
@@ -108,6 +111,18 @@ def test_a_van_prepares_both_ends_of_a_commute(spark):
     ]
 
 
+def test_calls_beyond_one_van_get_further_tours(spark):
+    rush = [(1, 0, -100), (2, 0, 100)]
+    flows = spark.createDataFrame(rush, ["station_id", "shift", "net_inflow"])
+    stations = frame(spark, [station(n, docks_count=100) for n in (1, 2)], "cycle_stations")
+    stops = tours.plan_tours(flows, stations, tours.VanPolicy(km_per_tour=0.5))
+    assert tuples(stops.groupBy("station_id").sum("picked_up", "dropped_off")) == [
+        (1, 0, 50),
+        (2, 50, 0),
+    ]
+    assert tuples(stops, "tour", "stop") == [(tour, 1) for tour in range(1, 7)]
+
+
 def test_renewal_goes_by_recent_pace_and_allows_for_young_bikes(spark, tmp_path):
     hires = [
         hire(1, "2020-01-01", bike_id=1),

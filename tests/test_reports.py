@@ -7,8 +7,10 @@ from fractions import Fraction
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from spokehouse.reports import activity, demand, fleet, jobs
+from spokehouse.models.star import Models
+from spokehouse.reports import activity, cube, demand, fleet, jobs
 from spokehouse.sources.feeds import Sources
 from spokehouse.sources.table import Table
 from spokehouse.statements import expand, statement
@@ -102,6 +104,12 @@ def test_views_of_the_risk_register(spark, view, page):
     assert tuples(fleet.risk_register(feed, view), "position", "bike_id") == [*enumerate(page, 1)]
 
 
+def test_the_cube_refuses_a_segment_that_it_cannot_count(spark, dirty_dir):
+    fact = Models.of(spark, dirty_dir).fact_rentals.replace("night", "dawn", "trip_segment")
+    with pytest.raises(SparkRuntimeException, match="no cell for this trip_segment"):
+        cube.demand_cube(fact).collect()
+
+
 def test_percentiles_are_real_values_close_to_their_rank(spark, sample_root):
     source_dir = str(sample_root / "sf0.1")
     sql = "select start_station_id, trip_segment, duration_sec from fact_rentals order by all"
