@@ -31,7 +31,12 @@ def _build(options: argparse.Namespace) -> int:
     sources, warehouse = _open(options)
     settings = Settings(**{f.name: getattr(options, f.name) for f in dataclasses.fields(Settings)})
     result = build(
-        sources, warehouse, settings, full_refresh=options.full_refresh, run_id=options.run_id
+        sources,
+        warehouse,
+        settings,
+        full_refresh=options.full_refresh,
+        with_updates=options.with_updates,
+        run_id=options.run_id,
     )
     result.inventory.show(truncate=False)
     return 0 if result.checks.passed else CHECKS_FAILED
@@ -94,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parsers[_build].add_argument
     add("--full-refresh", action="store_true", help="reload all months of the fact")
+    add("--with-updates", action="store_true", help="apply late and corrected hires")
     add("--run-id", help="a retry under the same id skips the tables that were finished")
     for setting in dataclasses.fields(Settings):
         kind = date.fromisoformat if setting.type is date else setting.type

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero, trips, utc
@@ -45,8 +45,10 @@ class FactStore:
         """Replace everything."""
         self.table.replace(with_start_month(fact), marks)
 
-    def load_incremental(self, fact: DataFrame, marks: Marks | None = None) -> None:
-        """Load from the high-water mark on, or everything if nothing is stored.
+    def load_incremental(
+        self, fact: DataFrame, marks: Marks | None = None, late_months: Collection[date] = ()
+    ) -> None:
+        """Load from the high-water mark on and any ``late_months``, or all if nothing is stored.
 
         The month of the mark is reloaded from its first instant. Months are replaced whole, so
         starting at the latest stored rental would lose the part of the month before it.
@@ -56,17 +58,15 @@ class FactStore:
         if mark is None:
             self.table.replace(rows, marks)
         else:
-            recent = rows.where(F.col("start_date") >= utc.start_of(mark))
-            self.table.replace_partitions(recent, [mark], marks)
+            months = [mark, *late_months]
+            is_due = (F.col(START_MONTH) >= mark) | F.col(START_MONTH).isin(months)
+            self.table.replace_partitions(rows.where(_since(months) & is_due), months, marks)
 
-    def reload_months(
-        self, fact: DataFrame, months: Collection[date], marks: Marks | None = None
-    ) -> None:
+    def reload_months(self, fact: DataFrame, months: Collection[date]) -> None:
         """Replace just these months, clearing any for which ``fact`` has no rows."""
-        rows = self._storable(fact).where(F.col(START_MONTH).isin(list(months)))
         if months:
-            rows = rows.where(F.col("start_date") >= utc.start_of(min(months)))
-        self.table.replace_partitions(rows, months, marks)
+            is_due = _since(months) & F.col(START_MONTH).isin(list(months))
+            self.table.replace_partitions(self._storable(fact).where(is_due), months)
 
     def append(self, fact: DataFrame, marks: Marks | None = None) -> None:
         """Add rentals to whichever months they belong to."""
@@ -84,3 +84,8 @@ class FactStore:
         # The columns are checked before the month is derived, since start_date may be at fault.
         checked = self.table.conform(fact.withColumn(START_MONTH, F.lit(None).cast("date")))
         return with_start_month(checked)
+
+
+def _since(months: Collection[date]) -> Column:
+    """A bound that, unlike one on the derived month, lets the scan skip older hires."""
+    return F.col("start_date") >= utc.start_of(min(months))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.star import Models
 from spokehouse.operators.frames import stack
+from spokehouse.plans.corrections import corrected, touched_months
 from spokehouse.plans.fact_store import FactStore
 from spokehouse.quality.suite import Verdict, run_checks
 from spokehouse.runtime import concurrently
@@ -118,25 +119,28 @@ def build(
     settings: Settings = DEFAULTS,
     *,
     full_refresh: bool = False,
+    with_updates: bool = False,
     run_id: str | None = None,
 ) -> Build:
     """Build or refresh every model, layer by layer, then run the checks and store their report.
 
     Dimensions and marts are replaced. The fact is loaded from its high-water mark, so its earlier
     months are not written again unless ``full_refresh`` is set. Failed checks remove nothing.
+    ``with_updates`` builds from the corrected hires, and also reloads the months that they touch.
 
     No table is ever seen half written, and a stopped build can be started again. Given the same
     ``run_id``, such as the scheduler's logical date, it skips the tables that it had finished.
     """
-    run = f"{run_id or uuid.uuid4().hex} full_refresh={full_refresh} {settings}"
-    models = Models(sources, settings)
+    run = f"{run_id or uuid.uuid4().hex} {full_refresh=} {with_updates=} {settings}"
+    models = Models(corrected(sources) if with_updates else sources, settings)
+    late_months = touched_months(sources.hires, sources.updates) if with_updates else []
 
     def store(step: tuple[str, str, DataFrame]) -> DataFrame:
         layer, name, rows = step
         if warehouse.table(layer, name).marks().get("run") == run:
             log.info("Keeping %s, which this run has already built", name)
         elif layer == "facts" and not full_refresh:
-            warehouse.fact.load_incremental(rows, {"run": run})
+            warehouse.fact.load_incremental(rows, {"run": run}, late_months)
         else:
             warehouse.publish(layer, name, rows, {"run": run})
         return warehouse.read(layer, name)

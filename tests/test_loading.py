@@ -61,7 +61,7 @@ def test_a_stopped_build_resumes_to_the_same_models(
     assert stored == ["prod/checks", "prod/dimensions", "prod/facts", "prod/marts"]
 
 
-def test_a_refresh_keeps_old_months_until_a_full_refresh(spark, tmp_path, feeds):
+def test_a_refresh_reloads_old_months_only_for_updates_or_in_full(spark, tmp_path, feeds):
     warehouse = Warehouse(spark, str(tmp_path))
 
     def rentals_per_month():
@@ -75,6 +75,10 @@ def test_a_refresh_keeps_old_months_until_a_full_refresh(spark, tmp_path, feeds)
     assert tuples(spark.sql("select total_rentals from dev_dimensions_dim_bike")) == [(6,)]
     assert spark.table("dev_staging_stg_cycle_hire").count() == 6
 
+    deliver(feeds, "hire_updates", [update(1, "2023-02-01", hire(2, "2022-04-10"))])
+    build(Sources(spark, feeds), warehouse, with_updates=True)
+    assert rentals_per_month() == {4: 1, 5: 1, 6: 2, 7: 1}
+
     build(Sources(spark, feeds), warehouse, full_refresh=True)
     assert rentals_per_month() == {5: 2, 6: 3, 7: 1}
 
