@@ -62,7 +62,7 @@ class Warehouse:
         return Table(self.spark, f"{self.path}/{layer}/{model}")
 
     def read(self, layer: str, model: str) -> DataFrame:
-        """A model as it was last published."""
+        """A model as it was last published. Staging has to be published anew in each session."""
         if layer == "staging":
             return self._staged[model]
         return self.fact.read() if layer == "facts" else self.table(layer, model).read()
@@ -90,7 +90,8 @@ class Warehouse:
             self._register(layer, name)
 
     def inventory(self) -> DataFrame:
-        """Each model with its layer, its materialization and the rows that it holds now."""
+        """Each published model with its layer, its materialization and its number of rows."""
+        views = [("staging", name) for name in sorted(self._staged)]
         return stack(
             self.read(layer, name).agg(
                 F.lit(name).alias("model"),
@@ -98,8 +99,7 @@ class Warehouse:
                 F.lit(MATERIALIZED[layer]).alias("materialized"),
                 F.count("*").alias("row_count"),
             )
-            for layer, names in LAYERS.items()
-            for name in names
+            for layer, name in views + _STORED
         )
 
     def _register(self, layer: str, model: str) -> None:

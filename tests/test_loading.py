@@ -55,6 +55,8 @@ def test_a_stopped_build_resumes_to_the_same_models(
     for layer, names in LAYERS.items():
         for name in names:
             assert_matches_sql(warehouse.read(layer, name), dirty_dir, statement(name))
+    reopened = Warehouse(spark, str(tmp_path), "prod")
+    assert tuples(reopened.inventory()) == tuples(result.inventory.where("layer <> 'staging'"))
     assert not result.checks.passed
     assert_matches_sql(result.checks.report, dirty_dir, statement("quality_report"))
     stored = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
