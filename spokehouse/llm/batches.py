@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -91,7 +91,7 @@ def gram_hashes(hashes: np.ndarray, places: range | list[int]) -> np.ndarray:
     grams = np.zeros(len(hashes), np.uint64)
     for place in places:
         grams += padded[place : place + len(hashes)]
-        grams *= _ODD_MULTIPLIER
+        grams *= ODD_MULTIPLIER
     return grams
 
 

@@ -3,25 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import decontamination, exact_dedup, language
+from spokehouse.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    language,
+    line_dedup,
+    lm_scoring,
+    suffix_dedup,
+    toxicity,
+)
 from spokehouse.llm.corpus import in_fold, read_table, texts
 from spokehouse.llm.tokenizer import Tokenizer
 
 
-def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document, and whether they decode to its text."""
-    tokenizer = Tokenizer(spark)
-    encoded = tokenizer.tokenize(texts(read_table(spark, source_dir, "documents")))
-    decoded = encoded.withColumn("decoded", tokenizer.decode("token_ids"))
-    return decoded.select(
+def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once all repeated strings of 400 bytes are cut out."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, source_dir, "documents"))
+    return cut.select(
         "doc_id",
-        "n_tokens",
-        "token_ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == F.col("text")).alias("round_trip"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learnt from four fifths of them."""
+    docs, held_out = read_table(spark, source_dir, "documents"), in_fold(1, 5)
+    scores = lm_scoring.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document, where those that share 80 % of their shingles are linked."""
+    return jaccard.near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    encoded = Tokenizer(spark).tokenize(read_table(spark, source_dir, "documents"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, learnt from three quarters of the labels."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, 4)
+    scores = toxicity.fit(docs, labels.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line of the corpus equals or nearly does."""
+    cleaned = line_dedup.dedup_lines(texts(read_table(spark, source_dir, "documents")))
+    return cleaned.select("doc.doc_id", "n_lines", "n_removed", "doc.text")
+
+
 def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs, held_out = read_table(spark, source_dir, "documents"), in_fold(2, 4)

@@ -72,9 +72,14 @@ class Tokenizer:
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """Every row with ``token_ids`` and ``n_tokens``, which replace columns of those names."""
-        encoded = identified(docs).withColumn("token_ids", self.encode(or_empty("text")))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        """Every row with ``token_ids``, ``n_tokens`` and ``round_trip``, replacing such columns.
+
+        ``round_trip`` tells whether the ids decode to the text. Repeated rows are answered each.
+        """
+        text = or_empty("text")
+        encoded = identified(docs).withColumn("token_ids", self.encode(text))
+        counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        return counted.withColumn("round_trip", self.decode("token_ids") == text)
 
 
 class _Encoder:
