@@ -1,15 +1,27 @@
 """The raw feeds: one Parquet file or folder per feed, named ``<feed>.parquet``."""
 
 import re
+from collections.abc import Callable
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.runtime import concurrently
 from spokehouse.sources import schemas
+from spokehouse.sources.layouts import one_file_per_layout
 
 # The feeds that the warehouse is built from. Corrections arrive separately, as hire_updates.
 WAREHOUSE_FEEDS = ("cycle_hire", "cycle_stations", "uk_bank_holidays", "external_events")
 
 
+class FeedStream(NamedTuple):
+    """A feed's rows as a stream, and the check of newly arrived files to run before each batch."""
+
+    rows: DataFrame
+    verify: Callable[[], object]
+
+
 class Sources:
     """The feeds of one folder, each opened on first use under its declared schema."""
 
@@ -17,6 +29,7 @@ class Sources:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def with_hires(self, hires: DataFrame) -> "Sources":
         """The same feeds around other hires, such as corrected ones or those of a catalog table."""
@@ -49,34 +62,44 @@ class Sources:
         """The hand-kept list of disruptions."""
         return self.read("external_events")
 
+    @property
+    def readings(self) -> DataFrame:
+        """The stations' answers to occupancy polls; whole rows may repeat."""
+        return self.read("dock_readings")
+
     def read(self, feed: str) -> DataFrame:
-        """A feed by name. Raises SchemaMismatch if a declared column is missing or retyped."""
+        """A feed by name. Raises SchemaMismatch if any file lacks or retypes a declared column."""
         if feed not in self._opened:
-            path = self._path(feed)
-            _require_declared_columns(feed, self.spark.read.parquet(path))
-            self._opened[feed] = self.spark.read.schema(schemas.DECLARED[feed]).parquet(path)
+            self._opened[feed] = self._open(feed)
         return self._opened[feed]
 
-    def stream(self, feed: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self, feed: str, max_bytes_per_batch: int = 64 << 30) -> FeedStream:
         """A feed as a stream of the files that arrive in it, however old they are."""
-        path, schema = self._path(feed), schemas.DECLARED[feed]
-        if self.spark.read.schema(schema).parquet(path).inputFiles():
-            _require_declared_columns(feed, self.spark.read.parquet(path))
+        self._open(feed)
         # A file stream takes a plain path to be a folder. As a pattern, it may be a file as well.
-        pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return (
-            self.spark.readStream.schema(schema)
+        pattern = re.sub(r"[^/]+$", r"{\g<0>}", self._path(feed))
+        rows = (
+            self.spark.readStream.schema(schemas.DECLARED[feed])
             .option("maxBytesPerTrigger", max_bytes_per_batch)
             .option("maxFileAge", "36500d")
             .parquet(pattern)
         )
+        return FeedStream(rows, verify=lambda: self._open(feed))
 
-    def _path(self, feed: str) -> str:
-        return f"{self.folder}/{feed}.parquet"
+    def _open(self, feed: str) -> DataFrame:
+        """The files that the feed has now, of which the new ones are checked first."""
+        declared = schemas.DECLARED[feed]
+
+        def require_columns(file: str) -> None:
+            differences = schemas.compare(declared, self.spark.read.parquet(unquote(file)).schema)
+            if breaking := [found for found in differences if found.kind != "added"]:
+                raise schemas.SchemaMismatch(f"{feed} in {file}", breaking)
 
+        rows = self.spark.read.schema(declared).parquet(self._path(feed))
+        arrived = set(rows.inputFiles()) - self._verified
+        concurrently(self.spark, require_columns, one_file_per_layout(self.spark, arrived))
+        self._verified |= arrived
+        return rows
 
-def _require_declared_columns(feed: str, rows: DataFrame) -> None:
-    """Spark would read a missing column as nulls, so look first. Further columns do no harm."""
-    differences = schemas.compare(schemas.DECLARED[feed], rows.schema)
-    if breaking := [found for found in differences if found.kind != "added"]:
-        raise schemas.SchemaMismatch(feed, breaking)
+    def _path(self, feed: str) -> str:
+        return f"{self.folder}/{feed}.parquet"

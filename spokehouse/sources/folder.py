@@ -1,7 +1,6 @@
 """Listings and small text files on whichever file system Spark itself writes to."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +17,20 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
-        return [entry.getPath().getName() for entry in self._entries(prefix)]
+        entries = self._files.globStatus(self._as_path(self._path, f"{prefix}*")) or ()
+        return [entry.getPath().getName() for entry in entries]
 
-    def last_name(self, prefix: str) -> str | None:
-        """The last of those names, without fetching the others."""
-        entries = self._entries(prefix)
-        return entries[-1].getPath().getName() if entries else None
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._as_path(self._path, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. Fails if the new name is taken."""
+        source, target = (self._as_path(self._path, one) for one in (name, new_name))
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"Another writer has already published {self.path}/{new_name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -35,15 +42,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        final = self._as_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._as_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another writer has already published {self.path}/{name}")
-
-    def _entries(self, prefix: str) -> Sequence:
-        return self._files.globStatus(self._as_path(self._path, f"{prefix}*")) or ()
+        self.move(draft, name)

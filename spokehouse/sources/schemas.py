@@ -73,12 +73,21 @@ EXTERNAL_EVENTS = _nullable(
     expected_impact=T.StringType(),
 )
 
+DOCK_READINGS = _nullable(
+    reading_id=T.LongType(),
+    station_id=T.LongType(),
+    reported_at=T.TimestampType(),
+    bikes_count=T.LongType(),
+    empty_docks=T.LongType(),
+)
+
 DECLARED = {
     "cycle_hire": CYCLE_HIRE,
     "hire_updates": HIRE_UPDATES,
     "cycle_stations": CYCLE_STATIONS,
     "uk_bank_holidays": UK_BANK_HOLIDAYS,
     "external_events": EXTERNAL_EVENTS,
+    "dock_readings": DOCK_READINGS,
 }
 
 

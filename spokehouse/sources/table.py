@@ -4,17 +4,19 @@ Spark's overwrite modes delete the old files before the new ones are in place, s
 at the wrong moment leaves a table half written. Here Spark writes each load to a new folder, and
 a small manifest then names the folders that make up the table::
 
-    <table>/load=id-3f2a/start_month=2022-05-01/part-00000.parquet
-    <table>/load=id-9c41/start_month=2022-06-01/part-00000.parquet
+    <table>/_loads/load=id-3f2a/start_month=2022-05-01/part-00000.parquet
+    <table>/_loads/load=id-9c41/start_month=2022-06-01/part-00000.parquet
     <table>/_manifests/v00000002.json
 
 Readers see the old manifest or the new one, and a load may read the table that it replaces.
-Nothing is deleted here: ``superseded_folders`` tells a retention job what can go.
-A table has one writer at a time.
+Tools skip names that begin with an underscore, so reading the table's path as plain files fails
+instead of mixing loads. Nothing is deleted here: ``superseded_folders`` tells a retention job what
+can go. A table has one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,14 +29,13 @@ from pyspark.sql.types import StructType
 from spokehouse.sources import schemas
 from spokehouse.sources.folder import Folder
 
-Marks = dict[str, str | int]
+Marks = dict[str, str | int | dict]
 Partition = date | str
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    load: str = ""
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
@@ -47,7 +48,8 @@ class Table:
     Attributes:
         partition_by: The column that gives each partition its folder.
         cluster_by: The sort order within the files of a partition.
-        salts: Over how many tasks a partition is spread before its size is known.
+        slicer: Adds a column ``slice`` that parts the rows of a partition into its files. Without
+            one, a large partition is split by size alone.
 
     The write methods take ``marks``, such as the number of a stream's batch. They are saved in
     the same step as the rows, so a restarted job can tell exactly which of its work is done.
@@ -57,8 +59,7 @@ class Table:
     path: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
-    salts: int = 4
-    file_format: str = "parquet"
+    slicer: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any load has completed, even one without rows."""
@@ -74,12 +75,12 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
+        return [f"{self._loads}/{folder}" for folder in self._current().folders]
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned loads, safe to clear while no job is running."""
-        loads = Folder(self.spark, self.path).names("load=")
-        stored = {f"{self.path}/{folder}" for load in loads for folder in self._folders_of(load)}
+        loads = Folder(self.spark, self._loads).names("load=")
+        stored = {f"{self._loads}/{folder}" for load in loads for folder in self._folders_of(load)}
         return sorted(stored - set(self.folders()))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -90,11 +91,6 @@ class Table:
         wanted = set(map(str, partitions))
         return self._scan(manifest, [f for f in manifest.folders if _partition_of(f) in wanted])
 
-    def read_last_load(self) -> DataFrame:
-        """Just the rows that the latest load wrote."""
-        manifest = self._current()
-        return self._scan(manifest, [f for f in manifest.folders if f.startswith(manifest.load)])
-
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table. Only this kind of load may change the columns."""
         self._load(rows, lambda partition: False, marks)
@@ -110,13 +106,13 @@ class Table:
         """Add ``rows`` to what is stored."""
         self.replace_partitions(rows, (), marks)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         if not self.partition_by:
             self.replace(self.read().hint("rebalance"))
             return
         folder_counts = Counter(map(_partition_of, self._current().folders))
-        if scattered := [partition for partition, count in folder_counts.items() if count > 1]:
+        if scattered := [name for name, count in folder_counts.items() if count > max_folders]:
             self.replace_partitions(self.read(scattered), scattered)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -135,50 +131,59 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, basePath=self.path).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._loads)
+        return reader.parquet(*(f"{self._loads}/{name}" for name in folders)).select(*schema.names)
 
     def _load(self, rows: DataFrame, keeps: Callable[[str], bool], marks: Marks | None) -> None:
         before, load = self._current(), f"load=id-{uuid.uuid4().hex}"
         kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
         after = _Manifest(
             version=before.version + 1,
-            load=load,
             schema=rows.schema.toNullable().jsonValue(),
             folders=kept + self._write(rows, load),
             marks=before.marks | (marks or {}),
         )
-        self._manifests().publish_text(f"v{after.version:08d}.json", json.dumps(asdict(after)))
+        self._manifests().publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
 
     def _write(self, rows: DataFrame, load: str) -> list[str]:
-        if self.partition_by:
-            # Rebalancing packs small partitions together and splits large ones by size. The salt
-            # is the task that a row comes from, which parts even copies and is the same on a retry.
-            rows = (
-                rows.withColumn("_salt", F.spark_partition_id() % self.salts)
-                .hint("rebalance", self.partition_by, "_salt")
-                .drop("_salt")
-                .sortWithinPartitions(self.partition_by, *self.cluster_by)
-            )
-        rows.write.option("ignoreNullFields", "false").save(
-            f"{self.path}/{load}", self.file_format, partitionBy=self.partition_by
-        )
+        levels = [self.partition_by] if self.partition_by else []
+        if self.slicer:
+            rows, levels = self.slicer(rows), [*levels, "slice"]
+        if levels:
+            # Rebalancing packs small folders into one task and splits large ones by size.
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.cluster_by)
+        rows.write.parquet(f"{self._loads}/{load}", partitionBy=levels or None)
         return self._folders_of(load)
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
             return [load]
-        names = Folder(self.spark, f"{self.path}/{load}").names(f"{self.partition_by}=")
+        names = Folder(self.spark, f"{self._loads}/{load}").names(f"{self.partition_by}=")
         return [f"{load}/{name}" for name in names]
 
+    @property
+    def _loads(self) -> str:
+        return f"{self.path}/_loads"
+
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_manifests")
 
     def _current(self) -> _Manifest:
-        manifests = self._manifests()
-        latest = manifests.last_name("v")
-        return _Manifest(**json.loads(manifests.read_text(latest))) if latest else _Manifest()
+        """The latest manifest. Versions have no gaps, so bisection finds it without a listing."""
+        manifests, beyond = self._manifests(), 1
+
+        def is_missing(version: int) -> bool:
+            return not manifests.holds(_manifest_name(version))
+
+        while not is_missing(beyond):
+            beyond *= 2
+        if latest := bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1:
+            return _Manifest(**json.loads(manifests.read_text(_manifest_name(latest))))
+        return _Manifest()
+
+
+def _manifest_name(version: int) -> str:
+    return f"v{version:08d}.json"
 
 
 def _partition_of(folder: str) -> str:

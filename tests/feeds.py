@@ -1,7 +1,7 @@
 """Builders of small feeds. Every station, name and event in them is made up for the tests."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +16,15 @@ MONDAY_MORNING = "2022-06-06 08:00"
 NAMES = {1: "Alpha", 2: "Beta", 3: "Gamma"}
 NO_END = dict(duration=None, end_date=None, end_station_id=None, end_station_name=None)
 
+# Ways to damage a file of hires on purpose, and what a reader should say about each.
+SPOILT = {
+    "missing": (lambda table: table.drop_columns("end_station_name"), "end_station_name is missing"),
+    "retyped": (
+        lambda table: table.set_column(1, "duration", table["duration"].cast(pa.int32())),
+        "duration is int, not bigint",
+    ),
+}
+
 
 def at(text: str) -> datetime:
     """An instant in UTC."""
@@ -58,6 +67,17 @@ def station(number: int, **changes) -> dict:
     } | changes
 
 
+def reading(number: int, time: str | datetime, bikes: int | None, docks: int | None, site=1) -> dict:
+    """A station's answer to an occupancy poll."""
+    return {
+        "reading_id": number,
+        "station_id": site,
+        "reported_at": at(time) if isinstance(time, str) else time,
+        "bikes_count": bikes,
+        "empty_docks": docks,
+    }
+
+
 def event(day: str | None, kind: str | None, name: str | None = "Some event") -> dict:
     """An entry of the disruption list."""
     return {"event_date": day and date.fromisoformat(day), "event_type": kind, "event_name": name}
@@ -68,15 +88,16 @@ def frame(spark: SparkSession, rows: Sequence[dict], feed: str = "cycle_hire") -
     return spark.createDataFrame(_table(feed, rows), DECLARED[feed])
 
 
-def deliver(folder: Path, feed: str, rows: Sequence[dict]) -> None:
-    """Add one file to a feed."""
+def deliver(folder: Path, feed: str, rows: Sequence[dict], spoil: Callable | None = None) -> None:
+    """Add one file to a feed, after applying ``spoil`` to its table."""
+    table = spoil(_table(feed, rows)) if spoil else _table(feed, rows)
     parts = folder / f"{feed}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(feed, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(table, parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def write_feeds(folder: Path, **feeds: Sequence[dict]) -> str:
-    """Write all five feeds, empty where no rows are given, and return their folder."""
+    """Write all feeds, empty where no rows are given, and return their folder."""
     for feed in DECLARED:
         deliver(folder, feed, feeds.get(feed, ()))
     return str(folder)
@@ -96,8 +117,19 @@ def dirty_feeds(seed: int = 7, size: int = 2_500) -> dict[str, list[dict]]:
         _blank_some(rng, _dirty_station(rng, number), keep={"id"}) for number in range(1, 27)
     ]
     holidays = [date(2022, 6, 3), date(2022, 6, 3), date(2021, 12, 25), date(2030, 1, 1), None]
+    counts = [0, 0, 0, 0, 0, 3, 7, -1, None]
+    readings = [
+        reading(
+            number,
+            at("2022-06-21") + timedelta(minutes=50 * rng.randrange(600)),
+            *rng.choices(counts, k=2),
+            site=rng.choice([1, 1, 1, 2, 3, 99, None]),
+        )
+        for number in range(size)
+    ]
     return {
         "cycle_hire": hires,
+        "dock_readings": readings + readings[:50],
         "hire_updates": updates + updates[:20],
         "cycle_stations": stations,
         "uk_bank_holidays": [{"holiday_date": day} for day in holidays],

@@ -1,20 +1,25 @@
 """Reading feeds under their schemas, and storing tables in one step."""
 
+import json
+import uuid
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokehouse import runtime
 from spokehouse.settings import Settings
 from spokehouse.sources.feeds import Sources
 from spokehouse.sources.folder import Folder
+from spokehouse.sources.layouts import one_file_per_layout
+from spokehouse.sources.outbox import Outbox
 from spokehouse.sources.schemas import CYCLE_HIRE, SchemaMismatch
 from spokehouse.sources.table import Table
 from tests.compare import tuples
-from tests.feeds import deliver, frame, hire
+from tests.feeds import SPOILT, deliver, frame, hire
 
 MAY, JUNE, JULY = (date(2022, month, 1) for month in (5, 6, 7))
 
@@ -39,6 +44,30 @@ def test_a_feed_with_missing_or_retyped_columns_is_refused(spark, tmp_path, open
         open_feed(Sources(spark, tmp_path), "cycle_hire")
 
 
+@pytest.mark.parametrize("open_feed", [Sources.read, Sources.stream])
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+@pytest.mark.parametrize(("spoil", "complaint"), SPOILT.values(), ids=SPOILT)
+def test_one_bad_file_among_good_ones_is_refused_by_name(
+    spark, tmp_path, configure, open_feed, only_spark_can_open, spoil, complaint
+):
+    folder = origin = tmp_path / "the feeds"
+    for number in range(3):
+        deliver(folder, "cycle_hire", [hire(number)], spoil if number == 1 else None)
+    if only_spark_can_open:
+        store = f"store{uuid.uuid4().hex}"
+        configure(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+        origin = f"viewfs://{store}/in/the feeds"
+    with pytest.raises(SchemaMismatch, match=f"part-1.parquet: {complaint}"):
+        open_feed(Sources(spark, origin), "cycle_hire")
+
+
+def test_files_with_the_same_columns_are_represented_by_one(spark, tmp_path):
+    for number in range(4):
+        deliver(tmp_path, "cycle_hire", [hire(number)])
+    files = Sources(spark, tmp_path).hires.inputFiles()
+    assert one_file_per_layout(spark, files) == [min(files)]
+
+
 def test_further_columns_of_a_feed_are_ignored(spark, tmp_path):
     hires = frame(spark, [hire(1)]).withColumn("note", F.lit("new"))
     hires.write.parquet(f"{tmp_path}/cycle_hire.parquet")
@@ -61,6 +90,34 @@ def test_partitions_are_replaced_cleared_or_left_alone(table, rows):
     assert table.marks() == {"batch": 1, "run": "first"}
 
 
+def test_a_plain_read_cannot_mix_the_loads_of_a_table(spark, table, rows):
+    table.replace(rows((JULY, 3)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+@pytest.mark.parametrize("versions", [1, 2, 3, 4, 7, 8, 300])
+def test_the_latest_manifest_is_found_in_a_few_probes(spark, tmp_path, monkeypatch, versions):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, versions + 1):
+        manifest = json.dumps({"version": version, "marks": {"batch": version}})
+        (tmp_path / "_manifests" / f"v{version:08d}.json").write_text(manifest)
+    holds, probes = Folder.holds, []
+    monkeypatch.setattr(Folder, "holds", lambda *given: probes.append(given) or holds(*given))
+    assert Table(spark, str(tmp_path)).marks() == {"batch": versions}
+    assert len(probes) <= 2 * versions.bit_length()
+
+
+def test_a_published_path_holds_only_the_latest_result(spark, tmp_path, rows):
+    outbox = Outbox(spark, str(tmp_path))
+    outbox.publish("numbers", rows((MAY, 1), (JUNE, 2)), partition_by="month")
+    assert tuples(outbox.publish("numbers", rows((JULY, 3)), partition_by="month")) == [(JULY, 3)]
+    with pytest.raises(Exception, match="stopped"):
+        outbox.publish("numbers", rows((MAY, 4)).where(F.raise_error("stopped").isNull()))
+    assert tuples(spark.read.parquet(f"{tmp_path}/numbers")) == [(3, JULY)]
+    assert len(list(tmp_path.glob("_earlier/numbers-*/month=*"))) == 2
+
+
 def test_a_load_can_read_the_table_that_it_replaces(table):
     before = table.read()
     table.replace(before.withColumn("n", F.col("n") * 10))
