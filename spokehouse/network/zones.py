@@ -1,5 +1,7 @@
 """Zones that keep most rides inside, as districts for the redistribution crews."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +17,16 @@ _NO_POSITION = -1
 _RESTING = 8
 
 
-def station_zones(
-    hires: DataFrame, stations: DataFrame, min_gain: float = 0.002, max_passes: int = 20
-) -> DataFrame:
+def station_zones(hires: DataFrame, stations: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Put every station in a connected zone, so that the split has a high modularity.
 
     Starting from grids on the map, all stations at once move to the zone that they add most
-    modularity to, until a pass gains less than ``min_gain``. The best split seen is kept, so it is
-    never worse than the map's quadrants. Cutting its zones into connected parts only improves it.
+    modularity to, until no grid beats its own best by ``min_gain``. Modularity is at most 1, so that
+    must happen. The best split seen is kept, so it is never worse than the map's quadrants. Cutting
+    its zones into connected parts only improves it.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     start, end = trips.ROUTE
     ties = checkpoint(
         hires.where(trips.is_one_way())
@@ -34,13 +37,13 @@ def station_zones(
     all_ends = ties.agg(F.sum("rides")).first()[0] or 1
     splits = _grid_splits(ties.groupBy("station_id").agg(F.sum("rides").alias("trips")), stations)
     seen, reached = [], {}
-    for number in range(max_passes):
+    for number in count():
         appraised = checkpoint(_appraise(splits, ties, all_ends))
         scores = dict(_modularity(appraised, all_ends).collect())
         seen += [(score, trial, appraised) for trial, score in sorted(scores.items())]
         if all(score < reached.get(trial, -1) + min_gain for trial, score in scores.items()):
             break
-        reached = scores
+        reached = {trial: max(score, reached.get(trial, -1)) for trial, score in scores.items()}
         rests = F.pmod(F.xxhash64("station_id", F.lit(number)), _RESTING) == 0
         zone = F.when(rests, F.col("zone")).otherwise(F.col("best_zone"))
         splits = appraised.select("trial", "station_id", "trips", zone.alias("zone"))

@@ -17,6 +17,7 @@ def kmeans(points: DataFrame, k: int, max_passes: int = 200) -> DataFrame:
     ``points`` is read once per pass. It has a ``vector`` with coordinates from -1 to 1, and
     ``splits``: the point's cluster under each starting split. The split that ends with the least
     squared distance wins. A cluster stays empty only if there are fewer than ``k`` distinct points.
+    Raises RuntimeError if the means still move after ``max_passes``.
     """
     assigned = points.select("vector", F.posexplode("splits").alias("trial", "cluster"))
     centres, costs = _recentre(assigned.withColumn("squared", F.lit(0.0)), k)
@@ -26,6 +27,8 @@ def kmeans(points: DataFrame, k: int, max_passes: int = 200) -> DataFrame:
         before, (centres, costs) = centres, _recentre(assigned, k)
         if centres == before:
             break
+    else:
+        raise RuntimeError(f"k-means has not converged after {max_passes} passes")
     best = centres[int(np.argmin(costs))] if centres else []
     return (
         _assign(points.withColumn("centres", constant(best, "array<array<double>>")))

@@ -12,21 +12,24 @@ from spokehouse.timeseries.daily import marked_days
 LASTING_EVENTS = {"lockdown": "down", "lockdown_ease": "up"}
 ORDINARY, LOCKED_DOWN = "ordinary day", "locked down"
 
-# The list is kept by hand, so a lockdown whose easing was never entered ends by itself.
-LONGEST_LOCKDOWN_DAYS = 180
-
 # Every factor starts out as if this many hires had confirmed a factor of 1.
 _PRIOR_HIRES = 100
 
 
 def network_rhythm(
-    days: DataFrame, holidays: DataFrame, events: DataFrame, until: date | None = None
+    days: DataFrame,
+    holidays: DataFrame,
+    events: DataFrame,
+    until: date | None = None,
+    open_lockdown_days: int = 180,
 ) -> DataFrame:
     """Fit daily hires as a product of factors, and apply them to every day.
 
     Args:
         days: The hires per day to learn from.
         until: A later day to carry the result on to.
+        open_lockdown_days: How long a lockdown lasts if the hand-kept list has no easing after it.
+            Any other lasts until its easing, however late that is.
 
     Returns:
         Per ``day`` its ``hires``, its ``kind``, whether it ``is_observed`` (a whole week without
@@ -37,7 +40,7 @@ def network_rhythm(
     spine = days.agg(span.alias("span")).select(F.explode("span").alias("day"))
     week = Window.partitionBy(F.year("day"), F.trunc("day", "week"))
     calendar = (
-        _with_kind(spine.join(days, "day", "left"), holidays, events)
+        _with_kind(spine.join(days, "day", "left"), holidays, events, open_lockdown_days)
         .fillna(0, ["hires"])
         .withColumn("is_observed", F.sum("hires").over(week) > 0)
     )
@@ -53,15 +56,17 @@ def network_rhythm(
     )
 
 
-def _with_kind(days: DataFrame, holidays: DataFrame, events: DataFrame) -> DataFrame:
+def _with_kind(days: DataFrame, holidays: DataFrame, events: DataFrame, open_days: int) -> DataFrame:
     """Class each day as locked down, a holiday, a type of event or ordinary, in that order."""
+    day, locks = F.col("day"), F.col("locks")
+    next_easing = F.min(F.when(~locks, day)).over(Window.orderBy(day.desc()))
     turns = (
         events.where(F.col("event_type").isin(*LASTING_EVENTS))
         .groupBy(F.col("event_date").alias("day"))
         .agg(F.bool_or(F.col("event_type") == "lockdown").alias("locks"))
+        .select(day, F.coalesce(next_easing, F.date_add(day, open_days + 1)).alias("free_from"))
     )
-    recently = Window.orderBy("day").rowsBetween(-LONGEST_LOCKDOWN_DAYS, Window.currentRow)
-    is_locked = F.last("locks", ignorenulls=True).over(recently)
+    is_locked = day < F.last("free_from", ignorenulls=True).over(Window.orderBy(day))
     kind = F.coalesce(
         first_match({LOCKED_DOWN: is_locked, "bank_holiday": F.col("is_holiday")}),
         F.lower(F.trim("disruption_type")),

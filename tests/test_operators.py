@@ -162,6 +162,12 @@ def test_kmeans_fills_as_many_clusters_as_it_can(spark, distinct):
     assert len(set(tuples(kmeans(points, 4), "cluster"))) == min(distinct, 4)
 
 
+def test_kmeans_does_not_return_means_that_still_move(spark):
+    points = spark.createDataFrame([([n / 20], [int(n > 0)]) for n in range(20)], ["vector", "splits"])
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmeans(points, 2, max_passes=1)
+
+
 def test_histogram_puts_edges_in_the_higher_bin_and_widens_a_single_value(spark):
     rows = spark.createDataFrame(
         [(0.1, 7, None), (0.3, 7, None), (0.7, None, None)], "spread double, same long, none long"
