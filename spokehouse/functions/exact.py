@@ -25,6 +25,12 @@ def ratio(numerator: ColumnOrName, denominator: Column | int) -> Column:
     return F.signum(tenths) * F.floor(F.abs(tenths) + 0.5) / 10 + 0.0
 
 
+def wide_ratio(numerator: Column, denominator: Column) -> Column:
+    """The same for whole decimals too long for a double; null unless the denominator is positive."""
+    tenths = F.call_function("div", 20 * F.abs(numerator) + denominator, 2 * denominator)
+    return F.when(denominator > 0, F.signum(numerator) * tenths / 10 + 0.0)
+
+
 def percent(part: ColumnOrName, whole: Column) -> Column:
     """One whole number as a percentage of another."""
     return ratio(as_column(part) * 100.0, whole)

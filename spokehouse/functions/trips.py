@@ -94,11 +94,6 @@ def mean_minutes(minutes: ColumnOrName = "duration_min") -> Column:
     return exact.mean(minutes, decimals=2)
 
 
-def median_minutes() -> Column:
-    """Aggregate: a trip length of the group that lies within 0.1 % of the middle rank."""
-    return exact.rounded(F.percentile_approx("duration_min", 0.5, QUANTILE_ACCURACY), decimals=2)
-
-
 def risk_tier(is_worn: Column, has_workshop_record: Column) -> Column:
     """How urgently a bike needs attention; unknown wear counts as safe."""
     return first_match(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import exact, first_match, or_false, trips, utc
 from spokehouse.models.rentals import EXCLUDING_FLAGS, cleared_of
+from spokehouse.runtime import checkpoint
 from spokehouse.settings import DEFAULTS, Settings
 
 # The model names in the feed, by the category that they stand for.
@@ -15,32 +16,13 @@ MODEL_CATEGORIES = (*MODEL_OF_CATEGORY, UNKNOWN_MODEL)
 
 def usage_trips(staged: DataFrame) -> DataFrame:
     """The hires that wore a known bike. Unlike in the fact, inverted timestamps do not matter."""
-    flags = [flag for flag in EXCLUDING_FLAGS if flag != "is_end_before_start"]
-    return staged.where(cleared_of(flags) & F.isnotnull("bike_id"))
+    return staged.where(_wears_the_bike() & F.isnotnull("bike_id"))
 
 
 def bike_lifetime_stats(usage: DataFrame) -> DataFrame:
     """Lifetime totals per bike. If its hires disagree on the model, the greatest name is taken."""
     # Taking the greatest of a text straight away would make Spark sort all the hires.
-    per_model = usage.groupBy("bike_id", "bike_model").agg(
-        F.count("*").alias("rentals"),
-        F.count("duration_sec").alias("timed"),
-        F.sum(exact.units("duration_sec", decimals=0)).alias("seconds"),
-        F.sum(exact.units("duration_min", decimals=2)).alias("hundredths"),
-        F.min("start_date").alias("first"),
-        F.max("start_date").alias("last"),
-        F.count_if("is_anomalous_duration").alias("anomalous"),
-    )
-    return per_model.groupBy("bike_id").agg(
-        F.max("bike_model").alias("bike_model"),
-        F.sum("rentals").alias("total_rentals"),
-        exact.ratio(F.sum("seconds"), utc.HOUR_SEC).alias("total_hours_ridden"),
-        exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_trip_min"),
-        F.min("first").alias("first_seen"),
-        F.max("last").alias("last_seen"),
-        _days_between(F.min("first"), F.max("last")).alias("active_lifespan_days"),
-        F.sum("anomalous").alias("anomalous_trip_count"),
-    )
+    return _lifetimes(_tally(usage, "bike_model"))
 
 
 def classify_bikes(stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,19 +48,7 @@ def dim_bike(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def bike_usage(fact: DataFrame) -> DataFrame:
     """Customer use per bike. The fact is stricter than the dimension, so totals may differ."""
-    return (
-        fact.where(F.isnotnull("bike_id"))
-        .groupBy("bike_id")
-        .agg(
-            F.count("*").alias("total_rentals"),
-            exact.total("duration_min", decimals=2, per=60).alias("total_hours_ridden"),
-            trips.mean_minutes().alias("avg_trip_min"),
-            F.min("start_date").alias("first_rental"),
-            F.max("start_date").alias("last_rental"),
-            _days_between(F.min("start_date"), F.max("start_date")).alias("active_lifespan_days"),
-            F.count_if("is_anomalous_duration").alias("anomalous_rentals"),
-        )
-    )
+    return _customer_use(_tally(fact))
 
 
 def serviced_bikes(staged: DataFrame) -> DataFrame:
@@ -108,6 +78,62 @@ def mart_bike_utilisation(fact: DataFrame, staged: DataFrame, bikes: DataFrame)
     return attach_bike_risk(mark_serviced(bike_usage(fact), serviced_bikes(staged)), bikes)
 
 
+def utilisation_in_one_pass(traced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same mart where no fact is stored, from one aggregation of hires with ``fact_rows``."""
+    wears = _wears_the_bike().alias("wears")
+    tallies = checkpoint(_tally(traced, "bike_model", "fact_rows", "is_maintenance_trip", wears))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("fact_rows").cast("int")))
+    usage = _customer_use(tallies.withColumn("copy", copies))
+    bikes = classify_bikes(_lifetimes(tallies.where("wears")), settings)
+    return attach_bike_risk(mark_serviced(usage, serviced_bikes(tallies)), bikes)
+
+
+def _wears_the_bike() -> Column:
+    return cleared_of(flag for flag in EXCLUDING_FLAGS if flag != "is_end_before_start")
+
+
+def _tally(hires: DataFrame, *keys: Column | str) -> DataFrame:
+    """Figures per known bike and further keys, in a form that can be added up again."""
+    return (
+        hires.where(F.isnotnull("bike_id"))
+        .groupBy("bike_id", *keys)
+        .agg(
+            F.count("*").alias("rentals"),
+            F.count("duration_min").alias("timed"),
+            F.sum(exact.units("duration_sec", decimals=0)).alias("seconds"),
+            F.sum(exact.units("duration_min", decimals=2)).alias("hundredths"),
+            F.min("start_date").alias("first"),
+            F.max("start_date").alias("last"),
+            F.count_if("is_anomalous_duration").alias("anomalous"),
+        )
+    )
+
+
+def _lifetimes(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("bike_id").agg(
+        F.max("bike_model").alias("bike_model"),
+        F.sum("rentals").alias("total_rentals"),
+        exact.ratio(F.sum("seconds"), utc.HOUR_SEC).alias("total_hours_ridden"),
+        exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_trip_min"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        _days_between(F.min("first"), F.max("last")).alias("active_lifespan_days"),
+        F.sum("anomalous").alias("anomalous_trip_count"),
+    )
+
+
+def _customer_use(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("bike_id").agg(
+        F.sum("rentals").alias("total_rentals"),
+        exact.ratio(F.sum("hundredths"), 100 * 60).alias("total_hours_ridden"),
+        exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_trip_min"),
+        F.min("first").alias("first_rental"),
+        F.max("last").alias("last_rental"),
+        _days_between(F.min("first"), F.max("last")).alias("active_lifespan_days"),
+        F.sum("anomalous").alias("anomalous_rentals"),
+    )
+
+
 def _days_between(first: Column, last: Column) -> Column:
     return F.datediff(utc.day(last), utc.day(first)).cast("long")
 

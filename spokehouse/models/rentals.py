@@ -89,6 +89,17 @@ def fact_rentals(staged: DataFrame, calendar: Lookup) -> DataFrame:
     return trip_keys(attach_calendar(customer_trips(staged), calendar)).select(*FACT_COLUMNS)
 
 
+def trace_into_fact(staged: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every staged hire with the fact's keys and ``fact_rows``, the number of rentals it becomes.
+
+    One scan of this answers questions about staging and about the fact together.
+    """
+    repeated_dates = measure(calendar.groupBy("date").count().where(F.col("count") > 1))
+    fact_rows = F.when(cleared_of(EXCLUDING_FLAGS), F.coalesce("count", F.lit(1))).otherwise(0)
+    traced = attach_calendar(staged, repeated_dates).withColumn("fact_rows", fact_rows)
+    return trip_keys(traced.drop("count"))
+
+
 def ordinary_one_way(fact: DataFrame) -> DataFrame:
     """The rentals that are known to have gone between two stations within the duration cap."""
     return fact.where(cleared_of(["is_anomalous_duration", "is_round_trip"]))

@@ -1,26 +1,48 @@
 """The origin-destination mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import geo, trips
+from spokehouse.functions import exact, geo
 from spokehouse.models.rentals import ordinary_one_way
+from spokehouse.operators.median import upper_half
 
 _NAMED_ROUTE = ("start_station_id", "start_station_name", "end_station_id", "end_station_name")
 
 
 def route_stats(fact: DataFrame) -> DataFrame:
     """Volume and trip length per directed route and segment."""
+    counted = {
+        "summer_trips": F.col("season") == "Summer",
+        "winter_trips": F.col("season") == "Winter",
+        "weekend_trips": F.col("is_weekend"),
+    }
+    keys = [*_NAMED_ROUTE, "trip_segment"]
+    stats = trip_lengths(ordinary_one_way(fact), keys, {"trip_count": F.lit(True), **counted})
+    return stats.select(*keys, "trip_count", "avg_duration_min", "median_duration_min", *counted)
+
+
+def trip_lengths(rentals: DataFrame, keys: Sequence[str], counted: dict[str, Column]) -> DataFrame:
+    """Per group, how many rentals meet each condition, and their mean and exact median length.
+
+    Rentals are first counted per tenth of a minute. That is a plain hash aggregation, and leaves a
+    busy group with no more rows than there are lengths.
+    """
+    minutes = exact.rounded("duration_min", decimals=2).alias("minutes")
+    lengths = rentals.groupBy(*keys, minutes).agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        F.count("duration_min").alias("timed"),
+        F.sum(exact.units("duration_min", decimals=2)).alias("hundredths"),
+    )
     return (
-        ordinary_one_way(fact)
-        .groupBy(*_NAMED_ROUTE, "trip_segment")
+        lengths.withColumn("upper_half", upper_half("minutes", "timed", keys))
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("trip_count"),
-            trips.mean_minutes().alias("avg_duration_min"),
-            trips.median_minutes().alias("median_duration_min"),
-            F.count_if(F.col("season") == "Summer").alias("summer_trips"),
-            F.count_if(F.col("season") == "Winter").alias("winter_trips"),
-            F.count_if("is_weekend").alias("weekend_trips"),
+            *(F.sum(name).alias(name) for name in counted),
+            exact.ratio(F.sum("hundredths"), 100 * F.sum("timed")).alias("avg_duration_min"),
+            F.min("upper_half").alias("median_duration_min"),
         )
     )
 

@@ -35,11 +35,12 @@ class Models:
     def __init__(self, sources: Sources, settings: Settings = DEFAULTS) -> None:
         self.sources = sources
         self.settings = settings
+        self.stored: set[str] = set()
 
     @classmethod
-    def of(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> Self:
-        """The models over the feeds in one folder."""
-        return cls(Sources(spark, source_dir), settings)
+    def of(cls, spark: SparkSession, origin: "Origin", settings: Settings = DEFAULTS) -> Self:
+        """The models over the feeds in one folder, unless ``origin`` is such models already."""
+        return origin if isinstance(origin, cls) else cls(Sources(spark, origin), settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A model or a feed by name."""
@@ -47,21 +48,38 @@ class Models:
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         setattr(self, name, rows)
+        self.stored.add(name)
         if name == "fact_rentals":
             self.fact_without_origin = rows
 
     def pin(self, *names: str) -> Self:
         """Compute these models once, for a job that is going to read them several times."""
+        names = [name for name in names if name not in self.stored]
         frames = [self[name] for name in names]
         for name, rows in zip(names, concurrently(self.sources.spark, checkpoint, frames)):
             self[name] = rows
         return self
 
+    def pin_stations(self, *others: str) -> Self:
+        """Pin ``dim_station`` and others, finding the start names' ids in the same pass."""
+        if "dim_station" not in self.stored:
+            traffic = checkpoint(stations.station_traffic(self.sources.hires))
+            self._named_starts = traffic.withColumnRenamed("station_id", "start_station_id")
+            self._legs = traffic.where("departures + arrivals > 0")
+        return self.pin("dim_station", *others)
+
+    @cached_property
+    def _named_starts(self) -> DataFrame:
+        return self.sources.hires
+
+    @cached_property
+    def _legs(self) -> DataFrame:
+        return stations.station_flow_legs(self.sources.hires)
+
     @cached_property
     def stg_cycle_hire(self) -> DataFrame:
-        hires = self.sources.hires
-        name_map = measure(staging.station_name_map(hires))
-        return staging.stg_cycle_hire(hires, name_map, self.settings.duration_cap_sec)
+        name_map = measure(staging.station_name_map(self._named_starts))
+        return staging.stg_cycle_hire(self.sources.hires, name_map, self.settings.duration_cap_sec)
 
     @cached_property
     def flagged_hires(self) -> DataFrame:
@@ -69,6 +87,11 @@ class Models:
         normalised = staging.normalise_trips(self.sources.hires)
         return staging.flag_trips(normalised, self.settings.duration_cap_sec)
 
+    @cached_property
+    def traced_hires(self) -> DataFrame:
+        """The flagged hires, each with the number of rows that it has in the fact."""
+        return rentals.trace_into_fact(self.flagged_hires, self.dim_date)
+
     @cached_property
     def stg_stations(self) -> DataFrame:
         return staging.stg_stations(self.sources.stations)
@@ -83,7 +106,7 @@ class Models:
 
     @cached_property
     def dim_station(self) -> DataFrame:
-        return stations.dim_station(self.stg_stations, self.sources.hires)
+        return stations.dim_station(self.stg_stations, self._legs)
 
     @cached_property
     def dim_bike(self) -> DataFrame:
@@ -120,8 +143,9 @@ class Models:
 
     @cached_property
     def mart_bike_utilisation(self) -> DataFrame:
-        fact = self.fact_without_origin
-        return bikes.mart_bike_utilisation(fact, self.flagged_hires, self.dim_bike)
+        if "fact_rentals" not in self.stored:
+            return bikes.utilisation_in_one_pass(self.traced_hires, self.settings)
+        return bikes.mart_bike_utilisation(self.fact_rentals, self.flagged_hires, self.dim_bike)
 
     @cached_property
     def mart_maintenance_trips(self) -> DataFrame:
@@ -130,3 +154,7 @@ class Models:
     @cached_property
     def mart_incomplete_trips(self) -> DataFrame:
         return incomplete.mart_incomplete_trips(self.sources.hires)
+
+
+# What a report or check runs on: a folder of feeds, or the models of a stored warehouse.
+Origin = str | Models

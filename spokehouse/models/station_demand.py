@@ -34,14 +34,21 @@ def hourly_net_flow(fact: DataFrame) -> DataFrame:
     Counts are kept per spelling of the name but paired by id, so a station with several spellings
     has a row for each pairing. Days outside the calendar have no weekend flag and stay unpaired.
     """
-    # A filter on the sum cannot be pushed below it, so both sides share one scan of the fact.
-    counts = hourly_station_counts(fact)
-    leaving = counts.where(F.col("outflow") > 0).toDF(*_SLOT, "start_name", "leaving")
-    coming = counts.where(F.col("outflow") < 0).toDF(*_SLOT, "end_name", "coming")
-    out, back = or_zero("leaving"), -or_zero("coming")
-    return leaving.join(coming, _SLOT, "full").select(
+    outflow, spelling = F.col("outflow"), F.struct("station_name", "outflow")
+    pairings = (
+        hourly_station_counts(fact)
+        .groupBy(*_SLOT, F.isnull("is_weekend") & (outflow > 0))
+        .agg(
+            F.collect_list(F.when(outflow > 0, spelling)).alias("leaving"),
+            F.collect_list(F.when(outflow < 0, spelling)).alias("coming"),
+        )
+        .withColumn("leaving", F.explode_outer("leaving"))
+        .withColumn("coming", F.explode_outer("coming"))
+    )
+    out, back = or_zero("leaving.outflow"), -or_zero("coming.outflow")
+    return pairings.select(
         "station_id",
-        F.coalesce("start_name", "end_name").alias("station_name"),
+        F.coalesce("leaving.station_name", "coming.station_name").alias("station_name"),
         "hour_of_day",
         "is_weekend",
         first_match({"Weekend": F.col("is_weekend")}, "Weekday").alias("day_type"),

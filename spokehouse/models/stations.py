@@ -24,6 +24,23 @@ def timed_movements(hires: DataFrame) -> DataFrame:
     return station_flow_legs(hires).where(F.isnotnull("moved_at"))
 
 
+def station_traffic(hires: DataFrame) -> DataFrame:
+    """The one-way legs per station id, beside when the id was first used with each start name."""
+    legs = rows_of(
+        dict(id="start_station_id", name="start_station_name", departures="moves", arrivals=0),
+        dict(id="end_station_id", name=None, departures=0, arrivals="moves"),
+    )
+    return (
+        hires.withColumn("moves", or_zero(trips.is_one_way().cast("int")))
+        .select("start_date", legs)
+        .groupBy(F.col("id").alias("station_id"), F.col("name").alias("start_station_name"))
+        .agg(
+            F.min("start_date").alias("start_date"),
+            *(F.sum(name).alias(name) for name in ("departures", "arrivals")),
+        )
+    )
+
+
 def station_flow_totals(legs: DataFrame) -> DataFrame:
     """Lifetime departures and arrivals per station id, and how far they are out of balance."""
     departures, arrivals = F.sum("departures"), F.sum("arrivals")
@@ -54,10 +71,10 @@ def classify_flow(stations: DataFrame, threshold_pct: int = STRUCTURAL_IMBALANCE
     )
 
 
-def dim_station(staged_stations: DataFrame, hires: DataFrame) -> DataFrame:
+def dim_station(staged_stations: DataFrame, legs: DataFrame) -> DataFrame:
     """Each station of the snapshot with its lifetime flow.
 
-    Flows count raw hires, since a bike changes place whether or not its record is clean.
+    The legs are those of raw hires, since a bike moves whether or not its record is clean.
     """
     stations = staged_stations.select(
         F.col("id").alias("station_id"),
@@ -74,7 +91,7 @@ def dim_station(staged_stations: DataFrame, hires: DataFrame) -> DataFrame:
         "removal_date",
         *STATION_FLAGS,
     )
-    return classify_flow(attach_flows(stations, station_flow_totals(station_flow_legs(hires))))
+    return classify_flow(attach_flows(stations, station_flow_totals(legs)))
 
 
 def needing_redistribution(stations: DataFrame) -> DataFrame:

@@ -1,71 +1,71 @@
-"""Each check and audit as a job that runs straight from a folder of feeds."""
+"""Each check and audit as a job that runs on a folder of feeds or on stored models."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.models.star import Models
+from spokehouse.models.star import Models, Origin
 from spokehouse.quality import audits, profile, rejects, suite
 from spokehouse.runtime import output_folder
-from spokehouse.sources.feeds import WAREHOUSE_FEEDS, Sources
-from spokehouse.sources.table import Table
+from spokehouse.sources.feeds import WAREHOUSE_FEEDS
+from spokehouse.sources.outbox import Outbox
 
 log = logging.getLogger(__name__)
 
 
-def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_profile(spark: SparkSession, origin: Origin) -> DataFrame:
     """Verify the feeds' schemas and count nulls, distinct values and empty texts per column."""
-    sources = Sources(spark, source_dir)
+    sources = Models.of(spark, origin).sources
     return profile.profile({feed: sources.read(feed) for feed in WAREHOUSE_FEEDS})
 
 
 def quality_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Run every data check and store how each one fared."""
-    results = Table(spark, output_folder(spark, output_dir, "quality_report"))
-    verdict = suite.run_checks(Models.of(spark, source_dir), results)
+    models = Models.of(spark, origin).pin_stations("dim_date", "dim_bike")
+    verdict = suite.run_checks(models, Outbox(spark, output_folder(spark, output_dir, "checks")))
     log.info("All checks passed: %s", verdict.passed)
     return verdict.report
 
 
-def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, origin: Origin) -> DataFrame:
     """The keys that occur more than once."""
-    return suite.duplicate_keys(Models.of(spark, source_dir))
+    return suite.duplicate_keys(Models.of(spark, origin))
 
 
-def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def unaccepted_values(spark: SparkSession, origin: Origin) -> DataFrame:
     """The labels that are not on their column's list."""
-    return suite.unaccepted_values(Models.of(spark, source_dir))
+    return suite.unaccepted_values(Models.of(spark, origin))
 
 
-def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_violations(spark: SparkSession, origin: Origin) -> DataFrame:
     """The rentals that break a row rule, in staging and in the fact."""
-    return suite.rule_violations(Models.of(spark, source_dir))
+    return suite.rule_violations(Models.of(spark, origin))
 
 
 def trip_quarantine(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the hires that the fact rejects, one partition per reason."""
-    table = Table(spark, output_folder(spark, output_dir, "quarantine"), partition_by="reason")
-    table.replace(rejects.quarantine(Models.of(spark, source_dir).stg_cycle_hire))
-    return table.read()
+    rejected = rejects.quarantine(Models.of(spark, origin).stg_cycle_hire)
+    outbox = Outbox(spark, output_folder(spark, output_dir, "checks"))
+    return outbox.publish("quarantine", rejected.hint("rebalance", "reason"), partition_by="reason")
 
 
-def monthly_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_load_reconciliation(spark: SparkSession, origin: Origin) -> DataFrame:
     """Why each month has more or fewer fact rows than raw hires."""
-    models = Models.of(spark, source_dir)
+    models = Models.of(spark, origin)
     fact = models.fact_without_origin
     return rejects.monthly_reconciliation(models.stg_cycle_hire, models.dim_date, fact)
 
 
-def station_usage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_usage_audit(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stations that are unknown, unused or used while closed."""
-    sources = Sources(spark, source_dir)
+    sources = Models.of(spark, origin).sources
     return audits.station_usage_audit(sources.hires, sources.stations)
 
 
-def bike_overlapping_hires(spark: SparkSession, source_dir: str) -> DataFrame:
+def bike_overlapping_hires(spark: SparkSession, origin: Origin) -> DataFrame:
     """Pairs of hires that cannot both be true, since they share a bike and a moment."""
-    return audits.overlapping_hires(Sources(spark, source_dir).hires)
+    return audits.overlapping_hires(Models.of(spark, origin).sources.hires)

@@ -1,6 +1,7 @@
 """The checks that guard the warehouse, and the reports made from them."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,10 +16,12 @@ from spokehouse.models.stations import FLOW_ROLES
 from spokehouse.operators.frames import stack
 from spokehouse.quality import checks
 from spokehouse.quality.checks import Check
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 
 log = logging.getLogger(__name__)
 
+REPORT = "quality_report"
+
 # More workshop trips than this suggest that customer journeys are being taken for maintenance.
 MAINTENANCE_ROW_CEILING = 2_000
 
@@ -65,22 +68,20 @@ def warehouse_checks() -> dict[str, list[Check]]:
 def quality_report(models: Models) -> DataFrame:
     """One row per check with its number of failures. No check depends on another passing."""
     parts = []
-    for model, listed in warehouse_checks().items():
-        rows = models[model]
-        in_one_scan = [(check, check.tally) for check in listed if check.tally is not None]
-        parts.append(_results(model, rows, in_one_scan))
-        parts.extend(
-            _results(model, check.violations(rows), [(check, F.count("*"))])
-            for check in listed
-            if check.tally is None
-        )
+    for rows, applied in _scans(models):
+        tallied = [one for one in applied if one.check.tally]
+        parts.append(_results(rows, tallied, [one.check.tally(one.copies) for one in tallied]))
+        for alike, counts in _value_counts(rows, applied):
+            excesses = [F.col("copies")[n] > one.check.allowed_copies for n, one in enumerate(alike)]
+            parts.append(_results(counts, alike, list(map(F.count_if, excesses))))
     return stack(parts).withColumn("passed", F.col("failures") == 0)
 
 
-def run_checks(models: Models, results: Table) -> Verdict:
-    """Store the quality report, log each failed check and say whether all passed."""
-    results.replace(quality_report(models))
-    report = results.read()
+def run_checks(models: Models, outbox: Outbox) -> Verdict:
+    """Publish the quality report, log each failed check and say whether all passed."""
+    order = map(F.asc_nulls_last, ("model", "check_name", "column_name"))
+    # There is a row per check, and sorting them in one task spares a pass to sample them.
+    report = outbox.publish(REPORT, quality_report(models).repartition(1).sortWithinPartitions(*order))
     failed = report.where(~F.col("passed")).collect()
     for row in failed:
         subject = ".".join(filter(None, (row.model, row.column_name)))
@@ -107,26 +108,70 @@ def rule_violations(models: Models) -> DataFrame:
     )
 
 
-def _results(model: str, rows: DataFrame, tallies: list[tuple[Check, Column]]) -> DataFrame:
+class _Applied(NamedTuple):
+    """A check of a model, and how many rows of that model a scanned row stands for."""
+
+    model: str
+    check: Check
+    copies: Column
+
+
+def _scans(models: Models, kind: str | None = None) -> Iterator[tuple[DataFrame, list[_Applied]]]:
+    """All checks or those of one kind, by the rows that answer them.
+
+    A stored model is checked as it is stored. The others that follow row by row from one feed are
+    checked together, in a single scan of it.
+    """
+    once = F.lit(1)
+    of_hires = {"cycle_hire": once, "stg_cycle_hire": once}
+    if "fact_rentals" not in models.stored:
+        of_hires["fact_rentals"] = F.col("fact_rows")
+    if "mart_maintenance_trips" not in models.stored:
+        of_hires["mart_maintenance_trips"] = F.col("is_maintenance_trip").cast("int")
+    scanned = dict.fromkeys(of_hires, "traced_hires" if "fact_rentals" in of_hires else "flagged_hires")
+    scanned["cycle_stations"] = "stg_stations"
+
+    scans = defaultdict(list)
+    for model, listed in warehouse_checks().items():
+        for check in listed:
+            if kind in (None, check.name):
+                scans[scanned.get(model, model)].append(_Applied(model, check, of_hires.get(model, once)))
+    return ((models[name], applied) for name, applied in scans.items())
+
+
+def _value_counts(rows: DataFrame, applied: list[_Applied]) -> Iterator[tuple[list[_Applied], DataFrame]]:
+    """For the same check of several models, each suspect ``value`` with its ``copies`` in each."""
+    kinds = defaultdict(list)
+    for one in applied:
+        if one.check.suspect is not None:
+            kinds[one.check.name, one.check.column].append(one)
+    for alike in kinds.values():
+        suspect = alike[0].check.suspect
+        copies = F.array(*(F.sum(one.copies) for one in alike)).alias("copies")
+        yield alike, rows.where(F.isnotnull(suspect)).groupBy(suspect.alias("value")).agg(copies)
+
+
+def _results(rows: DataFrame, applied: list[_Applied], tallies: list[Column]) -> DataFrame:
     results = [
         F.struct(
-            F.lit(model).alias("model"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).cast("string").alias("column_name"),
+            F.lit(one.model).alias("model"),
+            F.lit(one.check.name).alias("check_name"),
+            F.lit(one.check.column).cast("string").alias("column_name"),
             tally.alias("failures"),
         )
-        for check, tally in tallies
+        for one, tally in zip(applied, tallies)
     ]
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _offending_values(models: Models, kind: str, value: str, count: str) -> Iterator[DataFrame]:
-    for model, listed in warehouse_checks().items():
-        for check in listed:
-            if check.name == kind:
-                yield check.violations(models[model]).select(
-                    F.lit(model).alias("model"),
-                    F.lit(check.column).alias("column_name"),
-                    F.col("value").cast("string").alias(value),
-                    F.col("count").alias(count),
-                )
+    for rows, applied in _scans(models, kind):
+        for alike, counts in _value_counts(rows, applied):
+            check, names = alike[0].check, F.lit([one.model for one in alike])
+            per_model = F.explode(F.map_from_arrays(names, "copies")).alias("model", count)
+            yield (
+                counts.where(F.array_max("copies") > check.allowed_copies)
+                .select(F.col("value").cast("string").alias(value), per_model)
+                .where(F.col(count) > check.allowed_copies)
+                .select("model", F.lit(check.column).alias("column_name"), value, count)
+            )
