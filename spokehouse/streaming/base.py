@@ -17,8 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.runtime import checkpoint
+from spokehouse.sources.feeds import FeedStream
 from spokehouse.sources.table import Marks, Table
 
+# Ranges of ids take turns over this many partitions, so that scattered ids cannot make more.
+_LEDGER_PARTITIONS = 1_024
+# A partition of a ledger is compacted when it has more folders than this.
+_LEDGER_FOLDERS = 8
+
 
 class Batch(NamedTuple):
     """The rows of one trigger and their number."""
@@ -64,22 +70,27 @@ class StreamJob(ABC):
         """The result as it is stored now."""
         return self.result.read()
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(self, stream: FeedStream, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a Spark trigger, such as ``processingTime="5 minutes"``."""
+
+        def verify_and_take(rows: DataFrame, number: int) -> None:
+            stream.verify()
+            self._take(rows, number)
+
         return (
-            self.prepare(stream)
+            self.prepare(stream.rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self._take)
+            .foreachBatch(verify_and_take)
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: FeedStream) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         if not self.result.exists():
-            self._take(self.spark.createDataFrame([], self.prepare(stream).schema), -1)
+            self._take(self.spark.createDataFrame([], self.prepare(stream.rows).schema), -1)
         return self.read()
 
     def _take(self, rows: DataFrame, number: int) -> None:
@@ -116,27 +127,32 @@ def add_to_totals(
 
 
 class Ledger:
-    """What each batch said about its rental ids. It is only appended to, never rewritten."""
+    """What each batch said about its rental ids, partitioned by ranges of ``ids_per_range`` ids.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path)
+    A batch opens only the ranges that its own ids fall in, and each range is kept to a few folders.
+    So its cost follows its own rows, late ones included, and not the length of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = 1 << 16) -> None:
+        self.table = Table(spark, path, partition_by="id_range", cluster_by=["rental_id"])
+        self._range = F.pmod(F.floor(F.col("rental_id") / ids_per_range), _LEDGER_PARTITIONS)
 
     def record(self, entries: DataFrame, batch: Batch) -> DataFrame:
         """Store a batch's entries, unless an earlier attempt has, and return them as stored."""
         if batch.is_new_to(self.table):
-            numbered = entries.withColumn("batch", F.lit(batch.number))
-            self.table.append(numbered, batch.marks)
-        return self.table.read_last_load().where(F.col("batch") == batch.number).drop("batch")
+            filed = entries.withColumns({"batch": F.lit(batch.number), "id_range": self._range})
+            self.table.append(filed, batch.marks)
+            self.table.compact(_LEDGER_FOLDERS)
+        return self._around(batch.rows).where(F.col("batch") == batch.number).drop("batch")
 
     def recall(self, batch: Batch) -> DataFrame | None:
-        """The entries of earlier batches for this one's rental ids; None if it is the first.
-
-        Ids rise with time, so the range of the batch lets Parquet skip most of the past.
-        """
+        """The entries of earlier batches for this one's rental ids; None if it is the first."""
         if batch.number <= 0:
             return None
         ids = broadcast_if_small(batch.rows.select("rental_id").distinct())
-        least, greatest = ids.agg(F.min("rental_id"), F.max("rental_id")).first()
-        earlier = self.table.read().where(F.col("batch") < batch.number).drop("batch")
-        in_range = earlier.where(F.col("rental_id").between(least, greatest))
-        return in_range.join(ids, "rental_id", "semi")
+        earlier = self._around(ids).where(F.col("batch") < batch.number).drop("batch")
+        return earlier.join(ids, "rental_id", "semi")
+
+    def _around(self, rows: DataFrame) -> DataFrame:
+        touched = [number for (number,) in rows.select(self._range).distinct().collect()]
+        return self.table.read(touched).drop("id_range")

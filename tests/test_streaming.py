@@ -1,5 +1,8 @@
 """The streaming jobs give the batch result, however the feed is cut and wherever they stop."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +14,7 @@ from spokehouse.streaming.base import Batch, Ledger
 from spokehouse.streaming.hourly_flow import StationHourlyFlow
 from spokehouse.streaming.overdue import OverdueHires
 from tests.compare import assert_matches_sql, keyed, tuples
-from tests.feeds import NO_END, deliver, dirty_feeds, event, frame, hire, write_feeds
+from tests.feeds import NO_END, SPOILT, deliver, dirty_feeds, event, frame, hire, write_feeds
 
 # Each job, the feed that it streams, and the tables at which it is stopped in turn.
 STOPS = [
@@ -128,6 +131,55 @@ def test_a_ledger_that_was_compacted_during_a_stop_replays_just_the_batch(spark,
     assert tuples(ledger.recall(second), "bike_id") == [(0,)]
 
 
+@pytest.mark.parametrize(("spoil", "complaint"), SPOILT.values(), ids=SPOILT)
+def test_a_bad_file_stops_a_running_job_before_it_is_stored(spark, tmp_path, spoil, complaint):
+    write_feeds(tmp_path, cycle_hire=[hire(1)])
+    deliver(tmp_path / "upload", "cycle_hire", [hire(2)], spoil)
+    job = StationHourlyFlow(spark, f"{tmp_path}/out")
+    query = job.start(Sources(spark, tmp_path).stream("cycle_hire"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        upload = tmp_path / "upload" / "cycle_hire.parquet" / "part-0.parquet"
+        (tmp_path / "cycle_hire.parquet" / "zz.parquet").hardlink_to(upload)
+        with pytest.raises(StreamingQueryException, match=complaint):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert job.result.marks()["batch"] == 0
+
+
+def test_the_files_that_a_ledger_opens_follow_the_batch_and_not_the_history(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), ids_per_range=100)
+    for number in range(12):
+        # Each batch fills a new range, and brings one more late row for the very first.
+        ids = spark.range(100 * number, 100 * number + 100).union(spark.range(7, 8))
+        batch = Batch(ids.toDF("rental_id"), number)
+        ledger.record(batch.rows, batch)
+    recalled = ledger.recall(batch)
+    assert tuples(recalled) == [(7,)] * 12
+    opened = Counter(Path(file).parent.name for file in recalled.inputFiles())
+    assert opened == {"id_range=0": 4, "id_range=11": 1}
+
+
+def test_a_bike_is_worn_only_beyond_either_limit(spark, tmp_path):
+    workshop = dict(end_station_name="Penton Workshop")
+    hires = [
+        *(hire(n, bike_id=1, duration=60) for n in [*range(5_000), 0]),
+        *(hire(n, bike_id=2, duration=60) for n in range(5_001)),
+        hire(1, bike_id=3, duration=7_200_000),
+        hire(2, bike_id=3, **workshop),
+        hire(1, bike_id=4, duration=7_200_001),
+        hire(2, bike_id=4, **workshop),
+    ]
+    odometers = jobs.stream_bike_risk(spark, write_feeds(tmp_path, cycle_hire=hires))
+    assert tuples(odometers, "bike_id", "rides", "ridden_sec", "risk_tier") == [
+        (1, 5_000, 300_000, "Safe"),
+        (2, 5_001, 300_060, "High Risk"),
+        (3, 1, 7_200_000, "Safe"),
+        (4, 1, 7_200_001, "Over Threshold"),
+    ]
+
+
 def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1), {"batch": 5})
