@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.logistics import bike_history, capacity, fleet, rebalancing, renewal, tours
+from spokehouse.logistics import bike_history, capacity, fleet, outages, rebalancing, renewal, tours
 from spokehouse.models.bikes import usage_trips
 from spokehouse.models.star import Models
 from spokehouse.sources.feeds import Sources
@@ -20,6 +20,12 @@ def nightlife_preposition_plan(spark: SparkSession, source_dir: str) -> DataFram
     return capacity.nightlife_preposition_plan(sources.hires, sources.stations)
 
 
+def station_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each station stood empty or full, and how many riders that turned away."""
+    sources = Sources(spark, source_dir)
+    return outages.with_turned_away(outages.outage_periods(sources.readings), sources.hires)
+
+
 def fleet_peak_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most bikes out at once on each day."""
     return fleet.peak_in_use(Sources(spark, source_dir).hires)
@@ -64,6 +70,6 @@ def rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 def van_tour_plan(
     spark: SparkSession, source_dir: str, policy: tours.VanPolicy = tours.VanPolicy()
 ) -> DataFrame:
-    """The van tours that would have kept the stations usable on each day of the record."""
+    """Each day's van tours, planned from the hires before it."""
     sources = Sources(spark, source_dir)
     return tours.plan_tours(tours.shift_flows(sources.hires), sources.stations, policy)

@@ -1,7 +1,16 @@
-"""Carrying bikes from the stations that chronically fill to those that chronically drain."""
+"""Carrying bikes from the stations that chronically fill to those that chronically drain.
+
+One of the two sides, the scarce one, is served in full. Its stations are split into districts that
+are planned side by side, and that compete for the stations of the ample side through shared prices:
+a price rises while the districts together claim more than the station can handle.
+
+The same prices prove how good the plan is. Whatever they are, no plan can cost less than what the
+scarce stations would pay for their cheapest partners, less the worth of the whole ample side.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,19 +23,38 @@ from spokehouse.models.stations import needing_redistribution
 from spokehouse.operators.frames import stack
 from spokehouse.operators.nearest import nearest
 from spokehouse.operators.transport import cheapest_flows
-from spokehouse.runtime import checkpoint, spread_groups
+from spokehouse.runtime import checkpoint
 
-# The most stations that one task plans for. Its cost matrix then has at most a million entries.
-DISTRICT_SIZE = 2_000
+# The prices of the ample side travel to every district, so there may be only so many.
+MAX_PRICED_STATIONS = 100_000
 
-# Re-planning stops once this many passes in a row have together saved less than this share.
-_PATIENCE, _MIN_GAIN = 3, 0.01
+_DISTRICT_STATIONS = 250
+# How many times the prices are adjusted in each attempt, and the range of their softness: the
+# detour, in mean distances, at which a partner draws only a third as much.
+_ATTEMPTS = ((12, 1, 0.07), (48, 6, 0.04), (192, 12, 0.015), (768, 24, 0.005))
+_MOMENTUM = 0.8
+_MOVES = "sink_id long, source_id long, bikes long, distance_km double"
 
-# Turning the districts by this angle each time never brings back an earlier border.
-_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
-_POSITION = ("latitude", "longitude")
-_MOVES = "sink_id long, source_id long, bikes long, distance_km double"
+class _Market(NamedTuple):
+    """The scarce side as one row of ``stations`` per ``district``, and the ample side."""
+
+    districts: DataFrame
+    ample: pd.DataFrame
+    bikes: int
+
+    def each_district(self, work: Callable[..., dict], schema: str) -> DataFrame:
+        """Run ``work(district, stations, decametres to the ample side)`` in tasks."""
+        partners = self.ample[list(AXES)].to_numpy()
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for district, members in zip(batch["district"], batch["stations"]):
+                    own = pd.DataFrame(list(members))
+                    km = arc_km(own[list(AXES)].to_numpy()[:, None], partners[None])
+                    yield pd.DataFrame(work(district, own, np.floor(km * 100 + 0.5)))
+
+        return self.districts.mapInPandas(run, schema)
 
 
 def rebalancing_pairs(stations: DataFrame, k: int = 3) -> DataFrame:
@@ -43,19 +71,30 @@ def rebalancing_pairs(stations: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def rebalancing_plan(stations: DataFrame, district_size: int = DISTRICT_SIZE) -> DataFrame:
+def rebalancing_plan(stations: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """How many bikes to carry between which stations, until one side has nothing left.
 
-    Up to ``district_size`` imbalanced stations form one district, whose plan has the least possible
-    bike-kilometres. A larger network is planned in many districts at once, along borders that move
-    from pass to pass. That comes close to the least, but does not prove how close.
+    The plan's bike-kilometres are proven to be within ``tolerance`` of the least possible. Prices
+    are set with more and more care until that is so; if it cannot be shown, RuntimeError is raised.
     """
-    if district_size < 8:
-        raise ValueError("district_size must be at least 8")
-    sites = _sites(stations)
-    if sites.count() <= district_size:
-        return _plan_districts(sites.withColumn("district", F.lit(0)))
-    return _shortened(_first_plan(sites, district_size), sites, district_size)
+    sites, least, mean_distance = _sites(stations), 0.0, None
+    market = _market(sites)
+    if market is None:
+        return sites.sparkSession.createDataFrame([], _MOVES)
+    for attempt in _ATTEMPTS:
+        claims, bound = _settle_prices(market, *attempt, mean_distance)
+        plans = [_plan_districts(market, claims)]
+        # Quotas are whole bikes, so a few may be left over. They form a market of their own.
+        while rest := _market(_left_over(sites, stack(plans))):
+            plans.append(_plan_districts(rest, _settle_prices(rest, *_ATTEMPTS[0])[0]))
+        moves = stack(plans).groupBy("sink_id", "source_id").agg(
+            F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km")
+        )
+        cost = moves.agg(F.sum(F.col("bikes") * F.rint(100 * F.col("distance_km")))).first()[0]
+        least, mean_distance = max(least, bound), cost / market.bikes
+        if cost <= (1 + tolerance) * least:
+            return moves
+    raise RuntimeError(f"No plan was shown to be within {tolerance:.1%} of the shortest")
 
 
 def _sites(stations: DataFrame) -> DataFrame:
@@ -73,87 +112,99 @@ def _sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _first_plan(sites: DataFrame, district_size: int) -> DataFrame:
-    """Give each district a tile of sinks and one of sources, and repeat with what is left."""
-    plans = []
-    while not plans or not plans[-1].isEmpty():
-        districts = _tiled(sites, "station_id", district_size, each=["is_sink"])
-        plans.append(checkpoint(_plan_districts(districts)))
-        sites = checkpoint(_left_over(sites, plans[-1]))
-    return stack(plans)
+def _market(sites: DataFrame) -> _Market | None:
+    """Cut the scarce side into compact tiles, at least four. None if one side has no bikes."""
+    sites, is_sink = sites.withColumns(cartesian_km()), F.col("is_sink")
+    totals = (or_zero(F.sum(F.when(side, F.col("bikes")))) for side in (is_sink, ~is_sink))
+    spare, wanted, count = sites.agg(*totals, F.count("*")).first()
+    if not min(spare, wanted):
+        return None
+    is_ample = is_sink == (spare >= wanted)
+    ample = sites.where(is_ample).limit(MAX_PRICED_STATIONS + 1).toPandas()
+    if len(ample) > MAX_PRICED_STATIONS:
+        raise ValueError(f"More than {MAX_PRICED_STATIONS} stations would need a price")
+
+    strips = max(math.ceil(math.sqrt((count - len(ample)) / _DISTRICT_STATIONS)), 2)
+    strip = F.ntile(strips).over(Window.orderBy("longitude", "station_id")) - 1
+    tile = F.ntile(strips).over(Window.partitionBy("strip").orderBy("latitude", "station_id")) - 1
+    districts = (
+        sites.where(~is_ample)
+        .withColumn("strip", strip)
+        .withColumn("district", F.col("strip") * strips + tile)
+        .groupBy("district")
+        .agg(F.sort_array(F.collect_list(F.struct("station_id", "bikes", *AXES))).alias("stations"))
+    )
+    tasks = min(strips**2, sites.sparkSession.sparkContext.defaultParallelism)
+    districts = checkpoint(districts.repartition(tasks))
+    return _Market(districts, ample.sort_values("station_id"), min(spare, wanted))
 
 
-def _shortened(moves: DataFrame, sites: DataFrame, district_size: int) -> DataFrame:
-    """Re-plan the moves and unused bikes that lie close together, until little more is gained.
+def _settle_prices(
+    market: _Market, steps: int, softest: float, hardest: float, mean_distance: float | None = None
+) -> tuple[pd.DataFrame, float]:
+    """Each district's final claims on the ample stations, and the best lower bound that was seen.
 
-    A district could always keep the moves that it was given, so no pass makes the plan worse.
+    This is Sinkhorn's iteration with momentum, as the choice of partners hardens.
     """
-    lengths = []
-    while len(lengths) <= _PATIENCE or lengths[-1] < (1 - _MIN_GAIN) * lengths[-1 - _PATIENCE]:
-        unused = _left_over(sites, moves).select(F.array("station_id"), "station_id", "bikes")
-        members = _ends(moves).union(unused).join(sites.drop("bikes"), "station_id")
-        midpoints = members.groupBy("lot").agg(*(F.avg(name).alias(name) for name in _POSITION))
-        lots = _tiled(midpoints, "lot", district_size // 2, angle=len(lengths) * _GOLDEN_ANGLE)
-        districts = (
-            members.join(lots.select("lot", "district"), "lot")
-            .groupBy("district", "station_id", "is_sink", *_POSITION)
-            .agg(F.sum("bikes").alias("bikes"))
-        )
-        moves = checkpoint(
-            _plan_districts(districts)
-            .groupBy("sink_id", "source_id")
-            .agg(F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km"))
-        )
-        lengths.append(moves.agg(or_zero(F.sum(F.col("bikes") * F.col("distance_km")))).first()[0])
-    return moves
-
-
-def _tiled(
-    rows: DataFrame, key: str, size: int, each: Sequence[str] = (), angle: float = 0.0
-) -> DataFrame:
-    """Number a ``district`` for compact tiles of about ``size`` rows, in strips at an angle."""
-    strips = math.ceil(math.sqrt(max(rows.count(), 1) / size))
-    north, east = map(F.col, _POSITION)
-    across = east * math.cos(angle) + north * math.sin(angle)
-    along = north * math.cos(angle) - east * math.sin(angle)
-    strip = F.ntile(strips).over(Window.partitionBy(*each).orderBy(across, key))
-    tile = F.ntile(strips).over(Window.partitionBy(*each, "strip").orderBy(along, key))
-    return rows.withColumn("strip", strip).withColumn("district", F.col("strip") * strips + tile)
-
+    capacity = market.ample["bikes"].to_numpy()
+    prices = settled = np.zeros(len(capacity))
+    _, bound = _claims(market, prices, softness=1.0)
+    unit = mean_distance or max(2 * bound / market.bikes, 1.0)
+    for step, softness in enumerate(unit * np.geomspace(softest, hardest, steps)):
+        claims, outlay = _claims(market, prices, softness)
+        bound = max(bound, outlay - capacity @ prices)
+        pressure = np.log(np.maximum(claims.sum().to_numpy() / capacity, 0.1))
+        before, settled = settled, np.maximum(prices + softness * pressure, 0)
+        settled -= settled.min()
+        prices = np.maximum(settled + min(_MOMENTUM, step / (step + 3)) * (settled - before), 0)
+    return claims, bound
+
+
+def _claims(market: _Market, prices: np.ndarray, softness: float) -> tuple[pd.DataFrame, float]:
+    """The bikes that each district asks of each ample station, and their least total outlay."""
+
+    def choose(district: int, own: pd.DataFrame, decametres: np.ndarray) -> dict:
+        bikes, offers = own["bikes"].to_numpy(), decametres + prices
+        cheapest = offers.min(axis=1)
+        appeal = np.exp((cheapest[:, None] - offers) / softness)
+        claims = (bikes / appeal.sum(axis=1)) @ appeal
+        return {"district": [district], "outlay": [bikes @ cheapest], "claims": [claims]}
+
+    answers = market.each_district(choose, "district int, outlay double, claims array<double>")
+    districts, outlays, claims = zip(*sorted(answers.collect()))
+    return pd.DataFrame(np.array(claims), districts), sum(outlays)
+
+
+def _plan_districts(market: _Market, claims: pd.DataFrame) -> DataFrame:
+    """Share out each ample station by the claims, and plan each district exactly in its quotas."""
+    ids, capacity = (market.ample[name].to_numpy() for name in ("station_id", "bikes"))
+    ends = ["sink_id", "source_id"] if market.ample["is_sink"].all() else ["source_id", "sink_id"]
+    running = (claims.to_numpy() + 1e-300).cumsum(axis=0)
+    # Each station rounds at another point, so that equal claims do not all favour one district.
+    offsets = np.random.default_rng(0).uniform(0.25, 0.75, len(ids))
+    shares = np.diff(np.floor(running / running[-1] * capacity + offsets), axis=0, prepend=0)
+    quotas = dict(zip(claims.index, shares.astype(np.int64)))
+
+    def plan(district: int, own: pd.DataFrame, decametres: np.ndarray) -> dict:
+        allowed = quotas[district] > 0
+        cost = decametres[:, allowed].T
+        flows = cheapest_flows(cost, quotas[district][allowed], own["bikes"].to_numpy())
+        partner, station = flows.nonzero()
+        return {
+            ends[0]: ids[allowed][partner],
+            ends[1]: own["station_id"].to_numpy()[station],
+            "bikes": flows[partner, station],
+            "distance_km": cost[partner, station] / 100,
+        }
 
-def _ends(moves: DataFrame) -> DataFrame:
-    """The two stations of each move, tied together as one ``lot``."""
-    lot = F.array("sink_id", "source_id")
-    return moves.select(lot.alias("lot"), F.explode(lot).alias("station_id"), "bikes")
+    return checkpoint(market.each_district(plan, _MOVES))
 
 
 def _left_over(sites: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _ends(moves).groupBy("station_id").agg(F.sum("bikes").alias("moved"))
+    ends = moves.select(F.explode(F.array("sink_id", "source_id")).alias("station_id"), "bikes")
     return (
-        sites.join(moved, "station_id", "left")
+        sites.join(ends.groupBy("station_id").agg(F.sum("bikes").alias("moved")), "station_id", "left")
         .withColumn("bikes", F.col("bikes") - or_zero("moved"))
         .where(F.col("bikes") > 0)
         .drop("moved")
     )
-
-
-def _plan_districts(sites: DataFrame) -> DataFrame:
-    districts = spread_groups(sites.withColumns(cartesian_km()), "district")
-    return districts.applyInPandas(_plan_district, _MOVES)
-
-
-def _plan_district(sites: pd.DataFrame) -> pd.DataFrame:
-    sites = sites.sort_values("station_id")
-    sinks, sources = sites[sites["is_sink"]], sites[~sites["is_sink"]]
-    km = arc_km(sinks[list(AXES)].to_numpy()[:, None], sources[list(AXES)].to_numpy()[None])
-    decametres = np.floor(km * 100 + 0.5)
-    flows = cheapest_flows(decametres, sinks["bikes"].to_numpy(), sources["bikes"].to_numpy())
-    sink, source = flows.nonzero()
-    return pd.DataFrame(
-        {
-            "sink_id": sinks["station_id"].to_numpy()[sink],
-            "source_id": sources["station_id"].to_numpy()[source],
-            "bikes": flows[sink, source],
-            "distance_km": decametres[sink, source] / 100,
-        }
-    )

@@ -1,26 +1,27 @@
 """Van tours that keep stations from running empty or full during the peaks.
 
-Vans go out twice a day, before the morning and the evening peak. Planning has two parts, and each
-is spread over many bounded groups: a station's stock is followed through the calendar to find the
-shifts that must call there, and the calls of each shift are then strung into tours.
+Vans go out twice a day, before the morning and the evening peak. A station is called at when the
+hires so far, together with what the same shift brought in recent weeks, would carry its stock too
+far from normal. So a shift is planned only from what is known before it begins. The calls of each
+shift, at most one per station, are then strung into tours.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions import utc
+from spokehouse.functions import or_false, rows_of, utc
 from spokehouse.functions.geo import AXES, arc_km, cartesian_km, has_finite_position
 from spokehouse.models.stations import timed_movements
-from spokehouse.runtime import spread_groups
+from spokehouse.runtime import checkpoint, spread_groups
 
 # The UTC hours by which the two shifts must be done.
 MORNING_PEAK, EVENING_PEAK = 6, 16
 
-_CALLS = "shift long, station_id long, bikes long"
+_SHIFTS_PER_WEEK, _WEEKS_RECALLED = 14, 4
 _STOPS = "shift long, tour long, stop long, station_id long, bikes long, load long, leg_km double"
 
 
@@ -61,27 +62,69 @@ def shift_flows(hires: DataFrame) -> DataFrame:
     )
 
 
+def calls_needed(flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPolicy()) -> DataFrame:
+    """The ``bikes`` to fetch from a station before a ``shift``; negative for a delivery.
+
+    A station's drift is its net inflow so far, plus half of the inflow expected in the shift. Its
+    leeway is the way from half full to the reserve. Whenever the drift reaches another multiple of
+    the leeway, a van makes up the difference, up to the number of docks. Stations that are closed
+    on the day, or have no docks, are left alone. The plan ends with the shift after the last flow.
+    """
+    # The drift is counted in such parts of a bike that half of a mean is a whole number.
+    parts, shift = 2 * _WEEKS_RECALLED, F.col("shift")
+    effects = rows_of(
+        dict(delay=1, weight=parts),
+        *(
+            dict(delay=week * _SHIFTS_PER_WEEK + later, weight=weight)
+            for week in range(1, _WEEKS_RECALLED + 1)
+            for later, weight in ((0, 1), (1, -1))
+        ),
+    )
+    day, docks = _day_of_shift(), F.col("docks_count")
+    is_open = ~or_false(
+        ~F.col("installed") | (day < F.col("install_date")) | (day >= F.col("removal_date"))
+    )
+    sites = stations.where(docks > 0).withColumnRenamed("id", "station_id")
+    history = Window.partitionBy("station_id").orderBy(shift)
+    leeway = F.greatest(F.floor(docks * (0.5 - policy.reserve_share) + 1e-9), F.lit(1))
+    now, before = (F.col(name) / (parts * leeway) for name in ("drift", "drift_before"))
+    reached = F.when(F.floor(now) > F.floor(before), F.floor(now))
+    reached = reached.when(F.ceil(now) < F.ceil(before), F.ceil(now))
+    due = F.col("fetched") - F.lag("fetched", default=0).over(history)
+    flows = checkpoint(flows)
+    return (
+        flows.join(sites, "station_id")
+        .where(is_open)
+        .select("station_id", shift, "net_inflow")
+        .repartition("station_id")
+        .select("*", effects)
+        .groupBy("station_id", (shift + F.col("delay")).alias("shift"))
+        .agg(F.sum(F.col("net_inflow") * F.col("weight")).alias("change"))
+        .join(sites, "station_id")
+        .where(is_open & (shift <= flows.agg(F.max(shift) + 1).scalar()))
+        .select("station_id", shift, docks, "change", F.sum("change").over(history).alias("drift"))
+        .withColumn("drift_before", F.col("drift") - F.col("change"))
+        .withColumn("fetched", reached * leeway)
+        .where(F.isnotnull("fetched"))
+        .select(shift, "station_id", F.greatest(F.least(due, docks), -docks).alias("bikes"))
+        .where(F.col("bikes") != 0)
+    )
+
+
 def plan_tours(flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPolicy()) -> DataFrame:
-    """One row per stop of each day's tours, for recorded or forecast ``shift_flows``.
+    """One row per stop of the tours that serve the ``calls_needed`` at stations with a position.
 
     A van leaves the depot with as few bikes as its tour needs and takes back what is left.
     ``van_load`` is its load after the stop and ``leg_km`` the way from the stop before.
-    Stations without a position or without docks cannot be served.
     """
-    sites = stations.where(has_finite_position() & (F.col("docks_count") > 0))
-    sites = sites.withColumns(cartesian_km()).withColumnRenamed("id", "station_id")
-    stocked = flows.join(sites.select("station_id", "docks_count"), "station_id")
-    calls = spread_groups(stocked, "station_id").applyInArrow(
-        lambda history: _calls_needed(history, policy), _CALLS
-    )
-    located = calls.join(sites.select("station_id", *AXES), "station_id")
+    sites = stations.where(has_finite_position())
+    places = sites.withColumns(cartesian_km()).select(F.col("id").alias("station_id"), *AXES)
+    located = calls_needed(flows, sites, policy).join(places, "station_id")
     stops = spread_groups(located, "shift").applyInArrow(
         lambda due: _string_tours(due, policy), _STOPS
     )
-
-    day = F.date_from_unix_date(F.floor(F.col("shift") / 2).cast("int"))
     return stops.select(
-        day.alias("day"),
+        _day_of_shift().alias("day"),
         F.when(F.pmod("shift", 2) == 0, "morning").otherwise("evening").alias("peak"),
         "tour",
         "stop",
@@ -93,23 +136,8 @@ def plan_tours(flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPol
     )
 
 
-def _calls_needed(history: pa.Table, policy: VanPolicy) -> pa.Table:
-    """Follow one station from half full, and call a van whenever a shift would eat the reserve.
-
-    The van leaves the stock that centres the coming swing. ``bikes`` is negative for a delivery.
-    """
-    station, docks = history["station_id"][0].as_py(), history["docks_count"][0].as_py()
-    history = history.sort_by("shift")
-    stock, reserve, calls = docks // 2, docks * policy.reserve_share, []
-    for shift, inflow in zip(history["shift"].to_pylist(), history["net_inflow"].to_pylist()):
-        if not reserve <= stock + inflow <= docks - reserve:
-            target = min(max((docks - inflow) // 2, 0), docks)
-            if target != stock:
-                calls.append((shift, station, stock - target))
-                stock = target
-        stock = min(max(stock + inflow, 0), docks)
-    columns = np.array(calls, dtype=np.int64).reshape(-1, 3).T
-    return pa.table(list(columns), names=["shift", "station_id", "bikes"])
+def _day_of_shift() -> Column:
+    return F.date_from_unix_date(F.floor(F.col("shift") / 2).cast("int"))
 
 
 def _string_tours(due: pa.Table, policy: VanPolicy) -> pa.Table:

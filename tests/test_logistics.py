@@ -1,7 +1,8 @@
 """Plans keep to their limits, and the sweeps treat equal instants rightly."""
 
+import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,9 @@ import pytest
 
 from spokehouse.logistics import fleet, jobs, rebalancing, renewal, tours
 from spokehouse.models.star import Models
+from spokehouse.operators.transport import cheapest_flows
 from spokehouse.settings import Settings
+from spokehouse.sources.feeds import Sources
 from spokehouse.statements import expand
 from tests.brute_force import great_circle_km
 from tests.compare import records, run_sql, tuples
@@ -37,42 +40,55 @@ def assert_complete(plan, imbalanced):
     assert all(bikes <= abs(imbalanced[number][0]) for number, bikes in moved.items())
     nets = np.array([net for net, _ in imbalanced.values()])
     assert moved.total() / 2 == min(nets[nets > 0].sum(), -nets[nets < 0].sum())
-    return moved
-
-
-def test_no_exchange_of_bikes_would_shorten_the_rebalancing_plan(spark, sample_dir, imbalanced):
-    plan = tuples(jobs.rebalancing_plan(spark, sample_dir))
-    moved = assert_complete(plan, imbalanced)
-
-    # A plan is optimal if no cycle of possible changes has a negative cost. The last two nodes
-    # stand for the sinks' unused bikes and the sources' unmet need.
-    index = {number: place for place, number in enumerate(imbalanced)}
-    cost = np.full((len(index) + 2,) * 2, np.inf)
-    for number, (net, position) in imbalanced.items():
-        here, has_more = index[number], 0 if moved[number] < abs(net) else np.inf
-        if net > 0:
-            cost[here, -1], cost[-1, here] = has_more, 0
-            continue
-        cost[-2, here], cost[here, -2] = has_more, 0
-        for other, (other_net, there) in imbalanced.items():
-            if other_net > 0:
-                cost[here, index[other]] = round(100 * great_circle_km(position, there))
-    for sink, source, _, km in plan:
-        cost[index[source], index[sink]] = -round(100 * km)
-    for via in range(len(cost)):
-        cost = np.minimum(cost, cost[:, [via]] + cost[[via]])
-    assert cost.diagonal().min() >= 0
-
-
-def test_planning_by_district_comes_close_to_the_best_plan(spark, sample_dir, imbalanced):
-    stations = Models.of(spark, sample_dir).dim_station
-    best, by_district = (
-        tuples(rebalancing.rebalancing_plan(stations, district_size))
-        for district_size in (len(imbalanced), len(imbalanced) - 1)
-    )
-    assert_complete(by_district, imbalanced)
-    lengths = [sum(bikes * km for *_, bikes, km in plan) for plan in (best, by_district)]
-    assert lengths[1] <= 1.1 * lengths[0]
+
+
+def assert_nearly_shortest(plan, imbalanced):
+    assert_complete(plan, imbalanced)
+    sinks, sources = ([one for one in imbalanced.values() if sign * one[0] > 0] for sign in (-1, 1))
+    cost = np.array([[round(100 * great_circle_km(a, b)) for _, b in sources] for _, a in sinks])
+    best = cheapest_flows(cost, *(np.array([abs(net) for net, _ in side]) for side in (sinks, sources)))
+    assert sum(bikes * round(100 * km) for *_, bikes, km in plan) <= 1.1 * (best * cost).sum()
+
+
+def dimension(spark, imbalanced):
+    rows = [
+        (number, net, *position, "source" if net > 0 else "sink", True, False)
+        for number, (net, position) in imbalanced.items()
+    ]
+    figures = ["station_id", "net_outflow", "latitude", "longitude", "flow_role"]
+    return spark.createDataFrame(rows, [*figures, "is_structural_imbalance", "has_capacity_error"])
+
+
+def test_the_rebalancing_plan_is_within_a_tenth_of_the_shortest(spark, sample_dir, imbalanced):
+    assert_nearly_shortest(tuples(jobs.rebalancing_plan(spark, sample_dir)), imbalanced)
+
+
+def test_so_is_the_plan_for_thousands_of_stations(spark):
+    rng = random.Random(1)
+    network = {
+        number: (rng.randint(1, 30) * (-1 if number % 5 < 3 else 1), [51 + rng.random() / 5, rng.random() / 3])
+        for number in range(2_200)
+    }
+    assert_nearly_shortest(tuples(rebalancing.rebalancing_plan(dimension(spark, network))), network)
+
+
+@pytest.mark.parametrize(
+    "network",
+    [
+        {1: (-5, [51.0, 0.0]), 2: (9, [51.1, 0.0])},
+        {n: (1 if n % 2 else -1, [51.0 + n // 8, 0.0]) for n in range(16)},
+        {n: (3 if n % 2 else -3, [51.0, n / 100]) for n in range(12)},
+    ],
+    ids=["one pair", "shared positions", "ties along a line"],
+)
+def test_so_is_the_plan_for_a_degenerate_network(spark, network):
+    assert_nearly_shortest(tuples(rebalancing.rebalancing_plan(dimension(spark, network))), network)
+
+
+def test_a_plan_that_cannot_be_shown_to_be_short_is_not_returned(spark, imbalanced, monkeypatch):
+    monkeypatch.setattr(rebalancing, "_ATTEMPTS", [(1, 1, 1)])
+    with pytest.raises(RuntimeError, match="within 10.0%"):
+        rebalancing.rebalancing_plan(dimension(spark, imbalanced))
 
 
 def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
@@ -100,29 +116,71 @@ def test_tours_keep_to_the_van_and_the_shift(spark, sample_dir):
             load, here = load + change, there
 
 
-def test_a_van_prepares_both_ends_of_a_commute(spark):
-    to_work = [hire(n, "2022-06-06 08:00", (1, 2)) for n in range(12)]
-    back_home = [hire(n, "2022-06-06 17:00", (2, 1)) for n in range(12)]
-    flows = tours.shift_flows(frame(spark, [*to_work, *back_home, hire(0, route=(3, 9))]))
+def test_a_van_prepares_both_ends_of_a_commute_that_earlier_weeks_foretell(spark):
+    mondays = [date(2022, 5, 9) + timedelta(weeks=week) for week in range(5)]
+    commutes = [("08:00", (1, 2)), ("17:00", (2, 1))] * 12
+    hires = [hire(0, f"{day} {time}", route) for day in mondays for time, route in commutes]
     stations = frame(spark, [station(1), station(2), station(3)], "cycle_stations")
-    assert tuples(tours.plan_tours(flows, stations)) == [
+    stops = tours.plan_tours(tours.shift_flows(frame(spark, hires)), stations)
+    assert tuples(stops.where("day = '2022-06-06' and peak = 'morning'")) == [
         (date(2022, 6, 6), "morning", 1, 1, 1, 0, 6, 0, 0.0),
         (date(2022, 6, 6), "morning", 1, 2, 2, 6, 0, 6, 1.11),
     ]
 
 
 def test_calls_beyond_one_van_get_further_tours(spark):
-    rush = [(1, 0, -100), (2, 0, 100)]
+    rush = [(1, 0, -60), (2, 0, 60)]
     flows = spark.createDataFrame(rush, ["station_id", "shift", "net_inflow"])
     stations = frame(spark, [station(n, docks_count=100) for n in (1, 2)], "cycle_stations")
     stops = tours.plan_tours(flows, stations, tours.VanPolicy(km_per_tour=0.5))
     assert tuples(stops.groupBy("station_id").sum("picked_up", "dropped_off")) == [
-        (1, 0, 50),
-        (2, 50, 0),
+        (1, 0, 60),
+        (2, 60, 0),
     ]
     assert tuples(stops, "tour", "stop") == [(tour, 1) for tour in range(1, 7)]
 
 
+def test_vans_call_only_at_open_stations_and_know_only_the_past(spark):
+    stations = [
+        station(1, install_date=date(1970, 1, 3)),
+        station(2, removal_date=date(1970, 1, 2)),
+        station(3, installed=False),
+        station(4, docks_count=0),
+    ]
+
+    def calls(last_inflow):
+        rows = [(n, shift, 6 if shift < 6 else last_inflow) for n in range(5) for shift in range(7)]
+        flows = spark.createDataFrame(rows, ["station_id", "shift", "net_inflow"])
+        return tuples(tours.calls_needed(flows, frame(spark, stations, "cycle_stations")))
+
+    assert calls(last_inflow=0) == [(1, 2, 6), (5, 1, 6), (6, 1, 6)]
+    assert calls(last_inflow=-50) == [(1, 2, 6), (5, 1, 6), (6, 1, 6), (7, 1, -20)]
+
+
+def test_the_tours_leave_far_fewer_stations_empty_or_full(spark, sample_dir):
+    sql = """
+        select id, docks_count from cycle_stations
+        where installed and docks_count > 0 and latitude + longitude is not null
+            and removal_date is null and coalesce(install_date < '2015-01-01', true)
+    """
+    docks = dict(tuples(run_sql(sample_dir, sql)))
+    flows = tuples(tours.shift_flows(Sources(spark, sample_dir).hires))
+    riders = [(shift, "riders", site, inflow) for site, shift, inflow in flows]
+    crews = [
+        (2 * (day - date(1970, 1, 1)).days + (peak == "evening"), "crew", site, dropped - picked)
+        for day, peak, _, _, site, picked, dropped, *_ in tuples(jobs.van_tour_plan(spark, sample_dir))
+    ]
+
+    def shifts_ending_empty_or_full(changes):
+        stock, failures = {site: count // 2 for site, count in docks.items()}, 0
+        for _, who, site, change in sorted(one for one in changes if one[2] in docks):
+            stock[site] = min(max(stock[site] + change, 0), docks[site])
+            failures += who == "riders" and stock[site] in (0, docks[site])
+        return failures
+
+    assert shifts_ending_empty_or_full(riders + crews) < shifts_ending_empty_or_full(riders) / 10
+
+
 def test_renewal_goes_by_recent_pace_and_allows_for_young_bikes(spark, tmp_path):
     hires = [
         hire(1, "2020-01-01", bike_id=1),
