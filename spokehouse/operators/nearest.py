@@ -14,7 +14,13 @@ _WIDENING = 2
 _CELL = ["level", "cell_x", "cell_y", "cell_z"]
 
 
-def nearest(points: DataFrame, places: DataFrame, k: int) -> DataFrame:
+def nearest(
+    points: DataFrame,
+    places: DataFrame,
+    k: int,
+    admits: Column | bool = True,
+    always: Column | bool = True,
+) -> DataFrame:
     """For each point the ``k`` nearest places, however far away they are.
 
     Both sides have ``id``, ``latitude`` and ``longitude``. The result has ``point_id``,
@@ -23,30 +29,34 @@ def nearest(points: DataFrame, places: DataFrame, k: int) -> DataFrame:
     Counts alone give the finest grid on which a point has ``k`` places in the 27 cells around it.
     Those are at most 3.5 cells away, so the same search with cells four times the size is sure to
     see every place that is nearer or rounds to the same distance.
+
+    Args:
+        admits: Which pairs count, in terms of the structs ``point`` and ``place``.
+        always: Which ``place`` is sure to count for every point. Only those bound the search.
     """
     every_level = F.explode(F.sequence(F.lit(0), F.lit(_WHOLE_GLOBE + _WIDENING)))
-    points = points.select(F.col("id").alias("point_id"), "latitude", "longitude")
-    filed = places.withColumn("level", every_level).select(
-        F.col("id").alias("place_id"),
-        F.col("latitude").alias("place_lat"),
-        F.col("longitude").alias("place_lon"),
-        "level",
-        *(cell.alias(name) for name, cell in _own_cell().items()),
+    points = points.select(F.struct("*").alias("point"), "latitude", "longitude")
+    filed = (
+        places.select(F.struct("*").alias("place"), "latitude", "longitude", every_level.alias("level"))
+        .withColumns(_own_cell())
+        .select("place", *_CELL)
     )
     enough = F.min(F.when(F.col("around") >= k, F.col("level")))
     reach = (
         _cells_around(points.withColumn("level", every_level))
-        .join(filed.groupBy(*_CELL).count(), _CELL)
+        .join(filed.groupBy(*_CELL).agg(F.count_if(F.lit(always)).alias("count")), _CELL)
         .groupBy(*points.columns, "level")
         .agg(F.sum("count").alias("around"))
         .groupBy(*points.columns)
         .agg((F.coalesce(enough, F.lit(_WHOLE_GLOBE)) + _WIDENING).alias("level"))
     )
-    distance = F.round(geo.distance_km("latitude", "longitude", "place_lat", "place_lon"), 2)
+    distance = F.round(geo.distance_km("latitude", "longitude", "place.latitude", "place.longitude"), 2)
     candidates = (
         _cells_around(reach)
         .join(filed, _CELL)
-        .select("point_id", "place_id", distance.alias("distance_km"))
+        .where(F.lit(admits))
+        .select("point.id", "place.id", distance)
+        .toDF("point_id", "place_id", "distance_km")
     )
     return top_per_group(candidates, ["point_id"], ["distance_km", "place_id"], k)
 

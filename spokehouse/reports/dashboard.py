@@ -7,8 +7,7 @@ from spokehouse.functions import or_zero
 from spokehouse.models.star import Models
 from spokehouse.operators.frames import stack
 from spokehouse.reports import demand, fleet, nightlife, seasonality, stations
-from spokehouse.runtime import concurrently
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 
 
 def feeds(models: Models) -> dict[str, DataFrame]:
@@ -27,21 +26,17 @@ def feeds(models: Models) -> dict[str, DataFrame]:
     }
 
 
-def export(models: Models, folder: str) -> dict[str, Table]:
-    """Write each feed in place of its earlier export. Nulls are spelt out in every record."""
-    spark = models.sources.spark
-    records = feeds(models)
-    tables = {name: Table(spark, f"{folder}/{name}", file_format="json") for name in records}
-    concurrently(spark, lambda name: tables[name].replace(records[name]), records)
-    return tables
+def export(models: Models, folder: str) -> dict[str, DataFrame]:
+    """Replace each feed at ``<folder>/<feed>`` and read it back. Nulls are spelt out."""
+    return Outbox(models.sources.spark, folder, "json").publish_all(feeds(models))
 
 
-def account_for(exported: dict[str, Table]) -> DataFrame:
+def account_for(exported: dict[str, DataFrame]) -> DataFrame:
     """Control figures for each field, from the files as written: records, nulls and a total.
 
     The total takes a number as itself, true as 1 and a text as its length.
     """
-    return stack(_control_figures(name, table.read()) for name, table in exported.items())
+    return stack(_control_figures(name, records) for name, records in exported.items())
 
 
 def _control_figures(feed: str, records: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def maintenance_summary(maintenance: DataFrame) -> DataFrame:
         F.max("duration_days").alias("max_days"),
     )
     most_trips_first = [F.desc("trips"), "maintenance_duration_bucket"]
-    return top_per_group(stays, ["workshop_name"], most_trips_first, len(STAY_COLUMNS))
+    ranked = top_per_group(stays, ["workshop_name"], most_trips_first, len(STAY_COLUMNS))
+    return ranked.orderBy("workshop_name", "rank")
 
 
 def maintenance_crosstab(maintenance: DataFrame) -> DataFrame:

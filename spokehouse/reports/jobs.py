@@ -1,4 +1,4 @@
-"""Each report as a job that runs straight from a folder of feeds.
+"""Each report as a job that runs on a folder of feeds or on stored models.
 
 Jobs that store something write below ``output_dir``, or to a new shared scratch folder without it.
 """
@@ -6,7 +6,7 @@ Jobs that store something write below ``output_dir``, or to a new shared scratch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.models.star import Models
+from spokehouse.models.star import Models, Origin
 from spokehouse.operators.frames import stack
 from spokehouse.reports import (
     activity,
@@ -15,13 +15,13 @@ from spokehouse.reports import (
     demand,
     fleet,
     nightlife,
+    openings,
     routes,
     seasonality,
     stations,
     studies,
 )
 from spokehouse.runtime import output_folder
-from spokehouse.sources.feeds import Sources
 from spokehouse.sources.table import Table
 
 # The saved views of the risk register.
@@ -32,106 +32,106 @@ REGISTER_VIEWS = {
 }
 
 
-def hourly_demand(spark: SparkSession, source_dir: str, day_type: str | None = None) -> DataFrame:
+def hourly_demand(spark: SparkSession, origin: Origin, day_type: str | None = None) -> DataFrame:
     """Departures of the whole network by hour of day and day type."""
-    return demand.hourly_demand(Models.of(spark, source_dir).mart_station_demand, day_type)
+    return demand.hourly_demand(Models.of(spark, origin).mart_station_demand, day_type)
 
 
-def segment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_share(spark: SparkSession, origin: Origin) -> DataFrame:
     """How the rentals divide into market segments."""
-    return demand.segment_share(Models.of(spark, source_dir).fact_without_origin)
+    return demand.segment_share(Models.of(spark, origin).fact_without_origin)
 
 
-def duration_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+def duration_by_segment(spark: SparkSession, origin: Origin) -> DataFrame:
     """Which segments ride longest."""
-    return demand.duration_by_segment(Models.of(spark, source_dir).fact_without_origin)
+    return demand.duration_by_segment(Models.of(spark, origin).fact_without_origin)
 
 
-def approx_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_duration_percentiles(spark: SparkSession, origin: Origin) -> DataFrame:
     """Typical and extreme trip lengths per start station and segment."""
-    return demand.duration_percentiles(Models.of(spark, source_dir).fact_rentals)
+    return demand.duration_percentiles(Models.of(spark, origin).fact_rentals)
 
 
-def demand_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_cube(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every subtotal of rentals, bikes and riding time that a drill-down can ask for."""
-    return cube.demand_cube(Models.of(spark, source_dir).fact_rentals)
+    return cube.demand_cube(Models.of(spark, origin).fact_rentals)
 
 
-def top_imbalanced_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_imbalanced_stations(spark: SparkSession, origin: Origin) -> DataFrame:
     """The stations that need the vans most."""
-    return stations.top_imbalanced_stations(Models.of(spark, source_dir).dim_station)
+    return stations.top_imbalanced_stations(Models.of(spark, origin).dim_station)
 
 
 def station_flow_profile(
-    spark: SparkSession, source_dir: str, names: list[str] | None = None
+    spark: SparkSession, origin: Origin, names: list[str] | None = None
 ) -> DataFrame:
     """Net flow by hour at the named stations, by default the worst source and the worst sink."""
-    models = Models.of(spark, source_dir).pin("dim_station")
+    models = Models.of(spark, origin).pin_stations()
     if names is None:
         names = stations.strongest_source_and_sink(models.dim_station)
     return stations.station_flow_profile(models.mart_station_demand, names)
 
 
-def station_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_feed(spark: SparkSession, origin: Origin) -> DataFrame:
     """The flow figures of the stations that have a position."""
-    return stations.station_feed(Models.of(spark, source_dir).dim_station)
+    return stations.station_feed(Models.of(spark, origin).dim_station)
 
 
-def station_map_markers(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_map_markers(spark: SparkSession, origin: Origin) -> DataFrame:
     """The markers of the flow map."""
-    return stations.highlight_stations(station_feed(spark, source_dir))
+    return stations.highlight_stations(station_feed(spark, origin))
 
 
-def annual_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def annual_kpis(spark: SparkSession, origin: Origin) -> DataFrame:
     """Rentals, trip length and bike-months per year."""
-    return seasonality.annual_kpis(Models.of(spark, source_dir).mart_monthly_trends)
+    return seasonality.annual_kpis(Models.of(spark, origin).mart_monthly_trends)
 
 
-def monthly_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_feed(spark: SparkSession, origin: Origin) -> DataFrame:
     """The points of the monthly chart."""
-    return seasonality.monthly_feed(Models.of(spark, source_dir).mart_monthly_trends)
+    return seasonality.monthly_feed(Models.of(spark, origin).mart_monthly_trends)
 
 
-def flagged_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def flagged_months(spark: SparkSession, origin: Origin) -> DataFrame:
     """The months that the monthly chart annotates."""
-    return seasonality.flagged_months(Models.of(spark, source_dir).mart_monthly_trends)
+    return seasonality.flagged_months(Models.of(spark, origin).mart_monthly_trends)
 
 
-def midnight_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+def midnight_by_weekday(spark: SparkSession, origin: Origin) -> DataFrame:
     """How busy the small hours are on each day of the week."""
-    return nightlife.midnight_by_weekday(Models.of(spark, source_dir).fact_without_origin)
+    return nightlife.midnight_by_weekday(Models.of(spark, origin).fact_without_origin)
 
 
-def nightlife_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightlife_routes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The journeys that nightlife riders make."""
-    return nightlife.nightlife_routes(Models.of(spark, source_dir).fact_rentals)
+    return nightlife.nightlife_routes(Models.of(spark, origin).fact_rentals)
 
 
-def nightlife_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightlife_hotspots(spark: SparkSession, origin: Origin) -> DataFrame:
     """The markers of the nightlife map."""
-    return nightlife.nightlife_hotspots(Models.of(spark, source_dir).mart_nightlife_demand)
+    return nightlife.nightlife_hotspots(Models.of(spark, origin).mart_nightlife_demand)
 
 
-def bike_risk_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def bike_risk_feed(spark: SparkSession, origin: Origin) -> DataFrame:
     """Usage and risk tier of every bike."""
-    return fleet.bike_risk_feed(Models.of(spark, source_dir).mart_bike_utilisation)
+    return fleet.bike_risk_feed(Models.of(spark, origin).mart_bike_utilisation)
 
 
-def top_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_bikes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The most hired bikes."""
-    return fleet.top_bikes(Models.of(spark, source_dir).mart_bike_utilisation)
+    return fleet.top_bikes(Models.of(spark, origin).mart_bike_utilisation)
 
 
-def usage_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_histogram(spark: SparkSession, origin: Origin) -> DataFrame:
     """How evenly the fleet is used."""
-    return fleet.usage_histogram(Models.of(spark, source_dir).mart_bike_utilisation)
+    return fleet.usage_histogram(Models.of(spark, origin).mart_bike_utilisation)
 
 
 def risk_register(
-    spark: SparkSession, source_dir: str, views: dict[str, fleet.RegisterView] = REGISTER_VIEWS
+    spark: SparkSession, origin: Origin, views: dict[str, fleet.RegisterView] = REGISTER_VIEWS
 ) -> DataFrame:
     """The first page of each view of the risk register."""
-    models = Models.of(spark, source_dir).pin("mart_bike_utilisation")
+    models = Models.of(spark, origin).pin("mart_bike_utilisation")
     feed = fleet.bike_risk_feed(models.mart_bike_utilisation)
     return stack(
         fleet.risk_register(feed, view).select(F.lit(name).alias("request"), "*")
@@ -139,86 +139,98 @@ def risk_register(
     )
 
 
-def maintenance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def maintenance_summary(spark: SparkSession, origin: Origin) -> DataFrame:
     """How long each workshop keeps its bikes."""
-    return fleet.maintenance_summary(Models.of(spark, source_dir).mart_maintenance_trips)
+    return fleet.maintenance_summary(Models.of(spark, origin).mart_maintenance_trips)
 
 
-def maintenance_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+def maintenance_crosstab(spark: SparkSession, origin: Origin) -> DataFrame:
     """Workshop trips as a table of workshops by lengths of stay."""
-    return fleet.maintenance_crosstab(Models.of(spark, source_dir).mart_maintenance_trips)
+    return fleet.maintenance_crosstab(Models.of(spark, origin).mart_maintenance_trips)
 
 
-def top_routes_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_routes_by_segment(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each segment's busiest routes, with their return traffic."""
-    return routes.top_routes_by_segment(Models.of(spark, source_dir).mart_route_volume)
+    return routes.top_routes_by_segment(Models.of(spark, origin).mart_route_volume)
 
 
-def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def leisure_circuits(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The stations where round trips concentrate."""
+    models = Models.of(spark, origin)
+    return routes.leisure_circuits(models.fact_rentals, models.stg_stations)
+
+
+def station_opening_effect(spark: SparkSession, origin: Origin) -> DataFrame:
+    """How much of a new station's demand is new, and how much it takes from its neighbours."""
+    models = Models.of(spark, origin)
+    return openings.opening_effect(models.fact_rentals, models.stg_stations)
+
+
+def approx_heavy_routes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The routes that carry a notable share of a year's hires."""
-    return routes.heavy_routes(Sources(spark, source_dir).hires)
+    return routes.heavy_routes(Models.of(spark, origin).sources.hires)
 
 
-def speed_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def speed_by_model(spark: SparkSession, origin: Origin) -> DataFrame:
     """Whether electric bikes go further and faster than classic ones."""
-    models = Models.of(spark, source_dir)
+    models = Models.of(spark, origin)
     return routes.speed_by_model(models.fact_rentals, models.dim_bike, models.stg_stations)
 
 
 def approx_active_counts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store a summary per month, then count bikes and routes per period from those alone."""
     summaries = Table(spark, output_folder(spark, output_dir, "monthly_sketches"))
-    summaries.replace(activity.monthly_sketches(Sources(spark, source_dir).hires))
+    summaries.replace(activity.monthly_sketches(Models.of(spark, origin).sources.hires))
     return activity.active_counts(summaries.read())
 
 
 def demand_patterns_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the demand study; returns weekday against weekend departures by hour."""
-    study = studies.demand_patterns(Models.of(spark, source_dir))
+    study = studies.demand_patterns(Models.of(spark, origin))
     return studies.deliver(study, output_folder(spark, output_dir, "studies"))
 
 
 def station_flow_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the flow study; returns the redistribution list."""
-    study = studies.station_flow(Models.of(spark, source_dir).pin("dim_station"))
+    study = studies.station_flow(Models.of(spark, origin).pin_stations())
     return studies.deliver(study, output_folder(spark, output_dir, "studies"))
 
 
 def seasonality_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the seasonality study; returns monthly rentals within their three-sigma bands."""
-    study = studies.seasonal_trends(Models.of(spark, source_dir).pin("mart_monthly_trends"))
+    study = studies.seasonal_trends(Models.of(spark, origin).pin("mart_monthly_trends"))
     return studies.deliver(study, output_folder(spark, output_dir, "studies"))
 
 
 def nightlife_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the nightlife study; returns the stations to stock before midnight."""
-    study = studies.nightlife_market(Models.of(spark, source_dir))
+    study = studies.nightlife_market(Models.of(spark, origin))
     return studies.deliver(study, output_folder(spark, output_dir, "studies"))
 
 
 def bike_utilisation_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fleet study; returns how many bikes are worn or at high risk."""
-    models = Models.of(spark, source_dir).pin("mart_bike_utilisation", "mart_maintenance_trips")
+    models = Models.of(spark, origin).pin("mart_bike_utilisation", "mart_maintenance_trips")
     study = studies.bike_utilisation(models)
     return studies.deliver(study, output_folder(spark, output_dir, "studies"))
 
 
 def dashboard_export(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, origin: Origin, output_dir: str | None = None
 ) -> DataFrame:
     """Export the dashboard's feeds as JSON; returns control figures of what was written."""
-    models = Models.of(spark, source_dir).pin("dim_station")
+    models = Models.of(spark, origin).pin_stations()
     exported = dashboard.export(models, output_folder(spark, output_dir, "dashboard"))
     return dashboard.account_for(exported)

@@ -1,12 +1,12 @@
 """The busiest routes, and how fast they are ridden."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions import rows_of, trips, utc
+from spokehouse.functions import exact, rows_of, trips, utc
 from spokehouse.models.bikes import UNKNOWN_MODEL
 from spokehouse.models.rentals import ordinary_one_way
-from spokehouse.models.routes import attach_route_endpoints, route_distance
+from spokehouse.models.routes import attach_route_endpoints, route_distance, trip_lengths
 from spokehouse.operators.frames import top_per_group
 from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.settings import SHORTLIST
@@ -72,3 +72,36 @@ def speed_by_model(fact: DataFrame, bikes: DataFrame, stations: DataFrame) -> Da
         )
         .withColumn("speed_kmh", F.col("total_km") / F.col("total_hours"))
     )
+
+
+def leisure_circuits(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stations ranked by their round trips within the duration cap, which no route holds."""
+    is_round, round_trips = F.col("is_round_trip"), F.col("round_trips")
+    kinds = {
+        "leisure_trips": is_round & (F.col("trip_segment") == "leisure"),
+        "weekend_trips": is_round & F.col("is_weekend"),
+        "summer_trips": is_round & (F.col("season") == "Summer"),
+        "winter_trips": is_round & (F.col("season") == "Winter"),
+    }
+    taken = fact.where(F.isnotnull(is_round) & ~F.col("is_anomalous_duration")).withColumns(
+        {"id": F.col("start_station_id"), "duration_min": F.when(is_round, F.col("duration_min"))}
+    )
+    counts = trip_lengths(taken, ["id"], {"departures": F.lit(True), "round_trips": is_round, **kinds})
+    return (
+        counts.where(round_trips > 0)
+        .join(stations, "id", "left")
+        .select(
+            F.col("id").alias("station_id"),
+            F.row_number().over(Window.orderBy(round_trips.desc(), "id")).cast("long").alias("rank"),
+            F.col("name").alias("station_name"),
+            "latitude",
+            "longitude",
+            "departures",
+            round_trips,
+            exact.percent(round_trips, F.col("departures")).alias("round_trip_pct"),
+            exact.percent(round_trips, F.sum(round_trips).over(Window.partitionBy())).alias("network_pct"),
+            *kinds,
+            "avg_duration_min",
+            "median_duration_min",
+        )
+    )

@@ -40,11 +40,12 @@ def annual_kpis(monthly: DataFrame) -> DataFrame:
 
     The trip length is an unweighted mean of monthly means, and ``unique_bikes`` is in bike-months.
     """
-    return monthly.groupBy("year").agg(
+    years = monthly.groupBy("year").agg(
         F.sum("total_rentals").alias("total_rentals"),
         exact.mean("avg_duration_min", decimals=1).alias("avg_duration_min"),
         F.sum("unique_bikes").alias("unique_bikes"),
     )
+    return years.orderBy("year")
 
 
 def monthly_feed(monthly: DataFrame) -> DataFrame:

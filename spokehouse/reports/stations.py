@@ -48,6 +48,7 @@ def station_flow_profile(station_demand: DataFrame, names: Sequence[str]) -> Dat
         station_demand.where(F.col("station_name").isin(list(names)))
         .groupBy("station_name", "hour_of_day", "day_type")
         .agg(F.sum("net_flow").alias("net_flow"))
+        .orderBy("station_name", "day_type", "hour_of_day")
     )
 
 

@@ -1,20 +1,40 @@
 """The five studies. Each answers one business question with a few tables, the main one first."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.models.star import Models
 from spokehouse.reports import demand, fleet, nightlife, seasonality, stations
-from spokehouse.runtime import concurrently
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 
 Study = dict[str, DataFrame]
 
+# The columns that each table is published in ascending order of, with nulls last.
+ORDER = {
+    "demand_patterns_study": ("hour_of_day",),
+    "segment_share": ("rank",),
+    "station_flow_study": ("priority",),
+    "top_imbalanced_stations": ("priority",),
+    "station_flow_profile": ("station_name", "day_type", "hour_of_day"),
+    "seasonality_study": ("month_start", "season"),
+    "flagged_months": ("month_start", "season", "flag"),
+    "annual_kpis": ("year",),
+    "nightlife_study": ("rank",),
+    "midnight_by_weekday": ("dow_num",),
+    "duration_by_segment": ("rank",),
+    "bike_utilisation_study": ("total_bikes",),
+    "usage_histogram": ("measure", "bin"),
+    "top_bikes": ("rank",),
+    "maintenance_summary": ("workshop_name", "rank"),
+    "maintenance_crosstab": ("workshop_name",),
+}
+
 
 def demand_patterns(models: Models) -> Study:
     """Do weekdays and weekends serve different markets?"""
     hourly = demand.hourly_demand(models.mart_station_demand)
     return {
-        "departures_by_hour": demand.demand_pivot(hourly),
+        "demand_patterns_study": demand.demand_pivot(hourly),
         "segment_share": demand.segment_share(models.fact_rentals),
     }
 
@@ -23,7 +43,7 @@ def station_flow(models: Models) -> Study:
     """Which stations chronically drain or fill, and at what time of day?"""
     extremes = stations.strongest_source_and_sink(models.dim_station)
     return {
-        "redistribution_priority": stations.redistribution_priority(models.dim_station),
+        "station_flow_study": stations.redistribution_priority(models.dim_station),
         "top_imbalanced_stations": stations.top_imbalanced_stations(models.dim_station),
         "station_flow_profile": stations.station_flow_profile(models.mart_station_demand, extremes),
     }
@@ -33,7 +53,7 @@ def seasonal_trends(models: Models) -> Study:
     """Which months are out of the ordinary, and why?"""
     monthly = models.mart_monthly_trends
     return {
-        "rolling_sigma_bands": seasonality.rolling_sigma_bands(monthly),
+        "seasonality_study": seasonality.rolling_sigma_bands(monthly),
         "flagged_months": seasonality.flagged_months(monthly),
         "annual_kpis": seasonality.annual_kpis(monthly),
     }
@@ -42,7 +62,7 @@ def seasonal_trends(models: Models) -> Study:
 def nightlife_market(models: Models) -> Study:
     """Is there a late-night market, and where does it need bikes?"""
     return {
-        "top_nightlife_stations": nightlife.top_nightlife_stations(models.mart_nightlife_demand),
+        "nightlife_study": nightlife.top_nightlife_stations(models.mart_nightlife_demand),
         "midnight_by_weekday": nightlife.midnight_by_weekday(models.fact_rentals),
         "duration_by_segment": demand.duration_by_segment(models.fact_rentals),
     }
@@ -52,7 +72,7 @@ def bike_utilisation(models: Models) -> Study:
     """How much of the fleet is worn out, and do the workshops see it?"""
     bikes, visits = models.mart_bike_utilisation, models.mart_maintenance_trips
     return {
-        "fleet_risk_totals": fleet.fleet_risk_totals(bikes),
+        "bike_utilisation_study": fleet.fleet_risk_totals(bikes),
         "usage_histogram": fleet.usage_histogram(bikes),
         "top_bikes": fleet.top_bikes(bikes),
         "maintenance_summary": fleet.maintenance_summary(visits),
@@ -63,10 +83,13 @@ def bike_utilisation(models: Models) -> Study:
 STUDIES = (demand_patterns, station_flow, seasonal_trends, nightlife_market, bike_utilisation)
 
 
+def in_order(name: str, table: DataFrame) -> DataFrame:
+    """A table of a study, sorted for reading. None is longer than the list of stations."""
+    return table.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, ORDER[name]))
+
+
 def deliver(study: Study, folder: str) -> DataFrame:
-    """Store each table of a study under its name in ``folder``, and return the main one."""
+    """Replace each table of a study at ``<folder>/<name>``, in order, and return the main one."""
     main = next(iter(study))
-    spark = study[main].sparkSession
-    tables = {name: Table(spark, f"{folder}/{name}") for name in study}
-    concurrently(spark, lambda name: tables[name].replace(study[name]), study)
-    return tables[main].read()
+    tables = {name: in_order(name, table) for name, table in study.items()}
+    return Outbox(study[main].sparkSession, folder).publish_all(tables)[main]

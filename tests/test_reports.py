@@ -4,7 +4,6 @@ import json
 import math
 from collections import defaultdict
 from fractions import Fraction
-from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,9 +11,10 @@ from pyspark.errors import SparkRuntimeException
 from spokehouse.models.star import Models
 from spokehouse.reports import activity, cube, demand, fleet, jobs
 from spokehouse.sources.feeds import Sources
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 from spokehouse.statements import expand, statement
 from tests.compare import assert_matches_sql, records, run_sql, tuples
+from tests.feeds import hire, write_feeds
 
 SIDE_RESULTS = {
     jobs.demand_patterns_study: ["segment_share"],
@@ -34,15 +34,12 @@ SIDE_RESULTS = {
 def test_a_study_stores_all_of_its_tables(spark, dirty_dir, tmp_path, study):
     study(spark, dirty_dir, str(tmp_path))
     for name in SIDE_RESULTS[study]:
-        stored = Table(spark, f"{tmp_path}/studies/{name}").read()
+        stored = spark.read.parquet(f"{tmp_path}/studies/{name}")
         assert_matches_sql(stored, dirty_dir, statement(name))
 
 
 def test_an_export_replaces_the_last_with_whole_records_in_order(spark, dirty_dir, tmp_path):
-    def table(feed):
-        return Table(spark, f"{tmp_path}/dashboard/{feed}", file_format="json")
-
-    table("demand").replace(spark.range(3))
+    jobs.dashboard_export(spark, write_feeds(tmp_path, cycle_hire=[hire(1)]), str(tmp_path))
     jobs.dashboard_export(spark, dirty_dir, str(tmp_path))
     ordered = {
         "demand": "select * from hourly_demand order by hour_of_day, day_type",
@@ -53,16 +50,15 @@ def test_an_export_replaces_the_last_with_whole_records_in_order(spark, dirty_di
         "order by rank",
     }
     for feed, sql in ordered.items():
-        files = sorted(Path(table(feed).folders()[0]).glob("*.json"))
+        files = sorted((tmp_path / "dashboard" / feed).rglob("*.json"))
         written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
         assert written == records(run_sql(dirty_dir, expand(sql)))
 
 
 def test_awkward_text_survives_json(spark, tmp_path):
     texts = [("",), (None,), ('a "b"\\\r\nc ',), ("Ñandú 🚲",)]
-    table = Table(spark, str(tmp_path), file_format="json")
-    table.replace(spark.createDataFrame(texts, "name string"))
-    assert set(tuples(table.read())) == set(texts)
+    names = spark.createDataFrame(texts, "name string")
+    assert set(tuples(Outbox(spark, str(tmp_path), "json").publish("names", names))) == set(texts)
 
 
 def test_one_day_type_can_be_chosen_and_the_other_reads_zero(spark):
