@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from spokehouse import catalog
+from spokehouse.plans import diff, reporting
 from spokehouse.plans.warehouse import TARGETS, Warehouse, build
-from spokehouse.reports import dashboard, studies
 from spokehouse.runtime import session_builder
 from spokehouse.settings import Settings
 from spokehouse.sources.feeds import Sources
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 
 CHECKS_FAILED = 3
 
@@ -43,28 +43,37 @@ def _build(options: argparse.Namespace) -> int:
 
 
 def _publish(options: argparse.Namespace) -> int:
-    """Write the five studies and the dashboard's feeds from the stored warehouse."""
+    """Write the studies, checks and dashboard feeds from the stored warehouse."""
     sources, warehouse = _open(options)
-    models = warehouse.models(sources)
-    for study in studies.STUDIES:
-        studies.deliver(study(models), f"{warehouse.path}/studies")
-    print(f"studies: {warehouse.path}/studies")
-    for feed, table in dashboard.export(models, f"{warehouse.path}/dashboard").items():
-        print(f"{feed}:", *table.folders())
+    reporting.publish(sources, warehouse)
+    print(*(f"{warehouse.path}/{name}" for name in ("studies", "checks", "dashboard")), sep="\n")
+    return 0
+
+
+def _diff(options: argparse.Namespace) -> int:
+    """Compare dev with prod as they are stored, and write the rows that differ."""
+    spark, root = session_builder().getOrCreate(), f"{options.output}/warehouse"
+    prod, dev = Warehouse(spark, root, "prod"), Warehouse(spark, root, "dev")
+    diff.compare(prod, dev, Outbox(spark, f"{root}/diff")).show(truncate=False)
     return 0
 
 
 def _run(options: argparse.Namespace) -> int:
     """Run one job and show its first rows; with an output folder, store all of them."""
     spark, job = session_builder().getOrCreate(), catalog.jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        rows = job(spark, options.sources, output_dir=options.output)
+    parameters, origin = inspect.signature(job).parameters, options.sources
+    if options.target:
+        if "origin" not in parameters or not options.output:
+            raise SystemExit("--target is for reports and checks, and needs --output")
+        sources, warehouse = _open(options)
+        origin = warehouse.models(sources)
+    output_dir = warehouse.path if options.target else options.output
+    if "output_dir" in parameters:
+        rows = job(spark, origin, output_dir=output_dir)
     else:
-        rows = job(spark, options.sources)
-        if options.output:
-            table = Table(spark, f"{options.output}/{options.job}")
-            table.replace(rows)
-            rows = table.read()
+        rows = job(spark, origin)
+        if output_dir:
+            rows = Outbox(spark, output_dir).publish(options.job, rows)
     rows.show(options.rows)
     return 0
 
@@ -86,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (_build, _publish, _run, _list):
+    for command in (_build, _publish, _diff, _run, _list):
         parsers[command] = commands.add_parser(command.__name__[1:], help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -96,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         add("--output", required=command is not _run, help="the folder that tables are stored in")
     for command in (_build, _publish):
         parsers[command].add_argument("--target", choices=TARGETS, default=TARGETS[0])
+    parsers[_diff].add_argument("--output", required=True, help="the folder of the warehouse")
 
     add = parsers[_build].add_argument
     add("--full-refresh", action="store_true", help="reload all months of the fact")
@@ -108,5 +118,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parsers[_run].add_argument
     add("job", choices=catalog.jobs(), metavar="JOB", help="a name shown by the list command")
+    add("--target", choices=TARGETS, help="read this stored target instead of deriving the models")
     add("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -3,13 +3,18 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero, trips, utc
+from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.sources.table import Marks, Table
 
 START_MONTH = "start_month"
+ROWS_PER_FILE_SETTING = "spark.spokehouse.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 1_000_000
+
+_CORRECTED = "corrected"
 
 
 def with_start_month(rows: DataFrame) -> DataFrame:
@@ -23,15 +28,39 @@ def start_months(rows: DataFrame) -> list[date]:
     return sorted(row[START_MONTH] for row in months.collect())
 
 
+def with_station_slice(rentals: DataFrame) -> DataFrame:
+    """Cut each month into ranges of start stations of about a file's worth of rows, as ``slice``.
+
+    A station with more rows than that gets slices of its own, by end station. The bounds come from
+    counts per month and station, for which only a few columns are read.
+    """
+    conf, rows = rentals.sparkSession.conf, F.col("count")
+    per_file = int(conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
+    before = F.sum(rows).over(Window.partitionBy("month").orderBy("station")) - rows
+    ranges = (
+        rentals.groupBy(F.col(START_MONTH).alias("month"), F.col("start_station_id").alias("station"))
+        .count()
+        .withColumns({"range": F.floor(before / per_file), "parts": F.ceil(rows / per_file)})
+        .where((F.col("range") > 0) | (F.col("parts") > 1))
+    )
+    is_own = (F.col(START_MONTH) == F.col("month")) & F.equal_null("start_station_id", "station")
+    part = F.when(F.col("parts") > 1, F.pmod(F.hash("end_station_id"), F.col("parts")) + 1)
+    name = F.concat_ws("_", or_zero("range"), or_zero(part)).alias("slice")
+    return rentals.join(broadcast_if_small(ranges), is_own, "left").select(*rentals.columns, name)
+
+
 class FactStore:
     """The fact, partitioned by start month and clustered by start and end station.
 
     Every load takes effect in one step, so one that was stopped can simply be run again. All but
     a full load refuse rows whose columns differ from the stored ones, by raising SchemaMismatch.
+
+    A load says whether its rows are ``corrected``, that is, derived with the late and corrected
+    hires. Once the fact holds such rows, only a full load may go back to the published ones.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, partition_by=START_MONTH, cluster_by=trips.ROUTE)
+        self.table = Table(spark, path, START_MONTH, trips.ROUTE, slicer=with_station_slice)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The stored rentals of all or some months. Files of other months are not even listed."""
@@ -41,19 +70,31 @@ class FactStore:
         """The month of the latest stored rental, which costs no scan to find."""
         return max(map(date.fromisoformat, self.table.partitions()), default=None)
 
-    def load_full(self, fact: DataFrame, marks: Marks | None = None) -> None:
+    def is_corrected(self) -> bool:
+        """Whether corrections have been loaded since the last full load without them."""
+        return bool(self.table.marks().get(_CORRECTED))
+
+    def load_full(
+        self, fact: DataFrame, marks: Marks | None = None, corrected: bool = False
+    ) -> None:
         """Replace everything."""
-        self.table.replace(with_start_month(fact), marks)
+        self.table.replace(with_start_month(fact), (marks or {}) | {_CORRECTED: corrected})
 
     def load_incremental(
-        self, fact: DataFrame, marks: Marks | None = None, late_months: Collection[date] = ()
+        self,
+        fact: DataFrame,
+        marks: Marks | None = None,
+        late_months: Collection[date] = (),
+        corrected: bool = False,
     ) -> None:
         """Load from the high-water mark on and any ``late_months``, or all if nothing is stored.
 
         The month of the mark is reloaded from its first instant. Months are replaced whole, so
         starting at the latest stored rental would lose the part of the month before it.
         """
-        rows = self._storable(fact)
+        if self.is_corrected() and not corrected:
+            raise ValueError(f"Loading published hires would undo corrections in {self.table.path}")
+        rows, marks = self._storable(fact), (marks or {}) | {_CORRECTED: corrected}
         mark = self.high_water_mark()
         if mark is None:
             self.table.replace(rows, marks)
@@ -62,11 +103,12 @@ class FactStore:
             is_due = (F.col(START_MONTH) >= mark) | F.col(START_MONTH).isin(months)
             self.table.replace_partitions(rows.where(_since(months) & is_due), months, marks)
 
-    def reload_months(self, fact: DataFrame, months: Collection[date]) -> None:
-        """Replace just these months, clearing any for which ``fact`` has no rows."""
+    def correct_months(self, fact: DataFrame, months: Collection[date]) -> None:
+        """Replace just these months from the corrected fact, clearing any that it lacks."""
         if months:
             is_due = _since(months) & F.col(START_MONTH).isin(list(months))
-            self.table.replace_partitions(self._storable(fact).where(is_due), months)
+            rows = self._storable(fact).where(is_due)
+            self.table.replace_partitions(rows, months, {_CORRECTED: True})
 
     def append(self, fact: DataFrame, marks: Marks | None = None) -> None:
         """Add rentals to whichever months they belong to."""

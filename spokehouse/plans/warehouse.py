@@ -15,6 +15,7 @@ from spokehouse.quality.suite import Verdict, run_checks
 from spokehouse.runtime import concurrently
 from spokehouse.settings import DEFAULTS, Settings
 from spokehouse.sources.feeds import Sources
+from spokehouse.sources.outbox import Outbox
 from spokehouse.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ LAYERS = {
     ),
 }
 MATERIALIZED = {"staging": "view", "dimensions": "table", "facts": "incremental", "marts": "table"}
-_STORED = [(layer, name) for layer in LAYERS if layer != "staging" for name in LAYERS[layer]]
+STORED = [(layer, name) for layer in LAYERS if layer != "staging" for name in LAYERS[layer]]
 
 
 class Warehouse:
@@ -53,6 +54,7 @@ class Warehouse:
         self.target = target
         self.path = f"{root}/{target}"
         self.fact = FactStore(spark, f"{self.path}/facts/fact_rentals")
+        self.checks = Outbox(spark, f"{self.path}/checks")
         self._staged: dict[str, DataFrame] = {}
 
     def table(self, layer: str, model: str) -> Table:
@@ -61,6 +63,10 @@ class Warehouse:
             return self.fact.table
         return Table(self.spark, f"{self.path}/{layer}/{model}")
 
+    def is_built(self) -> bool:
+        """Whether every table has been stored."""
+        return all(self.table(layer, name).exists() for layer, name in STORED)
+
     def read(self, layer: str, model: str) -> DataFrame:
         """A model as it was last published. Staging has to be published anew in each session."""
         if layer == "staging":
@@ -80,13 +86,13 @@ class Warehouse:
     def models(self, sources: Sources) -> Models:
         """The stored models, for reports to read. Raises FileNotFoundError before a build."""
         models = Models(sources)
-        for layer, name in _STORED:
+        for layer, name in STORED:
             models[name] = self.read(layer, name)
         return models
 
     def register_views(self) -> None:
         """Make the stored models, as they are now, available to ``spark.sql``."""
-        for layer, name in _STORED:
+        for layer, name in STORED:
             self._register(layer, name)
 
     def inventory(self) -> DataFrame:
@@ -99,7 +105,7 @@ class Warehouse:
                 F.lit(MATERIALIZED[layer]).alias("materialized"),
                 F.count("*").alias("row_count"),
             )
-            for layer, name in views + _STORED
+            for layer, name in views + STORED
         )
 
     def _register(self, layer: str, model: str) -> None:
@@ -127,10 +133,12 @@ def build(
     Dimensions and marts are replaced. The fact is loaded from its high-water mark, so its earlier
     months are not written again unless ``full_refresh`` is set. Failed checks remove nothing.
     ``with_updates`` builds from the corrected hires, and also reloads the months that they touch.
+    Once the fact holds corrections, every refresh does so; only a full one can drop them again.
 
     No table is ever seen half written, and a stopped build can be started again. Given the same
     ``run_id``, such as the scheduler's logical date, it skips the tables that it had finished.
     """
+    with_updates = with_updates or (warehouse.fact.is_corrected() and not full_refresh)
     run = f"{run_id or uuid.uuid4().hex} {full_refresh=} {with_updates=} {settings}"
     models = Models(corrected(sources) if with_updates else sources, settings)
     late_months = touched_months(sources.hires, sources.updates) if with_updates else []
@@ -139,8 +147,10 @@ def build(
         layer, name, rows = step
         if warehouse.table(layer, name).marks().get("run") == run:
             log.info("Keeping %s, which this run has already built", name)
-        elif layer == "facts" and not full_refresh:
-            warehouse.fact.load_incremental(rows, {"run": run}, late_months)
+        elif layer == "facts" and full_refresh:
+            warehouse.fact.load_full(rows, {"run": run}, corrected=with_updates)
+        elif layer == "facts":
+            warehouse.fact.load_incremental(rows, {"run": run}, late_months, corrected=with_updates)
         else:
             warehouse.publish(layer, name, rows, {"run": run})
         return warehouse.read(layer, name)
@@ -151,5 +161,5 @@ def build(
         for name, stored in zip(names, concurrently(warehouse.spark, store, steps)):
             models[name] = stored
 
-    verdict = run_checks(models, warehouse.table("checks", "quality_report"))
+    verdict = run_checks(models, warehouse.checks)
     return Build(warehouse.inventory(), verdict)

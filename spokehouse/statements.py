@@ -34,6 +34,12 @@ def expand(sql: str, **substitutes: str) -> str:
     return "with " + ",\n".join(definitions.values()) + f"\nselect * from ({sql})"
 
 
+def over(hires_sql: str, name: str) -> str:
+    """A statement with other rows in the place of cycle_hire."""
+    inner = f"with cycle_hire as (select * from given) select * from ({statement(name)})"
+    return f"with given as ({hires_sql}) select * from ({inner})"
+
+
 def names() -> list[str]:
     """The names of all statements."""
     return sorted(_files())

@@ -1,6 +1,7 @@
 """Building, refreshing and correcting stored tables, with stops in between."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from spokehouse.models.star import Models
 from spokehouse.plans import jobs
 from spokehouse.plans.corrections import HireStore
-from spokehouse.plans.fact_store import FactStore
-from spokehouse.plans.warehouse import LAYERS, Warehouse, build
+from spokehouse.plans.diff import WAREHOUSE_DIFF_SQL, differing_rows
+from spokehouse.plans.fact_store import ROWS_PER_FILE_SETTING, FactStore
+from spokehouse.plans.warehouse import LAYERS, TARGETS, Warehouse, build
 from spokehouse.sources.feeds import Sources
 from spokehouse.sources.schemas import SchemaMismatch
+from spokehouse.sources.table import Table
 from spokehouse.statements import statement
 from tests.compare import assert_matches_sql, keyed, tuples
 from tests.feeds import deliver, frame, hire, station, update, write_feeds
@@ -127,13 +130,65 @@ def test_a_load_with_other_columns_is_refused_with_every_difference(store):
 
 def test_the_files_of_the_fact_are_sorted_by_station(spark, dirty_dir, tmp_path):
     FactStore(spark, str(tmp_path)).load_full(Models.of(spark, dirty_dir).fact_rentals)
-    files = list(Path(tmp_path).glob("*/start_month=*/*.parquet"))
+    files = list(Path(tmp_path).glob("_loads/*/start_month=*/*/*.parquet"))
     assert files
     for file in files:
         routes = pq.ParquetFile(file).read(["start_station_id", "end_station_id"])
         assert [tuple(row.values()) for row in routes.to_pylist()] == tuples(routes)
 
 
+def test_the_files_of_a_month_cover_separate_stations(spark, tmp_path, configure):
+    configure(ROWS_PER_FILE_SETTING, 500)
+    busiest = [hire(n, route=(50, n % 40)) for n in range(2_000)]
+    others = [hire(n, route=(n % 100, n % 7)) for n in range(4_000)]
+    feeds, store = write_feeds(tmp_path, cycle_hire=others + busiest), FactStore(spark, str(tmp_path))
+    store.load_full(Models.of(spark, feeds).fact_rentals)
+
+    files = [pq.ParquetFile(file).read().to_pandas() for file in tmp_path.glob("_loads/**/*.parquet")]
+    assert sum(map(len, files)) == store.read().count() == 6_000
+    assert max(map(len, files)) <= 1_000
+    spans = sorted({(rows.start_station_id.min(), rows.start_station_id.max()) for rows in files})
+    assert len(spans) >= 8 and all(high < low for (_, high), (low, _) in pairwise(spans))
+    ends = [set(rows.end_station_id) for rows in files if rows.start_station_id[0] == 50]
+    assert len(ends) >= 4 and sum(map(len, ends)) == 40
+
+
+def test_a_merge_opens_only_the_months_that_could_hold_its_ids(spark, tmp_path, monkeypatch):
+    store = HireStore(spark, str(tmp_path))
+    store.seed(frame(spark, [hire(n, f"2022-{n // 10:02d}-10") for n in range(10, 130)]))
+    read, opened = Table.read, set()
+    monkeypatch.setattr(Table, "read", lambda table, some: opened.update(some) or read(table, some))
+    for number, start in enumerate(["2022-07-10", "2022-05-10"]):
+        store.merge(frame(spark, [update(number, "2023-02-01", hire(45, start))], "hire_updates"))
+    assert opened == {str(APRIL), str(MAY), str(JULY)}
+    assert tuples(read(store.table).where("rental_id = 45"), "start_month") == [(MAY,)]
+
+
+def test_a_plain_refresh_keeps_what_a_backfill_corrected(spark, tmp_path, feeds):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    deliver(feeds, "hire_updates", [update(1, "2023-02-01", hire(9, "2022-06-20"))])
+    jobs.fact_late_backfill(spark, feeds, str(tmp_path))
+    with pytest.raises(ValueError, match="undo corrections"):
+        warehouse.fact.load_incremental(Models.of(spark, feeds).fact_rentals)
+    build(Sources(spark, feeds), warehouse)
+    assert rental_ids(warehouse.fact.read()) == [1, 2, 3, 9]
+
+
+def test_the_targets_differ_by_what_the_updates_change(spark, dirty_dir, tmp_path):
+    counts = jobs.warehouse_diff(spark, dirty_dir, str(tmp_path)).toArrow()
+    assert_matches_sql(counts, dirty_dir, WAREHOUSE_DIFF_SQL)
+    stored = spark.read.parquet(f"{tmp_path}/warehouse/diff/fact_rentals")
+    surplus = {side: keyed(counts, "model", f"only_{side}")["fact_rentals"] for side in TARGETS}
+    assert dict(tuples(stored.groupBy("target").sum("copies"))) == surplus
+
+
+def test_rows_are_compared_with_their_repeats_and_nulls(spark):
+    schema = "name string, km double, median_duration_min double"
+    prod = spark.createDataFrame([("a", 1.0, 1.0)] * 3 + [(None, 0.0, 1.0)], schema)
+    dev = spark.createDataFrame([("a", 1.0, 2.0), (None, -0.0, 1.0), ("A", 1.0, 1.0)], schema)
+    assert tuples(differing_rows(prod, dev)) == [("A", 1.0, "dev", 1), ("a", 1.0, "prod", 2)]
+
+
 def test_updates_may_be_merged_in_any_order_and_repeatedly(spark, dirty_dir, tmp_path):
     sources, store = Sources(spark, dirty_dir), HireStore(spark, str(tmp_path))
     store.seed(sources.hires)
