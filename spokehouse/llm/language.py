@@ -42,6 +42,18 @@ class Network(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    @classmethod
+    def random(cls, languages: int, random: np.random.Generator) -> "Network":
+        """Weights to start from."""
+        weights = (
+            random.normal(0, 0.5, (_EMBEDDING, _PADDING + 1)),
+            random.normal(0, 0.2, _REACH.shape) * _REACH,
+            np.zeros((len(_REACH), 1)),
+            random.normal(0, 0.05, (languages, len(_REACH))),
+            np.zeros((languages, 1)),
+        )
+        return cls(*(values.astype(np.float32) for values in weights))
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """A row per language and a column per window."""
         return self._classify((self.filters @ self._patches(windows)).max(axis=0))[1]
@@ -141,7 +153,7 @@ def fit(
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
 
     random = np.random.default_rng(seed)
-    network = _untrained(max(len(languages), 1), random)
+    network = Network.random(max(len(languages), 1), random)
     if len(languages) > 1:
         windows, rows = _windows(sample["excerpt"].combine_chunks())
         network = _train(network, windows, labels[rows], steps, random)
@@ -158,17 +170,6 @@ def _windows(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, _WINDOW), batches.owners(offsets)
 
 
-def _untrained(languages: int, random: np.random.Generator) -> Network:
-    weights = (
-        random.normal(0, 0.5, (_EMBEDDING, _PADDING + 1)),
-        random.normal(0, 0.2, _REACH.shape) * _REACH,
-        np.zeros((len(_REACH), 1)),
-        random.normal(0, 0.05, (languages, len(_REACH))),
-        np.zeros((languages, 1)),
-    )
-    return Network(*(values.astype(np.float32) for values in weights))
-
-
 def _train(
     network: Network, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator
 ) -> Network:
