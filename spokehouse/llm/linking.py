@@ -1,9 +1,9 @@
 """Groups of similar items, without comparing all pairs of a group.
 
-Items that might be similar share a key. Each item is first compared with one centre per key, which
-already connects a group of near copies, however large. Two items that are connected need no
-comparison, so what remains are the pairs that share a key but not yet a component. All of those
-are examined, and the components are the same as if every pair had been.
+Items that might be similar share a key. While keys are crowded, each item is compared with just one
+centre per key, which connects a group of near copies however large it is. Items that are connected
+need no comparison, so what remains are the pairs that share a key but not yet a component. All of
+those are examined, and the components are the same as if every pair had been.
 
 A posting is a ``key`` and an ``entry``: a struct with the item's ``node``, a flag ``leads`` and
 whatever else the caller needs. The least entry of a key is its first centre. Two entries of which
@@ -11,45 +11,48 @@ neither leads need not be paired.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.scratch import stored
 from spokehouse.operators.components import with_component
+from spokehouse.operators.frames import stack
 
 Step = Callable[[DataFrame], DataFrame]
 
-# While more pairs than this remain per posting, other centres are tried first.
+# While more pairs than this remain per posting, centres are tried first.
 _PAIRS_PER_POSTING = 8
 
 
 def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
-    """Every ``node`` of the postings with its ``component``, the least node connected to it.
+    """Every ``node`` that has a link, with its ``component``, the least node connected to it.
 
     Args:
         propose: From a row of entries ``a`` and ``b`` per shared key, to the distinct pairs of
             nodes ``a < b`` that are worth comparing.
         confirm: From such pairs to those that are linked.
     """
-    nodes = postings.select(F.col("entry.node").alias("node")).distinct()
-    tried = stored(propose(_with_centres(postings, F.col("entry"))))
-    labels = stored(with_component(nodes, "node", stored(confirm(tried)), "component"))
-    centres_help = True
-    while True:
-        labelled, sides = _contested(postings, labels)
-        is_last = not (centres_help and _is_crowded(sides))
-        if is_last:
-            matches = _across(labelled, sides)
-        else:
-            matches = _with_centres(labelled, F.xxhash64("key", "entry.node", F.lit(tried.count())))
-        pairs = stored(propose(matches).join(tried, ["a", "b"], "anti"))
-        links = stored(confirm(pairs))
-        if centres_help := not links.isEmpty():
-            labels = _merged(labels, links)
+    labelled = postings.withColumn("component", F.col("entry.node"))
+    labels, tried, has_merged = None, [], True
+    for attempt in count():
+        sizes = F.count("*").alias("size"), F.count_if("entry.leads").alias("leading")
+        sides = stored(labelled.groupBy("key", "component").agg(*sizes))
+        is_last = not (has_merged and _is_crowded(sides))
+        matches = _across(labelled, sides) if is_last else _with_centres(labelled, attempt)
+        pairs = propose(matches)
+        tried.append(stored(pairs.join(stack(tried), ["a", "b"], "anti") if tried else pairs))
+        links = stored(confirm(tried[-1]))
+        # The first centres may all be strangers, so random ones get a turn in any case.
+        has_merged = not links.isEmpty() or labels is None
+        if has_merged:
+            labels = _labels(links if labels is None else links.union(labels))
         if is_last:
             return labels
-        tried = tried.unionByName(pairs)
+        own = F.coalesce("component", "entry.node").alias("component")
+        labelled = postings.join(labels, F.col("entry.node") == F.col("node"), "left")
+        labelled = stored(labelled.select("key", "entry", own))
 
 
 def all_matches(postings: DataFrame) -> DataFrame:
@@ -67,22 +70,12 @@ def _once() -> Column:
     return ~F.col("b.leads") | (F.col("a.node") < F.col("b.node"))
 
 
-def _with_centres(postings: DataFrame, order: Column) -> DataFrame:
-    centres = stored(postings.groupBy("key").agg(F.min_by("entry", order).alias("a")))
-    matches = postings.select("key", F.col("entry").alias("b")).join(centres, "key")
-    return matches.where(F.col("a.node") != F.col("b.node"))
-
-
-def _contested(postings: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The postings of keys that span several components, and their number per component."""
-    labelled = stored(postings.join(labels, F.col("entry.node") == F.col("node")).drop("node"))
-    spans_several = (F.min("component") < F.max("component")).alias("contested")
-    keys = stored(labelled.groupBy("key").agg(spans_several).where("contested"))
-    labelled = labelled.join(keys, "key", "semi")
-    sides = labelled.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.count_if("entry.leads").alias("leading")
-    )
-    return labelled, stored(sides)
+def _with_centres(labelled: DataFrame, attempt: int) -> DataFrame:
+    order = F.xxhash64("entry.node", F.lit(attempt)) if attempt else F.col("entry")
+    centre = F.min_by(F.struct(F.col("entry").alias("a"), F.col("component").alias("own")), order)
+    centres = stored(labelled.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*"))
+    matches = labelled.withColumnRenamed("entry", "b").join(centres, "key")
+    return matches.where(F.col("own") != F.col("component"))
 
 
 def _is_crowded(sides: DataFrame) -> bool:
@@ -103,10 +96,6 @@ def _across(labelled: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels after further links, which are followed between whole components."""
-    for end in ("a", "b"):
-        links = links.join(labels.withColumnRenamed("node", end), end)
-        links = links.drop(end).withColumnRenamed("component", end)
-    merged = with_component(labels, "component", links, "merged")
-    return stored(merged.select("node", F.col("merged").alias("component")))
+def _labels(links: DataFrame) -> DataFrame:
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return stored(with_component(nodes, "node", links, "component"))

@@ -35,7 +35,7 @@ def test_groups_of_copies_chains_and_borderline_pairs(spark):
 def test_no_link_is_lost_among_texts_of_few_words(spark, width, percent):
     rng = random.Random(percent)
     stock = [rng.choices(words(0, 150), k=rng.randint(1, 90)) for _ in range(12)]
-    rows = [(n, " ".join(w for w in rng.choice(stock) if rng.random() > 0.1)) for n in range(150)]
+    rows = [(n, " ".join(w for w in rng.choice(stock) if rng.random() > 0.1 / width)) for n in range(150)]
     firsts = {frozenset(brute_force.shingles(text, width)): (n, text) for n, text in reversed(rows)}
     expected = brute_force.jaccard_links(firsts.values(), width, percent)
     found = jaccard.similar_pairs(corpus(spark, rows), jaccard.Similarity(width, percent))
@@ -62,7 +62,7 @@ def test_a_large_group_is_connected_by_few_comparisons_even_if_its_centre_is_a_s
         return pairs.where("a > 0")
 
     labels = linking.components(postings, lambda found: found.select(linking.node_pair()), confirm)
-    assert keyed(labels, "node", "component") == {n: min(n, 1) for n in range(2_000)}
+    assert keyed(labels, "node", "component") == dict.fromkeys(range(1, 2_000), 1)
     assert sum(compared) < 4_000
 
 
