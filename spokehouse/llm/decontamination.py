@@ -21,6 +21,7 @@ from spokehouse.functions import or_zero
 from spokehouse.llm import batches
 from spokehouse.llm.corpus import or_empty, texts
 from spokehouse.llm.scratch import stored
+from spokehouse.operators.lookup import broadcast_if_small
 
 _SEEDS = "id long, n_words int, position int, seed long, context array<long>"
 # The bit set has about a thousand bits per seed, and 2 ** 28 bits (32 MiB) at most.
@@ -118,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) ->
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows, with all their columns, that ``contamination`` finds clean."""
-    tainted = stored(overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    tainted = broadcast_if_small(overlaps(docs, benchmark, rule).select("doc_id").distinct())
     return docs.where(docs.doc_id.isNotNull()).join(tainted, docs.doc_id == tainted.doc_id, "anti")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import or_zero
 from spokehouse.llm import batches, linking
 from spokehouse.llm.corpus import texts
-from spokehouse.llm.scratch import stored
+from spokehouse.llm.scratch import growing, stored
 
 # The screen asks for one match per this many shingles that must be shared.
 _SCREEN_SPACING = 20
@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Of each group the row with the least id, with all its columns; of a repeated row, one."""
     groups = near_duplicate_groups(docs, similarity)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, docs.doc_id == firsts.doc_id, "semi")
+    kept = docs.join(growing(firsts), docs.doc_id == firsts.doc_id, "semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
@@ -111,7 +111,7 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
     overlap = _share(size, similarity.percent, 100)
     options = F.sequence(F.lit(1), F.least(overlap, F.lit(similarity.max_matches)))
     chosen = (
-        tokens.join(frequencies, "key")
+        tokens.join(growing(frequencies), "key")
         .repartition("node")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("others", "key"))).alias("rarest"))
@@ -144,7 +144,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"))
     )
     misses = (
-        profiles.join(sets, "node", "semi")
+        profiles.join(growing(sets), "node", "semi")
         .select("node", F.explode("screen").alias("key"))
         .groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
@@ -153,7 +153,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .agg(F.count("*").alias("missed"))
     )
     eligible = stored(sets.join(misses, "node", "left").where(or_zero("missed") <= F.col("may_miss")))
-    sources = texts(docs).join(eligible.select("doc_id", "node", "digest"), "doc_id").distinct()
+    sources = texts(docs).join(growing(eligible.select("doc_id", "node", "digest")), "doc_id").distinct()
     shingle = partial(_shingle, similarity=similarity)
     shingled = batches.map_batches(sources, shingle, "node long, size int, shingles array<long>")
     return profiles.select("doc_id", "n_shingles", "digest"), sets, stored(shingled)

@@ -31,3 +31,11 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
         made = spark._jvm.org.apache.hadoop.fs.Path(target)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(target)
+
+
+def growing(side: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that it is never broadcast.
+
+    Spark would go by the size of the files, which compression makes many times too small.
+    """
+    return side.hint("merge")

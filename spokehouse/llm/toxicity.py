@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import batches, kneser_ney
-from spokehouse.llm.corpus import texts
+from spokehouse.llm.corpus import identified, or_empty, texts
 from spokehouse.llm.scratch import stored
 from spokehouse.operators.frames import stack, top_per_group
 
@@ -68,10 +68,10 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def evidence(self, docs: DataFrame, *others: str) -> DataFrame:
-        """Each row's log-likelihood ratio per word, beside ``doc_id`` and the ``others`` columns."""
-        batches.limit_batches(docs.sparkSession)
-        shared = batches.share(docs.sparkSession, self)
+    def evidence(self, spark: SparkSession) -> Column:
+        """The log-likelihood ratio of ``text`` per word."""
+        batches.limit_batches(spark)
+        shared = batches.share(spark, self)
 
         @F.arrow_udf("double")
         def likelihood_ratio(contents: pa.Array) -> pa.Array:
@@ -81,7 +81,8 @@ class ToxicityModel:
             ratios = np.log(model.toxic.probabilities(distinct) / model.ordinary.probabilities(distinct))
             return pa.array(batches.sums(ratios[codes], offsets) / (np.diff(offsets) + _PRIOR_WORDS))
 
-        return texts(docs, *others).select("doc_id", *others, likelihood_ratio("text").alias("evidence"))
+        # Otherwise the optimiser may run it again for each use of the score.
+        return likelihood_ratio.asNondeterministic()(or_empty("text"))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Each row's ``doc_id``, ``score`` from 0 to 1 and ``predicted`` label, from its text alone.
@@ -89,14 +90,15 @@ class ToxicityModel:
         A text without words has no evidence either way. Repeated rows are answered each, and a
         score that equals the threshold counts as toxic.
         """
-        score = 1 / (1 + F.exp(-(self.slope * F.col("evidence") + self.intercept)))
-        scored = self.evidence(docs).select("doc_id", score.alias("score"))
+        scored = texts(docs).select("doc_id", self._probability(docs.sparkSession).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, with all their columns, under whose id no text is predicted to be toxic."""
-        toxic = stored(self.score(docs, threshold).where(F.col("predicted") == 1).select("doc_id"))
-        return docs.where(docs.doc_id.isNotNull()).join(toxic, docs.doc_id == toxic.doc_id, "anti")
+        """The rows, with all their columns, that are not predicted to be toxic."""
+        return identified(docs).where(self._probability(docs.sparkSession) < threshold)
+
+    def _probability(self, spark: SparkSession) -> Column:
+        return 1 / (1 + F.exp(-(self.slope * self.evidence(spark) + self.intercept)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 20_000) -> ToxicityModel:
@@ -128,7 +130,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 20_000) -> Tox
     )
     if not sizes.all():
         return replace(model, intercept=math.inf if sizes[1] else -math.inf)
-    seen = model.evidence(sample, "toxic").toArrow().sort_by("evidence")
+    seen = sample.select("toxic", model.evidence(docs.sparkSession).alias("evidence")).toArrow()
+    seen = seen.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     slope, intercept = _calibrate(seen["evidence"].to_numpy(), seen["toxic"].to_numpy(), sizes)
     return replace(model, slope=slope, intercept=intercept)
 
