@@ -71,8 +71,8 @@ def format_chats(
     tasks; its segments, concatenated in order, are a transcript too.
 
     A null role or text is empty. Turns without a number form a last segment, turns with the same
-    number go by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are left
-    out, other columns are ignored, and no text is shortened. No rows give no transcripts.
+    number go by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are
+    left out, other columns are ignored, and no text is shortened. No rows give no transcripts.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("turn"), *(or_empty(c).alias(c) for c in ("role", "text")))

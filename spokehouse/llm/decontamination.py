@@ -86,7 +86,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> Data
     windows = [agreement.bitwiseAND(((1 << rule.window) - 1) << at) for at in range(rule.window)]
     passed = [F.when(F.bit_count(bits) >= F.col("needed"), bits).otherwise(0) for bits in windows]
     verified = hits.withColumn("agreement", reduce(Column.bitwiseOR, passed)).where(agreement > 0)
-    lowest, highest = (F.length(F.bin(bits)) for bits in (agreement.bitwiseAND(-agreement), agreement))
+    lowest, highest = (
+        F.length(F.bin(bits)) for bits in (agreement.bitwiseAND(-agreement), agreement)
+    )
     return verified.groupBy("doc_id", "item_id", "shift").agg(
         F.min(F.col("before") + lowest).alias("first_word"),
         F.max(F.col("before") + highest).alias("last_word"),
@@ -138,7 +140,9 @@ def _seeds(batch: pa.RecordBatch, rule: Rule, screen: np.ndarray | None = None)
 
     around = at[:, None] + np.arange(1 - rule.window, rule.window)
     outside = (around < offsets[row, None]) | (around >= offsets[row + 1, None])
-    context = pa.array(hashes.view(np.int64).take(around.ravel(), mode="clip"), mask=outside.ravel())
+    context = pa.array(
+        hashes.view(np.int64).take(around.ravel(), mode="clip"), mask=outside.ravel()
+    )
     return {
         "id": batch.column(0).take(row),
         "n_words": np.diff(offsets)[row],

@@ -49,7 +49,9 @@ def build_index(
 
     ``bucket_keys`` is raised for a corpus that would outgrow the largest directory.
     """
-    contents = texts(docs).select("doc_id", normalise(F.col("text")).cast("binary").alias("content"))
+    contents = texts(docs).select(
+        "doc_id", normalise(F.col("text")).cast("binary").alias("content")
+    )
     keyed = contents.withColumn("key", key_of(F.col("content")).cast("long"))
     loads = stored(keyed.groupBy("key").agg(F.count("*").alias("rows")))
     depth, directory = _grow_directory(loads, bucket_keys)

@@ -83,7 +83,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     for end in ("a", "b"):
         links = links.join(sets.select("node", "doc_id").toDF(end, f"{end}_id"), end)
     ids = ("a_id", "b_id")
-    return links.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"), "jaccard")
+    return links.select(
+        F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"), "jaccard"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,7 +107,9 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
         lists = F.slice(rarest["others"], 1, slack + wanted)
         read = F.aggregate(lists, F.lit(0.0), lambda total, length: total + length)
         # A candidate appears in `wanted` of the lists, so there are at most read / wanted.
-        return F.struct((read + _VERIFY_COST * size * read / wanted).alias("cost"), wanted.alias("m"))
+        return F.struct(
+            (read + _VERIFY_COST * size * read / wanted).alias("cost"), wanted.alias("m")
+        )
 
     # Shingles that no other set has come first in the order, but need no posting.
     overlap = _share(size, similarity.percent, 100)
@@ -152,8 +156,11 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .groupBy("node")
         .agg(F.count("*").alias("missed"))
     )
-    eligible = stored(sets.join(misses, "node", "left").where(or_zero("missed") <= F.col("may_miss")))
-    sources = texts(docs).join(growing(eligible.select("doc_id", "node", "digest")), "doc_id").distinct()
+    eligible = stored(
+        sets.join(misses, "node", "left").where(or_zero("missed") <= F.col("may_miss"))
+    )
+    wanted = growing(eligible.select("doc_id", "node", "digest"))
+    sources = texts(docs).join(wanted, "doc_id").distinct()
     shingle = partial(_shingle, similarity=similarity)
     shingled = batches.map_batches(sources, shingle, "node long, size int, shingles array<long>")
     return profiles.select("doc_id", "n_shingles", "digest"), sets, stored(shingled)
@@ -176,7 +183,8 @@ def _candidates(matches: DataFrame, similarity: Similarity) -> DataFrame:
 def _verified(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(shingled.toDF(end, f"{end}_size", f"{end}_shingles"), end)
-    shared, sizes = F.size(F.array_intersect("a_shingles", "b_shingles")), (pairs.a_size, pairs.b_size)
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    sizes = F.col("a_size"), F.col("b_size")
     jaccard = (shared / (sizes[0] + sizes[1] - shared)).alias("jaccard")
     return pairs.where(shared >= _overlap(*sizes, similarity)).select("a", "b", jaccard)
 

@@ -21,7 +21,9 @@ class _Level(NamedTuple):
 class KneserNey:
     """A model whose lowest order backs off to a distribution that several models may share."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, backoff: np.ndarray) -> None:
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, order: int, backoff: np.ndarray
+    ) -> None:
         self._backoff, self._size, self._levels = backoff, len(backoff), []
         by_gram = np.argsort(grams)
         grams, counts = grams[by_gram], counts[by_gram]

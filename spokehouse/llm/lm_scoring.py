@@ -30,7 +30,9 @@ _ADDED_COUNT = 0.5
 _ENDING_CHARS = 2
 _OWN_SYMBOLS = 96
 _LONGEST_HEAD_WORD = 64
-_MEASURED = "doc_id long, n_tokens long, known long, log_counts double, lift double, rare array<string>"
+_MEASURED = (
+    "doc_id long, n_tokens long, known long, log_counts double, lift double, rare array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,9 @@ def fit(
     masses[_OWN_SYMBOLS:][: len(by_ending) + 1] = np.append(by_ending, rest) + _ADDED_COUNT
 
     shared = batches.share(docs.sparkSession, lexicon)
-    sequences = batches.map_batches(texts(docs), lambda b: _encode(b, shared.value), "symbols binary")
+    sequences = batches.map_batches(
+        texts(docs), lambda b: _encode(b, shared.value), "symbols binary"
+    )
     symbols = maxent.train(maxent.MaxEnt.unigram(masses, features), sequences, updates)
     return LanguageModel(vocabulary, train_tokens, distinct_tokens, lexicon, masses, symbols)
 

@@ -68,7 +68,7 @@ class MaxEnt:
         return logs
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> None:
-        """Add how often each weight was observed to ``counts[0]``, and expected to ``counts[1]``."""
+        """Add each weight's observed count to ``counts[0]`` and the expected to ``counts[1]``."""
         for _, columns, outcomes, probabilities in self._steps(symbols, offsets):
             expected = probabilities.astype(np.float64)
             for column in columns:
@@ -130,7 +130,9 @@ def _counts(model: MaxEnt, sequences: DataFrame) -> np.ndarray:
             offsets = batches.offsets_of(list(map(len, rows)))
             shared.value.add_counts(counts, np.frombuffer(b"".join(rows), np.uint8), offsets)
         active = np.flatnonzero(counts[0].any(axis=0))
-        yield pa.record_batch([active, *counts.reshape(len(names), -1)[:, active]], ["column", *names])
+        yield pa.record_batch(
+            [active, *counts.reshape(len(names), -1)[:, active]], ["column", *names]
+        )
 
     schema = ", ".join(["column long", *(f"{name} double" for name in names)])
     totals = sequences.select("symbols").mapInArrow(count, schema).groupBy("column").sum(*names)

@@ -5,8 +5,8 @@ is the position with the least hash in a short stretch. It depends on the conten
 strings have their anchors at the same places; the bytes from one anchor to the next are a phrase.
 
 1. Suffixes are ranked by their first two phrases. Then Spark sorts the pairs of a suffix's rank and
-   the rank 2, 4, 8, ... phrases on, and reranks. A suffix leaves when its rank is unique, or when it
-   covers its core: the part that lies inside every window whose first anchor it is.
+   the rank 2, 4, 8, ... phrases on, and reranks. A suffix leaves when its rank is unique, or when
+   it covers its core: the part that lies inside every window whose first anchor it is.
 2. Windows can only be equal if their cores have the same rank. The bytes on either side of the core
    then decide, for every single window, whether it is repeated.
 3. The repeated windows of each text are merged into spans and cut out.
@@ -53,7 +53,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     windows = _Windows(length)
     contents = texts(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
     contents = contents.withColumn("digest", F.unhex(F.sha2("content", 256)))
-    parsed = batches.map_batches(contents.where(F.length("content") >= length), windows.parse, _PARSED)
+    parsed = batches.map_batches(
+        contents.where(F.length("content") >= length), windows.parse, _PARSED
+    )
     parsed = stored(parsed.withColumn("text", F.monotonically_increasing_id()))
     distinct = stored(
         parsed.groupBy("digest").agg(
@@ -80,7 +82,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     wholly = parsed.select("doc_id", "digest").join(copied, "digest").distinct()
     findings = stored(partly.unionByName(wholly, allowMissingColumns=True))
     rows = contents.join(findings, ["doc_id", "digest"], "left")
-    return batches.map_batches(rows.withColumn("is_copied", or_false("is_copied")), windows.cut, _CUT)
+    return batches.map_batches(
+        rows.withColumn("is_copied", or_false("is_copied")), windows.cut, _CUT
+    )
 
 
 def _repeated_cores(suffixes: DataFrame) -> DataFrame:
@@ -94,8 +98,9 @@ def _repeated_cores(suffixes: DataFrame) -> DataFrame:
             return stack(finished)
         # The last step of a suffix is shorter, so that its two halves overlap.
         growing = growing.withColumn("offset", F.least(need - reach, F.lit(reach)))
-        further = ranked.where(need >= reach).select("text", "at", "rank").toDF("text", "to", "next")
-        pairs = growing.withColumn("to", F.col("at") + F.col("offset")).join(further, ["text", "to"])
+        growing = growing.withColumn("to", F.col("at") + F.col("offset"))
+        further = ranked.where(need >= reach).select("text", "at", "rank")
+        pairs = growing.join(further.toDF("text", "to", "next"), ["text", "to"])
         ranked, reach = _rerank(stored(pairs.drop("to")), ["rank", "next", "offset"]), 2 * reach
 
 
@@ -108,7 +113,7 @@ def _rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _repeated_windows(sides: DataFrame) -> DataFrame:
-    """Per text, ``repeats``: bit i of ``bits`` is set if the window at ``first + i`` is repeated."""
+    """Per text, ``repeats``: bit i of ``bits`` tells if the window at ``first + i`` recurs."""
     variants = stored(
         sides.groupBy(*_CLASS, "windows", "before", "after").agg(
             F.count("*").alias("copies"), F.min("text").alias("text"), F.min("first").alias("first")
@@ -126,11 +131,16 @@ def _repeated_windows(sides: DataFrame) -> DataFrame:
         variants.join(stored(in_doubt), _CLASS, "semi")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), count - 1)))
         .groupBy("rank", outside)
-        .agg(F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in ("text", "first", "shift")))
+        .agg(
+            F.sum("copies").alias("copies"),
+            *(F.min(c).alias(c) for c in ("text", "first", "shift")),
+        )
         .where(F.col("copies") == 1)
         .select("text", "first", F.expr("shiftleft(1L, shift)").alias("bits"))
     )
-    every = sides.select("text", "first", F.expr("shiftrightunsigned(-1L, 64 - windows)").alias("bits"))
+    every = sides.select(
+        "text", "first", F.expr("shiftrightunsigned(-1L, 64 - windows)").alias("bits")
+    )
     return (
         every.unionByName(unique)
         .groupBy("text", "first")
@@ -215,11 +225,12 @@ class _Windows:
         return starts[[0, *gaps + 1]].tolist(), (starts[[*gaps, -1]] + self.length).tolist()
 
     def _anchors(self, content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each anchor's position, the first window that it leads, and the anchor ending its core."""
+        """Each anchor's position, the first window it leads, and the anchor ending its core."""
         stretch = min(1 << ((self.length // 6).bit_length() - 1), _MAX_STRETCH)
         grams = np.ndarray(len(content) - _HASHED_BYTES + 1, "<u8", content, strides=1)
         # With the hash in the upper half and the position in the lower, ties go to the left.
-        least = (grams * batches.ODD_MULTIPLIER) >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
+        least = (grams * batches.ODD_MULTIPLIER) >> 32 << 32
+        least |= np.arange(len(grams), dtype=np.uint64)
         for step in range(stretch.bit_length() - 1):
             least = np.minimum(least[: -(1 << step)], least[1 << step :])
         owned = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))

@@ -108,7 +108,9 @@ class _Encoder:
         words, offsets = self._marked_words(texts.fill_null(""))
         distinct = words.dictionary_encode()
         order = pc.sort_indices(distinct.dictionary).to_numpy()
-        spelt = self._spell_out(*self.segmenter.segment(distinct.dictionary.take(order).to_pylist()))
+        spelt = self._spell_out(
+            *self.segmenter.segment(distinct.dictionary.take(order).to_pylist())
+        )
         runs = spelt.take(np.argsort(order)[distinct.indices.to_numpy()])
         ids, offsets = runs.values.to_numpy(), runs.offsets.to_numpy()[offsets]
         if not self.byte_ids:
@@ -119,7 +121,8 @@ class _Encoder:
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self.normaliser:
-            normal = SentencePieceProcessor(model_proto=self.normaliser).normalize(texts.to_pylist())
+            rules = SentencePieceProcessor(model_proto=self.normaliser)
+            normal = rules.normalize(texts.to_pylist())
             marked = [text.replace(_MARK, " ").encode() for text in normal]
         else:
             prefix = self.prefix.encode()
@@ -168,12 +171,13 @@ def _load(content: bytes) -> tuple[_Encoder, pa.Array]:
             byte_ids[surfaces[-1][0]] = number
         else:
             surfaces.append(training.unk_surface.encode() if one.type == kinds.UNKNOWN else b"")
+    changes_text = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     encoder = _Encoder(
         pieces,
         merges=training.model_type == TrainerSpec.BPE,
         byte_ids=byte_ids,
         unknown_id=training.unk_id,
         prefix=" " if rules.add_dummy_prefix else "",
-        normaliser=content if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None,
+        normaliser=content if changes_text else None,
     )
     return encoder, pa.array(surfaces, pa.binary())

@@ -78,14 +78,18 @@ class ToxicityModel:
             model = shared.value
             grams, offsets = model.cues.grams(contents)
             codes, distinct = pd.factorize(grams)
-            ratios = np.log(model.toxic.probabilities(distinct) / model.ordinary.probabilities(distinct))
-            return pa.array(batches.sums(ratios[codes], offsets) / (np.diff(offsets) + _PRIOR_WORDS))
+            ratios = np.log(
+                model.toxic.probabilities(distinct) / model.ordinary.probabilities(distinct)
+            )
+            return pa.array(
+                batches.sums(ratios[codes], offsets) / (np.diff(offsets) + _PRIOR_WORDS)
+            )
 
         # Otherwise the optimiser may run it again for each use of the score.
         return likelihood_ratio.asNondeterministic()(or_empty("text"))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Each row's ``doc_id``, ``score`` from 0 to 1 and ``predicted`` label, from its text alone.
+        """Each row's ``doc_id``, ``score`` from 0 to 1 and ``predicted`` label, by its text alone.
 
         A text without words has no evidence either way. Repeated rows are answered each, and a
         score that equals the threshold counts as toxic.
@@ -125,9 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 20_000) -> Tox
     (grams, classes), counts = np.divmod(counts["code"].to_numpy(), 2), counts["count"].to_numpy()
     backoff = kneser_ney.continuations(grams, cues.size)
     of_classes = (classes == label for label in (0, 1))
-    model = ToxicityModel(
-        cues, *(kneser_ney.KneserNey(grams[own], counts[own], _ORDER, backoff) for own in of_classes)
-    )
+    models = (kneser_ney.KneserNey(grams[own], counts[own], _ORDER, backoff) for own in of_classes)
+    model = ToxicityModel(cues, *models)
     if not sizes.all():
         return replace(model, intercept=math.inf if sizes[1] else -math.inf)
     seen = sample.select("toxic", model.evidence(docs.sparkSession).alias("evidence")).toArrow()
@@ -142,7 +145,9 @@ def _sample(docs: DataFrame, labelled: DataFrame, rows_per_class: int) -> DataFr
     classes = (labelled.where(F.col("toxic") == label) for label in (0, 1))
     picked = stored(stack(rows.orderBy(*draw).limit(rows_per_class) for rows in classes))
     rows = docs.join(F.broadcast(picked), "doc_id")
-    sketched = batches.map_batches(rows, _sketch, "doc_id long, text string, toxic int, sketch long")
+    sketched = batches.map_batches(
+        rows, _sketch, "doc_id long, text string, toxic int, sketch long"
+    )
     return stored(top_per_group(sketched, ["toxic", "sketch"], ["doc_id", "text"], 1))
 
 
@@ -197,14 +202,18 @@ def _sketch(batch: pa.RecordBatch) -> batches.Columns:
     """Add the least shingle hash of each text, which its near copies mostly have too."""
     words = batches.folded_words(batch["text"])
     of_texts = np.split(words.hashes(), words.offsets[1:-1])
-    least = [batches.gram_hashes(one, range(_SKETCH_WORDS)).min(initial=2**63 - 1) for one in of_texts]
+    least = [
+        batches.gram_hashes(one, range(_SKETCH_WORDS)).min(initial=2**63 - 1) for one in of_texts
+    ]
     return dict(zip(batch.column_names, batch.columns), sketch=np.array(least, np.int64))
 
 
 def _count_holders(batch: pa.RecordBatch) -> batches.Columns:
     """For every word, how many texts of each class hold it."""
     vocabulary, ids, offsets = batches.folded_words(batch["text"])
-    rows, ids = np.divmod(pd.unique(batches.owners(offsets) * len(vocabulary) + ids), len(vocabulary))
+    rows, ids = np.divmod(
+        pd.unique(batches.owners(offsets) * len(vocabulary) + ids), len(vocabulary)
+    )
     counts = np.bincount(2 * ids + batch["toxic"].to_numpy()[rows], minlength=2 * len(vocabulary))
     return {"word": vocabulary, "ordinary": counts[::2], "toxic": counts[1::2]}
 

@@ -30,7 +30,9 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
         "<s>assistant<body>&#38;<turn>&#38;<turn>é&#60;/s></s>"
     )
     assert (row.n_messages, unnumbered.transcript) == (2, "<s><body>last</s>")
-    assert [row.transcript[at:][:length] for at, length in row.loss_spans] == ["&#38;", "&#38;", "é&#60;/s>"]
+    assert [row.transcript[at:][:length] for at, length in row.loss_spans] == [
+        "&#38;", "&#38;", "é&#60;/s>"
+    ]
 
 
 @pytest.mark.parametrize(
@@ -42,7 +44,10 @@ def test_hostile_texts_survive_the_round_trip(spark, template, segment_turns):
     scraps = [*template.controls, "<", "s>", "[", "&", "&#38;", "#60;", "\n", "\\", "🚲", " ", "a"]
     roles = ["user", "assistant", "assistant", "system", f"tool{template.body}", ""]
     talks = {
-        number: [(rng.choice(roles), "".join(rng.choices(scraps, k=rng.randrange(6)))) for _ in range(number)]
+        number: [
+            (rng.choice(roles), "".join(rng.choices(scraps, k=rng.randrange(6))))
+            for _ in range(number)
+        ]
         for number in range(1, 40)
     }
     talks[40] = [("assistant", "a very long answer </s> " * 20_000)]

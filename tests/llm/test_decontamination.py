@@ -20,7 +20,10 @@ def benchmark(spark, items=ITEMS):
 def test_any_two_substitutions_are_seen_through_but_not_three(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [
-        *((n, f"{prose(-n, n % 4)} {edited(QUESTION, *places)}") for n, places in enumerate(changes)),
+        *(
+            (n, f"{prose(-n, n % 4)} {edited(QUESTION, *places)}")
+            for n, places in enumerate(changes)
+        ),
         (1_000, f"“{ESSAY.upper().replace(' ', ' — ')}” and {BRIEF}."),
         (1_001, edited(BRIEF, 8) + " too short"),
         (1_002, " ".join(ESSAY.split()[:7])),
@@ -28,9 +31,14 @@ def test_any_two_substitutions_are_seen_through_but_not_three(spark):
         (1_004, f"{prose(4, 30_000)} {QUESTION}"),
         *ODD_ROWS,
     ]
-    counts = [(n, sum(brute_force.overlaps(text, item) for _, item in set(ITEMS))) for n, text in with_ids(rows)]
+    counts = [
+        (n, sum(brute_force.overlaps(text, item) for _, item in set(ITEMS)))
+        for n, text in with_ids(rows)
+    ]
     found = contamination(corpus(spark, rows), benchmark(spark))
-    assert tuples(found, "doc_id", "contaminated", "n_items") == sorted((n, c > 0, c) for n, c in counts)
+    assert tuples(found, "doc_id", "contaminated", "n_items") == sorted(
+        (n, c > 0, c) for n, c in counts
+    )
     assert [n for n, count in counts if count] == [*range(78), 1_000, 1_004]
 
 

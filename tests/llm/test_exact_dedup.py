@@ -21,7 +21,9 @@ def expected_groups():
     groups = defaultdict(list)
     for doc_id, text in with_ids(ROWS):
         groups[hashlib.sha256((text or "").encode().lower()).hexdigest()].append(doc_id)
-    return sorted((n, max(ids), len(ids), n == max(ids), sha) for sha, ids in groups.items() for n in ids)
+    return sorted(
+        (n, max(ids), len(ids), n == max(ids), sha) for sha, ids in groups.items() for n in ids
+    )
 
 
 def test_overfull_buckets_split_and_copies_spill_onto_pages(spark, tmp_path):
@@ -33,7 +35,9 @@ def test_overfull_buckets_split_and_copies_spill_onto_pages(spark, tmp_path):
     assert all(bucket == slot % 2**depth for slot, bucket, depth, _ in directory)
     assert len({depth for _, _, depth, _ in directory}) > 1
     entries = spark.read.parquet(f"{tmp_path}/index/entries")
-    assert entries.groupBy("bucket").agg(F.count_distinct("key").alias("n")).where("n > 16").isEmpty()
+    assert entries.groupBy("bucket").agg(
+        F.count_distinct("key").alias("n")
+    ).where("n > 16").isEmpty()
     rows = F.sum(F.size(F.flatten("chain.doc_ids"))).alias("n")
     assert entries.groupBy("bucket", "page").agg(rows).where("n > 64").isEmpty()
 

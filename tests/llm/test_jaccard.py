@@ -28,14 +28,19 @@ def test_groups_of_copies_chains_and_borderline_pairs(spark):
     least = brute_force.least_connected(dict(distinct), brute_force.jaccard_links(distinct))
     expected = [(n, len(brute_force.shingles(text)), least[n]) for n, text in with_ids(rows)]
     assert tuples(jaccard.near_duplicate_groups(corpus(spark, rows))) == sorted(expected)
-    assert [least[n] for n in (219, 301, 302, 311, 312, 314, -1)] == [200, 300, 302, 310, 312, 313, -1]
+    assert [least[n] for n in (219, 301, 302, 311, 312, 314, -1)] == [
+        200, 300, 302, 310, 312, 313, -1
+    ]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 50), (2, 75)])
 def test_no_link_is_lost_among_texts_of_few_words(spark, width, percent):
     rng = random.Random(percent)
     stock = [rng.choices(words(0, 150), k=rng.randint(1, 90)) for _ in range(12)]
-    rows = [(n, " ".join(w for w in rng.choice(stock) if rng.random() > 0.1 / width)) for n in range(150)]
+    rows = [
+        (n, " ".join(w for w in rng.choice(stock) if rng.random() > 0.1 / width))
+        for n in range(150)
+    ]
     firsts = {frozenset(brute_force.shingles(text, width)): (n, text) for n, text in reversed(rows)}
     expected = brute_force.jaccard_links(firsts.values(), width, percent)
     found = jaccard.similar_pairs(corpus(spark, rows), jaccard.Similarity(width, percent))
@@ -48,7 +53,9 @@ def test_a_prefix_is_lengthened_only_while_that_is_cheap(spark):
     rare_then_common = [(n, [*range(100, 112), *range(200, 238)]) for n in (2, 3)]
     crowd = [(n, list(range(200, 238))) for n in range(4, 200)]
     shingled = spark.createDataFrame([*twins, *rare_then_common, *crowd], ["node", "shingles"])
-    postings = jaccard.prefixes(shingled.withColumn("size", F.size("shingles")), jaccard.Similarity())
+    postings = jaccard.prefixes(
+        shingled.withColumn("size", F.size("shingles")), jaccard.Similarity()
+    )
     lengths = postings.groupBy("entry.node", "entry.matches").count().where("node in (0, 2)")
     assert tuples(lengths) == [(0, 8, 18), (2, 2, 12)]
 

@@ -36,7 +36,13 @@ def test_repeated_substrings_match_brute_force(spark, sample_root):
     folder = sample_root / "sf0.001"
     rows = table(folder, "documents")[["doc_id", "text"]].to_numpy().tolist()
     expected = [
-        (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            n,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (n, spans, kept), (_, text) in zip(brute_force.without_repeats(rows, 400), rows)
     ]
     assert tuples(jobs.repeated_substrings(spark, folder)) == sorted(expected)

@@ -27,13 +27,17 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_unseen_mixed_and_odd_texts(spark):
-    taught = [(n, prose(n, 40, letters), name) for name, letters in LETTERS.items() for n in range(30)]
+    taught = [
+        (n, prose(n, 40, letters), name) for name, letters in LETTERS.items() for n in range(30)
+    ]
     taught += [(90, None, "north"), (91, "123", "digits"), (92, "abc", None)]
     model = language.fit(corpus(spark, taught, LABELLED), steps=100)
     assert model.languages == sorted(LETTERS)
 
     rows = [(n, prose(100 + n, 12, letters)) for n, letters in enumerate(LETTERS.values())]
-    rows += [(3, prose(1, 2_000, LETTERS["north"]) + prose(2, 9_000, LETTERS["south"])), (4, "1 + 2 🚲")]
+    rows += [
+        (3, prose(1, 2_000, LETTERS["north"]) + prose(2, 9_000, LETTERS["south"])), (4, "1 + 2 🚲")
+    ]
     found = tuples(model.predict(corpus(spark, rows + ODD_ROWS)))
     assert [n for n, *_ in found] == sorted(n for n, _ in with_ids(rows + ODD_ROWS))
     names = {n: name for n, name, _ in found}

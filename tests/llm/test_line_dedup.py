@@ -49,17 +49,28 @@ def test_the_result_is_that_of_comparing_all_lines(spark, fuzziness):
         )
 
     split = {row: (row[1] or "").split("\n") for row in with_ids(ROWS)}
-    places = {(*row, n): normal(line) for row in split for n, line in enumerate(split[row]) if normal(line)}
+    places = {
+        (*row, n): normal(line)
+        for row in split
+        for n, line in enumerate(split[row])
+        if normal(line)
+    }
     signatures = simhashes(spark, set(places.values()))
     links = [(a, b) for a, b in combinations(places, 2) if are_linked(places[a], places[b])]
-    gone = {place for place, first in brute_force.least_connected(places, links).items() if place != first}
+    gone = {
+        place
+        for place, first in brute_force.least_connected(places, links).items()
+        if place != first
+    }
     expected = []
     for row in with_ids(ROWS):
         kept = [line for n, line in enumerate(split[row]) if (*row, n) not in gone]
         expected.append((row[0], row[1] and "\n".join(kept), len(split[row]) - len(kept)))
 
     cleaned = dedup_lines(corpus(spark, ROWS), fuzziness).collect()
-    assert sorted((row.doc.doc_id, row.doc.text, row.n_removed) for row in cleaned) == sorted(expected)
+    assert sorted(
+        (row.doc.doc_id, row.doc.text, row.n_removed) for row in cleaned
+    ) == sorted(expected)
     assert {row.doc[2:] for row in cleaned} == {("extra",) * len(CLASHING)}
     assert expected[:4] == [
         (1, f"Accept all cookies.\n\n{BASE}\n---\nOnce", 1),
@@ -72,7 +83,9 @@ def test_the_result_is_that_of_comparing_all_lines(spark, fuzziness):
 def test_a_very_long_line_is_matched_with_its_near_copy(spark):
     line = prose(3, 34_000)
     rows = [(1, line), (2, edited(line, 33_999)), (3, prose(4, 34_000))]
-    assert tuples(dedup_lines(corpus(spark, rows)).select("doc.doc_id", "n_removed")) == [(1, 0), (2, 1), (3, 0)]
+    assert tuples(
+        dedup_lines(corpus(spark, rows)).select("doc.doc_id", "n_removed")
+    ) == [(1, 0), (2, 1), (3, 0)]
 
 
 def test_an_empty_corpus_stays_empty(spark):

@@ -33,7 +33,13 @@ def test_counts_are_exact_beyond_the_broadcast_head(spark):
     counts = Counter(token for _, text in with_ids(taught) for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = sorted(
-        (n, len(own), sum(map(bool, own)), counts.total(), sum(math.log10((c + 0.5) / total) for c in own))
+        (
+            n,
+            len(own),
+            sum(map(bool, own)),
+            counts.total(),
+            sum(math.log10((c + 0.5) / total) for c in own),
+        )
         for n, text in with_ids(asked)
         for own in [[counts[token] for token in tokens(text)]]
     )

@@ -7,8 +7,12 @@ from tests.llm.samples import ODD_ROWS, corpus, edited, prose, with_ids
 
 def write_tables(spark, folder, documents, labels, benchmark):
     corpus(spark, documents).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    corpus(spark, benchmark, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    corpus(spark, benchmark, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
 
 
 def test_planted_documents_go_at_their_stage(spark, tmp_path):
@@ -27,12 +31,18 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
     before = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [[None, *range(100, 120)], [200], [-4, 202], [203]]):
+    for (name, _), gone in zip(
+        corpus_pipeline.STAGES, [[None, *range(100, 120)], [200], [-4, 202], [203]]
+    ):
         after = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert after.dtypes == before.dtypes
-        assert tuples(before.select("doc_id").exceptAll(after.select("doc_id"))) == [(n,) for n in gone]
+        assert tuples(
+            before.select("doc_id").exceptAll(after.select("doc_id"))
+        ) == [(n,) for n in gone]
         before = after
-    assert keyed(result, "doc_id", "text") == dict([*clean, *with_ids(ODD_ROWS), (201, "A line of its own")])
+    assert keyed(result, "doc_id", "text") == dict(
+        [*clean, *with_ids(ODD_ROWS), (201, "A line of its own")]
+    )
     assert set(tuples(result, "round_trip", "key")) == {(True, "extra")}
 
 

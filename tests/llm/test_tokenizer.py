@@ -24,10 +24,31 @@ def tokenizer(spark):
 
 
 def test_a_bpe_model_gives_the_librarys_ids_and_the_text_back(spark, tokenizer):
-    scraps = [" ", " ", " " * 9, "\n", "\t", "the", "ing", "a", "é", "ла", "梦", "𝔘", "<s>", "..", "7", "\x00"]
+    scraps = [
+        " ",
+        " ",
+        " " * 9,
+        "\n",
+        "\t",
+        "the",
+        "ing",
+        "a",
+        "é",
+        "ла",
+        "梦",
+        "𝔘",
+        "<s>",
+        "..",
+        "7",
+        "\x00",
+    ]
     rows = [*scrambles(scraps), (500, "ab" * 20_000), *ODD_ROWS]
     library = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
-    expected = [(n, ids, len(ids), True) for n, text in with_ids(rows) for ids in [library.encode(text or "")]]
+    expected = [
+        (n, ids, len(ids), True)
+        for n, text in with_ids(rows)
+        for ids in [library.encode(text or "")]
+    ]
     found = tokenizer.tokenize(corpus(spark, rows))
     assert tuples(found, "doc_id", "token_ids", "n_tokens", "round_trip") == sorted(expected)
 
@@ -37,14 +58,23 @@ def test_a_unigram_model_gives_the_librarys_ids_and_decoding(spark, tmp_path):
     rng, model = random.Random(2), ModelProto()
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    spellings = {mark + word[:size] for word in words(1, 60, "abc") for mark in ("", "▁") for size in (1, 2, 5)}
+    spellings = {
+        mark + word[:size]
+        for word in words(1, 60, "abc")
+        for mark in ("", "▁")
+        for size in (1, 2, 5)
+    }
     for spelling in sorted(spellings | {"▁"}):
         model.pieces.add(piece=spelling, score=-rng.randrange(1_024, 8_192) / 1_024)
     (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
 
-    rows, library = scrambles([*"aaabbbccc ", "é"]), SentencePieceProcessor(f"{tmp_path}/unigram.model")
+    rows, library = scrambles([*"aaabbbccc ", "é"]), SentencePieceProcessor(
+        f"{tmp_path}/unigram.model"
+    )
     tokenizer = Tokenizer(spark, tmp_path / "unigram.model")
-    found = tokenizer.tokenize(corpus(spark, rows)).withColumn("decoded", tokenizer.decode("token_ids"))
+    found = tokenizer.tokenize(corpus(spark, rows)).withColumn(
+        "decoded", tokenizer.decode("token_ids")
+    )
     expected = [(n, ids, library.decode(ids)) for n, text in rows for ids in [library.encode(text)]]
     assert tuples(found, "doc_id", "token_ids", "decoded") == expected
 

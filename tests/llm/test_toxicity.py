@@ -14,7 +14,9 @@ def remark(seed, length, insult=None):
     """Plain words; in a toxic remark every twentieth is a form of a made-up insult."""
     rng = random.Random(seed)
     plain = rng.choices(words(0, 300), k=length)
-    return " ".join(f"{insult}{word[:2]}" if insult and at % 20 == 0 else word for at, word in enumerate(plain))
+    return " ".join(
+        f"{insult}{word[:2]}" if insult and at % 20 == 0 else word for at, word in enumerate(plain)
+    )
 
 
 def labels(spark, rows):
@@ -22,7 +24,7 @@ def labels(spark, rows):
 
 
 def test_bigram_probabilities_worked_out_by_hand():
-    # Seen: 0 1 three times, 0 2 once and 2 1 once. So symbol 1 follows two others, and 2 follows one.
+    # Seen: 0 1 three times, 0 2 once and 2 1 once. So 1 follows two symbols, and 2 follows one.
     model = kneser_ney.KneserNey(np.array([1, 2, 7]), np.array([3, 1, 1]), 2, np.full(3, 1 / 3))
     assert model.probabilities(np.array([3, 4, 5])) == pytest.approx([1 / 6, 7 / 12, 1 / 4])
     assert model.probabilities(np.array([0, 1, 2])) == pytest.approx([1 / 16, 25 / 32, 5 / 32])
@@ -37,7 +39,14 @@ def test_trigram_probabilities_add_up_to_one_after_any_context(seen):
 
 def test_unseen_forms_are_caught_at_any_length_and_place(spark):
     taught = [(n, remark(n, 100, "grok" if n % 10 == 0 else None)) for n in range(400)]
-    marks = [*((n, int(n % 10 == 0)) for n in range(400)), (0, 0), (1, None), (None, 1), (-1, 0), (999, 1)]
+    marks = [
+        *((n, int(n % 10 == 0)) for n in range(400)),
+        (0, 0),
+        (1, None),
+        (None, 1),
+        (-1, 0),
+        (999, 1),
+    ]
     model = toxicity.fit(corpus(spark, taught + ODD_ROWS), labels(spark, marks), rows_per_class=200)
 
     rows = [
@@ -49,7 +58,9 @@ def test_unseen_forms_are_caught_at_any_length_and_place(spark):
     ]
     docs = corpus(spark, rows)
     found = tuples(model.score(docs))
-    assert [(n, label) for n, _, label in found] == sorted((n, int(n in (1, 2))) for n, _ in with_ids(rows))
+    assert [(n, label) for n, _, label in found] == sorted(
+        (n, int(n in (1, 2))) for n, _ in with_ids(rows)
+    )
     assert all(0 <= score <= 1 and (score >= 0.3) == label for _, score, label in found)
     assert tuples(model.drop_toxic(docs)) == tuples(docs.where("doc_id not in (1, 2)"))
     assert model.score(docs.limit(0)).isEmpty()
