@@ -21,7 +21,9 @@ from spokehouse.runtime import session_builder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents takes to be toxic."""
-    model = toxicity.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = toxicity.fit(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    )
     return model.drop_toxic(docs)
 
 
