@@ -26,7 +26,7 @@ def ratio(numerator: ColumnOrName, denominator: Column | int) -> Column:
 
 
 def wide_ratio(numerator: Column, denominator: Column) -> Column:
-    """The same for whole decimals too long for a double; null unless the denominator is positive."""
+    """The same for decimals too long for a double; null unless the denominator is positive."""
     tenths = F.call_function("div", 20 * F.abs(numerator) + denominator, 2 * denominator)
     return F.when(denominator > 0, F.signum(numerator) * tenths / 10 + 0.0)
 

@@ -89,7 +89,11 @@ def _joined_up(periods: DataFrame) -> DataFrame:
         periods.withColumn("is_new", ~or_false(goes_on))
         .withColumn("run", F.count_if("is_new").over(in_order))
         .groupBy("station_id", "week", "run", "lacks")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("readings").alias("readings"))
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("readings").alias("readings"),
+        )
     )
 
 

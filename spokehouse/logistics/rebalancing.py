@@ -203,7 +203,9 @@ def _plan_districts(market: _Market, claims: pd.DataFrame) -> DataFrame:
 def _left_over(sites: DataFrame, moves: DataFrame) -> DataFrame:
     ends = moves.select(F.explode(F.array("sink_id", "source_id")).alias("station_id"), "bikes")
     return (
-        sites.join(ends.groupBy("station_id").agg(F.sum("bikes").alias("moved")), "station_id", "left")
+        sites.join(
+            ends.groupBy("station_id").agg(F.sum("bikes").alias("moved")), "station_id", "left"
+        )
         .withColumn("bikes", F.col("bikes") - or_zero("moved"))
         .where(F.col("bikes") > 0)
         .drop("moved")

@@ -17,14 +17,18 @@ held as (
 periods as (
     select station_id, min(reported_at) as outage_start, max(held_until) as outage_end, state,
         count(*) as readings
-    from (select *, count_if(is_new) over (partition by station_id order by reported_at) as run from held)
+    from (
+        select *, count_if(is_new) over (partition by station_id order by reported_at) as run
+        from held
+    )
     where state is not null
     group by station_id, run, state
 ),
 shifted as (
     select id, moved_at + to_days(7 * weeks::int) as echo, unaffected_by
     from (
-        select start_station_id as id, start_date as moved_at, 'full' as unaffected_by from cycle_hire
+        select start_station_id as id, start_date as moved_at, 'full' as unaffected_by
+        from cycle_hire
         union all
         select end_station_id, end_date, 'empty' from cycle_hire
     ), range(1, 5) as back(weeks)

@@ -62,7 +62,9 @@ def shift_flows(hires: DataFrame) -> DataFrame:
     )
 
 
-def calls_needed(flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPolicy()) -> DataFrame:
+def calls_needed(
+    flows: DataFrame, stations: DataFrame, policy: VanPolicy = VanPolicy()
+) -> DataFrame:
     """The ``bikes`` to fetch from a station before a ``shift``; negative for a delivery.
 
     A station's drift is its net inflow so far, plus half of the inflow expected in the shift. Its

@@ -21,9 +21,9 @@ def station_zones(hires: DataFrame, stations: DataFrame, min_gain: float = 0.002
     """Put every station in a connected zone, so that the split has a high modularity.
 
     Starting from grids on the map, all stations at once move to the zone that they add most
-    modularity to, until no grid beats its own best by ``min_gain``. Modularity is at most 1, so that
-    must happen. The best split seen is kept, so it is never worse than the map's quadrants. Cutting
-    its zones into connected parts only improves it.
+    modularity to, until no grid beats its own best by ``min_gain``. Modularity is at most 1, so
+    that must happen. The best split seen is kept, so it is never worse than the map's quadrants.
+    Cutting its zones into connected parts only improves it.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")

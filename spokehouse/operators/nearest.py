@@ -37,7 +37,9 @@ def nearest(
     every_level = F.explode(F.sequence(F.lit(0), F.lit(_WHOLE_GLOBE + _WIDENING)))
     points = points.select(F.struct("*").alias("point"), "latitude", "longitude")
     filed = (
-        places.select(F.struct("*").alias("place"), "latitude", "longitude", every_level.alias("level"))
+        places.select(
+            F.struct("*").alias("place"), "latitude", "longitude", every_level.alias("level")
+        )
         .withColumns(_own_cell())
         .select("place", *_CELL)
     )
@@ -50,7 +52,9 @@ def nearest(
         .groupBy(*points.columns)
         .agg((F.coalesce(enough, F.lit(_WHOLE_GLOBE)) + _WIDENING).alias("level"))
     )
-    distance = F.round(geo.distance_km("latitude", "longitude", "place.latitude", "place.longitude"), 2)
+    distance = F.round(
+        geo.distance_km("latitude", "longitude", "place.latitude", "place.longitude"), 2
+    )
     candidates = (
         _cells_around(reach)
         .join(filed, _CELL)

@@ -38,7 +38,9 @@ def with_station_slice(rentals: DataFrame) -> DataFrame:
     per_file = int(conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
     before = F.sum(rows).over(Window.partitionBy("month").orderBy("station")) - rows
     ranges = (
-        rentals.groupBy(F.col(START_MONTH).alias("month"), F.col("start_station_id").alias("station"))
+        rentals.groupBy(
+            F.col(START_MONTH).alias("month"), F.col("start_station_id").alias("station")
+        )
         .count()
         .withColumns({"range": F.floor(before / per_file), "parts": F.ceil(rows / per_file)})
         .where((F.col("range") > 0) | (F.col("parts") > 1))

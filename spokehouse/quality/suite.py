@@ -72,7 +72,9 @@ def quality_report(models: Models) -> DataFrame:
         tallied = [one for one in applied if one.check.tally]
         parts.append(_results(rows, tallied, [one.check.tally(one.copies) for one in tallied]))
         for alike, counts in _value_counts(rows, applied):
-            excesses = [F.col("copies")[n] > one.check.allowed_copies for n, one in enumerate(alike)]
+            excesses = [
+                F.col("copies")[n] > one.check.allowed_copies for n, one in enumerate(alike)
+            ]
             parts.append(_results(counts, alike, list(map(F.count_if, excesses))))
     return stack(parts).withColumn("passed", F.col("failures") == 0)
 
@@ -81,7 +83,9 @@ def run_checks(models: Models, outbox: Outbox) -> Verdict:
     """Publish the quality report, log each failed check and say whether all passed."""
     order = map(F.asc_nulls_last, ("model", "check_name", "column_name"))
     # There is a row per check, and sorting them in one task spares a pass to sample them.
-    report = outbox.publish(REPORT, quality_report(models).repartition(1).sortWithinPartitions(*order))
+    report = outbox.publish(
+        REPORT, quality_report(models).repartition(1).sortWithinPartitions(*order)
+    )
     failed = report.where(~F.col("passed")).collect()
     for row in failed:
         subject = ".".join(filter(None, (row.model, row.column_name)))
@@ -128,18 +132,23 @@ def _scans(models: Models, kind: str | None = None) -> Iterator[tuple[DataFrame,
         of_hires["fact_rentals"] = F.col("fact_rows")
     if "mart_maintenance_trips" not in models.stored:
         of_hires["mart_maintenance_trips"] = F.col("is_maintenance_trip").cast("int")
-    scanned = dict.fromkeys(of_hires, "traced_hires" if "fact_rentals" in of_hires else "flagged_hires")
+    scanned = dict.fromkeys(
+        of_hires, "traced_hires" if "fact_rentals" in of_hires else "flagged_hires"
+    )
     scanned["cycle_stations"] = "stg_stations"
 
     scans = defaultdict(list)
     for model, listed in warehouse_checks().items():
         for check in listed:
             if kind in (None, check.name):
-                scans[scanned.get(model, model)].append(_Applied(model, check, of_hires.get(model, once)))
+                applied = _Applied(model, check, of_hires.get(model, once))
+                scans[scanned.get(model, model)].append(applied)
     return ((models[name], applied) for name, applied in scans.items())
 
 
-def _value_counts(rows: DataFrame, applied: list[_Applied]) -> Iterator[tuple[list[_Applied], DataFrame]]:
+def _value_counts(
+    rows: DataFrame, applied: list[_Applied]
+) -> Iterator[tuple[list[_Applied], DataFrame]]:
     """For the same check of several models, each suspect ``value`` with its ``copies`` in each."""
     kinds = defaultdict(list)
     for one in applied:

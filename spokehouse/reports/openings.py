@@ -19,15 +19,21 @@ def opening_effect(
     two would have seen anyway. The fact is read once, into starts per station and day.
     """
     starts = fact.where(F.isnotnull("start_station_id"))
-    daily = starts.groupBy(F.col("start_station_id").alias("id"), utc.day("start_date").alias("day"))
+    daily = starts.groupBy(
+        F.col("start_station_id").alias("id"), utc.day("start_date").alias("day")
+    )
     daily = checkpoint(daily.count())
-    first_day, last_day = (F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first())
+    first_day, last_day = (
+        F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first()
+    )
 
     def window_of(opened: str) -> tuple[Column, Column]:
         return F.date_sub(opened, window_days), F.date_add(opened, window_days - 1)
 
     def is_open(begin: Column, end: Column) -> Column:
-        return ~or_false((F.col("place.install_date") > begin) | (F.col("place.removal_date") < end))
+        return ~or_false(
+            (F.col("place.install_date") > begin) | (F.col("place.removal_date") < end)
+        )
 
     placed = stations.where(geo.has_position())
     placed = placed.select("id", "latitude", "longitude", "install_date", "removal_date")
@@ -56,8 +62,14 @@ def opening_effect(
         for scope, rows in scopes.items()
     )
     counts = (
-        openings.join(nearby.groupBy("station_id").agg(F.count("*").alias("neighbours")), "station_id", "left")
-        .join(labelled.groupBy("station_id").pivot("figure", figures).sum("count"), "station_id", "left")
+        openings.join(
+            nearby.groupBy("station_id").agg(F.count("*").alias("neighbours")), "station_id", "left"
+        )
+        .join(
+            labelled.groupBy("station_id").pivot("figure", figures).sum("count"),
+            "station_id",
+            "left",
+        )
         .fillna(0, ["neighbours", *figures])
     )
     for when in ("before", "after"):

@@ -86,20 +86,24 @@ def leisure_circuits(fact: DataFrame, stations: DataFrame) -> DataFrame:
     taken = fact.where(F.isnotnull(is_round) & ~F.col("is_anomalous_duration")).withColumns(
         {"id": F.col("start_station_id"), "duration_min": F.when(is_round, F.col("duration_min"))}
     )
-    counts = trip_lengths(taken, ["id"], {"departures": F.lit(True), "round_trips": is_round, **kinds})
+    counts = trip_lengths(
+        taken, ["id"], {"departures": F.lit(True), "round_trips": is_round, **kinds}
+    )
+    most_first = Window.orderBy(round_trips.desc(), "id")
+    in_network = F.sum(round_trips).over(Window.partitionBy())
     return (
         counts.where(round_trips > 0)
         .join(stations, "id", "left")
         .select(
             F.col("id").alias("station_id"),
-            F.row_number().over(Window.orderBy(round_trips.desc(), "id")).cast("long").alias("rank"),
+            F.row_number().over(most_first).cast("long").alias("rank"),
             F.col("name").alias("station_name"),
             "latitude",
             "longitude",
             "departures",
             round_trips,
             exact.percent(round_trips, F.col("departures")).alias("round_trip_pct"),
-            exact.percent(round_trips, F.sum(round_trips).over(Window.partitionBy())).alias("network_pct"),
+            exact.percent(round_trips, in_network).alias("network_pct"),
             *kinds,
             "avg_duration_min",
             "median_duration_min",

@@ -56,7 +56,9 @@ def network_rhythm(
     )
 
 
-def _with_kind(days: DataFrame, holidays: DataFrame, events: DataFrame, open_days: int) -> DataFrame:
+def _with_kind(
+    days: DataFrame, holidays: DataFrame, events: DataFrame, open_days: int
+) -> DataFrame:
     """Class each day as locked down, a holiday, a type of event or ordinary, in that order."""
     day, locks = F.col("day"), F.col("locks")
     next_easing = F.min(F.when(~locks, day)).over(Window.orderBy(day.desc()))

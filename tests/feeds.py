@@ -18,7 +18,9 @@ NO_END = dict(duration=None, end_date=None, end_station_id=None, end_station_nam
 
 # Ways to damage a file of hires on purpose, and what a reader should say about each.
 SPOILT = {
-    "missing": (lambda table: table.drop_columns("end_station_name"), "end_station_name is missing"),
+    "missing": (
+        lambda table: table.drop_columns("end_station_name"), "end_station_name is missing"
+    ),
     "retyped": (
         lambda table: table.set_column(1, "duration", table["duration"].cast(pa.int32())),
         "duration is int, not bigint",
@@ -67,7 +69,9 @@ def station(number: int, **changes) -> dict:
     } | changes
 
 
-def reading(number: int, time: str | datetime, bikes: int | None, docks: int | None, site=1) -> dict:
+def reading(
+    number: int, time: str | datetime, bikes: int | None, docks: int | None, site=1
+) -> dict:
     """A station's answer to an occupancy poll."""
     return {
         "reading_id": number,

@@ -47,7 +47,11 @@ def in_order(rows, *columns):
 def test_holidays_and_station_flags(weekend, models_of):
     assert tuples(weekend.dim_date.where("is_uk_bank_holiday"), "date_id") == [(20220603,)]
     closed = dict(installed=False, install_date=date(2015, 1, 1), removal_date=date(2020, 1, 1))
-    listed = [station(1), station(2, docks_count=0, **closed), station(3, docks_count=None, installed=None)]
+    listed = [
+        station(1),
+        station(2, docks_count=0, **closed),
+        station(3, docks_count=None, installed=None),
+    ]
     assert [row[-4:] for row in tuples(models_of(cycle_stations=listed).stg_stations)] == [
         (False, True, False, False),
         (True, False, True, True),
@@ -105,7 +109,9 @@ def test_months_and_years(weekend):
         ("duration_anomaly", june, None),
     ]
     three_years = mart.withColumn("year", F.explode(F.lit([2023, 2021, 2022])))
-    assert in_order(seasonality.annual_kpis(three_years)) == [(n, 7, 23.8, 3) for n in (2021, 2022, 2023)]
+    assert in_order(seasonality.annual_kpis(three_years)) == [
+        (n, 7, 23.8, 3) for n in (2021, 2022, 2023)
+    ]
 
 
 def test_flows_and_routes_carry_their_stations_details(weekend):
@@ -149,13 +155,21 @@ def test_the_bands_begin_at_the_sixth_row_and_forget_after_the_twelfth(spark, we
 
 def test_a_tie_at_rank_fifteen_and_names_that_are_shared_or_missing(models_of):
     nets = {1: -20_000, 2: 8_000, **dict.fromkeys(range(3, 15), 3), 15: 2, 16: -2, 17: 1, 18: 1}
-    hires = [hire(0, route=(n, 99) if net > 0 else (99, n)) for n, net in nets.items() for _ in range(abs(net))]
-    changes = {2: dict(name=None), 17: dict(name="Alpha"), 18: dict(name=None), 19: dict(longitude=None)}
+    hires = [
+        hire(0, route=(n, 99) if net > 0 else (99, n))
+        for n, net in nets.items()
+        for _ in range(abs(net))
+    ]
+    changes = {
+        2: dict(name=None), 17: dict(name="Alpha"), 18: dict(name=None), 19: dict(longitude=None)
+    }
     listed = [station(n, **changes.get(n, {})) for n in range(1, 20)]
     dimension = models_of(cycle_hire=hires, cycle_stations=listed).pin_stations().dim_station
 
     priorities = tuples(stations.redistribution_priority(dimension))
-    assert priorities[0] == (1, 1, "Alpha", 0, 20_000, -20_000, -100.0, "sink", 20, "Empty daily (bikes pile up)")
+    assert priorities[0] == (
+        1, 1, "Alpha", 0, 20_000, -20_000, -100.0, "sink", 20, "Empty daily (bikes pile up)"
+    )
     assert [row[:2] for row in priorities[14:]] == [(15, 15), (16, 16), (17, 17), (18, 18)]
     assert tuples(stations.top_imbalanced_stations(dimension))[-1][:2] == (15, 15)
     markers = stations.highlight_stations(stations.station_feed(dimension))
@@ -185,7 +199,10 @@ def test_risk_tiers_at_both_limits(models_of):
 
 def test_workshop_stays(models_of):
     stays = [("penton", 1), ("penton", 25), ("penton", 168), ("clapham", 24), ("clapham", 721)]
-    hires = [hire(1, duration=hours * 3_600, end_station_name=f"{name} workshop") for name, hours in stays]
+    hires = [
+        hire(1, duration=hours * 3_600, end_station_name=f"{name} workshop")
+        for name, hours in stays
+    ]
     mart = models_of(cycle_hire=hires).mart_maintenance_trips
     assert in_order(fleet.maintenance_summary(mart)) == [
         ("Clapham Workshop", "long_term_30d+", 1, 721.0, 30.0, 1),
@@ -211,8 +228,15 @@ def test_an_opening_takes_part_of_its_demand_from_a_neighbour(spark, models_of):
     opened = date(2022, 4, 2)
     starts = {"2022-01-01": {2: 10, 3: 4}, "2022-07-01": {1: 8, 2: 12, 3: 6}}
     models = models_of(
-        cycle_hire=[hire(1, day, (n, 9)) for day in starts for n in starts[day] for _ in range(starts[day][n])],
-        cycle_stations=[station(1, install_date=opened), station(2), station(3, removal_date=date(2022, 6, 30))],
+        cycle_hire=[
+            hire(1, day, (n, 9))
+            for day in starts
+            for n in starts[day]
+            for _ in range(starts[day][n])
+        ],
+        cycle_stations=[
+            station(1, install_date=opened), station(2), station(3, removal_date=date(2022, 6, 30))
+        ],
     )
     assert tuples(jobs.station_opening_effect(spark, models)) == [
         (1, opened, 1, 0, 8, 10, 12, 4, 6, 8.0, 3.0, 5.0, 37.5)
@@ -247,5 +271,7 @@ def test_a_lockdown_lasts_until_its_easing_and_lapses_only_without_one(spark):
     days = spark.createDataFrame([(date(2020, 1, 1), 5), (date(2022, 1, 1), 5)], ["day", "hires"])
     turns = {"2020-03-01": "lockdown", "2021-03-01": "lockdown_ease", "2021-06-01": "lockdown"}
     events = frame(spark, [event(*turn) for turn in turns.items()], "external_events")
-    kinds = rhythm.network_rhythm(days, frame(spark, [], "uk_bank_holidays"), events, open_lockdown_days=9)
+    kinds = rhythm.network_rhythm(
+        days, frame(spark, [], "uk_bank_holidays"), events, open_lockdown_days=9
+    )
     assert kinds.where(F.col("kind") == rhythm.LOCKED_DOWN).count() == 365 + 10

@@ -141,10 +141,14 @@ def test_the_files_of_a_month_cover_separate_stations(spark, tmp_path, configure
     configure(ROWS_PER_FILE_SETTING, 500)
     busiest = [hire(n, route=(50, n % 40)) for n in range(2_000)]
     others = [hire(n, route=(n % 100, n % 7)) for n in range(4_000)]
-    feeds, store = write_feeds(tmp_path, cycle_hire=others + busiest), FactStore(spark, str(tmp_path))
+    feeds, store = write_feeds(tmp_path, cycle_hire=others + busiest), FactStore(
+        spark, str(tmp_path)
+    )
     store.load_full(Models.of(spark, feeds).fact_rentals)
 
-    files = [pq.ParquetFile(file).read().to_pandas() for file in tmp_path.glob("_loads/**/*.parquet")]
+    files = [
+        pq.ParquetFile(file).read().to_pandas() for file in tmp_path.glob("_loads/**/*.parquet")
+    ]
     assert sum(map(len, files)) == store.read().count() == 6_000
     assert max(map(len, files)) <= 1_000
     spans = sorted({(rows.start_station_id.min(), rows.start_station_id.max()) for rows in files})

@@ -46,7 +46,9 @@ def assert_nearly_shortest(plan, imbalanced):
     assert_complete(plan, imbalanced)
     sinks, sources = ([one for one in imbalanced.values() if sign * one[0] > 0] for sign in (-1, 1))
     cost = np.array([[round(100 * great_circle_km(a, b)) for _, b in sources] for _, a in sinks])
-    best = cheapest_flows(cost, *(np.array([abs(net) for net, _ in side]) for side in (sinks, sources)))
+    best = cheapest_flows(
+        cost, *(np.array([abs(net) for net, _ in side]) for side in (sinks, sources))
+    )
     assert sum(bikes * round(100 * km) for *_, bikes, km in plan) <= 1.1 * (best * cost).sum()
 
 
@@ -66,7 +68,10 @@ def test_the_rebalancing_plan_is_within_a_tenth_of_the_shortest(spark, sample_di
 def test_so_is_the_plan_for_thousands_of_stations(spark):
     rng = random.Random(1)
     network = {
-        number: (rng.randint(1, 30) * (-1 if number % 5 < 3 else 1), [51 + rng.random() / 5, rng.random() / 3])
+        number: (
+            rng.randint(1, 30) * (-1 if number % 5 < 3 else 1),
+            [51 + rng.random() / 5, rng.random() / 3],
+        )
         for number in range(2_200)
     }
     assert_nearly_shortest(tuples(rebalancing.rebalancing_plan(dimension(spark, network))), network)
@@ -168,7 +173,9 @@ def test_the_tours_leave_far_fewer_stations_empty_or_full(spark, sample_dir):
     riders = [(shift, "riders", site, inflow) for site, shift, inflow in flows]
     crews = [
         (2 * (day - date(1970, 1, 1)).days + (peak == "evening"), "crew", site, dropped - picked)
-        for day, peak, _, _, site, picked, dropped, *_ in tuples(jobs.van_tour_plan(spark, sample_dir))
+        for day, peak, _, _, site, picked, dropped, *_ in tuples(
+            jobs.van_tour_plan(spark, sample_dir)
+        )
     ]
 
     def shifts_ending_empty_or_full(changes):

@@ -163,7 +163,9 @@ def test_kmeans_fills_as_many_clusters_as_it_can(spark, distinct):
 
 
 def test_kmeans_does_not_return_means_that_still_move(spark):
-    points = spark.createDataFrame([([n / 20], [int(n > 0)]) for n in range(20)], ["vector", "splits"])
+    points = spark.createDataFrame(
+        [([n / 20], [int(n > 0)]) for n in range(20)], ["vector", "splits"]
+    )
     with pytest.raises(RuntimeError, match="not converged"):
         kmeans(points, 2, max_passes=1)
 
