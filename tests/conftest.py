@@ -33,7 +33,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
