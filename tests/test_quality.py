@@ -1,8 +1,10 @@
 """Each kind of check fails on bad rows and passes on good ones."""
 
+from pyspark.sql import functions as F
+
 from spokehouse.models.star import Models
 from spokehouse.quality import checks, rejects, suite
-from spokehouse.sources.table import Table
+from spokehouse.sources.outbox import Outbox
 from tests.compare import tuples
 from tests.feeds import NO_END, at, frame, hire, station, write_feeds
 
@@ -10,7 +12,7 @@ from tests.feeds import NO_END, at, frame, hire, station, write_feeds
 def failures(check, rows):
     count = check.violations(rows).count()
     if check.tally is not None:
-        assert rows.agg(check.tally).first()[0] == count
+        assert rows.agg(check.tally(F.lit(1))).first()[0] == count
     return count
 
 
@@ -49,7 +51,7 @@ def test_traffic_at_a_station_without_docks_fails(spark):
 
 def test_clean_feeds_pass_all_checks(spark, tmp_path):
     feeds = write_feeds(tmp_path, cycle_hire=[hire(1), hire(2)], cycle_stations=[station(1)])
-    verdict = suite.run_checks(Models.of(spark, feeds), Table(spark, f"{tmp_path}/report"))
+    verdict = suite.run_checks(Models.of(spark, feeds), Outbox(spark, str(tmp_path)))
     assert verdict.passed
     assert tuples(verdict.report, "failures") == [(0,)] * 33
 
