@@ -35,9 +35,14 @@ def _are_stars(links: DataFrame) -> bool:
     return _neighbours(links).groupBy("node").agg(is_inner.alias("inner")).where("inner").isEmpty()
 
 
+def _smallest(rows: DataFrame, column: str, by: str) -> DataFrame:
+    # Spark splits a hub's partition of a join only if neither side is fused with an aggregate.
+    return rows.groupBy(by).agg(F.min(column).alias("smallest")).hint("rebalance")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
-    smallest = _neighbours(links).groupBy("node").agg(F.min("other").alias("smallest"))
+    smallest = _smallest(_neighbours(links), "other", by="node")
     return links.join(smallest, F.col("low") == F.col("node")).select(
         "high", F.least("low", "smallest").alias("low")
     )
@@ -46,7 +51,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     links = links.distinct()
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = _smallest(links, "low", by="high")
     hung = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return (
         links.join(smallest, "high")
