@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import linking
 from spokehouse.llm.corpus import identified, or_empty, texts
-from spokehouse.llm.scratch import stored
+from spokehouse.llm.scratch import growing, stored
 
 _DOCUMENT = ["doc_id", "version"]
 _HALVES = ["low", "high"]
 _CONTENT = ["sequence", *_HALVES]
 # Votes are counted in four lanes of a long at once, so a signature takes 32 sums instead of 128.
-_LANE_BITS, _LANE_ONES = 16, 0x0001_0001_0001_0001
+_LANE_BITS, _LANE_ONES, _LOWER_TOPS = 16, 0x0001_0001_0001_0001, 0x0000_8000_8000_8000
 _MAX_VOTES = 2 ** (_LANE_BITS - 1) - 1
 # Most near copies are this close, which is far cheaper to confirm than the full allowance.
 _FEW_EDITS = 16
@@ -58,7 +58,7 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
         identified(docs)
         .select(F.struct("*").alias("doc"))
         .withColumns({"doc_id": F.col("doc.doc_id").cast("long"), "version": F.crc32(text)})
-        .join(stored(cuts), _DOCUMENT, "left")
+        .join(growing(stored(cuts)), _DOCUMENT, "left")
         .withColumn("lines", F.split(text, "\n"))
     )
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
@@ -90,16 +90,16 @@ def repeated_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataF
         partial(_similar, spelt=spelt, percent=fuzziness.percent),
     )
     firsts = (
-        distinct.join(labels, "node", "left")
+        distinct.join(growing(labels), "node", "left")
         .where((F.col("copies") > 1) | (F.col("component") != F.col("node")))
         .select(*_CONTENT, F.coalesce("component", "node").alias("first"))
     )
-    repeats = occurrences.join(stored(firsts), _CONTENT).where(place != F.col("first"))
+    repeats = occurrences.join(growing(stored(firsts)), _CONTENT).where(place != F.col("first"))
     return repeats.select(*_DOCUMENT, "line")
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    words = F.array_remove(F.split(F.lower(line), r"(?U)\P{Alnum}"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
@@ -124,16 +124,15 @@ def _signatures(split: DataFrame) -> DataFrame:
 
 def _majority(hashes: str) -> Column:
     """The aggregate whose bits are set where more than half of the hashes have them set."""
-    sign = -(2**63)
-    lower_tops = (_LANE_ONES << (_LANE_BITS - 1)) + sign
-    quorum = F.shiftright(F.count("*"), 1) + 1
+    # Adding this sets the top bit of each lower lane that has a majority. The highest lane, which
+    # holds the sign, gets it where it has none; so that quarter of the result is inverted.
+    handicap = _LOWER_TOPS - (F.shiftright(F.count("*"), 1) + 1) * _LANE_ONES
     bits = []
     for bit in range(_LANE_BITS):
         votes = F.sum(F.shiftrightunsigned(hashes, bit).bitwiseAND(_LANE_ONES))
-        # A lane keeps its top bit through the subtraction exactly if it has a quorum.
-        margins = (votes + lower_tops - quorum * _LANE_ONES).bitwiseXOR(sign)
-        bits.append(F.shiftrightunsigned(margins.bitwiseAND(lower_tops + sign), _LANE_BITS - 1 - bit))
-    return reduce(Column.bitwiseOR, bits)
+        tops = (votes + handicap).bitwiseAND(_LOWER_TOPS - 2**63)
+        bits.append(F.shiftrightunsigned(tops, _LANE_BITS - 1 - bit))
+    return reduce(Column.bitwiseOR, bits).bitwiseXOR(-1 << 3 * _LANE_BITS)
 
 
 def _shared_blocks(distinct: DataFrame, blocks: int) -> DataFrame:
@@ -147,7 +146,7 @@ def _shared_blocks(distinct: DataFrame, blocks: int) -> DataFrame:
     keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), "copies", "node")
     shared = stored(keyed.groupBy("key").count().where(F.col("count") > 1))
     entry = F.struct((-F.col("copies")).alias("order"), "node", F.lit(True).alias("leads"))
-    return stored(keyed.join(shared, "key", "semi").select("key", entry.alias("entry")))
+    return stored(keyed.join(growing(shared), "key", "semi").select("key", entry.alias("entry")))
 
 
 def _spellings(docs: DataFrame, postings: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def _spellings(docs: DataFrame, postings: DataFrame) -> DataFrame:
     wanted = postings.groupBy(*(F.col(f"entry.node.{name}").alias(name) for name in _DOCUMENT))
     return (
         docs.withColumn("version", F.crc32("text"))
-        .join(wanted.agg(F.collect_set("entry.node").alias("nodes")), _DOCUMENT)
+        .join(growing(wanted.agg(F.collect_set("entry.node").alias("nodes"))), _DOCUMENT)
         .select("nodes", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(F.transform("nodes", spell)))
     )
