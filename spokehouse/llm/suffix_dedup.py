@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import or_false
 from spokehouse.llm import batches
 from spokehouse.llm.corpus import texts
-from spokehouse.llm.scratch import stored
+from spokehouse.llm.scratch import growing, stored
 from spokehouse.operators.frames import stack
 
 _HASHED_BYTES = 8
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         )
     )
 
-    suffixes = parsed.join(distinct, "text", "semi").select(
+    suffixes = parsed.join(growing(distinct), "text", "semi").select(
         "text", F.posexplode(F.arrays_zip("need", "rank")).alias("at", "suffix")
     )
     cores = (
@@ -74,14 +74,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         .groupBy("text")
         .agg(F.sort_array(F.collect_list(F.struct("at", *_CLASS))).alias("cores"))
     )
-    located = contents.join(cores.join(distinct, "text"), ["doc_id", "digest"])
+    located = contents.join(growing(cores.join(distinct, "text")), ["doc_id", "digest"])
     repeats = _repeated_windows(stored(batches.map_batches(located, windows.sides, _SIDES)))
 
     partly = distinct.where(~F.col("is_copied")).join(repeats, "text").drop("text")
     copied = distinct.where("is_copied").select("digest", "is_copied")
     wholly = parsed.select("doc_id", "digest").join(copied, "digest").distinct()
     findings = stored(partly.unionByName(wholly, allowMissingColumns=True))
-    rows = contents.join(findings, ["doc_id", "digest"], "left")
+    rows = contents.join(growing(findings), ["doc_id", "digest"], "left")
     return batches.map_batches(
         rows.withColumn("is_copied", or_false("is_copied")), windows.cut, _CUT
     )
@@ -93,14 +93,14 @@ def _repeated_cores(suffixes: DataFrame) -> DataFrame:
     ranked, finished = _rerank(suffixes, ["rank"]), []
     while True:
         finished.append(ranked.where(need <= reach))
-        growing = ranked.where(need > reach)
-        if growing.isEmpty():
+        open_ended = ranked.where(need > reach)
+        if open_ended.isEmpty():
             return stack(finished)
         # The last step of a suffix is shorter, so that its two halves overlap.
-        growing = growing.withColumn("offset", F.least(need - reach, F.lit(reach)))
-        growing = growing.withColumn("to", F.col("at") + F.col("offset"))
+        open_ended = open_ended.withColumn("offset", F.least(need - reach, F.lit(reach)))
+        open_ended = open_ended.withColumn("to", F.col("at") + F.col("offset"))
         further = ranked.where(need >= reach).select("text", "at", "rank")
-        pairs = growing.join(further.toDF("text", "to", "next"), ["text", "to"])
+        pairs = open_ended.join(further.toDF("text", "to", "next"), ["text", "to"])
         ranked, reach = _rerank(stored(pairs.drop("to")), ["rank", "next", "offset"]), 2 * reach
 
 
@@ -108,7 +108,7 @@ def _rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
     """Number the keys that occur more than once in sorted order, and drop the other suffixes."""
     repeated = suffixes.groupBy(*key).count().where(F.col("count") > 1).orderBy(*key)
     ranks = stored(repeated.select(*key, F.monotonically_increasing_id().alias("new_rank")))
-    reranked = suffixes.join(ranks, key)
+    reranked = suffixes.join(growing(ranks), key)
     return stored(reranked.select("text", "at", "need", F.col("new_rank").alias("rank")))
 
 
@@ -128,7 +128,7 @@ def _repeated_windows(sides: DataFrame) -> DataFrame:
         F.substring("after", 1, F.length("after") - count + shift + 1),
     )
     unique = (
-        variants.join(stored(in_doubt), _CLASS, "semi")
+        variants.join(growing(stored(in_doubt)), _CLASS, "semi")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), count - 1)))
         .groupBy("rank", outside)
         .agg(
