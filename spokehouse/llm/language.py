@@ -144,10 +144,12 @@ def fit(
         .withColumn("draw", F.xxhash64("text"))
         .select("lang", draw, F.substring(content, start + 1, excerpt_bytes).alias("excerpt"))
     )
-    sample = top_per_group(labelled, ["lang"], ["draw"], texts_per_language)
+    # Every place in the sample is filled on its own, so a common language is not one task's work.
+    placed = labelled.withColumn("place", F.pmod(draw, F.lit(texts_per_language)))
+    sample = top_per_group(placed, ["lang", "place"], ["draw"], 1)
     # One row beyond the bound is enough to show that there are too many languages.
     sample = sample.limit(MAX_LANGUAGES * texts_per_language + 1).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
