@@ -105,7 +105,9 @@ class LanguageModel:
         every text if there was nothing to learn from. Repeated rows are answered each.
         """
         rows = texts(docs).withColumn("has_letter", F.col("text").rlike(_LETTER))
-        return batches.map_batches(rows, self._predict, "doc_id long, lang_pred string, score double")
+        return batches.map_batches(
+            rows, self._predict, "doc_id long, lang_pred string, score double"
+        )
 
     def _predict(self, batch: pa.RecordBatch) -> batches.Columns:
         windows, rows = _windows(batch["text"])
@@ -173,14 +175,20 @@ def _windows(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(
-    network: Network, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator
+    network: Network,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    steps: int,
+    random: np.random.Generator,
 ) -> Network:
     """Adam with a falling rate. The windows are sorted by language, and each is drawn as often."""
     bounds = batches.offsets_of(np.bincount(labels))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = random.integers(len(bounds) - 1, size=_WINDOWS_AT_ONCE)
-        gradient = network.gradient(windows[random.integers(bounds[drawn], bounds[drawn + 1])], drawn)
+        gradient = network.gradient(
+            windows[random.integers(bounds[drawn], bounds[drawn + 1])], drawn
+        )
         rate = 0.02 * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)

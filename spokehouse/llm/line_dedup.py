@@ -48,11 +48,12 @@ class Fuzziness:
 def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
     """Every row as a struct ``doc`` with its text cleaned, beside ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds, and those that stay keep their order and spelling. A line without
-    words always stays, so null and empty texts come back as they are. Rows that agree in id and
-    text are one document listed twice, and are cleaned alike. Other columns pass through in ``doc``.
+    Lines end at line feeds, and those that stay keep their order and spelling. A line without words
+    always stays, so null and empty texts come back as they are. Rows that agree in id and text are
+    one document listed twice, and are cleaned alike. Other columns pass through in ``doc``.
     """
-    cuts = repeated_lines(docs, fuzziness).groupBy(*_DOCUMENT).agg(F.collect_list("line").alias("cut"))
+    repeats = repeated_lines(docs, fuzziness)
+    cuts = repeats.groupBy(*_DOCUMENT).agg(F.collect_list("line").alias("cut"))
     text, lines, cut = or_empty("doc.text"), F.col("lines"), F.col("cut")
     rows = (
         identified(docs)
@@ -72,7 +73,7 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
 
 
 def repeated_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
-    """The occurrences to remove: ``doc_id``, the text's checksum ``version`` and 0-based ``line``."""
+    """What to remove: ``doc_id``, the text's checksum ``version`` and 0-based ``line``."""
     split = texts(docs).select(
         "doc_id", F.crc32("text").alias("version"), F.split("text", "\n").alias("lines")
     )
@@ -113,7 +114,9 @@ def _signatures(split: DataFrame) -> DataFrame:
     return (
         split.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line", "content"))
         # As a generator, the split is evaluated once instead of once per use.
-        .select(*_DOCUMENT, "line", F.explode(F.array(_word_hashes(F.col("content")))).alias("words"))
+        .select(
+            *_DOCUMENT, "line", F.explode(F.array(_word_hashes(F.col("content")))).alias("words")
+        )
         .withColumn("sequence", F.xxhash64(words))
         .select(*_DOCUMENT, "line", "sequence", F.explode(voters).alias("low"))
         .withColumn("high", F.xxhash64("low"))
@@ -139,7 +142,9 @@ def _shared_blocks(distinct: DataFrame, blocks: int) -> DataFrame:
     """A posting for each block that another line has too. The most copied line is the centre."""
     width = 128 // blocks
     keys = [
-        F.xxhash64(F.lit(f"{half}{skip}"), F.shiftrightunsigned(F.shiftleft(half, skip), 64 - width))
+        F.xxhash64(
+            F.lit(f"{half}{skip}"), F.shiftrightunsigned(F.shiftleft(half, skip), 64 - width)
+        )
         for half in _HALVES
         for skip in range(0, 64, width)
     ]
@@ -156,7 +161,9 @@ def _spellings(docs: DataFrame, postings: DataFrame) -> DataFrame:
         return F.lpad(F.hex(F.pmod(word, F.lit(0x100000)) + 0x10000), 8, "0")
 
     def spell(node: Column) -> Column:
-        digits = F.array_join(F.transform(_word_hashes(F.col("lines")[node["line"]]), character), "")
+        digits = F.array_join(
+            F.transform(_word_hashes(F.col("lines")[node["line"]]), character), ""
+        )
         return F.struct(node.alias("node"), F.decode(F.unhex(digits), "UTF-32").alias("spelling"))
 
     wanted = postings.groupBy(*(F.col(f"entry.node.{name}").alias(name) for name in _DOCUMENT))
@@ -177,4 +184,5 @@ def _similar(pairs: DataFrame, spelt: DataFrame, percent: int) -> DataFrame:
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), edits) >= 0
 
-    return pairs.where(within(F.least(allowed, F.lit(_FEW_EDITS))) | within(allowed)).select("a", "b")
+    is_similar = within(F.least(allowed, F.lit(_FEW_EDITS))) | within(allowed)
+    return pairs.where(is_similar).select("a", "b")
