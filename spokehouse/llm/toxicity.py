@@ -188,14 +188,19 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> t
     weights = (sizes / sizes.sum() / sampled)[labels]
     targets = np.array([1 / (sampled[0] + 2), (sampled[1] + 1) / (sampled[1] + 2)])[labels]
     inputs = np.stack([evidence, np.ones(len(labels))])
-    # Stepping by a bound on the curvature is slower than Newton's method, but cannot overshoot.
-    step, line = np.linalg.pinv((inputs * weights) @ inputs.T / 4), np.zeros(2)
-    while True:
+
+    def loss(line: np.ndarray) -> float:
+        return weights @ (np.logaddexp(0, line @ inputs) - targets * (line @ inputs))
+
+    line, gain = np.zeros(2), math.inf
+    while gain > 1e-12:
         predicted = (1 + np.tanh(line @ inputs / 2)) / 2
-        gradient = inputs @ (weights * (targets - predicted))
-        line += step @ gradient
-        if gradient @ step @ gradient < 1e-10:
-            return float(line[0]), float(line[1])
+        curvature = (inputs * weights * predicted * (1 - predicted)) @ inputs.T
+        step = np.linalg.pinv(curvature) @ inputs @ (weights * (targets - predicted))
+        while (gain := loss(line) - loss(line + step)) < 0:
+            step /= 2
+        line += step
+    return float(line[0]), float(line[1])
 
 
 def _sketch(batch: pa.RecordBatch) -> batches.Columns:
