@@ -21,7 +21,7 @@ from spokehouse.sources.feeds import FeedStream
 from spokehouse.sources.table import Marks, Table
 
 # Ranges of ids take turns over this many partitions, so that scattered ids cannot make more.
-_LEDGER_PARTITIONS = 1_024
+_LEDGER_PARTITIONS = 4_096
 # A partition of a ledger is compacted when it has more folders than this.
 _LEDGER_FOLDERS = 8
 
@@ -127,21 +127,23 @@ def add_to_totals(
 
 
 class Ledger:
-    """What each batch said about its rental ids, partitioned by ranges of ``ids_per_range`` ids.
+    """What each batch said about its rental ids, partitioned by ranges of ids.
 
     A batch opens only the ranges that its own ids fall in, and each range is kept to a few folders.
-    So its cost follows its own rows, late ones included, and not the length of the history.
+    So its cost follows its own rows, late ones included, and not the length of the history. A range
+    is as wide as the middle half of the first batch's ids, and at least ``least_width``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = 1 << 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, least_width: int = 1 << 16) -> None:
         self.table = Table(spark, path, partition_by="id_range", cluster_by=["rental_id"])
-        self._range = F.pmod(F.floor(F.col("rental_id") / ids_per_range), _LEDGER_PARTITIONS)
+        self._least_width = least_width
 
     def record(self, entries: DataFrame, batch: Batch) -> DataFrame:
         """Store a batch's entries, unless an earlier attempt has, and return them as stored."""
         if batch.is_new_to(self.table):
-            filed = entries.withColumns({"batch": F.lit(batch.number), "id_range": self._range})
-            self.table.append(filed, batch.marks)
+            width = self.table.marks().get("width") or self._width_for(batch.rows)
+            filed = entries.withColumns({"batch": F.lit(batch.number), "id_range": _range(width)})
+            self.table.append(filed, batch.marks | {"width": width})
             self.table.compact(_LEDGER_FOLDERS)
         return self._around(batch.rows).where(F.col("batch") == batch.number).drop("batch")
 
@@ -154,5 +156,14 @@ class Ledger:
         return earlier.join(ids, "rental_id", "semi")
 
     def _around(self, rows: DataFrame) -> DataFrame:
-        touched = [number for (number,) in rows.select(self._range).distinct().collect()]
-        return self.table.read(touched).drop("id_range")
+        touched = rows.select(_range(self.table.marks()["width"])).distinct().collect()
+        return self.table.read([number for (number,) in touched]).drop("id_range")
+
+    def _width_for(self, rows: DataFrame) -> int:
+        """0 without rows, which leaves the choice to a later batch."""
+        quartiles = rows.approxQuantile("rental_id", [0.25, 0.75], 0.01)
+        return max(int(quartiles[1] - quartiles[0]), self._least_width) if quartiles else 0
+
+
+def _range(width: int) -> Column:
+    return F.pmod(F.floor(F.col("rental_id") / float(width or 1)), _LEDGER_PARTITIONS)

@@ -149,7 +149,7 @@ def test_a_bad_file_stops_a_running_job_before_it_is_stored(spark, tmp_path, spo
 
 
 def test_the_files_that_a_ledger_opens_follow_the_batch_and_not_the_history(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), ids_per_range=100)
+    ledger = Ledger(spark, str(tmp_path), least_width=100)
     for number in range(12):
         # Each batch fills a new range, and brings one more late row for the very first.
         ids = spark.range(100 * number, 100 * number + 100).union(spark.range(7, 8))
