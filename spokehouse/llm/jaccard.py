@@ -124,15 +124,18 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("matches", F.array_min(F.transform(options, cost))["m"])
     )
     prefix = F.posexplode(F.slice(rarest["key"], 1, slack + matches)).alias("at", "key")
-    remaining = size - F.col("private") - F.col("at")
+    shared = size - F.col("private")
+    remaining = shared - F.col("at")
+    # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
+    as_smaller = _overlap(size, size, similarity)
     entry = F.struct(
         (-remaining / size).alias("order"),
         "node",
         size,
         matches,
+        shared.alias("shared"),
         remaining.alias("remaining"),
-        # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
-        (remaining + matches > _overlap(size, size, similarity)).alias("leads"),
+        (F.least(remaining + matches - 1, shared) >= as_smaller).alias("leads"),
     )
     postings = chosen.select("node", size, "private", matches, prefix)
     return stored(postings.select("key", entry.alias("entry")))
@@ -167,11 +170,11 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _candidates(matches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of fitting sizes that match often enough within the prefixes that they need."""
+    """The pairs that have enough to share, and match often enough within their prefixes."""
     wanted = F.least("a.matches", "b.matches")
     overlap = _overlap(F.col("a.size"), F.col("b.size"), similarity)
     return (
-        matches.where(F.least("a.size", "b.size") >= overlap)
+        matches.where(F.least("a.shared", "b.shared") >= overlap)
         .where(F.least("a.remaining", "b.remaining") + wanted > overlap)
         .groupBy(*linking.node_pair(), wanted.alias("wanted"))
         .count()

@@ -16,14 +16,16 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions import or_false
 from spokehouse.llm.scratch import stored
 from spokehouse.operators.components import with_component
 from spokehouse.operators.frames import stack
 
 Step = Callable[[DataFrame], DataFrame]
 
-# While more pairs than this remain per posting, centres are tried first.
-_PAIRS_PER_POSTING = 8
+# Centres are tried while more pairs than this remain per posting. Each attempt multiplies the bar,
+# so that keys which are crowded with unrelated items are soon left to the exact search.
+_PAIRS_PER_POSTING, _RISE = 8, 32
 
 
 def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
@@ -34,25 +36,24 @@ def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
             nodes ``a < b`` that are worth comparing.
         confirm: From such pairs to those that are linked.
     """
-    labelled = postings.withColumn("component", F.col("entry.node"))
-    labels, tried, has_merged = None, [], True
+    node_type = postings.schema["entry"].dataType["node"].dataType
+    labelled = postings.withColumn("component", F.lit(None).cast(node_type))
+    labels, tried = None, []
     for attempt in count():
         sizes = F.count("*").alias("size"), F.count_if("entry.leads").alias("leading")
         sides = stored(labelled.groupBy("key", "component").agg(*sizes))
-        is_last = not (has_merged and _is_crowded(sides))
-        matches = _across(labelled, sides) if is_last else _with_centres(labelled, attempt)
-        pairs = propose(matches)
-        tried.append(stored(pairs.join(stack(tried), ["a", "b"], "anti") if tried else pairs))
+        is_last = not _is_crowded(sides, _PAIRS_PER_POSTING * _RISE**attempt)
+        pairs = propose(_across(labelled, sides) if is_last else _with_centres(labelled, attempt))
+        if tried:
+            pairs = pairs.join(stack(tried), ["a", "b"], "anti")
+        tried.append(pairs if is_last else stored(pairs))
         links = stored(confirm(tried[-1]))
-        # The first centres may all be strangers, so random ones get a turn in any case.
-        has_merged = not links.isEmpty() or labels is None
-        if has_merged:
+        if labels is None or not links.isEmpty():
             labels = _labels(links if labels is None else links.union(labels))
         if is_last:
             return labels
-        own = F.coalesce("component", "entry.node").alias("component")
         labelled = postings.join(labels, F.col("entry.node") == F.col("node"), "left")
-        labelled = stored(labelled.select("key", "entry", own))
+        labelled = stored(labelled.drop("node"))
 
 
 def all_matches(postings: DataFrame) -> DataFrame:
@@ -70,30 +71,35 @@ def _once() -> Column:
     return ~F.col("b.leads") | (F.col("a.node") < F.col("b.node"))
 
 
+def _apart() -> Column:
+    """Whether two items are not known to be connected. One without links has no component."""
+    return ~or_false(F.col("own") == F.col("component"))
+
+
 def _with_centres(labelled: DataFrame, attempt: int) -> DataFrame:
     order = F.xxhash64("entry.node", F.lit(attempt)) if attempt else F.col("entry")
     centre = F.min_by(F.struct(F.col("entry").alias("a"), F.col("component").alias("own")), order)
     centres = stored(labelled.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*"))
     matches = labelled.withColumnRenamed("entry", "b").join(centres, "key")
-    return matches.where(F.col("own") != F.col("component"))
+    return matches.where(_apart() & (F.col("a.node") != F.col("b.node")))
 
 
-def _is_crowded(sides: DataFrame) -> bool:
+def _is_crowded(sides: DataFrame, pairs_per_posting: int) -> bool:
     size, leading = F.col("size").cast("double"), F.col("leading")
-    pairs = F.sum(leading) * F.sum(size) - F.sum(leading * size)
-    excess = sides.groupBy("key").agg((pairs - _PAIRS_PER_POSTING * F.sum(size)).alias("excess"))
+    connected = F.when(F.isnull("component"), 1).otherwise(size)
+    pairs = F.sum(leading) * F.sum(size) - F.sum(leading * connected)
+    excess = sides.groupBy("key").agg((pairs - pairs_per_posting * F.sum(size)).alias("excess"))
     return (excess.agg(F.sum("excess")).first()[0] or 0) > 0
 
 
 def _across(labelled: DataFrame, sides: DataFrame) -> DataFrame:
-    """Each leading entry with the entries of its key's other components, and only those."""
+    """Each leading entry with the entries of its key that are not in its component."""
     leading = labelled.where("entry.leads").withColumnsRenamed({"entry": "a", "component": "own"})
-    return (
-        leading.join(sides, "key")
-        .where(F.col("own") != F.col("component"))
-        .join(labelled.withColumnRenamed("entry", "b"), ["key", "component"])
-        .where(_once())
-    )
+    # As a struct, the side of all items without a component matches itself too.
+    side = F.struct("component").alias("side")
+    visits = leading.join(sides, "key").where(_apart()).select("key", side, "a")
+    hosts = labelled.select("key", side, F.col("entry").alias("b"))
+    return visits.join(hosts, ["key", "side"]).where(_once())
 
 
 def _labels(links: DataFrame) -> DataFrame:
