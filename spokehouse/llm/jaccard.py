@@ -185,7 +185,7 @@ def _candidates(matches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verified(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
     for end in ("a", "b"):
-        pairs = pairs.join(shingled.toDF(end, f"{end}_size", f"{end}_shingles"), end)
+        pairs = pairs.join(growing(shingled.toDF(end, f"{end}_size", f"{end}_shingles")), end)
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     sizes = F.col("a_size"), F.col("b_size")
     jaccard = (shared / (sizes[0] + sizes[1] - shared)).alias("jaccard")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import or_false
-from spokehouse.llm.scratch import stored
+from spokehouse.llm.scratch import growing, stored
 from spokehouse.operators.components import with_component
 from spokehouse.operators.frames import stack
 
@@ -52,7 +52,7 @@ def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
             labels = _labels(links if labels is None else links.union(labels))
         if is_last:
             return labels
-        labelled = postings.join(labels, F.col("entry.node") == F.col("node"), "left")
+        labelled = postings.join(growing(labels), F.col("entry.node") == F.col("node"), "left")
         labelled = stored(labelled.drop("node"))
 
 
@@ -80,7 +80,7 @@ def _with_centres(labelled: DataFrame, attempt: int) -> DataFrame:
     order = F.xxhash64("entry.node", F.lit(attempt)) if attempt else F.col("entry")
     centre = F.min_by(F.struct(F.col("entry").alias("a"), F.col("component").alias("own")), order)
     centres = stored(labelled.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*"))
-    matches = labelled.withColumnRenamed("entry", "b").join(centres, "key")
+    matches = labelled.withColumnRenamed("entry", "b").join(growing(centres), "key")
     return matches.where(_apart() & (F.col("a.node") != F.col("b.node")))
 
 
@@ -97,9 +97,9 @@ def _across(labelled: DataFrame, sides: DataFrame) -> DataFrame:
     leading = labelled.where("entry.leads").withColumnsRenamed({"entry": "a", "component": "own"})
     # As a struct, the side of all items without a component matches itself too.
     side = F.struct("component").alias("side")
-    visits = leading.join(sides, "key").where(_apart()).select("key", side, "a")
+    visits = leading.join(growing(sides), "key").where(_apart()).select("key", side, "a")
     hosts = labelled.select("key", side, F.col("entry").alias("b"))
-    return visits.join(hosts, ["key", "side"]).where(_once())
+    return visits.join(growing(hosts), ["key", "side"]).where(_once())
 
 
 def _labels(links: DataFrame) -> DataFrame:
