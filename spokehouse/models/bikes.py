@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import exact, first_match, or_false, trips, utc
+from spokehouse.functions import exact, first_match, or_false, utc
 from spokehouse.models.rentals import EXCLUDING_FLAGS, cleared_of
 from spokehouse.runtime import checkpoint
 from spokehouse.settings import DEFAULTS, Settings
