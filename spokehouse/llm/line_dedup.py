@@ -60,7 +60,7 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
         .select(F.struct("*").alias("doc"))
         .withColumns({"doc_id": F.col("doc.doc_id").cast("long"), "version": F.crc32(text)})
         .join(growing(stored(cuts)), _DOCUMENT, "left")
-        .withColumn("lines", F.split(text, "\n"))
+        .withColumn("lines", _once(F.split(text, "\n")))
     )
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     rest = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
@@ -99,6 +99,11 @@ def repeated_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataF
     return repeats.select(*_DOCUMENT, "line")
 
 
+def _once(costly: Column) -> Column:
+    """The same value as a generator, which the optimiser cannot copy into each of its uses."""
+    return F.explode(F.array(costly))
+
+
 def _word_hashes(line: Column) -> Column:
     words = F.array_remove(F.split(F.lower(line), r"(?U)\P{Alnum}"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -113,10 +118,7 @@ def _signatures(split: DataFrame) -> DataFrame:
     )
     return (
         split.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line", "content"))
-        # As a generator, the split is evaluated once instead of once per use.
-        .select(
-            *_DOCUMENT, "line", F.explode(F.array(_word_hashes(F.col("content")))).alias("words")
-        )
+        .select(*_DOCUMENT, "line", _once(_word_hashes(F.col("content"))).alias("words"))
         .withColumn("sequence", F.xxhash64(words))
         .select(*_DOCUMENT, "line", "sequence", F.explode(voters).alias("low"))
         .withColumn("high", F.xxhash64("low"))
@@ -170,7 +172,7 @@ def _spellings(docs: DataFrame, postings: DataFrame) -> DataFrame:
     return (
         docs.withColumn("version", F.crc32("text"))
         .join(growing(wanted.agg(F.collect_set("entry.node").alias("nodes"))), _DOCUMENT)
-        .select("nodes", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select("nodes", _once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("nodes", spell)))
     )
 
