@@ -42,7 +42,7 @@ class Features:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """A model, with a column of weights per hashed feature.
+    """A model, with a row of weights per hashed feature.
 
     Attributes:
         bias: The logits without context: of the places in each class, and last of the classes.
@@ -56,9 +56,9 @@ class MaxEnt:
     def unigram(cls, masses: np.ndarray, features: Features) -> "MaxEnt":
         """The model that gives each symbol its share of the masses, whatever came before."""
         by_class = np.maximum(masses, 1e-30).reshape(OUTCOMES, OUTCOMES)
-        bias = np.vstack([by_class, by_class.sum(axis=1)]).T
-        weights = np.zeros((OUTCOMES, 2 * len(features.templates) << features.bits), np.float32)
-        return cls(features, np.log(bias / bias.sum(axis=0)).astype(np.float32, "C"), weights)
+        bias = np.vstack([by_class, by_class.sum(axis=1)])
+        weights = np.zeros((2 * len(features.templates), 1 << features.bits, OUTCOMES), np.float32)
+        return cls(features, np.log(bias / bias.sum(axis=1)[:, None]).astype(np.float32), weights)
 
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of every symbol, given those before it in its sequence."""
@@ -68,16 +68,18 @@ class MaxEnt:
         return logs
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> None:
-        """Add each weight's observed count to ``counts[0]`` and the expected to ``counts[1]``."""
-        for _, columns, outcomes, probabilities in self._steps(symbols, offsets):
+        """Add what is observed to ``counts[0, outcome, table, row]``, and the expected to 1."""
+        size = 1 << self.features.bits
+        for _, active, outcomes, probabilities in self._steps(symbols, offsets):
             expected = probabilities.astype(np.float64)
-            for column in columns:
-                np.add.at(counts[0].ravel(), outcomes * counts.shape[2] + column, 1.0)
-                for totals, values in zip(counts[1], expected):
-                    np.add.at(totals, column, values)
+            for table, rows in active.items():
+                cells = (outcomes * len(self.weights) + table) * size + rows
+                np.add.at(counts[0].ravel(), cells, 1.0)
+                for totals, values in zip(counts[1, :, table], expected):
+                    totals += np.bincount(rows, values, size)
 
     def _steps(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For both steps of each slice: its active columns, true outcomes and softmax."""
+        """For both steps of each slice: its active rows per table, true outcomes and softmax."""
         templates, bits = self.features.templates, self.features.bits
         narrow = symbols.astype(np.uint16)
         back = {d: batches.earlier(narrow, offsets, d, _START) for one in templates for d in one}
@@ -90,14 +92,17 @@ class MaxEnt:
             ]
             steps = (np.full_like(classes, OUTCOMES), classes), (classes, places)
             for step, (given, outcomes) in enumerate(steps):
-                logits, columns = self.bias.take(given, axis=1), []
-                for region, context in enumerate(contexts, step * len(templates)):
+                logits, active = self.bias.take(given, axis=0), {}
+                for table, context in enumerate(contexts, step * len(templates)):
                     keys = context * (OUTCOMES + 1) + given.view(np.uint64)
-                    hashed = (keys * batches.ODD_MULTIPLIER >> (64 - bits)).view(np.int64)
-                    columns.append(hashed + (region << bits))
-                    logits += self.weights.take(columns[-1], axis=1)
-                odds = np.exp(logits - logits.max(axis=0))
-                yield some, columns, outcomes, odds / odds.sum(axis=0)
+                    active[table] = (keys * batches.ODD_MULTIPLIER >> (64 - bits)).view(np.int64)
+                    logits += self.weights[table].take(active[table], axis=0)
+                # Weights are gathered fastest by rows, and normalised fastest by columns.
+                odds = np.ascontiguousarray(logits.T)
+                odds -= odds.max(axis=0)
+                np.exp(odds, out=odds)
+                odds /= odds.sum(axis=0)
+                yield some, active, outcomes, odds
 
 
 def train(model: MaxEnt, sequences: DataFrame, updates: int) -> MaxEnt:
@@ -120,24 +125,24 @@ def train(model: MaxEnt, sequences: DataFrame, updates: int) -> MaxEnt:
 
 
 def _counts(model: MaxEnt, sequences: DataFrame) -> np.ndarray:
-    shared, shape = batches.share(sequences.sparkSession, model), (2, *model.weights.shape)
+    """The observed and the expected count of each weight."""
+    shared = batches.share(sequences.sparkSession, model)
+    shape = (2, OUTCOMES, *model.weights.shape[:2])
     names = [f"count_{number}" for number in range(2 * OUTCOMES)]
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for part in parts:
-            rows = part["symbols"].to_pylist()
-            offsets = batches.offsets_of(list(map(len, rows)))
-            shared.value.add_counts(counts, np.frombuffer(b"".join(rows), np.uint8), offsets)
-        active = np.flatnonzero(counts[0].any(axis=0))
-        yield pa.record_batch(
-            [active, *counts.reshape(len(names), -1)[:, active]], ["column", *names]
-        )
-
-    schema = ", ".join(["column long", *(f"{name} double" for name in names)])
-    totals = sequences.select("symbols").mapInArrow(count, schema).groupBy("column").sum(*names)
-    active, *sums = (column.to_numpy() for column in stored(totals).toArrow().columns)
+            texts = part["symbols"].to_pylist()
+            offsets = batches.offsets_of(list(map(len, texts)))
+            shared.value.add_counts(counts, np.frombuffer(b"".join(texts), np.uint8), offsets)
+        rows = np.flatnonzero(counts[0].any(axis=0))
+        yield pa.record_batch([rows, *counts.reshape(len(names), -1)[:, rows]], ["row", *names])
+
+    schema = ", ".join(["row long", *(f"{name} double" for name in names)])
+    totals = sequences.select("symbols").mapInArrow(count, schema).groupBy("row").sum(*names)
+    rows, *sums = (column.to_numpy() for column in stored(totals).toArrow().columns)
     shared.destroy()
     counts = np.zeros(shape)
-    counts.reshape(len(names), -1)[:, active] = sums
-    return counts
+    counts.reshape(len(names), -1)[:, rows] = sums
+    return np.ascontiguousarray(np.moveaxis(counts, 1, -1))
