@@ -58,9 +58,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Repeated rows are answered each, and rows that share an id but not a text each by their own.
     """
     profiles, sets, shingled = _distinct_sets(docs, similarity)
+    postings = prefixes(shingled, similarity)
     labels = linking.components(
-        prefixes(shingled, similarity),
-        partial(_candidates, similarity=similarity),
+        postings,
+        lambda matches: _candidates(matches, postings, similarity),
         lambda pairs: _verified(pairs, shingled, similarity).select("a", "b"),
     )
     members = sets.join(labels, "node")
@@ -78,8 +79,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A set goes by the least id that has it. Unlike the groups, this result can be quadratic.
     """
     _, sets, shingled = _distinct_sets(docs, similarity)
-    matches = linking.all_matches(prefixes(shingled, similarity))
-    links = _verified(_candidates(matches, similarity), shingled, similarity)
+    postings = prefixes(shingled, similarity)
+    candidates = _candidates(linking.all_matches(postings), postings, similarity)
+    links = _verified(candidates, shingled, similarity)
     for end in ("a", "b"):
         links = links.join(sets.select("node", "doc_id").toDF(end, f"{end}_id"), end)
     ids = ("a_id", "b_id")
@@ -124,8 +126,7 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("matches", F.array_min(F.transform(options, cost))["m"])
     )
     prefix = F.posexplode(F.slice(rarest["key"], 1, slack + matches)).alias("at", "key")
-    shared = size - F.col("private")
-    remaining = shared - F.col("at")
+    remaining = size - F.col("private") - F.col("at")
     # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
     as_smaller = _overlap(size, size, similarity)
     entry = F.struct(
@@ -133,9 +134,8 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
         "node",
         size,
         matches,
-        shared.alias("shared"),
         remaining.alias("remaining"),
-        (F.least(remaining + matches - 1, shared) >= as_smaller).alias("leads"),
+        (remaining >= as_smaller).alias("leads"),
     )
     postings = chosen.select("node", size, "private", matches, prefix)
     return stored(postings.select("key", entry.alias("entry")))
@@ -169,18 +169,21 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return profiles.select("doc_id", "n_shingles", "digest"), sets, stored(shingled)
 
 
-def _candidates(matches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that have enough to share, and match often enough within their prefixes."""
-    wanted = F.least("a.matches", "b.matches")
+def _candidates(matches: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that match early enough to reach their overlap, and often enough in their prefixes.
+
+    The added part of a prefix thus only weeds out pairs, and never brings in new ones.
+    """
     overlap = _overlap(F.col("a.size"), F.col("b.size"), similarity)
-    return (
-        matches.where(F.least("a.shared", "b.shared") >= overlap)
-        .where(F.least("a.remaining", "b.remaining") + wanted > overlap)
-        .groupBy(*linking.node_pair(), wanted.alias("wanted"))
-        .count()
-        .where(F.col("count") >= F.col("wanted"))
-        .select("a", "b")
-    )
+    early = matches.where(F.least("a.remaining", "b.remaining") >= overlap)
+    pairs = early.select(linking.node_pair()).distinct()
+    # Rebalanced, the aggregate is not fused with the join, and Spark can split a centre's pairs.
+    whole = postings.groupBy("entry.node", "entry.matches").agg(F.collect_list("key"))
+    whole = growing(whole.hint("rebalance"))
+    for end in ("a", "b"):
+        pairs = pairs.join(whole.toDF(end, f"{end}_matches", f"{end}_prefix"), end)
+    found = F.size(F.array_intersect("a_prefix", "b_prefix"))
+    return pairs.where(found >= F.least("a_matches", "b_matches")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:

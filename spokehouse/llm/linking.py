@@ -1,7 +1,7 @@
 """Groups of similar items, without comparing all pairs of a group.
 
-Items that might be similar share a key. While keys are crowded, each item is compared with just one
-centre per key, which connects a group of near copies however large it is. Items that are connected
+Items that might be similar share a key. Each item is first compared with just one centre per key,
+which already connects a group of near copies, however large it is. Items that are connected
 need no comparison, so what remains are the pairs that share a key but not yet a component. All of
 those are examined, and the components are the same as if every pair had been.
 
@@ -23,9 +23,9 @@ from spokehouse.operators.frames import stack
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Centres are tried while more pairs than this remain per posting. Each attempt multiplies the bar,
-# so that keys which are crowded with unrelated items are soon left to the exact search.
-_PAIRS_PER_POSTING, _RISE = 8, 32
+# Further centres are tried while more pairs than this remain per posting. Each attempt multiplies
+# the bar, so that keys which are crowded with unrelated items are soon left to the exact search.
+_PAIRS_PER_POSTING, _RISE = 256, 8
 
 
 def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
@@ -41,8 +41,9 @@ def components(postings: DataFrame, propose: Step, confirm: Step) -> DataFrame:
     labels, tried = None, []
     for attempt in count():
         sizes = F.count("*").alias("size"), F.count_if("entry.leads").alias("leading")
-        sides = stored(labelled.groupBy("key", "component").agg(*sizes))
-        is_last = not _is_crowded(sides, _PAIRS_PER_POSTING * _RISE**attempt)
+        sides = stored(labelled.groupBy("key", "component").agg(*sizes)) if attempt else None
+        bar = _PAIRS_PER_POSTING * _RISE ** (attempt - 1)
+        is_last = attempt > 0 and not _is_crowded(sides, bar)
         pairs = propose(_across(labelled, sides) if is_last else _with_centres(labelled, attempt))
         if tried:
             pairs = pairs.join(stack(tried), ["a", "b"], "anti")
