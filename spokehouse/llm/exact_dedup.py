@@ -11,17 +11,21 @@ The texts are shuffled once, and no task holds more of a group of copies than fi
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions import or_zero
 from spokehouse.llm.corpus import ascii_lower, texts
-from spokehouse.llm.scratch import stored
+from spokehouse.llm.scratch import growing, stored
+from spokehouse.operators.lookup import broadcast_if_small
 
 # A directory has at most 2 ** MAX_DEPTH short rows, which is what makes it safe to broadcast.
 MAX_DEPTH = 20
 # A page holds this many times as many rows as a bucket holds keys.
 _PAGE_FACTOR = 2
 
+Transform = Callable[[Column], Column]
+
 
 class HashIndex(NamedTuple):
     """An index as stored.
@@ -31,28 +35,29 @@ class HashIndex(NamedTuple):
         directory: Each ``slot`` with its ``bucket`` and that bucket's ``depth`` and ``pages``.
         entries: Per ``bucket``, ``page`` and ``key``, the ``chain`` of distinct contents that have
             this key, each with its ``doc_ids``.
+        normalise: From a text to the content that is compared.
+        key_of: From a content to its hash.
     """
 
     depth: int
     directory: DataFrame
     entries: DataFrame
+    normalise: Transform
+    key_of: Transform
 
 
 def build_index(
     docs: DataFrame,
     path: str | None = None,
-    normalise: Callable[[Column], Column] = ascii_lower,
+    normalise: Transform = ascii_lower,
     bucket_keys: int = 512,
-    key_of: Callable[[Column], Column] = F.xxhash64,
+    key_of: Transform = F.xxhash64,
 ) -> HashIndex:
     """Index the normalised texts, below a new ``path`` or else in the shared folder.
 
     ``bucket_keys`` is raised for a corpus that would outgrow the largest directory.
     """
-    contents = texts(docs).select(
-        "doc_id", normalise(F.col("text")).cast("binary").alias("content")
-    )
-    keyed = contents.withColumn("key", key_of(F.col("content")).cast("long"))
+    keyed = _keyed(docs, normalise, key_of)
     loads = stored(keyed.groupBy("key").agg(F.count("*").alias("rows")))
     depth, directory = _grow_directory(loads, bucket_keys)
     if path:
@@ -68,7 +73,33 @@ def build_index(
         .groupBy(*place)
         .agg(F.collect_list(F.struct("content", "doc_ids")).alias("chain"))
     )
-    return HashIndex(depth, directory, stored(entries, path and f"{path}/entries"))
+    entries = stored(entries, path and f"{path}/entries")
+    return HashIndex(depth, directory, entries, normalise, key_of)
+
+
+def open_index(
+    spark: SparkSession,
+    path: str,
+    normalise: Transform = ascii_lower,
+    key_of: Transform = F.xxhash64,
+) -> HashIndex:
+    """The index that was built below ``path``, with the same ``normalise`` and ``key_of``."""
+    directory, entries = (spark.read.parquet(f"{path}/{part}") for part in ("directory", "entries"))
+    return HashIndex(directory.count().bit_length() - 1, directory, entries, normalise, key_of)
+
+
+def look_up(index: HashIndex, docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` with the ``keep_id`` and ``group_size`` of its equals in the index.
+
+    This screens a new delivery against a corpus, of which only the texts with a wanted key are
+    compared. A text that the index lacks has no ``keep_id`` and size 0. Null texts count as empty,
+    repeated rows are answered each, and the rows of ``docs`` are not compared with each other.
+    """
+    probes = _keyed(docs, index.normalise, index.key_of)
+    wanted = broadcast_if_small(probes.select("key").distinct())
+    links = index.entries.join(wanted, "key", "semi").select("key", F.inline("chain"))
+    found = probes.join(growing(_totals(links)), ["key", "content"], "left")
+    return found.select("doc_id", "keep_id", or_zero("group_size").alias("group_size"))
 
 
 def duplicate_groups(index: HashIndex) -> DataFrame:
@@ -82,11 +113,7 @@ def duplicate_groups(index: HashIndex) -> DataFrame:
         {"keep_id": F.array_max("doc_ids"), "group_size": F.size("doc_ids").cast("long")}
     )
     parts = links.where(F.col("pages") > 1)
-    totals = parts.groupBy("key", "content").agg(
-        F.max(F.array_max("doc_ids")).alias("keep_id"), F.sum(F.size("doc_ids")).alias("group_size")
-    )
-    # Joined as a table rather than an aggregate, so that Spark can split a crowded key.
-    groups = whole.unionByName(parts.join(stored(totals), ["key", "content"]))
+    groups = whole.unionByName(parts.join(_totals(parts), ["key", "content"]))
     return (
         groups.withColumn("text_sha256", F.sha2("content", 256))
         .withColumn("doc_id", F.explode("doc_ids"))
@@ -95,6 +122,22 @@ def duplicate_groups(index: HashIndex) -> DataFrame:
     )
 
 
+def _keyed(docs: DataFrame, normalise: Transform, key_of: Transform) -> DataFrame:
+    contents = texts(docs).select(
+        "doc_id", normalise(F.col("text")).cast("binary").alias("content")
+    )
+    return contents.withColumn("key", key_of(F.col("content")).cast("long"))
+
+
+def _totals(links: DataFrame) -> DataFrame:
+    """Each content's ``keep_id`` and ``group_size`` over all of its pages."""
+    totals = links.groupBy("key", "content").agg(
+        F.max(F.array_max("doc_ids")).alias("keep_id"), F.sum(F.size("doc_ids")).alias("group_size")
+    )
+    # Joined as a table rather than an aggregate, so that Spark can split a crowded key.
+    return stored(totals)
+
+
 def _slot(depth: int) -> Column:
     return F.col("key").bitwiseAND((1 << depth) - 1)
 

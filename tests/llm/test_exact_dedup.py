@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from spokehouse.llm.exact_dedup import build_index, duplicate_groups
+from spokehouse.llm.exact_dedup import build_index, duplicate_groups, look_up, open_index
 from tests.compare import tuples
 from tests.llm.samples import ODD_ROWS, corpus, with_ids
 
@@ -46,7 +46,28 @@ def test_texts_whose_keys_collide_are_chained_and_told_apart(spark):
     index = build_index(corpus(spark, ROWS), bucket_keys=4, key_of=F.length)
     assert tuples(duplicate_groups(index)) == expected_groups()
     assert index.entries.agg(F.max(F.size("chain"))).first()[0] > 1
+    same_keys = corpus(spark, [(1, "text 7"), (2, "text x")])
+    assert tuples(look_up(index, same_keys)) == [(1, 7, 1), (2, None, 0)]
 
 
-def test_an_empty_corpus_has_an_empty_index(spark):
-    assert duplicate_groups(build_index(corpus(spark, []))).isEmpty()
+def test_a_reopened_index_screens_a_new_delivery(spark, tmp_path):
+    built = build_index(corpus(spark, ROWS), f"{tmp_path}/index", bucket_keys=64)
+    index = open_index(spark, f"{tmp_path}/index")
+    assert index.depth == built.depth
+    assert tuples(duplicate_groups(index)) == expected_groups()
+
+    delivery = [(1, "THE HOT TEXT"), *[(2, "new")] * 2, (3, None), (4, ODD_ROWS[-1][1]), (None, "")]
+    assert tuples(look_up(index, corpus(spark, delivery))) == [
+        (1, 1_399, 400),
+        (2, None, 0),
+        (2, None, 0),
+        (3, -1, 2),
+        (4, 2**63 - 1, 1),
+    ]
+    assert look_up(index, corpus(spark, [])).isEmpty()
+
+
+def test_an_empty_corpus_has_an_empty_index(spark, tmp_path):
+    assert duplicate_groups(build_index(corpus(spark, []), f"{tmp_path}/index")).isEmpty()
+    index = open_index(spark, f"{tmp_path}/index")
+    assert tuples(look_up(index, corpus(spark, [(1, "text")]))) == [(1, None, 0)]
