@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import or_zero
 from spokehouse.llm import batches, linking
-from spokehouse.llm.corpus import texts
+from spokehouse.llm.corpus import identified, or_empty, texts
 from spokehouse.llm.scratch import growing, stored
 
 # The screen asks for one match per this many shingles that must be shared.
 _SCREEN_SPACING = 20
 # What verifying one shingle of a pair costs, where reading one posting costs 1.
 _VERIFY_COST = 0.25
-_PROFILE = "doc_id long, n_shingles long, digest binary, screen array<long>, may_miss int"
+_DOCUMENT = ["doc_id", "version"]
+_PROFILE = (
+    "doc_id long, version long, n_shingles long, digest binary, screen array<long>, may_miss int"
+)
 
 
 @dataclass(frozen=True)
@@ -57,20 +60,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Repeated rows are answered each, and rows that share an id but not a text each by their own.
     """
-    profiles, sets, shingled = _distinct_sets(docs, similarity)
-    postings = prefixes(shingled, similarity)
-    labels = linking.components(
-        postings,
-        lambda matches: _candidates(matches, postings, similarity),
-        lambda pairs: _verified(pairs, shingled, similarity).select("a", "b"),
-    )
-    members = sets.join(labels, "node")
-    names = stored(members.groupBy("component").agg(F.min("doc_id").alias("least_id")))
-    named = sets.join(labels.join(names, "component"), "node", "left")
-    groups = stored(named.select("digest", F.coalesce("least_id", "doc_id").alias("group_id")))
-    linked = profiles.join(groups, "digest").withColumnRenamed("group_id", "component_id")
+    profiles, groups = _grouped_sets(docs, similarity)
+    linked = profiles.join(groups, "digest").withColumn("component_id", F.col("first.doc_id"))
     wordless = profiles.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("doc_id"))
-    return linked.unionByName(wordless).select("doc_id", "n_shingles", "component_id")
+    return linked.drop("first").unionByName(wordless).select("doc_id", "n_shingles", "component_id")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,11 +84,18 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group the row with the least id, with all its columns; of a repeated row, one."""
-    groups = near_duplicate_groups(docs, similarity)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(growing(firsts), docs.doc_id == firsts.doc_id, "semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Of each group the row with the least id, with all its columns; of a repeated row, one.
+
+    Rows that share an id are judged each by its own text, whose hash breaks a tie within a group.
+    Texts without words are in no group and stay.
+    """
+    profiles, groups = _grouped_sets(docs, similarity)
+    wordless = profiles.where(F.col("n_shingles") == 0).select(*_DOCUMENT)
+    firsts = stored(groups.select("first.*").unionByName(wordless).distinct())
+    rows = identified(docs).select(
+        F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), _version()
+    )
+    return rows.join(growing(firsts), _DOCUMENT, "semi").dropDuplicates(_DOCUMENT).select("doc.*")
 
 
 def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,14 +141,36 @@ def prefixes(shingled: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(postings.select("key", entry.alias("entry")))
 
 
+def _version() -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(or_empty("text")).alias("version")
+
+
+def _grouped_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """A profile per row, and per ``digest`` of a set the ``first`` document of its group."""
+    profiles, sets, shingled = _distinct_sets(docs, similarity)
+    postings = prefixes(shingled, similarity)
+    labels = linking.components(
+        postings,
+        lambda matches: _candidates(matches, postings, similarity),
+        lambda pairs: _verified(pairs, shingled, similarity).select("a", "b"),
+    )
+    members = sets.join(labels, "node")
+    names = stored(members.groupBy("component").agg(F.min("first").alias("least")))
+    named = sets.join(labels.join(names, "component"), "node", "left")
+    return profiles, stored(named.select("digest", F.coalesce("least", "first").alias("first")))
+
+
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """A profile per row, a node per distinct set, and the shingles of those that could link."""
-    profiles = batches.map_batches(texts(docs), partial(_profile, similarity=similarity), _PROFILE)
+    profile = partial(_profile, similarity=similarity)
+    profiles = batches.map_batches(texts(docs, _version()), profile, _PROFILE)
     profiles = stored(profiles.withColumn("node", F.monotonically_increasing_id()))
     sets = stored(
         profiles.where(F.col("n_shingles") > 0)
         .groupBy("digest", "may_miss")
-        .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"))
+        .agg(F.min("node").alias("node"), F.min(F.struct(*_DOCUMENT)).alias("first"))
+        .withColumn("doc_id", F.col("first.doc_id"))
     )
     misses = (
         profiles.join(growing(sets), "node", "semi")
@@ -166,7 +188,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     sources = texts(docs).join(wanted, "doc_id").distinct()
     shingle = partial(_shingle, similarity=similarity)
     shingled = batches.map_batches(sources, shingle, "node long, size int, shingles array<long>")
-    return profiles.select("doc_id", "n_shingles", "digest"), sets, stored(shingled)
+    return profiles.select(*_DOCUMENT, "n_shingles", "digest"), sets, stored(shingled)
 
 
 def _candidates(matches: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -237,6 +259,7 @@ def _profile(batch: pa.RecordBatch, similarity: Similarity) -> batches.Columns:
     assured = 1 + least_overlap(overlaps) // _SCREEN_SPACING
     return {
         "doc_id": batch["doc_id"],
+        "version": batch["version"],
         "n_shingles": sizes,
         "digest": list(map(_digest, sets)),
         "screen": [shingles[:length] for shingles, length in zip(sets, lengths)],

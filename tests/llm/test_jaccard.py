@@ -33,6 +33,17 @@ def test_groups_of_copies_chains_and_borderline_pairs(spark):
     ]
 
 
+def test_one_row_of_each_group_stays_even_where_rows_share_an_id(spark):
+    copied, own, essay = (prose(seed, 100) for seed in range(3))
+    rows = [(1, copied), (2, copied), (2, own), (3, essay), (3, edited(essay, 99)), *ODD_ROWS]
+    docs = corpus(spark, rows)
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    found = tuples(kept, "doc_id", "text")
+    assert [n for n, _ in found] == [-5, -4, -3, -2, -1, 1, 2, 3, 2**63 - 1]
+    assert {(1, copied), (2, own), *with_ids(ODD_ROWS)} < set(found) < set(rows)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(1, 50), (2, 75)])
 def test_no_link_is_lost_among_texts_of_few_words(spark, width, percent):
     rng = random.Random(percent)
