@@ -1,28 +1,35 @@
 """Removal of lines that recur in a corpus, exactly or nearly, made of Spark expressions alone.
 
-A line is normalised to its words: the runs of letters and digits, in lower case. Its distinct words
-vote on a SimHash of 128 bits, which is cut into blocks. Signatures that differ in fewer bits than
-there are blocks must agree on a whole block, and many that differ more still do. Lines that share
-a block are linked if few enough words have to be inserted, deleted or replaced to turn one into
-the other. Of each connected group, the first occurrence by document id and line number stays.
+A line is normalised to its words: the runs of letters and digits, in lower case. Two lines are
+linked if few enough words have to be inserted, deleted or replaced to turn one into the other. Of
+each connected group, the first occurrence by document id and line number stays.
+
+The search misses no link. A line is cut into more blocks of words than it may have edits. An edit
+spoils one block at most, so of any ``edits + 1`` blocks, one stands unchanged somewhere in every
+similar line that is no longer. Each line takes its rarest blocks, and is compared with the lines
+that hold one of them.
 """
 
+import json
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import linking
 from spokehouse.llm.corpus import identified, or_empty, texts
-from spokehouse.llm.scratch import growing, stored
+from spokehouse.llm.scratch import growing, short_lived, stored
+from spokehouse.operators.frames import stack
 
 _DOCUMENT = ["doc_id", "version"]
-_HALVES = ["low", "high"]
-_CONTENT = ["sequence", *_HALVES]
-# Votes are counted in four lanes of a long at once, so a signature takes 32 sums instead of 128.
-_LANE_BITS, _LANE_ONES, _LOWER_TOPS = 16, 0x0001_0001_0001_0001, 0x0000_8000_8000_8000
-_MAX_VOTES = 2 ** (_LANE_BITS - 1) - 1
+_CONTENT = ["sequence", "checksum"]
+# Unrelated lines seldom share this many words in a row, so wider blocks would gain little.
+_WIDEST_BLOCK = 4
+# From this many words on, the width of the blocks no longer depends on the length of the line.
+_STEADY_LENGTH = 100 * _WIDEST_BLOCK
+# Looking blocks up takes a row per word. In parts, only a share of them is on disk at a time.
+_PARTS = 4
 # Most near copies are this close, which is far cheaper to confirm than the full allowance.
 _FEW_EDITS = 16
 
@@ -33,16 +40,17 @@ class Fuzziness:
 
     Attributes:
         percent: The least edit similarity: the share of the longer line's words left unedited.
-        blocks: 2, 4, 8 or 16. More blocks find more of the similar pairs, but two unrelated lines
-            agree on a block about once in ``2 ** (128 / blocks)``, so large corpora need few.
     """
 
     percent: int = 80
-    blocks: int = 4
 
     def __post_init__(self) -> None:
-        if self.blocks not in (2, 4, 8, 16) or not 0 < self.percent <= 100:
-            raise ValueError("blocks must be 2, 4, 8 or 16, and percent 1 to 100")
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be 1 to 100")
+
+    def edits(self, longer: Column) -> Column:
+        """How many edits may lie between two lines, by the length of the longer."""
+        return F.floor(longer.cast("long") * (100 - self.percent) / 100).cast("int")
 
 
 def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
@@ -78,17 +86,28 @@ def repeated_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataF
         "doc_id", F.crc32("text").alias("version"), F.split("text", "\n").alias("lines")
     )
     place = F.struct(*_DOCUMENT, "line")
-    occurrences = stored(_signatures(split))
-    # A distinct line goes by its first place, so the least node of a group is the one to keep.
-    distinct = stored(
-        occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("node"), F.count("*").alias("copies"))
-    )
-    postings = _shared_blocks(distinct, fuzziness.blocks)
-    spelt = stored(_spellings(texts(docs), postings))
+    # The words take most of the space, so each table keeps them only while they are needed.
+    with short_lived() as until_spelt:
+        with short_lived() as until_grouped:
+            normalised = until_grouped(_normalised(split))
+            # A distinct line goes by its first place, so a group's least node is the one to keep.
+            lines = until_spelt(
+                normalised.groupBy(*_CONTENT)
+                .agg(
+                    F.min(place).alias("node"),
+                    F.count("*").alias("copies"),
+                    F.first("words").alias("words"),
+                )
+                .withColumns({"id": F.monotonically_increasing_id(), "length": F.size("words")})
+            )
+            occurrences = stored(normalised.drop("words"))
+        postings = _postings(lines, fuzziness)
+        spelt = stored(_spellings(lines, postings))
+        distinct = stored(lines.select(*_CONTENT, "node", "copies"))
     labels = linking.components(
         postings,
-        lambda matches: matches.select(linking.node_pair()).distinct(),
-        partial(_similar, spelt=spelt, percent=fuzziness.percent),
+        partial(_candidates, fuzziness=fuzziness),
+        partial(_similar, spelt=spelt, fuzziness=fuzziness),
     )
     firsts = (
         distinct.join(growing(labels), "node", "left")
@@ -104,84 +123,137 @@ def _once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _word_hashes(line: Column) -> Column:
-    words = F.array_remove(F.split(F.lower(line), r"(?U)\P{Alnum}"), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _normalised(split: DataFrame) -> DataFrame:
+    """For each line that has words, two hashes of their sequence and one of each of them."""
+    words = F.array_remove(F.split(F.lower("content"), r"(?U)\P{Alnum}"), "")
+    return (
+        split.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line", "content"))
+        .select(*_DOCUMENT, "line", _once(words).alias("words"))
+        .where(F.size("words") > 0)
+        .select(
+            *_DOCUMENT,
+            "line",
+            F.xxhash64("words").alias("sequence"),
+            F.hash("words").alias("checksum"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
+        )
+    )
+
+
+def _block_widths(fuzziness: Fuzziness) -> tuple[Column, Column]:
+    """By a line's ``length``, the width of its blocks, and those of all lines that may look for it.
+
+    A line that is too short for any edit has no blocks.
+    """
+
+    def width(length: int) -> int | None:
+        edits = length * (100 - fuzziness.percent) // 100
+        return min(length // (edits + 1), _WIDEST_BLOCK) if edits else None
+
+    def sought(length: int) -> list[int]:
+        longest = length * 100 // fuzziness.percent
+        return sorted({width(other) for other in range(length, longest + 1)} - {None})
+
+    def by_length(values: list, kind: str) -> Column:
+        table = F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+        return table[F.least("length", F.lit(_STEADY_LENGTH))]
+
+    lengths = range(_STEADY_LENGTH + 1)
+    own, others = list(map(width, lengths)), list(map(sought, lengths))
+    return by_length(own, "int"), by_length(others, "array<int>")
 
 
-def _signatures(split: DataFrame) -> DataFrame:
-    """For each line that has words, a hash of their sequence and the halves of their SimHash."""
-    words, distinct = F.col("words"), F.array_distinct("words")
-    # Where a lane could overflow, the words with the least hashes vote, wherever they stand.
-    voters = F.when(F.size(words) <= _MAX_VOTES, distinct).otherwise(
-        F.slice(F.sort_array(distinct), 1, _MAX_VOTES)
+def _hits(lines: DataFrame, part: int) -> DataFrame:
+    """The runs of words that are a block elsewhere, with its ``owner`` if it has only one."""
+    words, length, width, at = map(F.col, ("words", "length", "width", "at"))
+    key = F.xxhash64(F.slice(words, at + 1, width)).alias("key")
+
+    def runs(rows: DataFrame, step: Column) -> DataFrame:
+        starts = F.explode(F.sequence(F.lit(0), length - width, step))
+        return rows.withColumn("at", starts).where(F.pmod(words[at], F.lit(_PARTS)) == part)
+
+    blocks = (
+        runs(lines.withColumn("width", F.col("own_width")).where(width.isNotNull()), width)
+        .groupBy(key)
+        .agg(F.when(F.count("*") == 1, F.min("id")).alias("owner"))
     )
+    is_block = width.eqNullSafe(F.col("own_width")) & (at % width == 0)
     return (
-        split.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line", "content"))
-        .select(*_DOCUMENT, "line", _once(_word_hashes(F.col("content"))).alias("words"))
-        .withColumn("sequence", F.xxhash64(words))
-        .select(*_DOCUMENT, "line", "sequence", F.explode(voters).alias("low"))
-        .withColumn("high", F.xxhash64("low"))
-        .groupBy(*_DOCUMENT, "line", "sequence")
-        .agg(*(_majority(half).alias(half) for half in _HALVES))
+        runs(lines.withColumn("width", F.explode("sought_widths")), F.lit(1))
+        .select(key, "id", is_block.alias("is_block"))
+        .join(growing(blocks), "key")
+        .where(~F.col("id").eqNullSafe(F.col("owner")))
+    )
+
+
+def _rarest_blocks(
+    lines: DataFrame, hits: DataFrame, keys: DataFrame, fuzziness: Fuzziness
+) -> DataFrame:
+    """Of each line's ``edits + 1`` rarest blocks, those that occur elsewhere too."""
+    shared = (
+        hits.where("is_block")
+        .join(growing(keys), "key")
+        .select("id", "count", "key")
+        .union(keys.where(F.col("owner").isNotNull()).select("owner", "count", "key"))
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("rarest"))
+    )
+    private = F.floor(F.col("length") / F.col("own_width")).cast("int") - F.size("rarest")
+    needed = F.greatest(fuzziness.edits(F.col("length")) + 1 - private, F.lit(0))
+    return shared.join(growing(lines), "id").select(
+        F.explode(F.slice("rarest.key", 1, needed)).alias("key"), "id", "length"
     )
 
 
-def _majority(hashes: str) -> Column:
-    """The aggregate whose bits are set where more than half of the hashes have them set."""
-    # Adding this sets the top bit of each lower lane that has a majority. The highest lane, which
-    # holds the sign, gets it where it has none; so that quarter of the result is inverted.
-    handicap = _LOWER_TOPS - (F.shiftright(F.count("*"), 1) + 1) * _LANE_ONES
-    bits = []
-    for bit in range(_LANE_BITS):
-        votes = F.sum(F.shiftrightunsigned(hashes, bit).bitwiseAND(_LANE_ONES))
-        tops = (votes + handicap).bitwiseAND(_LOWER_TOPS - 2**63)
-        bits.append(F.shiftrightunsigned(tops, _LANE_BITS - 1 - bit))
-    return reduce(Column.bitwiseOR, bits).bitwiseXOR(-1 << 3 * _LANE_BITS)
-
-
-def _shared_blocks(distinct: DataFrame, blocks: int) -> DataFrame:
-    """A posting for each block that another line has too. The most copied line is the centre."""
-    width = 128 // blocks
-    keys = [
-        F.xxhash64(
-            F.lit(f"{half}{skip}"), F.shiftrightunsigned(F.shiftleft(half, skip), 64 - width)
+def _postings(distinct: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """A leading posting for the rarest blocks of each line, and one for each line that holds them.
+
+    The most copied line is the centre.
+    """
+    (own, sought), length = _block_widths(fuzziness), F.col("length")
+    lines = distinct.withColumns({"own_width": own, "sought_widths": sought})
+    entry = F.struct((-F.col("copies")).alias("order"), "node", length, "leads")
+    shortest, longest = F.min(length - fuzziness.edits(length)), F.max(length)
+    with short_lived() as store:
+        hits = stack([store(_hits(lines, part)) for part in range(_PARTS)])
+        keys = store(hits.groupBy("key", "owner").count())
+        leading = store(_rarest_blocks(lines, hits, keys, fuzziness))
+        wanted = leading.groupBy("key").agg(shortest.alias("shortest"), longest.alias("longest"))
+        holders = hits.select("key", "id").join(growing(store(wanted)), "key")
+        return stored(
+            leading.select("key", "id", F.lit(True).alias("leads"))
+            .unionByName(holders.withColumn("leads", F.lit(False)), allowMissingColumns=True)
+            .join(growing(distinct), "id")
+            .where(F.col("leads") | length.between(F.col("shortest"), F.col("longest")))
+            .groupBy("id", "key", "copies", "node", length)
+            .agg(F.max("leads").alias("leads"))
+            .select("key", entry.alias("entry"))
         )
-        for half in _HALVES
-        for skip in range(0, 64, width)
-    ]
-    keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), "copies", "node")
-    shared = stored(keyed.groupBy("key").count().where(F.col("count") > 1))
-    entry = F.struct((-F.col("copies")).alias("order"), "node", F.lit(True).alias("leads"))
-    return stored(keyed.join(growing(shared), "key", "semi").select("key", entry.alias("entry")))
 
 
-def _spellings(docs: DataFrame, postings: DataFrame) -> DataFrame:
+def _spellings(distinct: DataFrame, postings: DataFrame) -> DataFrame:
     """The posted lines with one character per word, so that ``levenshtein`` counts words."""
 
     def character(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(word, F.lit(0x100000)) + 0x10000), 8, "0")
 
-    def spell(node: Column) -> Column:
-        digits = F.array_join(
-            F.transform(_word_hashes(F.col("lines")[node["line"]]), character), ""
-        )
-        return F.struct(node.alias("node"), F.decode(F.unhex(digits), "UTF-32").alias("spelling"))
-
-    wanted = postings.groupBy(*(F.col(f"entry.node.{name}").alias(name) for name in _DOCUMENT))
-    return (
-        docs.withColumn("version", F.crc32("text"))
-        .join(growing(wanted.agg(F.collect_set("entry.node").alias("nodes"))), _DOCUMENT)
-        .select("nodes", _once(F.split("text", "\n")).alias("lines"))
-        .select(F.inline(F.transform("nodes", spell)))
+    digits = F.array_join(F.transform("words", character), "")
+    return distinct.join(growing(postings.select("entry.node").distinct()), "node", "semi").select(
+        "node", F.decode(F.unhex(digits), "UTF-32").alias("spelling")
     )
 
 
-def _similar(pairs: DataFrame, spelt: DataFrame, percent: int) -> DataFrame:
+def _candidates(matches: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    ours, theirs = F.col("a.length"), F.col("b.length")
+    close = F.abs(ours - theirs) <= fuzziness.edits(F.greatest(ours, theirs))
+    return matches.where(close).select(linking.node_pair()).distinct()
+
+
+def _similar(pairs: DataFrame, spelt: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(spelt.toDF(end, f"{end}_words"), end)
-    longer = F.greatest(F.length("a_words"), F.length("b_words")).cast("long")
-    allowed = F.floor(longer * (100 - percent) / 100).cast("int")
+    allowed = fuzziness.edits(F.greatest(F.length("a_words"), F.length("b_words")))
 
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), edits) >= 0

@@ -5,8 +5,10 @@ take a fraction of a checkpoint's space, and a later step reads only the columns
 """
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.runtime import shared_folder
 
@@ -20,7 +22,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     Without a ``path`` they go to a new folder, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    target = path or f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    target = path or _new_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -33,9 +35,30 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target)
 
 
+@contextmanager
+def short_lived() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stored`` whose new folders are already removed at the end of the ``with`` block."""
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame) -> DataFrame:
+            spark = rows.sparkSession
+            target = _new_folder(spark)
+            table = stored(rows, target)
+            made = spark._jvm.org.apache.hadoop.fs.Path(target)
+            files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+            cleanup.callback(files.delete, made, True)
+            return table
+
+        yield store
+
+
 def growing(side: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the corpus, so that it is never broadcast.
 
     Spark would go by the size of the files, which compression makes many times too small.
     """
     return side.hint("merge")
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"

@@ -1,14 +1,14 @@
 """One occurrence of each group of similar lines stays, and nothing else changes."""
 
+import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokehouse.llm.line_dedup import Fuzziness, dedup_lines
 from tests.compare import keyed, tuples
 from tests.llm import brute_force
-from tests.llm.samples import CLASHING, ODD_ROWS, corpus, edited, prose, with_ids
+from tests.llm.samples import CLASHING, ODD_ROWS, corpus, edited, prose, with_ids, words
 
 BASE, OTHER = prose(1, 200), prose(2, 40)
 ROWS = [
@@ -23,30 +23,14 @@ ROWS = [
 ]
 
 
-def simhashes(spark, lines):
-    """The 128 bits of each line, voted on one at a time."""
-    vocabulary = spark.createDataFrame([(word,) for word in set().union(*lines)], "word string")
-    halves = F.array(F.xxhash64("word"), F.xxhash64(F.xxhash64("word")))
-    hashes = keyed(vocabulary.withColumn("halves", halves), "word", "halves")
-    bits = {w: [half >> at & 1 for half in own for at in range(64)] for w, own in hashes.items()}
-    return {
-        line: [2 * sum(votes) > len(votes) for votes in zip(*map(bits.get, set(line)))]
-        for line in lines
-    }
-
-
-@pytest.mark.parametrize("fuzziness", [Fuzziness(), Fuzziness(percent=95, blocks=16)])
+@pytest.mark.parametrize("fuzziness", [Fuzziness(), Fuzziness(percent=95)])
 def test_the_result_is_that_of_comparing_all_lines(spark, fuzziness):
     def normal(line):
         return tuple(brute_force.folded_words(line))
 
     def are_linked(ours, theirs):
-        width, longer = 128 // fuzziness.blocks, max(len(ours), len(theirs))
-        blocks = [slice(at, at + width) for at in range(0, 128, width)]
-        return (
-            any(signatures[ours][block] == signatures[theirs][block] for block in blocks)
-            and 100 * brute_force.word_edits(ours, theirs) <= (100 - fuzziness.percent) * longer
-        )
+        longer = max(len(ours), len(theirs))
+        return 100 * brute_force.word_edits(ours, theirs) <= (100 - fuzziness.percent) * longer
 
     split = {row: (row[1] or "").split("\n") for row in with_ids(ROWS)}
     places = {
@@ -55,7 +39,6 @@ def test_the_result_is_that_of_comparing_all_lines(spark, fuzziness):
         for n, line in enumerate(split[row])
         if normal(line)
     }
-    signatures = simhashes(spark, set(places.values()))
     links = [(a, b) for a, b in combinations(places, 2) if are_linked(places[a], places[b])]
     gone = {
         place
@@ -80,6 +63,33 @@ def test_the_result_is_that_of_comparing_all_lines(spark, fuzziness):
     ]
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, percent):
+    rng, lines, links = random.Random(1), [], []
+    for family, length in enumerate([*range(1, 61)] * 6 + [399, 405]):
+        # Some families have so few words that their blocks repeat within a line.
+        vocabulary = [f"{word}{family}" for word in words(family, rng.choice([3, 500, 500]))]
+        original, first = rng.choices(vocabulary, k=length), len(lines)
+        lines.append(original)
+        for extra in (0, 1):
+            copy, edits = list(original), length * (100 - percent) // 100 + extra
+            for n in reversed(range(edits)):
+                at = rng.randrange(n * length // edits, (n + 1) * length // edits)
+                new = f"new{extra}x{family}"
+                copy[at : at + 1] = rng.choice([[], [new], [new, copy[at]]])
+            lines += [copy] if copy else []
+        for a, b in combinations(range(first, len(lines)), 2):
+            longer = max(len(lines[a]), len(lines[b]))
+            if 100 * brute_force.word_edits(lines[a], lines[b]) <= (100 - percent) * longer:
+                links.append((a, b))
+
+    firsts = brute_force.least_connected(range(len(lines)), links)
+    cleaned = dedup_lines(corpus(spark, list(enumerate(map(" ".join, lines)))), Fuzziness(percent))
+    assert keyed(cleaned.select("doc.doc_id", "n_removed"), "doc_id", "n_removed") == {
+        n: int(n != first) for n, first in firsts.items()
+    }
+
+
 def test_a_very_long_line_is_matched_with_its_near_copy(spark):
     line = prose(3, 34_000)
     rows = [(1, line), (2, edited(line, 33_999)), (3, prose(4, 34_000))]
