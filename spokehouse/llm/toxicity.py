@@ -30,7 +30,6 @@ THRESHOLD = 0.3
 _ORDER = 3
 # A word is matched with a space after it, so that its longest beginning is the word itself.
 _STEM_CHARS = (3, 4, 5, 6, 7, 8, 32)
-_MAX_CUES, _MAX_GRAMS = 1 << 16, 1 << 20
 _LEAST_RATE_RATIO = 8.0
 # Added to every length, so that one word cannot decide a very short text.
 _PRIOR_WORDS = 40
@@ -43,6 +42,10 @@ class _Cues:
 
     stems: pa.Array
 
+    def __post_init__(self) -> None:
+        if 2 * self.size**_ORDER > 2**63:
+            raise ValueError(f"The trigrams of {len(self.stems)} cues do not fit 64-bit codes")
+
     @property
     def size(self) -> int:
         return len(self.stems) + 1
@@ -111,6 +114,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 20_000) -> Tox
     At most ``rows_per_class`` documents of each class are used, whole, and picked by a hash of
     their id. A document with both labels counts as toxic. Unless both classes occur, every score
     is the share of toxic labels, or 0 if there are no labels.
+
+    The model holds every cue and every trigram of these documents, so ``rows_per_class`` also
+    governs its size. Beyond 1.66 million cues a trigram has no code, and ValueError is raised.
     """
     toxic = F.col("toxic").cast("int")
     labelled = stored(
@@ -124,8 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 20_000) -> Tox
     cues = _Cues(_select_cues(sample))
 
     counted = batches.map_batches(sample, lambda b: _count_grams(b, cues), "code long, count long")
-    counts = counted.groupBy("code").agg(F.sum("count").alias("count"))
-    counts = stored(counts.orderBy(F.desc("count"), "code").limit(_MAX_GRAMS)).toArrow()
+    counts = stored(counted.groupBy("code").agg(F.sum("count").alias("count"))).toArrow()
     (grams, classes), counts = np.divmod(counts["code"].to_numpy(), 2), counts["count"].to_numpy()
     backoff = kneser_ney.continuations(grams, cues.size)
     of_classes = (classes == label for label in (0, 1))
@@ -177,7 +182,6 @@ def _select_cues(sample: DataFrame) -> pa.Array:
         .where(sum(map(surprise, classes, totals)) >= math.log(tried))
         .where(contrast >= math.log(_LEAST_RATE_RATIO))
         .orderBy(contrast.desc(), "stem")
-        .limit(_MAX_CUES)
     )
     return chosen.toArrow()["stem"].combine_chunks()
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spokehouse.llm import kneser_ney, toxicity
@@ -66,6 +67,21 @@ def test_unseen_forms_are_caught_at_any_length_and_place(spark):
     assert model.score(docs.limit(0)).isEmpty()
 
 
+def test_a_long_and_varied_sample_keeps_every_cue_and_every_trigram(spark):
+    rng = random.Random(1)
+    vocabularies = [[f"{label}{word}ending" for word in words(label, 8_000)] for label in (0, 1)]
+    taught = [(n, " ".join(rng.sample(vocabularies[n % 2], 8_000))) for n in range(140)]
+    model = toxicity.fit(corpus(spark, taught), labels(spark, [(n, n % 2) for n in range(140)]))
+    counted = sum(own._levels[-1].counts.sum() for own in (model.ordinary, model.toxic))
+    assert counted == 140 * 8_000
+    assert set(model.cues.stems.to_pylist()) >= {f"{word} " for own in vocabularies for word in own}
+
+
+def test_more_cues_than_can_be_coded_are_refused():
+    with pytest.raises(ValueError, match="64-bit"):
+        toxicity._Cues(pa.repeat("stem", 1_700_000))
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.0), ([(1, 1)], 1.0)])
 def test_without_both_classes_the_score_is_the_share_of_toxic_labels(spark, marks, score):
     docs = corpus(spark, [(1, "some words")])
