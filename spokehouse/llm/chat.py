@@ -12,12 +12,15 @@ can be read back to exactly the turns that it was made from.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions import or_false
 from spokehouse.llm.corpus import or_empty
+from spokehouse.llm.scratch import growing
 
 _ESCAPE = "&"
+_SEGMENT = ["conv_id", "segment"]
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,9 @@ def format_chats(
     Returns ``conv_id``, ``segment``, ``n_messages``, ``transcript`` and ``loss_spans``: the
     0-based start and the length, in code points, of each text of the trained role. A conversation
     gets a row per ``segment_turns`` turn numbers, so that an endless one is spread over many
-    tasks; its segments, concatenated in order, are a transcript too.
+    tasks; its segments, concatenated in order, are the transcript of the whole conversation. A
+    message may thus run on through several segments. It counts in the one where it starts, and the
+    others have its role as ``open_role``, which is otherwise null.
 
     A null role or text is empty. Turns without a number form a last segment, turns with the same
     number go by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are
@@ -76,32 +81,56 @@ def format_chats(
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("turn"), *(or_empty(c).alias(c) for c in ("role", "text")))
-    collected = (
+    turns = (
         conversations.where(F.col("conv_id").isNotNull())
         .select("conv_id", turn.alias("turn"))
-        .groupBy("conv_id", F.expr(f"turn.turn div {segment_turns:d}").alias("segment"))
+        .withColumn("segment", F.expr(f"turn.turn div {segment_turns:d}"))
+    )
+    collected = (
+        turns.groupBy(*_SEGMENT)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .join(growing(_seams(turns)), _SEGMENT, "left")
     )
     escaped = F.transform(
         "turns", lambda one: F.struct(*(template.escape(one[c]).alias(c) for c in ("role", "text")))
     )
-    messages = F.col("messages")
+    messages, runs_on = F.col("messages"), or_false(F.col("runs_on"))
+    resumes = F.col("open_role").isNotNull()
+
+    def framed(message: Column, at: Column) -> Column:
+        opening = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
+        head = F.when(resumes & (at == 0), template.turn).otherwise(opening)
+        tail = F.when(runs_on & (at == F.size(messages) - 1), "").otherwise(template.end)
+        return message.withField("head", head).withField("tail", tail)
+
+    merged = collected.withColumn("messages", _merge_roles(escaped))
     rendered = F.transform(messages, lambda message: _render(message, template))
-    return collected.withColumn("messages", _merge_roles(escaped)).select(
-        "conv_id",
-        "segment",
-        F.size(messages).cast("long").alias("n_messages"),
+    return merged.withColumn("messages", F.transform(messages, framed)).select(
+        *_SEGMENT,
+        (F.size(messages) - resumes.cast("long")).alias("n_messages"),
         F.array_join(rendered, "").alias("transcript"),
         _loss_spans(messages, template).alias("loss_spans"),
+        "open_role",
     )
 
 
-def read_turns(transcript: Column, template: Template = Template()) -> Column:
-    """The ``role`` and ``text`` of every turn of a transcript, unescaped."""
+def read_turns(
+    transcript: Column, template: Template = Template(), open_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of every turn of a transcript, unescaped.
+
+    Where a segment starts within a message, those turns have the ``open_role``, or else null.
+    """
+    open_role = F.lit(None) if open_role is None else open_role
 
     def turns_of(message: Column) -> Column:
-        role = template.unescape(F.substring_index(message, template.body, 1))
-        body = F.substring_index(F.substring_index(message, template.end, 1), template.body, -1)
+        resumes = message.startswith(template.turn)
+        named = template.unescape(F.substring_index(message, template.body, 1))
+        role = F.when(resumes, open_role).otherwise(named)
+        inner = F.substring_index(message, template.end, 1)
+        body = F.when(resumes, F.substr(inner, F.lit(len(template.turn) + 1))).otherwise(
+            F.substring_index(inner, template.body, -1)
+        )
         return F.transform(
             F.split(body, re.escape(template.turn)),
             lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
@@ -131,7 +160,7 @@ def audit(transcripts: DataFrame, template: Template = Template()) -> DataFrame:
         read_loss(transcript, F.col("loss_spans"), template).alias("loss"),
     )
     whole = (
-        transcripts.withColumn("turns", read_turns(transcript, template))
+        transcripts.withColumn("turns", read_turns(transcript, template, F.col("open_role")))
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list(part)).alias("parts"),
@@ -156,6 +185,25 @@ def _entity(character: str) -> str:
     return f"{_ESCAPE}#{ord(character)};"
 
 
+def _seams(turns: DataFrame) -> DataFrame:
+    """The segments that start within a message of ``open_role``, or whose last one ``runs_on``.
+
+    The texts stay behind, so only two roles per segment meet in the task of a conversation.
+    """
+    place, first, last = F.struct("turn.turn", "turn.role"), F.col("first"), F.col("last")
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    return (
+        turns.groupBy(*_SEGMENT)
+        .agg(F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last"))
+        .select(
+            *_SEGMENT,
+            F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
+            (F.lead(first).over(in_order) == last).alias("runs_on"),
+        )
+        .where(F.col("open_role").isNotNull() | F.col("runs_on"))
+    )
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold sorted turns into messages, each with a role and the texts of a run of its turns."""
 
@@ -172,8 +220,7 @@ def _merge_roles(turns: Column) -> Column:
 
 
 def _render(message: Column, template: Template) -> Column:
-    head = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
-    return F.concat(head, F.array_join(message["texts"], template.turn), F.lit(template.end))
+    return F.concat(message["head"], F.array_join(message["texts"], template.turn), message["tail"])
 
 
 def _loss_spans(messages: Column, template: Template) -> Column:
@@ -190,8 +237,8 @@ def _loss_spans(messages: Column, template: Template) -> Column:
             after = moved(inner, F.length(text) + len(template.turn))
             return after.withField("spans", spans.otherwise(inner["spans"]))
 
-        head = len(template.start) + F.length(message["role"]) + len(template.body)
-        closing = len(template.end) - len(template.turn)
+        head = F.length(message["head"])
+        closing = F.length(message["tail"]) - len(template.turn)
         return F.aggregate(
             message["texts"], moved(state, head), pass_text, lambda done: moved(done, closing)
         )

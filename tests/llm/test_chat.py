@@ -66,6 +66,25 @@ def test_hostile_texts_survive_the_round_trip(spark, template, segment_turns):
     assert transcripts.agg(longest).first()[0] == min(segment_turns, 39)
 
 
+def test_a_run_of_one_role_is_one_message_across_segments(spark):
+    turns = [
+        (0, "user", "a"),
+        (1_023, "assistant", "b"),
+        (1_024, "assistant", ""),
+        (5_000, "assistant", "c"),
+        (5_001, "user", "d"),
+        (None, "user", "e"),
+    ]
+    transcripts = chat.format_chats(conversations(spark, [(1, *turn) for turn in turns]))
+    rows = transcripts.orderBy("segment").collect()
+    whole = "<s>user<body>a</s><s>assistant<body>b<turn><turn>c</s><s>user<body>d<turn>e</s>"
+    assert "".join(row.transcript for row in rows) == whole
+    assert [row.transcript[at:][:n] for row in rows for at, n in row.loss_spans] == ["b", "", "c"]
+    assert tuples(
+        chat.audit(transcripts), "n_turns", "n_messages", "formatted_chars"
+    ) == [(6, 3, len(whole))]
+
+
 def test_no_conversations_and_unsafe_markers(spark):
     assert chat.audit(chat.format_chats(conversations(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="enclosed"):
