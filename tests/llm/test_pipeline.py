@@ -46,6 +46,13 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     assert set(tuples(result, "round_trip", "key")) == {(True, "extra")}
 
 
+def test_a_copy_with_a_word_changed_in_each_line_goes_completely(spark, tmp_path):
+    lines = [prose(length, length) for length in range(15, 61, 5)]
+    original, copy = "\n".join(lines), "\n".join(edited(line, 7) for line in lines)
+    write_tables(spark, tmp_path, [(1, original), (2, copy)], [], [])
+    assert keyed(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "text") == {1: original}
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
