@@ -53,6 +53,15 @@ def test_a_copy_with_a_word_changed_in_each_line_goes_completely(spark, tmp_path
     assert keyed(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "text") == {1: original}
 
 
+def test_a_common_footer_does_not_pair_all_documents(spark, tmp_path, compared_lines):
+    documents = [(n, f"{prose(n, 24)} {prose('footer', 60)}") for n in range(100)]
+    copy = (100, edited(documents[50][1], *range(0, 24, 2)))
+    docs = corpus(spark, [*documents, copy])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert keyed(kept, "doc_id", "text") == dict(documents)
+    assert sum(compared_lines) < len(documents)
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
