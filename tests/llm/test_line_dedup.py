@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from spokehouse.llm import line_dedup
 from spokehouse.llm.line_dedup import Fuzziness, dedup_lines
 from tests.compare import keyed, tuples
 from tests.llm import brute_force
@@ -90,6 +91,23 @@ def test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark,
     }
 
 
+@pytest.mark.parametrize("most_sifted", [0, 1_024])
+def test_no_link_is_lost_when_every_block_has_a_crowd(spark, monkeypatch, most_sifted):
+    monkeypatch.setattr(line_dedup, "_CROWD", 1)
+    monkeypatch.setattr(line_dedup, "_ORDERING_LINES", 2)
+    monkeypatch.setattr(line_dedup, "_MOST_SIFTED", most_sifted)
+    test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, 80)
+
+
+def test_lines_that_share_only_a_phrase_or_a_passage_are_not_paired(spark, compared_lines):
+    lines = [f"one of the {prose(n, 7)}" for n in range(100)]
+    lines += [f"{prose(n, 24)} {prose('passage', 60)}" for n in range(100, 200)]
+    lines += [edited(lines[50], 4, 7), edited(lines[150], *range(0, 24, 2))]
+    cleaned = dedup_lines(corpus(spark, list(enumerate(lines))))
+    assert tuples(cleaned.where("n_removed > 0").select("doc.doc_id")) == [(200,), (201,)]
+    assert sum(compared_lines) < len(lines)
+
+
 def test_a_very_long_line_is_matched_with_its_near_copy(spark):
     line = prose(3, 34_000)
     rows = [(1, line), (2, edited(line, 33_999)), (3, prose(4, 34_000))]
