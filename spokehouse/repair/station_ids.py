@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import first_match, utc
 from spokehouse.operators.components import with_component
 from spokehouse.operators.lookup import broadcast_if_small
-from spokehouse.operators.timeline import Timeline
+from spokehouse.operators.timeline import Timeline, tasks_for
 from spokehouse.repair.station_names import mentions
 from spokehouse.runtime import checkpoint
 
@@ -23,7 +23,7 @@ def resolve_end_station_ids(hires: DataFrame, stations: DataFrame) -> DataFrame:
     unresolved = named.where(F.isnull(_ID)).select("rental_id", "start_date", _NAME)
     questions = unresolved.select(_NAME, "start_date").distinct()
     entries = questions.unionByName(_witnesses(named), allowMissingColumns=True)
-    as_of = Timeline(_NAME, slice_sec=utc.DAY_SEC).so_far(
+    as_of = Timeline(_NAME, slice_sec=utc.DAY_SEC, tasks=tasks_for(hires)).so_far(
         entries.withColumn("is_question", F.isnull(_ID)),
         ["start_date", "is_question"],
         F.max,
