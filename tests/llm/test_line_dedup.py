@@ -4,9 +4,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokehouse.llm import line_dedup
+from spokehouse.llm import line_dedup, linking, scratch
 from spokehouse.llm.line_dedup import Fuzziness, dedup_lines
+from spokehouse.llm.scratch import share_by_share
 from tests.compare import keyed, tuples
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, ODD_ROWS, corpus, edited, prose, with_ids, words
@@ -99,6 +101,51 @@ def test_no_link_is_lost_when_every_block_has_a_crowd(spark, monkeypatch, most_s
     test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, 80)
 
 
+def test_no_link_is_lost_when_every_step_runs_in_shares(spark, monkeypatch):
+    def in_two(number, *sizes):
+        return [F.pmod(number, F.lit(2)) == share for share in range(2)]
+
+    monkeypatch.setattr(line_dedup, "_shares", in_two)
+    monkeypatch.setattr(line_dedup, "_CROWD", 2)
+    test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, 80)
+
+
+def test_more_rows_per_word_make_more_shares_and_more_words_do_not(spark):
+    sizes = [(10**10, 10**9), (10**11, 10**10), (10**11, 10**9), (0, 0)]
+    assert [len(line_dedup._shares(F.col("key"), *size)) for size in sizes] == [4, 4, 40, 1]
+
+
+def test_a_crowd_posts_no_word_that_only_one_of_its_lines_has(spark, monkeypatch):
+    components, smallest = linking.components, []
+
+    def measuring(postings, *steps):
+        smallest.append(postings.groupBy("key").count().agg(F.min("count")).first()[0])
+        return components(postings, *steps)
+
+    monkeypatch.setattr(linking, "components", measuring)
+    lines = [f"{prose(n, 24)} {prose('passage', 60)}" for n in range(100, 200)]
+    cleaned = dedup_lines(corpus(spark, list(enumerate([*lines, edited(lines[50], 3)]))))
+    assert tuples(cleaned.where("n_removed > 0").select("doc.doc_id")) == [(100,)]
+    assert smallest == [2]
+
+
+def test_only_the_list_of_cuts_is_on_disk_when_the_texts_are_cleaned(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    cleaned = dedup_lines(corpus(spark, [(1, BASE), (2, edited(BASE, 3))]))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert tuples(cleaned.select("doc.doc_id", "n_removed")) == [(1, 0), (2, 1)]
+
+
+def test_a_share_leaves_the_disk_when_the_next_is_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    rows = spark.range(4)
+    assert [
+        (tuples(share), len(list(tmp_path.glob("*/share=*"))))
+        for share in share_by_share(rows, rows.id, 3)
+    ] == [([(0,), (3,)], 3), ([(1,)], 2), ([(2,)], 1)]
+    assert not list(tmp_path.iterdir())
+
+
 def test_lines_that_share_only_a_phrase_or_a_passage_are_not_paired(spark, compared_lines):
     lines = [f"one of the {prose(n, 7)}" for n in range(100)]
     lines += [f"{prose(n, 24)} {prose('passage', 60)}" for n in range(100, 200)]
