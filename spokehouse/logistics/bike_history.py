@@ -36,7 +36,7 @@ def service_intervals(hires: DataFrame) -> DataFrame:
         F.when(trips.is_ride(), F.col("duration")).alias("ridden_sec"),
     )
     moments = (
-        timeline.gather(records)
+        timeline.gather(records, "start_date")
         .groupBy("bike_id", "start_date")
         .agg(
             F.max("is_visit").cast("long").alias("visits"),
