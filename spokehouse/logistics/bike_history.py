@@ -11,15 +11,19 @@ def relocations(hires: DataFrame) -> DataFrame:
     """The moves between stations that no hire explains, per pair of stations."""
     timeline = Timeline.fitted_to(hires, "bike_id")
     order = ["start_date", "rental_id", *trips.ROUTE]
-    legs = timeline.gather(hires.where(F.isnotnull("bike_id"))).select("bike_id", *order).distinct()
+    records = hires.where(F.isnotnull("bike_id")).select("bike_id", *order)
+    legs = timeline.gather(records, "start_date").distinct()
     moves = timeline.so_far(legs, order, F.max, previous=F.struct(*order)).where(
         (F.col("previous.rental_id") != F.col("rental_id"))
         & (F.col("previous.end_station_id") != F.col("start_station_id"))
     )
-    return moves.groupBy(
-        F.col("previous.end_station_id").alias("from_station_id"),
-        F.col("start_station_id").alias("to_station_id"),
-    ).agg(
+    ends = {
+        "from_station_id": F.col("previous.end_station_id"),
+        "to_station_id": F.col("start_station_id"),
+    }
+    # Counting bikes takes a group per pair and bike, which is nearly one per move.
+    by_pair_and_bike = timeline.dealt(moves.withColumns(ends), *ends, "bike_id")
+    return by_pair_and_bike.groupBy(*ends).agg(
         F.count("*").alias("moves"),
         F.count_distinct("bike_id").alias("bikes"),
         F.max("start_date").alias("last_move"),
