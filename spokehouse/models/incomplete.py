@@ -50,7 +50,7 @@ def _next_hires(hires: DataFrame) -> DataFrame:
     roles = F.when(trips.never_returned(), F.lit([False, True])).otherwise(F.lit([False]))
     is_sighting = ~F.col("is_question")
     entries = (
-        timeline.gather(hires.where(F.isnotnull("bike_id")))
+        timeline.gather(hires.where(F.isnotnull("bike_id")), "start_date")
         .withColumn("is_question", F.explode(roles))
         .withColumn("start_station_id", F.when(is_sighting, F.col("start_station_id")))
         .select(*_OPEN_HIRE, "is_question", "start_station_id")
