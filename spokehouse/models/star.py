@@ -5,6 +5,7 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.models import (
     bikes,
@@ -145,7 +146,8 @@ class Models:
     def mart_bike_utilisation(self) -> DataFrame:
         if "fact_rentals" not in self.stored:
             return bikes.utilisation_in_one_pass(self.traced_hires, self.settings)
-        return bikes.mart_bike_utilisation(self.fact_rentals, self.flagged_hires, self.dim_bike)
+        visits = self.mart_maintenance_trips.withColumn("is_maintenance_trip", F.lit(True))
+        return bikes.mart_bike_utilisation(self.fact_rentals, visits, self.dim_bike)
 
     @cached_property
     def mart_maintenance_trips(self) -> DataFrame:

@@ -149,6 +149,8 @@ class Table:
         if self.slicer:
             rows, levels = self.slicer(rows), [*levels, "slice"]
         if levels:
+            # Wide rows sort faster when the columns that are compared lie together at the front.
+            rows = rows.select(*levels, *rows.drop(*levels).columns)
             # Rebalancing packs small folders into one task and splits large ones by size.
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.cluster_by)
         rows.write.parquet(f"{self._loads}/{load}", partitionBy=levels or None)

@@ -232,3 +232,39 @@ def test_a_backfill_adds_and_clears_months_and_leaves_the_rest(spark, tmp_path,
     jobs.fact_late_backfill(spark, feeds, str(tmp_path))
     assert tuples(store.read()) == corrected
     assert june in store.table.folders()
+
+
+def test_a_build_stores_plain_timestamps_and_leaves_the_session_as_it_was(
+    spark, tmp_path, feeds, configure
+):
+    setting = "spark.sql.parquet.outputTimestampType"
+    configure(setting, "INT96")
+    spark.conf.unset(setting)
+    build(Sources(spark, feeds), Warehouse(spark, str(tmp_path)))
+    files = tmp_path.glob("dev/facts/**/*.parquet")
+    assert {pq.read_schema(file).field("start_date").type.unit for file in files} == {"us"}
+    assert spark.conf.get(setting, None) is None
+
+
+def test_workshop_records_come_from_their_mart_and_not_from_all_hires(spark, tmp_path):
+    hires = [hire(1), hire(2, bike_id=11), hire(3, end_station_name="Penton Workshop")]
+    models = Models.of(spark, write_feeds(tmp_path, cycle_hire=hires))
+    models.pin("fact_rentals", "dim_bike", "mart_maintenance_trips")
+    usage = models.mart_bike_utilisation
+    assert usage.inputFiles() == []
+    assert keyed(usage, "bike_id", "has_workshop_record") == {10: True, 11: False}
+
+
+@pytest.mark.parametrize("own", [None, "3"])
+def test_the_newest_months_are_read_in_fine_splits_unless_the_session_has_its_own(
+    spark, store, configure, monkeypatch, own
+):
+    setting, write, during = "spark.sql.files.minPartitionNum", Table._write, []
+    if own:
+        configure(setting, own)
+    monkeypatch.setattr(
+        Table, "_write", lambda *load: during.append(spark.conf.get(setting, None)) or write(*load)
+    )
+    store.load_incremental(store.read())
+    assert during == [own or str(8 * spark.sparkContext.defaultParallelism)]
+    assert (spark.conf.get(setting, None), rental_ids(store.read())) == (own, [1, 2, 3])
