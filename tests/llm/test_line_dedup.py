@@ -1,6 +1,7 @@
 """One occurrence of each group of similar lines stays, and nothing else changes."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -110,6 +111,34 @@ def test_no_link_is_lost_when_every_step_runs_in_shares(spark, monkeypatch):
     test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, 80)
 
 
+def test_no_link_is_lost_in_small_buckets_beside_frequent_runs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BUCKET_RUNS", 16)
+    monkeypatch.setattr(line_dedup, "_SAMPLED_ONE_IN", 2)
+    monkeypatch.setattr(line_dedup, "_FREQUENT", 2)
+    monkeypatch.setattr(line_dedup, "_MOST_FREQUENT", 1_000)
+    before = spark.conf.get(line_dedup._MOST_GROUPS)
+    test_every_link_is_found_up_to_the_last_edit_allowed_and_none_beyond(spark, 80)
+    assert spark.conf.get(line_dedup._MOST_GROUPS) == before
+
+
+def test_near_copies_are_found_without_a_shuffled_row_per_word(spark, monkeypatch):
+    write, shuffled = scratch._write, []
+
+    def measuring(rows, *others):
+        rows.collect()
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffled.extend(re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan))
+        write(rows, *others)
+
+    monkeypatch.setattr(scratch, "_write", measuring)
+    lines = [prose(n, 200) for n in range(20)]
+    lines += [edited(line, 3, 100) for line in lines]
+    cleaned = dedup_lines(corpus(spark, list(enumerate(lines))))
+    removed = cleaned.where("n_removed > 0").select("doc.doc_id")
+    assert tuples(removed) == [(n,) for n in range(20, 40)]
+    assert 0 < max(map(float, shuffled)) < 200 * len(lines) / 3
+
+
 def test_more_rows_per_word_make_more_shares_and_more_words_do_not(spark):
     sizes = [(10**10, 10**9), (10**11, 10**10), (10**11, 10**9), (0, 0)]
     assert [len(line_dedup._shares(F.col("key"), *size)) for size in sizes] == [4, 4, 40, 1]
