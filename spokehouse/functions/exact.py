@@ -51,6 +51,10 @@ def total(value: ColumnOrName, decimals: int, per: int) -> Column:
     return ratio(F.sum(units(value, decimals)), per * 10**decimals)
 
 
-def mean(value: ColumnOrName, decimals: int) -> Column:
-    """Aggregate: the mean of values with this many decimals; null if there are none."""
-    return ratio(F.sum(units(value, decimals)), F.count(value) * 10**decimals)
+def mean(value: ColumnOrName, decimals: int, summed: Column | None = None) -> Column:
+    """Aggregate: the mean of values with this many decimals; null if there are none.
+
+    Where a row holds a subtotal, ``summed`` says how many values went into it.
+    """
+    count = F.count(value) if summed is None else F.sum(F.when(F.isnotnull(value), summed))
+    return ratio(F.sum(units(value, decimals)), count * 10**decimals)

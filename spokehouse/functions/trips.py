@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions import ColumnOrName, constant, exact, first_match, or_false, utc
+from spokehouse.functions import ColumnOrName, constant, exact, first_match, or_false, or_zero, utc
 
 WORKSHOP_KEYWORD = "workshop"
 ROUTE = ("start_station_id", "end_station_id")
@@ -89,9 +89,15 @@ def has_ghost_end() -> Column:
     return F.col("end_date").isNotNull() & no_station
 
 
-def mean_minutes(minutes: ColumnOrName = "duration_min") -> Column:
-    """Aggregate: the mean trip length to one decimal."""
-    return exact.mean(minutes, decimals=2)
+def rental_count(condition: Column | bool = True, rentals: Column | None = None) -> Column:
+    """Aggregate: the rentals that meet a condition, where a row is one or so many ``rentals``."""
+    is_met = F.lit(condition)
+    return F.count_if(is_met) if rentals is None else or_zero(F.sum(F.when(is_met, rentals)))
+
+
+def mean_minutes(minutes: ColumnOrName = "duration_min", rentals: Column | None = None) -> Column:
+    """Aggregate: the mean trip length to one decimal, also from totals of so many ``rentals``."""
+    return exact.mean(minutes, decimals=2, summed=rentals)
 
 
 def risk_tier(is_worn: Column, has_workshop_record: Column) -> Column:

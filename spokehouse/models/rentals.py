@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import trips, utc
+from spokehouse.functions import exact, trips, utc
 from spokehouse.operators.lookup import Lookup, measure
 
 # The staging flags that keep a hire out of the fact, the most telling first.
@@ -103,3 +103,21 @@ def trace_into_fact(staged: DataFrame, calendar: DataFrame) -> DataFrame:
 def ordinary_one_way(fact: DataFrame) -> DataFrame:
     """The rentals that are known to have gone between two stations within the duration cap."""
     return fact.where(cleared_of(["is_anomalous_duration", "is_round_trip"]))
+
+
+def hour_of_week_totals(fact: DataFrame) -> DataFrame:
+    """The fact added up to a few rows per hour of the week, each with its number of ``rentals``.
+
+    A row's rentals agree in their segment and in whether their length is known and anomalous.
+    Its ``start_date`` is the earliest of them, and its ``duration_min`` their total.
+    """
+    return fact.groupBy(
+        utc.hour_of_week("start_date").alias("hour_of_week"),
+        "trip_segment",
+        "is_anomalous_duration",
+        F.isnotnull("duration_min").alias("is_timed"),
+    ).agg(
+        F.count("*").alias("rentals"),
+        F.min("start_date").alias("start_date"),
+        (F.sum(exact.units("duration_min", decimals=2)) / 100).alias("duration_min"),
+    )

@@ -4,7 +4,7 @@ import operator
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.models import (
@@ -52,6 +52,7 @@ class Models:
         self.stored.add(name)
         if name == "fact_rentals":
             self.fact_without_origin = rows
+            self.counted_rentals = rows, None
 
     def pin(self, *names: str) -> Self:
         """Compute these models once, for a job that is going to read them several times."""
@@ -69,6 +70,13 @@ class Models:
             self._legs = traffic.where("departures + arrivals > 0")
         return self.pin("dim_station", *others)
 
+    def pin_rental_totals(self) -> Self:
+        """Add up the fact once, for a job with several reports by segment or hour of the week."""
+        totals = checkpoint(rentals.hour_of_week_totals(self.fact_rentals))
+        # They are a few hundred rows however large the fact, so one task spares every shuffle.
+        self.counted_rentals = totals.coalesce(1), F.col("rentals")
+        return self
+
     @cached_property
     def _named_starts(self) -> DataFrame:
         return self.sources.hires
@@ -126,6 +134,11 @@ class Models:
         in_context = rentals.attach_calendar(journeys, self._calendar)
         return rentals.trip_keys(in_context).drop("start_station_id", "is_round_trip")
 
+    @cached_property
+    def counted_rentals(self) -> tuple[DataFrame, Column | None]:
+        """The fact, or its pinned totals and the number of rentals in each of their rows."""
+        return self.fact_rentals, None
+
     @cached_property
     def mart_station_demand(self) -> DataFrame:
         return station_demand.mart_station_demand(self.fact_rentals, self.dim_station)

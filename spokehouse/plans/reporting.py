@@ -31,13 +31,18 @@ HEADLINE_MEASURES = {
 }
 
 
-def publish(sources: Sources, warehouse: Warehouse) -> suite.Verdict:
-    """Replace the studies, the export and the report of the checks, and return the latter."""
-    models = warehouse.models(sources)
+def publish(
+    sources: Sources, warehouse: Warehouse, checks: suite.Verdict | None = None
+) -> suite.Verdict:
+    """Replace the studies, the export and the report of the checks, and return the latter.
+
+    A build ends by publishing that report. Straight after one, pass its ``checks`` to keep it.
+    """
+    models = warehouse.models(sources).pin_rental_totals()
     tables = {name: rows for study in studies.STUDIES for name, rows in study(models).items()}
     studies.deliver(tables, f"{warehouse.path}/studies")
     dashboard.export(models, f"{warehouse.path}/dashboard")
-    return suite.run_checks(models, warehouse.checks)
+    return checks or suite.run_checks(models, warehouse.checks)
 
 
 def as_published(warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ def feeds(models: Models) -> dict[str, DataFrame]:
     """The records of each chart, in drawing order where that matters."""
     hourly = demand.hourly_demand(models.mart_station_demand)
     months = seasonality.monthly_feed(models.mart_monthly_trends)
-    weekdays = nightlife.midnight_by_weekday(models.fact_rentals)
+    weekdays = nightlife.midnight_by_weekday(*models.counted_rentals)
     hotspots = nightlife.nightlife_hotspots(models.mart_nightlife_demand)
     return {
         "demand": hourly.orderBy("hour_of_day", "day_type"),

@@ -1,6 +1,6 @@
 """When people ride, and for how long."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import exact, trips
@@ -34,20 +34,30 @@ def demand_pivot(hourly: DataFrame) -> DataFrame:
     return wide.select("hour_of_day", *columns)
 
 
-def segment_share(fact: DataFrame) -> DataFrame:
-    """The segments by size, with their share of all rentals."""
-    counts = fact.groupBy("trip_segment").agg(F.count("*").alias("trip_count"))
+def segment_share(fact: DataFrame, rentals: Column | None = None) -> DataFrame:
+    """The segments by size, with their share of all rentals.
+
+    The fact's ``hour_of_week_totals`` do as well, given their number of ``rentals``.
+    """
+    trip_count = trips.rental_count(rentals=rentals).alias("trip_count")
+    counts = fact.groupBy("trip_segment").agg(trip_count)
     ranked = top(counts, [F.desc("trip_count"), "trip_segment"], len(trips.SEGMENTS))
     all_rentals = F.sum("trip_count").over(Window.partitionBy())
     return ranked.withColumn("pct", exact.percent("trip_count", all_rentals))
 
 
-def duration_by_segment(fact: DataFrame) -> DataFrame:
-    """The segments by mean trip length within the cap, against the unweighted mean of all."""
+def duration_by_segment(fact: DataFrame, rentals: Column | None = None) -> DataFrame:
+    """The segments by mean trip length within the cap, against the unweighted mean of all.
+
+    The fact's ``hour_of_week_totals`` do as well, given their number of ``rentals``.
+    """
     means = (
         fact.where(~F.col("is_anomalous_duration"))
         .groupBy("trip_segment")
-        .agg(trips.mean_minutes().alias("avg_min"), F.count("*").alias("trips"))
+        .agg(
+            trips.mean_minutes(rentals=rentals).alias("avg_min"),
+            trips.rental_count(rentals=rentals).alias("trips"),
+        )
     )
     ranked = top(means, [F.desc("avg_min"), "trip_segment"], len(trips.SEGMENTS))
     return ranked.withColumn("overall_mean_min", F.avg("avg_min").over(Window.partitionBy()))

@@ -1,6 +1,6 @@
 """The small-hours market: how large it is, where it starts and where it goes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import exact, trips, utc
@@ -14,14 +14,17 @@ LAST_NIGHT_HOUR = 4
 BASE_RADIUS, EXTRA_RADIUS = 8, 18
 
 
-def midnight_by_weekday(fact: DataFrame) -> DataFrame:
-    """Rentals in the hours from midnight and 2 am, and night trip length, per day of the week."""
+def midnight_by_weekday(fact: DataFrame, rentals: Column | None = None) -> DataFrame:
+    """Rentals in the hours from midnight and 2 am, and night trip length, per day of the week.
+
+    The fact's ``hour_of_week_totals`` do as well, given their number of ``rentals``.
+    """
     hour = utc.hour("start_date")
     minutes_at_night = F.when(hour <= LAST_NIGHT_HOUR, F.col("duration_min"))
     nights = fact.groupBy(utc.weekday("start_date").alias("dow_num")).agg(
-        F.count_if(hour == 0).alias("midnight_rentals"),
-        F.count_if(hour == 2).alias("twoam_rentals"),
-        trips.mean_minutes(minutes_at_night).alias("avg_nighttime_min"),
+        trips.rental_count(hour == 0, rentals).alias("midnight_rentals"),
+        trips.rental_count(hour == 2, rentals).alias("twoam_rentals"),
+        trips.mean_minutes(minutes_at_night, rentals).alias("avg_nighttime_min"),
     )
     name = F.element_at(F.lit(list(utc.DAY_NAMES)), F.col("dow_num").cast("int"))
     return nights.select(name.alias("day_name"), "*")

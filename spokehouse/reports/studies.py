@@ -35,7 +35,7 @@ def demand_patterns(models: Models) -> Study:
     hourly = demand.hourly_demand(models.mart_station_demand)
     return {
         "demand_patterns_study": demand.demand_pivot(hourly),
-        "segment_share": demand.segment_share(models.fact_rentals),
+        "segment_share": demand.segment_share(*models.counted_rentals),
     }
 
 
@@ -63,8 +63,8 @@ def nightlife_market(models: Models) -> Study:
     """Is there a late-night market, and where does it need bikes?"""
     return {
         "nightlife_study": nightlife.top_nightlife_stations(models.mart_nightlife_demand),
-        "midnight_by_weekday": nightlife.midnight_by_weekday(models.fact_rentals),
-        "duration_by_segment": demand.duration_by_segment(models.fact_rentals),
+        "midnight_by_weekday": nightlife.midnight_by_weekday(*models.counted_rentals),
+        "duration_by_segment": demand.duration_by_segment(*models.counted_rentals),
     }
 
 
