@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.models.rentals import hour_of_week_totals
+from spokehouse.models.star import Models
 from spokehouse.plans import reporting
 from spokehouse.plans.warehouse import Warehouse, build
+from spokehouse.quality import suite
 from spokehouse.reports import demand, nightlife
 from spokehouse.sources.feeds import Sources
+from spokehouse.sources.outbox import Outbox
 from spokehouse.statements import statement
-from tests.compare import assert_matches_sql, tuples
-from tests.feeds import at
+from tests.compare import assert_matches_sql, records, tuples
+from tests.feeds import at, hire, station, write_feeds
 
 # A column that only the feed of hires has, and one that only the stored fact has.
 HIRES, FACT = "duration_ms", "start_month"
@@ -74,3 +77,37 @@ def test_totals_give_the_same_report_as_null_repeated_or_no_rentals(spark, repor
         from_totals = report(hour_of_week_totals(fact), F.col("rentals"))
         assert from_totals.schema == report(fact).schema
         assert tuples(from_totals) == tuples(report(fact))
+
+
+def test_checks_and_inventory_share_their_passes(spark, dirty_dir, tmp_path, built, scans):
+    sources, warehouse, result = built
+    verdict = suite.run_checks(warehouse.models(sources), Outbox(spark, str(tmp_path)))
+    inventory = result.inventory.collect()
+    assert (scans(HIRES), scans(FACT), scans("quarter_label")) == (2, 2, 2)
+    assert inventory == warehouse.inventory().collect()
+    assert_matches_sql(result.inventory, dirty_dir, statement("warehouse_build"))
+    assert_matches_sql(verdict.report, dirty_dir, statement("quality_report"))
+    assert [tuple(row.values()) for row in records(verdict.report)] == tuples(verdict.report)
+
+
+def test_null_checks_of_the_hires_are_pushed_down_to_the_files(built, capsys):
+    sources, warehouse, _ = built
+    suite.quality_report(warehouse.models(sources)).explain("formatted")
+    assert "PushedFilters: [Or(IsNull(rental_id),IsNull(start_date))]" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("ids", [[], [None, None], [None, None, 0, 16, 16, -1, -1, -1]])
+def test_null_keys_count_as_rows_but_not_as_repeats(spark, tmp_path, monkeypatch, ids):
+    of_feeds = {name: suite.warehouse_checks()[name] for name in ("cycle_hire", "cycle_stations")}
+    monkeypatch.setattr(suite, "warehouse_checks", lambda: of_feeds)
+    stations = [station(1, id=number) for number in ids]
+    feeds = write_feeds(tmp_path, cycle_hire=list(map(hire, ids)), cycle_stations=stations)
+    models = Models.of(spark, feeds)
+    verdict = suite.run_checks(models, Outbox(spark, str(tmp_path)))
+    assert verdict.row_counts == {"cycle_hire": len(ids)}
+    assert set(tuples(verdict.report.drop("passed"))) == {
+        (name, check.name, check.column, check.violations(models[name]).count())
+        for name, listed in of_feeds.items()
+        for check in listed
+    }
+    assert (None,) not in tuples(suite.duplicate_keys(models), "key_value")
