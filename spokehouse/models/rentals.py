@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import exact, trips, utc
+from spokehouse.functions import ColumnOrName, exact, rows_of, trips, utc
 from spokehouse.operators.lookup import Lookup, measure
 
 # The staging flags that keep a hire out of the fact, the most telling first.
@@ -105,6 +105,29 @@ def ordinary_one_way(fact: DataFrame) -> DataFrame:
     return fact.where(cleared_of(["is_anomalous_duration", "is_round_trip"]))
 
 
+def rental_ends(fact: DataFrame, *context: ColumnOrName) -> DataFrame:
+    """Each ordinary one-way rental as a row ``leaving`` its start and one ``coming`` to its end."""
+    ends = rows_of(
+        dict(station_id="start_station_id", station_name="start_station_name", leaving=1, coming=0),
+        dict(station_id="end_station_id", station_name="end_station_name", leaving=0, coming=1),
+    )
+    return ordinary_one_way(fact).select(*context, ends)
+
+
+def add_up_ends(ends: DataFrame, *context: str) -> DataFrame:
+    """Rental ends, or finer totals of them, per station, spelling of its name and context."""
+    return ends.groupBy("station_id", "station_name", *context).agg(
+        F.sum("leaving").alias("leaving"), F.sum("coming").alias("coming")
+    )
+
+
+def rental_end_totals(fact: DataFrame) -> DataFrame:
+    """The rental ends in just enough detail for both the demand mart and the route mart."""
+    hour = utc.hour("start_date").alias("hour_of_day")
+    ends = rental_ends(fact, hour, "is_weekend", "trip_segment")
+    return add_up_ends(ends, "hour_of_day", "is_weekend", "trip_segment")
+
+
 def hour_of_week_totals(fact: DataFrame) -> DataFrame:
     """The fact added up to a few rows per hour of the week, each with its number of ``rentals``.
 

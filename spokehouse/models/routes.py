@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions import exact, geo, or_zero, rows_of
-from spokehouse.models.rentals import ordinary_one_way
+from spokehouse.functions import exact, geo, or_zero
+from spokehouse.models.rentals import add_up_ends, ordinary_one_way, rental_ends
 from spokehouse.operators import runs
 from spokehouse.operators.lookup import broadcast_if_small
 from spokehouse.operators.median import counts_up_to, with_upper_half
@@ -20,8 +20,11 @@ _KEY = "route_and_trip_segment"
 _END_BITS = 32
 
 
-def route_stats(fact: DataFrame) -> DataFrame:
-    """Volume and trip length per directed route and segment."""
+def route_stats(fact: DataFrame, end_totals: DataFrame | None = None) -> DataFrame:
+    """Volume and trip length per directed route and segment.
+
+    Given its ``rental_end_totals``, the fact is read once instead of twice.
+    """
     counted = {
         "summer_trips": F.col("season") == "Summer",
         "winter_trips": F.col("season") == "Winter",
@@ -32,11 +35,8 @@ def route_stats(fact: DataFrame) -> DataFrame:
         end: dict(zip(_END, (f"{end}_station_id", f"{end}_station_name", "trip_segment")))
         for end in ("start", "end")
     }
-    traffic = checkpoint(
-        rentals.select(rows_of(ends["start"] | {"leaves": True}, ends["end"] | {"leaves": False}))
-        .groupBy(*_END)
-        .agg(F.count_if("leaves").alias("leaving"), F.count_if(~F.col("leaves")).alias("coming"))
-    )
+    used = rental_ends(fact, "trip_segment") if end_totals is None else end_totals
+    traffic = checkpoint(add_up_ends(used, "trip_segment").toDF(*_END, "leaving", "coming"))
     # Names are most of a row, so one number stands in for them while rentals are grouped.
     number = F.row_number().over(Window.orderBy(*_END)).cast("long")
     numbers = broadcast_if_small(traffic.select(*_END, number.alias("number")))
@@ -98,9 +98,11 @@ def route_distance() -> Column:
     return geo.distance_km("start_lat", "start_lon", "end_lat", "end_lon")
 
 
-def mart_route_volume(fact: DataFrame, stations: DataFrame) -> DataFrame:
+def mart_route_volume(
+    fact: DataFrame, stations: DataFrame, end_totals: DataFrame | None = None
+) -> DataFrame:
     """How much each route is ridden, how long it takes and how far apart its ends are."""
-    located = attach_route_endpoints(route_stats(fact), stations)
+    located = attach_route_endpoints(route_stats(fact, end_totals), stations)
     return located.withColumn("straight_line_km", F.round(route_distance(), 2))
 
 

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions import utc
 from spokehouse.models import (
     bikes,
     dates,
@@ -65,11 +66,20 @@ class Models:
     def pin_stations(self, *others: str) -> Self:
         """Pin ``dim_station`` and others, finding the start names' ids in the same pass."""
         if "dim_station" not in self.stored:
-            traffic = checkpoint(stations.station_traffic(self.sources.hires))
-            self._named_starts = traffic.withColumnRenamed("station_id", "start_station_id")
-            self._legs = traffic.where("departures + arrivals > 0")
+            self._pin_traffic(self.sources.hires)
         return self.pin("dim_station", *others)
 
+    def pin_monthly_starts(self) -> DataFrame:
+        """Count the hires' ``starts`` by ``start_month`` and start id, as staging resolves it.
+
+        The same pass finds the start names' ids and the flows of ``dim_station``.
+        """
+        hires = self.sources.hires.withColumn("start_month", utc.month("start_date"))
+        self._pin_traffic(hires, "start_month")
+        starts = self._named_starts.where(F.isnotnull("start_month"))
+        resolved = staging.backfill_start_ids(starts, self._name_map)
+        return resolved.select("start_month", "start_station_id", F.col("legs").alias("starts"))
+
     def pin_rental_totals(self) -> Self:
         """Add up the fact once, for a job with several reports by segment or hour of the week."""
         totals = checkpoint(rentals.hour_of_week_totals(self.fact_rentals))
@@ -77,18 +87,27 @@ class Models:
         self.counted_rentals = totals.coalesce(1), F.col("rentals")
         return self
 
+    def _pin_traffic(self, hires: DataFrame, *start_keys: str) -> None:
+        traffic = checkpoint(stations.station_traffic(hires, *start_keys))
+        self._named_starts = traffic.withColumnRenamed("station_id", "start_station_id")
+        self._legs = traffic.where("departures + arrivals > 0")
+
     @cached_property
     def _named_starts(self) -> DataFrame:
         return self.sources.hires
 
+    @cached_property
+    def _name_map(self) -> Lookup:
+        return measure(staging.station_name_map(self._named_starts))
+
     @cached_property
     def _legs(self) -> DataFrame:
         return stations.station_flow_legs(self.sources.hires)
 
     @cached_property
     def stg_cycle_hire(self) -> DataFrame:
-        name_map = measure(staging.station_name_map(self._named_starts))
-        return staging.stg_cycle_hire(self.sources.hires, name_map, self.settings.duration_cap_sec)
+        cap_sec = self.settings.duration_cap_sec
+        return staging.stg_cycle_hire(self.sources.hires, self._name_map, cap_sec)
 
     @cached_property
     def flagged_hires(self) -> DataFrame:
@@ -139,9 +158,17 @@ class Models:
         """The fact, or its pinned totals and the number of rentals in each of their rows."""
         return self.fact_rentals, None
 
+    @cached_property
+    def _end_totals(self) -> DataFrame | None:
+        """One pass over a stored fact for two marts. A mart built from the feeds makes its own."""
+        if "fact_rentals" not in self.stored:
+            return None
+        return checkpoint(rentals.rental_end_totals(self.fact_rentals))
+
     @cached_property
     def mart_station_demand(self) -> DataFrame:
-        return station_demand.mart_station_demand(self.fact_rentals, self.dim_station)
+        ends = self._end_totals
+        return station_demand.mart_station_demand(self.fact_rentals, self.dim_station, ends)
 
     @cached_property
     def mart_monthly_trends(self) -> DataFrame:
@@ -153,7 +180,7 @@ class Models:
 
     @cached_property
     def mart_route_volume(self) -> DataFrame:
-        return routes.mart_route_volume(self.fact_rentals, self.stg_stations)
+        return routes.mart_route_volume(self.fact_rentals, self.stg_stations, self._end_totals)
 
     @cached_property
     def mart_bike_utilisation(self) -> DataFrame:

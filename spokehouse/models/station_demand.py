@@ -3,32 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions import first_match, or_false, or_zero, rows_of, utc
-from spokehouse.models.rentals import ordinary_one_way
+from spokehouse.functions import first_match, or_false, or_zero, utc
+from spokehouse.models.rentals import add_up_ends, rental_ends
 
 DAY_TYPES = ("Weekday", "Weekend")
 _SLOT = ["station_id", "hour_of_day", "is_weekend"]
 
 
-def hourly_station_counts(fact: DataFrame) -> DataFrame:
+def hourly_station_counts(fact: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Departures as a positive and arrivals as a negative ``outflow``, in rows of their own.
 
-    Both go by the hour in which the rental started.
+    Both go by the hour in which the rental started. Given its ``rental_end_totals`` as ``ends``,
+    the fact is not read.
     """
-    ends = rows_of(
-        dict(station_id="start_station_id", station_name="start_station_name", sign=+1),
-        dict(station_id="end_station_id", station_name="end_station_name", sign=-1),
-    )
+    if ends is None:
+        ends = rental_ends(fact, utc.hour("start_date").alias("hour_of_day"), "is_weekend")
+    outflow = F.explode(F.array("leaving", -F.col("coming"))).alias("outflow")
     return (
-        ordinary_one_way(fact)
-        .select(utc.hour("start_date").alias("hour_of_day"), "is_weekend", ends)
-        .groupBy(*_SLOT, "station_name", "sign")
-        .agg(F.sum("sign").alias("outflow"))
-        .drop("sign")
+        add_up_ends(ends, "hour_of_day", "is_weekend")
+        .select(*_SLOT, "station_name", outflow)
+        .where(F.col("outflow") != 0)
     )
 
 
-def hourly_net_flow(fact: DataFrame) -> DataFrame:
+def hourly_net_flow(fact: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Set departures against arrivals.
 
     Counts are kept per spelling of the name but paired by id, so a station with several spellings
@@ -36,7 +34,7 @@ def hourly_net_flow(fact: DataFrame) -> DataFrame:
     """
     outflow, spelling = F.col("outflow"), F.struct("station_name", "outflow")
     pairings = (
-        hourly_station_counts(fact)
+        hourly_station_counts(fact, ends)
         .groupBy(*_SLOT, F.isnull("is_weekend") & (outflow > 0))
         .agg(
             F.collect_list(F.when(outflow > 0, spelling)).alias("leaving"),
@@ -74,6 +72,8 @@ def attach_station_capacity(demand: DataFrame, stations: DataFrame) -> DataFrame
     return joined.where(~or_false("has_capacity_error")).drop("has_capacity_error")
 
 
-def mart_station_demand(fact: DataFrame, stations: DataFrame) -> DataFrame:
+def mart_station_demand(
+    fact: DataFrame, stations: DataFrame, ends: DataFrame | None = None
+) -> DataFrame:
     """When in the day each station drains or fills."""
-    return attach_station_capacity(hourly_net_flow(fact), stations)
+    return attach_station_capacity(hourly_net_flow(fact, ends), stations)

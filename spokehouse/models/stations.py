@@ -1,5 +1,7 @@
 """The station dimension: where bikes drain away and where they pile up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,21 @@ STRUCTURAL_IMBALANCE_PCT = 10
 FLOW_ROLES = ("source", "sink", "balanced")
 
 
-def station_flow_legs(hires: DataFrame) -> DataFrame:
-    """Each one-way hire as a departure and an arrival; ``moved_at`` is null without an end time."""
-    legs = rows_of(
-        dict(station_id="start_station_id", moved_at="start_date", departures=1, arrivals=0),
-        dict(station_id="end_station_id", moved_at="end_date", departures=0, arrivals=1),
-    )
-    return hires.where(trips.is_one_way()).select(legs)
+def station_flow_legs(hires: DataFrame, of_every_start: Sequence[str] = ()) -> DataFrame:
+    """Each one-way hire as a departure and an arrival; ``moved_at`` is null without an end time.
+
+    Columns that are wanted ``of_every_start`` go with the first leg. The other hires then have
+    legs too, which count as neither a departure nor an arrival.
+    """
+    if of_every_start:
+        moves = or_zero(trips.is_one_way().cast("int"))
+    else:
+        hires, moves = hires.where(trips.is_one_way()), 1
+    start = dict(station_id="start_station_id", moved_at="start_date", departures=moves, arrivals=0)
+    end = dict(station_id="end_station_id", moved_at="end_date", departures=0, arrivals=moves)
+    for name in of_every_start:
+        start[name], end[name] = name, None
+    return hires.select(rows_of(start, end))
 
 
 def timed_movements(hires: DataFrame) -> DataFrame:
@@ -24,19 +34,19 @@ def timed_movements(hires: DataFrame) -> DataFrame:
     return station_flow_legs(hires).where(F.isnotnull("moved_at"))
 
 
-def station_traffic(hires: DataFrame) -> DataFrame:
-    """The one-way legs per station id, beside when the id was first used with each start name."""
-    legs = rows_of(
-        dict(id="start_station_id", name="start_station_name", departures="moves", arrivals=0),
-        dict(id="end_station_id", name=None, departures=0, arrivals="moves"),
-    )
+def station_traffic(hires: DataFrame, *start_keys: str) -> DataFrame:
+    """The one-way legs per station id, beside when the id was first used with each start name.
+
+    Starts are also parted by any further keys. ``legs`` counts those of all hires.
+    """
+    keys = ["start_station_name", *start_keys]
     return (
-        hires.withColumn("moves", or_zero(trips.is_one_way().cast("int")))
-        .select("start_date", legs)
-        .groupBy(F.col("id").alias("station_id"), F.col("name").alias("start_station_name"))
+        station_flow_legs(hires, of_every_start=keys)
+        .groupBy("station_id", *keys)
         .agg(
-            F.min("start_date").alias("start_date"),
+            F.min("moved_at").alias("start_date"),
             *(F.sum(name).alias(name) for name in ("departures", "arrivals")),
+            F.count("*").alias("legs"),
         )
     )
 

@@ -161,15 +161,18 @@ def build(
     run = f"{run_id or uuid.uuid4().hex} {full_refresh=} {with_updates=} {settings}"
     models = Models(corrected(sources) if with_updates else sources, settings)
     late_months = touched_months(sources.hires, sources.updates) if with_updates else []
+    starts = models.pin_monthly_starts()
 
     def store(step: tuple[str, str, DataFrame]) -> DataFrame:
         layer, name, rows = step
         if warehouse.table(layer, name).marks().get("run") == run:
             log.info("Keeping %s, which this run has already built", name)
         elif layer == "facts" and full_refresh:
-            warehouse.fact.load_full(rows, {"run": run}, corrected=with_updates)
+            warehouse.fact.load_full(rows, {"run": run}, corrected=with_updates, starts=starts)
         elif layer == "facts":
-            warehouse.fact.load_incremental(rows, {"run": run}, late_months, corrected=with_updates)
+            warehouse.fact.load_incremental(
+                rows, {"run": run}, late_months, corrected=with_updates, starts=starts
+            )
         else:
             warehouse.publish(layer, name, rows, {"run": run})
         return warehouse.read(layer, name)

@@ -1,11 +1,15 @@
 """Steps that share a pass over a table read it only so often, and give what each gives alone."""
 
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.models.rentals import hour_of_week_totals
 from spokehouse.models.star import Models
 from spokehouse.plans import reporting
+from spokehouse.plans.fact_store import ROWS_PER_FILE_SETTING
 from spokehouse.plans.warehouse import Warehouse, build
 from spokehouse.quality import suite
 from spokehouse.reports import demand, nightlife
@@ -111,3 +115,28 @@ def test_null_keys_count_as_rows_but_not_as_repeats(spark, tmp_path, monkeypatch
         for check in listed
     }
     assert (None,) not in tuples(suite.duplicate_keys(models), "key_value")
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_station", "fact_rentals", "mart_station_demand", "mart_route_volume"]
+)
+def test_models_that_share_station_counts_hold_on_null_and_repeated_rows(dirty_dir, built, name):
+    sources, warehouse, _ = built
+    assert_matches_sql(warehouse.models(sources)[name], dirty_dir, statement(name))
+
+
+def test_a_build_counts_stations_once_and_still_parts_the_files_by_resolved_id(
+    spark, tmp_path, configure, scans
+):
+    configure(ROWS_PER_FILE_SETTING, 500)
+    busiest = [hire(n, route=(50, n % 40), start_station_id=None) for n in range(2_000)]
+    others = [hire(n, route=(n % 100, n % 7)) for n in range(4_000)]
+    feeds = write_feeds(tmp_path, cycle_hire=others + busiest)
+    build(Sources(spark, feeds), Warehouse(spark, str(tmp_path)))
+    assert (scans(HIRES), scans(FACT)) == (6, 8)
+
+    files = tmp_path.glob("dev/facts/**/*.parquet")
+    ids = [pq.ParquetFile(file).read()["start_station_id"].to_pylist() for file in files]
+    assert sum(map(len, ids)) == 6_000 and max(map(len, ids)) <= 1_000
+    spans = sorted({(min(stations), max(stations)) for stations in ids})
+    assert len(spans) >= 8 and all(high < low for (_, high), (low, _) in pairwise(spans))
